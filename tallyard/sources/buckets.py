@@ -1,0 +1,63 @@
+"""Tables whose rows are replaced by key, a bucket at a time rather than as a whole."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.operators.skew import lookup
+from tallyard.sources.database import Database, TableFiles
+
+BUCKET = "bucket"
+
+# Runs of 2^16 consecutive keys share a bucket, so changes to recent rows touch only a few.
+STRIPE_BITS = 16
+
+
+class BucketedTable:
+    """A table of ``database`` in one folder per bucket of its integer ``key``.
+
+    ``buckets`` must stay the same for the life of the table. Nothing here commits: methods return
+    the table's next files, so that the caller can commit several tables together.
+    """
+
+    def __init__(self, database: Database, name: str, key: str, buckets: int) -> None:
+        self.database, self.name, self.key, self.buckets = database, name, key, buckets
+
+    @staticmethod
+    def empty(columns: str) -> TableFiles:
+        return TableFiles.empty(f"{columns}, {BUCKET} int", BUCKET)
+
+    def create(self, rows: DataFrame) -> TableFiles:
+        return self.database.write(self.name, self._gathered(rows), BUCKET)
+
+    def rows(self) -> DataFrame:
+        return self.database[self.name].drop(BUCKET)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``keys``. Only their buckets are read."""
+        stored = self.database.read(self._files().only(self._buckets_of(keys))).drop(BUCKET)
+        return lookup(stored, keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def replacing(self, rows: DataFrame) -> TableFiles:
+        """Write ``rows`` in place of all stored rows with their keys. They are read repeatedly."""
+        touched = self._buckets_of(rows)
+        if not touched:
+            return self._files()
+        stored = self.database.read(self._files().only(touched))
+        others = lookup(stored, rows.select(self.key).distinct(), self.key, "left_anti")
+        written = self.database.write(self.name, others.unionByName(self._gathered(rows)), BUCKET)
+        return self._files().without(touched) + written
+
+    def _files(self) -> TableFiles:
+        return self.database.files[self.name]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.shiftright(self.key, STRIPE_BITS), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring a bucket's rows together to avoid tiny files; Spark splits a bucket that is huge."""
+        return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
