@@ -24,11 +24,12 @@ from tallyard.operators.inserts import (
 from tallyard.operators.ordering import assign_identity
 from tallyard.schema import QUEUED_TABLES, SALES
 from tallyard.session import in_parallel
-from tallyard.sources.database import Database
+from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables, open_tables
 
 INSERT_LOG = "insert_log"
+INSERT_LOG_COLUMNS = "insert_id bigint, table_name string, row_key bigint, outcome string"
 REJECTED_INSERTS = "rejected_inserts"
 
 # The result column that holds a converted value, by the kind of its declared type.
@@ -134,6 +135,7 @@ def append_batch(
     inserts = _not_yet_in(distinct_inserts(queue, targets), database, INSERT_LOG)
     keyed, counts = assign_identity(inserts, ["received_at", "insert_id"], within="target_table")
     if not counts:
+        database.commit(database.extended({INSERT_LOG: TableFiles.empty(INSERT_LOG_COLUMNS)}))
         return
     last_keys = _last_keys(database, [model[name] for name in counts])
     known, judged, accepted = ChainMap({}, database, other_tables), {}, {}

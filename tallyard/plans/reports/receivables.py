@@ -125,13 +125,13 @@ def allocate_payments(spark: SparkSession, source: Source) -> DataFrame:
         debt=Latest(F.when(is_debt, F.col("span"))),
         payment=Latest(F.when(~is_debt, F.col("span"))),
     )
-    allocations = merged.select(
+    allocations = merged.where("debt IS NOT NULL AND payment IS NOT NULL").select(
         F.col("payment.id").alias("payment_id"),
         F.col("debt.id").alias("order_id"),
         "client_id",
         amount(F.least("debt.end", "payment.end") - F.col("start")).alias("allocated"),
     )
-    return allocations.where("payment_id IS NOT NULL AND allocated > 0")
+    return allocations.where("allocated > 0")
 
 
 def receivables_aging(spark: SparkSession, source: Source, as_of: str = "2024-12-31") -> DataFrame:
