@@ -139,9 +139,11 @@ def check_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("rule_name", F.explode(F.array(*broken))).where("rule_name IS NOT NULL")
 
 
-def mark_members(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+def mark_members(
+    rows: DataFrame, column: str, keys: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``: whether ``column`` is among the distinct ``keys``; null if it is null."""
-    marked = lookup(rows, keys.toDF(column).withColumn(flag, F.lit(True)), column)
+    marked = lookup(rows, keys.toDF(column).withColumn(flag, F.lit(True)), column, like=like)
     return marked.withColumn(flag, F.when(F.isnotnull(column), F.isnotnull(flag)))
 
 
@@ -155,7 +157,8 @@ def enforce_constraints(
     their defaults.
     """
     repeated = rows.groupBy(spec.key).count().where("count > 1").select(spec.key)
-    marked = mark_members(apply_defaults(rows, spec), spec.key, repeated, "_repeated")
+    complete = apply_defaults(rows, spec)
+    marked = mark_members(complete, spec.key, repeated, "_repeated")
     checks = [
         *required_checks(spec.fields),
         *length_checks(spec.fields),
@@ -164,7 +167,7 @@ def enforce_constraints(
     ]
     for field in spec.foreign_keys:
         keys = parents[field.parent].select(model[field.parent].key)
-        marked = mark_members(marked, field.name, keys, f"_has_{field.name}")
+        marked = mark_members(marked, field.name, keys, f"_has_{field.name}", like=complete)
         checks.append(Check("reference", field, ~F.col(f"_has_{field.name}")))
     labels = [F.when(c.fails, c.label) for c in sorted(checks, key=lambda check: check.label)]
     return marked.select(*rows.columns, F.array_compact(F.array(*labels)).alias("violations"))

@@ -6,6 +6,7 @@ corrected by what the slices before it add up to, which takes one summary row pe
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,48 +21,84 @@ from tallyard.sources.scratch import checkpoint
 
 GROUP, SLICE, PLACE = "_group", "_slice", "_place"
 
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
-class Total:
-    """The sum of ``value``, which is never null, up to and including the row."""
+class Measure(ABC):
+    """A value that depends on a row's neighbours, in a form that can be worked out slice by slice."""
 
     value: Column | str
-    frame_end = Window.currentRow
 
-    def of_slice(self, order: Column) -> Column:
+    @abstractmethod
+    def within(self, rows: WindowSpec) -> Column:
+        """The measure as far as the row's own slice knows."""
+
+    @abstractmethod
+    def summary(self, order: Column) -> Column:
+        """The aggregate that other slices need to know of a slice."""
+
+    @abstractmethod
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        """What a slice learns from the summaries of the others."""
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.coalesce(own, carried)
+
+
+class Total(Measure):
+    """The sum of ``value``, which is never null, up to and including the row."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+
+    def summary(self, order: Column) -> Column:
         return F.sum(self.value)
 
-    def over(self, value: Column | str, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
-    def with_carry(self, own: Column, carried: Column) -> Column:
+    def combine(self, own: Column, carried: Column) -> Column:
         return own + F.coalesce(carried, F.lit(0))
 
 
-@dataclass(frozen=True)
-class Latest:
+class Latest(Measure):
     """The last non-null ``value`` up to and including the row."""
 
-    value: Column | str
-    frame_end = Window.currentRow
+    def within(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, True).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
-    def of_slice(self, order: Column) -> Column:
+    def summary(self, order: Column) -> Column:
         return F.max_by(self.value, F.when(F.isnotnull(self.value), order))
 
-    def over(self, value: Column | str, window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.last(summary, True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
-    def with_carry(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
 
+class Previous(Measure):
+    """``value``, which is never null, of the row before; null in the first row."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.lag(self.value).over(rows)
+
+    def summary(self, order: Column) -> Column:
+        return F.max_by(self.value, order)
+
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.lag(summary).over(slices)
 
-class Previous(Latest):
-    """The last non-null ``value`` before the row."""
 
-    frame_end = -1
+class Next(Measure):
+    """``value``, which is never null, of the row after; null in the last row."""
 
+    def within(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
 
-Measure = Total | Latest
+    def summary(self, order: Column) -> Column:
+        return F.min_by(self.value, order)
+
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
 
 
 def running(
@@ -72,13 +109,23 @@ def running(
     Ordinary groups take a plain window; hot ones are sliced. ``order_by`` is ascending and must
     leave no ties. ``rows`` may be read more than once, so checkpoint them if they are costly.
     """
+    return in_ordered_passes(rows, by, lambda part, scan: scan(part, by, order_by, **measures))
+
+
+def in_ordered_passes(
+    rows: DataFrame, by: Sequence[str], passes: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """Like :func:`running`, for several passes over the same groups.
+
+    ``passes(rows, scan)`` is called for the ordinary and for the hot groups, with a ``scan`` that
+    takes the arguments of :func:`running`. The ordinary groups are shuffled once for all passes.
+    """
     hot = hot_keys(rows, by)
     if not hot:
-        return _windowed(rows, by, order_by, measures)
+        return passes(rows, _windowed)
     crowded = is_hot(by, hot)
-    return _windowed(rows.where(~crowded), by, order_by, measures).unionByName(
-        running_in_slices(rows.where(crowded), by, order_by, **measures)
-    )
+    ordinary = passes(rows.where(~crowded), _windowed)
+    return ordinary.unionByName(passes(rows.where(crowded), running_in_slices))
 
 
 def running_in_slices(
@@ -92,16 +139,16 @@ def running_in_slices(
     )
     order = F.struct(*order_by)
     summaries = sliced.groupBy(GROUP, SLICE).agg(
-        *[measure.of_slice(order).alias(name) for name, measure in measures.items()]
+        *[measure.summary(order).alias(name) for name, measure in measures.items()]
     )
-    earlier = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*[m.over(name, earlier).alias(name) for name, m in measures.items()])
+    slices = Window.partitionBy(GROUP).orderBy(SLICE)
+    carry = F.struct(*[m.carry(name, slices).alias(name) for name, m in measures.items()])
     # Slices are contiguous, so there are at most (slices + groups) carries.
     carries = F.broadcast(summaries.select(GROUP, SLICE, carry.alias("_carry")))
     one_slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-    corrected = {n: m.with_carry(F.col(n), F.col("_carry")[n]) for n, m in measures.items()}
+    corrected = {n: m.combine(F.col(n), F.col("_carry")[n]) for n, m in measures.items()}
     return (
-        _windowed(one_slice_per_task, [SLICE, *by], order_by, measures)
+        _windowed(one_slice_per_task, [SLICE, *by], order_by, **measures)
         .join(carries, [GROUP, SLICE])
         .withColumns(corrected)
         .drop(GROUP, SLICE, "_carry")
@@ -109,15 +156,10 @@ def running_in_slices(
 
 
 def _windowed(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], **measures: Measure
 ) -> DataFrame:
     window = Window.partitionBy(*by).orderBy(*order_by)
-    return rows.withColumns(
-        {
-            name: m.over(m.value, window.rowsBetween(Window.unboundedPreceding, m.frame_end))
-            for name, m in measures.items()
-        }
-    )
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
 
 class Numbered(NamedTuple):
@@ -140,8 +182,8 @@ def assign_identity(
     """Give rows the keys ``seed, seed + step, ...`` in the given order, with a single shuffle.
 
     Numbering starts afresh for each value of ``within``, a column with few values such as a table
-    name. ``store`` freezes the sorted rows so that their keys can never shift. It may add columns
-    on the way, but must keep every row.
+    name. ``store`` freezes the sorted rows so that their keys can never shift. It may do per-row
+    work on the way, as long as it keeps every row and the columns that it does not know.
     """
     group = [within] if within else []
     stored = store(

@@ -36,13 +36,14 @@ def denormalize(
         column, _, rest = path.partition(".")
         by_first_step[column][name] = rest
 
-    rows = tables[root]
+    rows = stored = tables[root]
     for column, wanted in by_first_step.items():
         parent = model[model[root][column].parent]
         further = {f"_{name}": path for name, path in wanted.items() if "." in path}
         picked = [f"_{name}" if "." in path else path for name, path in wanted.items()]
         widened = denormalize(tables, model, parent.name, further, how)
-        rows = lookup(rows, widened.select(parent.key, *picked).toDF(column, *wanted), column, how)
+        widened = widened.select(parent.key, *picked).toDF(column, *wanted)
+        rows = lookup(rows, widened, column, how, like=stored)
     return rows
 
 
@@ -67,13 +68,14 @@ def cascade_orphans(tables: Frames, model: Model) -> dict[str, DataFrame]:
     rejected: dict[str, DataFrame] = {}
 
     def reject(spec: TableSpec) -> None:
-        rows = tables[spec.name].select(spec.key, *[field.name for field in spec.foreign_keys])
-        rows = rows.withColumn("distance", F.lit(None).cast("int"))
+        links = tables[spec.name].select(spec.key, *[field.name for field in spec.foreign_keys])
+        rows = links.withColumn("distance", F.lit(None).cast("int"))
         for field in spec.foreign_keys:
-            rows = mark_members(rows, field.name, _keys_as(tables, model, field), "_exists")
+            rows = mark_members(rows, field.name, _keys_as(tables, model, field), "_exists", links)
             causes = ["distance", F.when(~F.col("_exists"), 0)]
             if field != spec.self_key:
-                rows = lookup(rows, rejected[field.parent].toDF(field.name, "_above"), field.name)
+                above = rejected[field.parent].toDF(field.name, "_above")
+                rows = lookup(rows, above, field.name, like=links)
                 causes.append(F.col("_above") + 1)
             rows = rows.withColumn("distance", F.least(*causes)).drop("_exists", "_above")
         if spec.self_key:

@@ -36,6 +36,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Before joining a small batch to a large table, drop the table's other keys without a shuffle."""
+    if is_small(table) or not is_small(batch):
+        return table
+    return table.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Find the keys that would overload a task, as ``{hash of key: tasks that it needs}``.
 
@@ -59,13 +70,18 @@ def is_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may crowd on any key, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table whose size was checked
     is broadcast. Otherwise both sides are shuffled; the rows of each hot key are then salted over
-    several tasks, and only the table's rows for those keys are copied to each of them.
+    several tasks, and only the table's rows for those keys are copied to each of them. If ``rows``
+    come from an earlier join, pass its input as ``like``: hot keys are cheaper to find there.
 
     The salt is a hash of the first column of ``rows`` outside the join, which should identify the
     row. Unlike a random salt, it sends a row to the same place when a task is run again.
@@ -75,13 +91,13 @@ def lookup(
     added = [c for c in table.columns if c not in keys] if how in ("left", "inner") else []
     if is_small(table):
         table = F.broadcast(table)
-    elif hot := hot_keys(rows, keys):
+    elif hot := hot_keys(rows if like is None else like, keys):
         row_id = next((column for column in columns if column not in keys), keys[0])
         tasks = _tasks_per_key(rows, keys, hot)
         rows = rows.withColumn(SALT, F.pmod(F.hash(row_id), tasks))
         table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
         keys.append(SALT)
-    return rows.join(table, keys, how).select(*columns, *added)
+    return rows.join(table, keys, how).selectExpr([f"`{column}`" for column in columns + added])
 
 
 def _tasks_per_key(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> Column:

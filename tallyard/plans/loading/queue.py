@@ -17,11 +17,13 @@ from tallyard.operators.inserts import (
     bind_values,
     coerce_types,
     fault_column,
+    judge_values,
     outcome,
     reject_descendants,
     require_parents,
 )
 from tallyard.operators.ordering import assign_identity
+from tallyard.plans.loading.loader import INSERTS_READ
 from tallyard.schema import QUEUED_TABLES, SALES
 from tallyard.session import in_parallel
 from tallyard.sources.database import Database, TableFiles
@@ -58,7 +60,7 @@ def bind_positional_values(
         f"unbound_{table}": bound.where("NOT arity_ok").select("insert_id", "value_count", "vals"),
     }
     new = {name: _not_yet_in(rows, database, name) for name, rows in additions.items()}
-    database.commit(database.extended(database.write_all(new)))
+    database.commit(database.append_all(new))
     return bound.select("insert_id", "value_count", "arity_ok", *spec.columns[1:])
 
 
@@ -114,7 +116,7 @@ def append_queued_inserts(
     if missing := [name for name in QUEUED_TABLES if name not in database]:
         database.publish({name: tables[name] for name in missing})
     append_batch(tables["insert_queue"], database, other_tables=tables)
-    return database[INSERT_LOG]
+    return database.read(database.files.get(INSERT_LOG) or TableFiles.empty(INSERT_LOG_COLUMNS))
 
 
 def append_batch(
@@ -133,9 +135,13 @@ def append_batch(
     ``insert_log``, and one that is already there is skipped.
     """
     inserts = _not_yet_in(distinct_inserts(queue, targets), database, INSERT_LOG)
-    keyed, counts = assign_identity(inserts, ["received_at", "insert_id"], within="target_table")
+    keyed, counts = assign_identity(
+        inserts,
+        ["received_at", "insert_id"],
+        within="target_table",
+        store=lambda rows: checkpoint(judge_values(rows, model, "target_table")),
+    )
     if not counts:
-        database.commit(database.extended({INSERT_LOG: TableFiles.empty(INSERT_LOG_COLUMNS)}))
         return
     last_keys = _last_keys(database, [model[name] for name in counts])
     known, judged, accepted = ChainMap({}, database, other_tables), {}, {}
@@ -147,7 +153,7 @@ def append_batch(
         parents = known.new_child({spec.name: stored_keys.union(rows.select("row_key"))})
         rows = require_parents(coerce_types(rows, spec), spec, model, parents)
         rows = checkpoint(reject_descendants(rows, spec, "reference"))
-        judged[spec.name] = rows.select(*keyed.columns, "fault")
+        judged[spec.name] = rows.select(keyed.columns)
         accepted[spec.name] = as_table(rows.where("fault IS NULL"), spec)
         known[spec.name] = stored_keys.union(accepted[spec.name].select(spec.key))
 
@@ -161,7 +167,7 @@ def append_batch(
     )
     additions = {**accepted, INSERT_LOG: verdicts.select(entry), REJECTED_INSERTS: rejected}
     used = {_last_key_note(name): last_keys[name] + count for name, count in counts.items()}
-    database.commit(database.extended(database.write_all(additions)), used)
+    database.commit(database.append_all(additions), used)
 
 
 def _not_yet_in(inserts: DataFrame, database: Database, name: str) -> DataFrame:
@@ -179,7 +185,7 @@ def _last_keys(database: Database, specs: Sequence[TableSpec]) -> Mapping[str, i
 
     def last_key(spec: TableSpec) -> tuple[str, int]:
         stored = database[spec.name].agg(F.max(spec.key)).first()[0] or 0
-        loaded = database.notes.get("inserts_read", {}).get(spec.name, 0)
+        loaded = database.notes.get(INSERTS_READ, {}).get(spec.name, 0)
         return spec.name, max(stored, loaded, database.notes.get(_last_key_note(spec.name), 0))
 
     return dict(in_parallel(database.spark, last_key, specs))

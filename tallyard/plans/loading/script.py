@@ -9,27 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
-from tallyard.model import TableSpec
 from tallyard.operators.frames import constant_rows, union_all
 from tallyard.operators.ordering import assign_identity
 from tallyard.plans.loading.loader import (
+    INSERTS_READ,
     QUARANTINE,
     KeyedScript,
     ScriptRefused,
     load_script,
-    rejections,
 )
 from tallyard.plans.loading.refresh import replace_database
 from tallyard.plans.reports.sales import sales_summary
 from tallyard.schema import SALES
-from tallyard.session import in_parallel
 from tallyard.sources.database import Database
-from tallyard.sources.scratch import checkpoint
 from tallyard.sources.script import find_inserts, read_script, with_values
 from tallyard.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_COUNTS = "quarantine_counts"
+
 
 def parse_insert_script(spark: SparkSession, source: Source) -> DataFrame:
     """Turn a script into one row per insert, with its table and values, without running it.
@@ -61,7 +60,7 @@ def rebuild_database(
     """
     database = Database(spark, target)
     load_script(read_script(spark, source), database, aliases=aliases)
-    read = [{"table_name": t, "inserts_read": n} for t, n in database.notes["inserts_read"].items()]
+    read = [{"table_name": t, "inserts_read": n} for t, n in database.notes[INSERTS_READ].items()]
     accepted = or_zero("row_count")
     return (
         constant_rows(spark, read)
@@ -85,17 +84,11 @@ def quarantine_rejected_inserts(
     per table and reason. The reason is the first that applies of ``unknown_table``, ``malformed``,
     ``arity``, ``type``, ``required``, ``length``, ``missing_parent`` and ``rejected_parent``.
     """
-    script = KeyedScript(read_script(spark, source), aliases=aliases)
-    rejected: dict[str, DataFrame] = {}
-
-    def judge(spec: TableSpec) -> None:
-        rejected[spec.name] = checkpoint(rejections(script.typed(spec), spec, rejected))
-
-    for level in SALES.levels():
-        in_parallel(spark, judge, level)
-    quarantine = union_all([script.strays(), *rejected.values()])
-    counts = quarantine.groupBy("table_name", "reason").agg(F.count("*").alias("inserts"))
-    report = Database(spark, target).publish({QUARANTINE: quarantine, "quarantine_counts": counts})
+    script, report = KeyedScript(read_script(spark, source), SALES, aliases), Database(spark, target)
+    quarantine = report.write(QUARANTINE, script.quarantine())
+    counts = report.read(quarantine).groupBy("table_name", "reason")
+    counts = report.write(QUARANTINE_COUNTS, counts.agg(F.count("*").alias("inserts")))
+    report.commit({QUARANTINE: quarantine, QUARANTINE_COUNTS: counts})
     return report[QUARANTINE].drop("line_text")
 
 

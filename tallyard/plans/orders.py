@@ -64,5 +64,6 @@ def client_representatives(tables: Tables) -> DataFrame:
 def sold_lines(tables: Tables, orders: DataFrame) -> DataFrame:
     """The lines of ``orders`` whose product exists, with ``category_id`` and the order's columns."""
     products = tables["product"].select("product_id", "category_id")
-    lines = lookup(tables["order_line"], products, "product_id", "inner")
-    return lookup(lines, orders, "order_id", "inner")
+    lines = tables["order_line"]
+    categorised = lookup(lines, products, "product_id", "inner")
+    return lookup(categorised, orders, "order_id", "inner", like=lines)

@@ -11,8 +11,7 @@ from tallyard.functions.contacts import COUNTRIES, email_domain, full_name, phon
 from tallyard.functions.sizes import size_range
 from tallyard.functions.text import conform, is_damaged, needs_repair, repair, squeeze
 from tallyard.operators.frames import union_all
-from tallyard.operators.ordering import Total, running
-from tallyard.operators.skew import lookup
+from tallyard.operators.ordering import Next, Previous, Total, running
 from tallyard.schema import SALES
 from tallyard.sources.tables import Source, Tables, open_tables
 
@@ -101,12 +100,16 @@ def renumber_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Number the lines of each order from 1 without gaps, and flag the numbers that collided."""
     lines = open_tables(spark, source)["order_line"]
     lines = lines.select("order_line_id", "order_id", F.col("line_number").alias("old_number"))
-    place = ["order_id", "old_number"]
-    collisions = lines.groupBy(place).count().where("count > 1")
-    numbered = running(lines, ["order_id"], ["old_number", "order_line_id"], n=Total(F.lit(1)))
-    return lookup(numbered, collisions, place).select(
-        "order_line_id",
-        *place,
-        F.col("n").cast("int").alias("new_number"),
-        F.isnotnull("count").alias("collided"),
+    numbered = running(
+        lines,
+        by=["order_id"],
+        order_by=["old_number", "order_line_id"],
+        place=Total(F.lit(1)),
+        before=Previous("old_number"),
+        after=Next("old_number"),
+    )
+    return numbered.select(
+        *lines.columns,
+        F.col("place").cast("int").alias("new_number"),
+        F.expr("old_number <=> before OR old_number <=> after").alias("collided"),
     )

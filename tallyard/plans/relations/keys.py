@@ -13,7 +13,7 @@ from tallyard.operators.relations import (
     denormalize,
     orphans,
 )
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import broadcast_if_small
 from tallyard.schema import SALES
 from tallyard.sources.database import Database
 from tallyard.sources.tables import Source, open_tables
@@ -81,7 +81,7 @@ def cascade_orphan_rejects(
     rejected = cascade_orphans(tables, SALES)
     outputs = {}
     for spec in SALES:
-        marked = lookup(tables[spec.name], rejected[spec.name], spec.key)
+        marked = tables[spec.name].join(broadcast_if_small(rejected[spec.name]), spec.key, "left")
         outputs[spec.name] = marked.where("distance IS NULL").drop("distance")
         outputs[f"rejected_{spec.name}"] = marked.where("distance IS NOT NULL")
     Database(spark, target).publish(outputs)

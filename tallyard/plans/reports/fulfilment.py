@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, or_zero
 from tallyard.operators.constraints import mark_members
-from tallyard.operators.ordering import Previous, Total, running, running_in_slices
+from tallyard.operators.ordering import (
+    Next,
+    Previous,
+    Scan,
+    Total,
+    in_ordered_passes,
+    running,
+    running_in_slices,
+)
 from tallyard.operators.skew import lookup
 from tallyard.plans.orders import client_representatives, orders_in, with_totals
 from tallyard.schema import DELIVERED, PENDING
@@ -89,21 +97,22 @@ def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     feed = open_tables(spark, source)["order_feed"]
     changes = feed.select("order_id", "changed_at", "change_id", "status").distinct()
-    order, in_time = ["order_id"], ["changed_at", "change_id"]
-    changes = running(changes, order, in_time, status_before=Previous("status"))
-    starts = ~F.col("status").eqNullSafe(F.col("status_before"))
-    changes = running(changes, order, in_time, period=Total(starts.cast("int")))
-    # The change that starts a period also reports to the one before it, as its end.
-    roles = F.when(starts & (F.col("period") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
-    inside = F.col("ends") == 0
+    return in_ordered_passes(changes, ["order_id"], _status_periods)
+
+
+def _status_periods(changes: DataFrame, scan: Scan) -> DataFrame:
+    order, in_time, status = ["order_id"], ["changed_at", "change_id"], F.col("status")
+    following = F.struct("status", "changed_at")
+    changes = scan(changes, order, in_time, before=Previous(status), after=Next(following))
+    starts = ~status.eqNullSafe(F.col("before"))
+    ends_at = F.when(status != F.col("after.status"), F.col("after.changed_at"))
     return (
-        changes.withColumn("ends", F.explode(roles))
-        .groupBy("order_id", (F.col("period") - F.col("ends")).cast("int").alias("period_no"))
+        scan(changes, order, in_time, period=Total(starts.cast("int")))
+        .groupBy("order_id", F.col("period").cast("int").alias("period_no"), "status")
         .agg(
-            F.min(F.when(inside, F.col("status"))).alias("status"),
-            F.min(F.when(inside, F.col("changed_at"))).alias("valid_from"),
-            F.min(F.when(~inside, F.col("changed_at"))).alias("valid_to"),
-            F.count_if(inside).alias("changes"),
+            F.min("changed_at").alias("valid_from"),
+            F.max(ends_at).alias("valid_to"),
+            F.count("*").alias("changes"),
         )
     )
 

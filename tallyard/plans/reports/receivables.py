@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, month_of, or_zero, total
 from tallyard.operators.frames import union_all
-from tallyard.operators.ordering import Latest, Total, running
+from tallyard.operators.ordering import Latest, Scan, Total, in_ordered_passes, running
 from tallyard.operators.skew import lookup
 from tallyard.plans.orders import billable_orders, with_totals
 from tallyard.sources.scratch import checkpoint
@@ -103,22 +103,21 @@ def allocate_payments(spark: SparkSession, source: Source) -> DataFrame:
     payments = payments.select("client_id", F.lit(False), "payment_date", "payment_id", "amount")
     # After all its debts, a paying client has one without an id or an end that takes the surplus.
     surplus = payments.select("client_id").distinct().withColumn("is_debt", F.lit(True))
-    entries = checkpoint(
-        union_all([debts.toDF(*entry), payments.toDF(*entry), surplus]).withColumn(
-            "is_surplus", F.isnull("id")
-        )
-    )
+    entries = checkpoint(union_all([debts.toDF(*entry), payments.toDF(*entry), surplus]))
+    return in_ordered_passes(entries, ["client_id"], _overlaps)
+
 
+def _overlaps(entries: DataFrame, scan: Scan) -> DataFrame:
     is_debt, size = F.col("is_debt"), or_zero("amount")
-    laid_out = running(
-        entries,
+    laid_out = scan(
+        entries.withColumn("is_surplus", F.isnull("id")),
         ["client_id"],
         ["is_surplus", "day", "id", "is_debt"],
         billed=Total(F.when(is_debt, size).otherwise(0)),
         paid=Total(F.when(~is_debt, size).otherwise(0)),
     ).withColumn("start", F.when(is_debt, F.col("billed")).otherwise(F.col("paid")) - size)
     span = F.struct("id", (F.col("start") + F.col("amount")).alias("end"))
-    merged = running(
+    merged = scan(
         laid_out.select("client_id", "start", "is_debt", span.alias("span")),
         ["client_id"],
         ["start", "is_debt"],

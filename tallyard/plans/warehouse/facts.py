@@ -23,7 +23,8 @@ def sales_fact(tables: Tables) -> DataFrame:
     orders = _with_client_keys(tables["sales_order"], tables)
     products = tables["product"].select("product_id", "product_id", "cost_price")
     products = products.toDF("product_id", "product_key", "cost_price")
-    lines = lookup(lookup(tables["order_line"], products, "product_id"), orders, "order_id")
+    lines = tables["order_line"]
+    lines = lookup(lookup(lines, products, "product_id"), orders, "order_id", like=lines)
     dates = ("order_date", "expected_date", "delivery_date")
     return lines.select(
         "order_line_id",

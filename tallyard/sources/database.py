@@ -28,6 +28,10 @@ from tallyard.sources.scratch import scratch_folder
 # The folder name under which Spark writes the rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Whenever appends have added this many folders to a table, its small ones are merged.
+MERGE_EVERY = 32
+SMALL_FOLDER_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -136,12 +140,27 @@ class Database(Mapping[str, DataFrame]):
 
         return dict(zip(tables, in_parallel(self.spark, write, tables)))
 
-    def extended(self, additions: Mapping[str, TableFiles]) -> dict[str, TableFiles]:
-        """The named tables as they would be with ``additions`` appended."""
-        return {
-            name: self.files[name] + added if name in self else added
-            for name, added in additions.items()
-        }
+    def append(self, name: str, rows: DataFrame) -> TableFiles:
+        """Like :meth:`write`, but the returned files also hold the table's present rows.
+
+        Now and then the small folders of earlier appends are merged into the new one, so a table
+        that grows in many little steps does not end up as countless files.
+        """
+        if name not in self:
+            return self.write(name, rows)
+        table = self.files[name]
+        if table.folders and len(table.folders) % MERGE_EVERY == 0:
+            sizes = [files.folder_bytes(self.spark, path) for path in self.paths(table)]
+            small = [f for f, size in zip(table.folders, sizes) if size < SMALL_FOLDER_BYTES]
+            merged = self.read(replace(table, folders=small)).unionByName(rows)
+            rows = merged.hint("rebalance")
+            table = replace(table, folders=sorted(set(table.folders) - set(small)))
+        return table + self.write(name, rows)
+
+    def append_all(self, additions: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
+        """Append to several tables side by side, without committing them."""
+        appended = in_parallel(self.spark, lambda item: self.append(*item), additions.items())
+        return dict(zip(additions, appended))
 
     def commit(
         self, tables: Mapping[str, TableFiles], notes: Mapping = {}, drop_others: bool = False

@@ -50,12 +50,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now into scratch Parquet and read them back, in ``spark`` if given.
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into scratch Parquet and read them back.
 
     Prefer this to :func:`checkpoint` for wide rows of which later steps read only a part.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,64 +1,71 @@
-"""Apply a folder of arriving Parquet files to a database, each row exactly once."""
+"""Apply a folder of arriving Parquet files to a database, so that each message counts once."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from math import inf
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.operators.skew import input_bytes
+from tallyard.operators.skew import input_bytes, narrowed_to
 from tallyard.schema import RAW_INPUTS
+from tallyard.session import in_parallel
 from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
-from tallyard.sources.scratch import stage
+from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Tables
 
 BUCKET_BYTES = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
 
 
-class Update(NamedTuple):
-    """What a batch has written, to be committed in one step."""
+@dataclass
+class Update:
+    """What a batch does to the database: tables replaced, appended to or updated by key."""
 
-    tables: Mapping[str, TableFiles]
-    notes: Mapping = {}
+    replace: dict[str, DataFrame] = field(default_factory=dict)
+    append: dict[str, DataFrame] = field(default_factory=dict)
+    upsert: dict[BucketedTable, DataFrame] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class FeedJob(ABC):
-    """A streaming job whose batches change several tables of ``database`` together.
+    """A streaming job whose batches each change several tables of ``database`` in one commit.
 
-    Spark may run a batch again after a stop. The batch's number is committed with its tables, so a
-    batch that already took effect is recognised and skipped. ``tables`` holds the stored tables
-    that the job starts from or checks against. ``buckets`` sizes the tables that are updated by key;
-    it is read once, when they are created, and follows the size of ``sized_by`` if omitted.
+    Feeds repeat messages, and Spark repeats a batch after a stop. Neither may count twice, so a job
+    either applies a message idempotently or names its ``message_id``. Ids are then committed along
+    with their effects, and :meth:`apply` sees each only once. Unlike a watermark, that recognises a
+    copy however late it comes, and it keeps no state in executors.
+
+    ``tables`` holds the stored tables that the job starts from or checks against. ``buckets`` is
+    fixed when the job first runs, and follows the size of the table ``sized_by`` if omitted.
     """
 
     name: str
     feed: str
+    wanted = "true"
+    message_id: str | None = None
     sized_by: str | None = None
 
     def __init__(self, database: Database, tables: Tables = {}, buckets: int | None = None) -> None:
         self.database, self.tables, self.spark = database, tables, database.spark
-        self._batch_note, self._buckets_note = f"batch of {self.name}", f"buckets of {self.name}"
+        self._folder = f"{database.folder}/streams/{self.name}"
+        self._seen, self._buckets_note = f"{self.name}_seen", f"buckets of {self.name}"
         self._buckets = database.notes.get(self._buckets_note) or buckets or self._fitting_buckets()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Narrow or deduplicate the stream before it is cut into batches."""
-        return stream
-
     @abstractmethod
     def initial_tables(self) -> Mapping[str, TableFiles]:
         """Write the job's tables as they are before anything has arrived."""
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> Update:
-        """Write, but do not commit, the tables as they are after ``batch``."""
+        """Work out what the distinct, ``wanted`` rows of a batch change."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -72,25 +79,24 @@ class FeedJob(ABC):
         With ``every``, such as ``"1 minute"``, the query runs until it is stopped; without, it ends
         once it has caught up. ``max_files`` limits the size of a batch.
         """
-        if self._batch_note not in self.database.notes:
-            notes = {self._batch_note: -1, self._buckets_note: self._buckets}
-            self.database.commit(self.initial_tables(), notes)
+        if self._buckets_note not in self.database.notes:
+            self.database.commit(self.initial_tables(), {self._buckets_note: self._buckets})
         reader = self.spark.readStream.schema(RAW_INPUTS[self.feed])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return (
-            self.prepare(reader.parquet(inbox))
-            .writeStream.foreachBatch(self._apply_once)
-            .option("checkpointLocation", f"{self.database.folder}/streams/{self.name}/progress")
+            reader.parquet(inbox)
+            .where(self.wanted)
+            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            .option("checkpointLocation", f"{self._folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
     def replay(self, deliveries: int = 3) -> DataFrame:
         """Deliver the recorded feed in order of arrival, restarting the job for each delivery."""
-        inbox = f"{self.database.folder}/streams/{self.name}/inbox"
+        recorded, inbox = self.tables[self.feed], f"{self._folder}/inbox"
         arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
-        recorded = self.tables[self.feed]
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = recorded.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
         for after, until in pairwise([-inf, *cuts, inf]):
@@ -99,6 +105,22 @@ class FeedJob(ABC):
             self.start(inbox).awaitTermination()
         return self.result()
 
+    def process(self, batch: DataFrame) -> None:
+        """Apply one batch: write all its tables side by side, and commit them together."""
+        batch = checkpoint(batch.distinct())
+        if self._seen in self.database:
+            batch = checkpoint(self._unseen(batch))
+        update = self.apply(batch)
+        if self.message_id:
+            update.append[self._seen] = batch.select(self.message_id)
+        writes = {
+            **{t: partial(self.database.write, t, rows) for t, rows in update.replace.items()},
+            **{t: partial(self.database.append, t, rows) for t, rows in update.append.items()},
+            **{t.name: partial(t.replacing, rows) for t, rows in update.upsert.items()},
+        }
+        written = in_parallel(self.spark, lambda write: write(), writes.values())
+        self.database.commit(dict(zip(writes, written)), update.notes)
+
     def bucketed(self, name: str, key: str) -> BucketedTable:
         return BucketedTable(self.database, name, key, self._buckets)
 
@@ -108,12 +130,12 @@ class FeedJob(ABC):
         sums = [F.sum(column).alias(column) for column in stored.columns if column not in by]
         return stored.unionByName(increments).groupBy(*by).agg(*sums)
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch also advances Spark's own state, so it is done even for a skipped one.
-        batch = stage(batch, self.spark)
-        if batch_id > self.database.notes[self._batch_note]:
-            update = self.apply(batch)
-            self.database.commit(update.tables, {**update.notes, self._batch_note: batch_id})
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """Ids rise with time, so the batch's range of them lets Parquet skip most of the past."""
+        key = self.message_id
+        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+        seen = self.database[self._seen].where(F.col(key).between(lowest, highest))
+        return batch.join(narrowed_to(batch, seen, key), key, "left_anti")
 
     def _fitting_buckets(self) -> int:
         known = self.sized_by is not None and self.sized_by in self.tables

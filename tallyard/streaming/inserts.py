@@ -1,8 +1,4 @@
-"""Streams over ``insert_queue``.
-
-A copy of an insert may arrive any time later, so Spark remembers every ``insert_id`` and no
-watermark drops anything. On a cluster, keep that state in RocksDB.
-"""
+"""Streams over ``insert_queue``, whose inserts arrive at least once and in any order."""
 
 from __future__ import annotations
 
@@ -13,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount
 from tallyard.operators.frames import union_all
-from tallyard.operators.inserts import coerce_types, fault_column, outcome, require_parents
+from tallyard.operators.inserts import (
+    coerce_types,
+    fault_column,
+    judge_values,
+    outcome,
+    require_parents,
+)
 from tallyard.plans.reports.receivables import client_balance
-from tallyard.schema import QUEUED_TABLES, SALES
-from tallyard.session import in_parallel
+from tallyard.schema import PAYMENT, QUEUED_TABLES, SALES
 from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
@@ -24,16 +25,23 @@ from tallyard.sources.tables import Source, Tables, open_tables
 from tallyard.streaming.feed import FeedJob, Update
 
 
-def _judged(batch: DataFrame, table: str, stored: Tables) -> DataFrame:
-    spec = SALES[table]
-    typed = coerce_types(batch.where(F.col("target_table") == table), spec)
-    return checkpoint(require_parents(typed, spec, SALES, stored))
+def _typed(inserts: DataFrame, table: str) -> DataFrame:
+    return coerce_types(inserts.where(F.col("target_table") == table), SALES[table])
+
 
+def _judged(batch: DataFrame, targets: tuple[str, ...], stored: Tables) -> DataFrame:
+    """Add each insert's ``fault``. Any table but ``targets`` is unknown; parents must be stored."""
+    known = F.when(F.col("target_table").isin(*targets), F.col("target_table"))
+    inserts = judge_values(batch.withColumn("known", known), SALES, "known")
+    inserts = checkpoint(inserts.drop("known"))
+    checked = [require_parents(_typed(inserts, t), SALES[t], SALES, stored) for t in targets]
+    parts = [*checked, inserts.where("fault = 'unknown_table'")]
+    return checkpoint(union_all(part.select(inserts.columns) for part in parts))
 
-def _verdicts(judged: DataFrame) -> DataFrame:
+
+def _refused(judged: DataFrame) -> DataFrame:
     verdict = {"outcome": outcome(), "column_name": fault_column()}
-    message = ["insert_id", "received_at", "target_table", "vals"]
-    return judged.withColumns(verdict).select(*message, *verdict)
+    return judged.where("fault IS NOT NULL").withColumns(verdict).drop("fault")
 
 
 class InsertIntake(FeedJob):
@@ -41,37 +49,30 @@ class InsertIntake(FeedJob):
 
     name = "insert_intake"
     feed = "insert_queue"
+    message_id = "insert_id"
     COUNTS, REFUSED = "intake_counts", "refused_inserts"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["insert_id"])
-
     def initial_tables(self) -> Mapping[str, TableFiles]:
         columns = "received_day date, target_table string, outcome string, inserts bigint"
         return {self.COUNTS: TableFiles.empty(columns)}
 
     def apply(self, batch: DataFrame) -> Update:
-        judged = in_parallel(self.spark, lambda t: _judged(batch, t, self.tables), QUEUED_TABLES)
+        judged = _judged(batch, QUEUED_TABLES, self.tables)
+        accepted = judged.where("fault IS NULL")
         landed = {
-            f"landed_{table}": rows.where("fault IS NULL").select(
-                "insert_id", "received_at", *SALES[table].columns[1:]
-            )
-            for table, rows in zip(QUEUED_TABLES, judged)
+            f"landed_{table}": _typed(accepted, table).drop("target_table", "vals", "fault")
+            for table in QUEUED_TABLES
         }
-        strays = batch.where(~F.col("target_table").isin(*QUEUED_TABLES))
-        strays = strays.withColumn("fault", F.lit("unknown_table"))
-        verdicts = _verdicts(union_all([*judged, strays]))
-        groups = ["received_day", "target_table", "outcome"]
-        increments = verdicts.withColumn("received_day", F.col("received_at").cast("date"))
-        increments = increments.select(*groups, F.lit(1).alias("inserts"))
-        written = self.database.write_all(
-            {
-                self.COUNTS: self.counts_plus(self.COUNTS, increments, groups),
-                self.REFUSED: verdicts.where("outcome != 'accepted'"),
-                **landed,
-            }
+        increments = judged.select(
+            F.col("received_at").cast("date").alias("received_day"),
+            "target_table",
+            outcome().alias("outcome"),
+            F.lit(1).alias("inserts"),
+        )
+        return Update(
+            replace={self.COUNTS: self.counts_plus(self.COUNTS, increments, increments.columns[:3])},
+            append={self.REFUSED: _refused(judged), **landed},
         )
-        return Update({**self.database.extended(written), self.COUNTS: written[self.COUNTS]})
 
     def result(self) -> DataFrame:
         return self.database[self.COUNTS]
@@ -82,16 +83,14 @@ class ClientBalances(FeedJob):
 
     name = "client_balance"
     feed = "insert_queue"
+    wanted = "target_table = 'payment'"
+    message_id = "insert_id"
     sized_by = "client"
-    REFUSED = "refused_payments"
 
     @property
     def balances(self) -> BucketedTable:
         return self.bucketed(self.name, "client_id")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("target_table = 'payment'").dropDuplicates(["insert_id"])
-
     def initial_tables(self) -> Mapping[str, TableFiles]:
         opening = client_balance(self.spark, self.tables).select(
             "client_id",
@@ -105,9 +104,11 @@ class ClientBalances(FeedJob):
         return {self.name: self.balances.create(opening)}
 
     def apply(self, batch: DataFrame) -> Update:
-        judged = _judged(batch, "payment", self.tables)
-        paid = judged.where("fault IS NULL").groupBy("client_id")
-        paid = paid.agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+        judged = _judged(batch, (PAYMENT.name,), self.tables)
+        payments = _typed(judged.where("fault IS NULL"), PAYMENT.name)
+        paid = payments.groupBy("client_id").agg(
+            F.count("*").alias("payments"), F.sum("amount").alias("paid")
+        )
         balance = amount(F.col("balance") - F.col("paid"))
         after_payments = {
             "new_payments": F.col("new_payments") + F.col("payments"),
@@ -115,10 +116,9 @@ class ClientBalances(FeedJob):
             "balance": balance,
             "over_limit": balance > F.col("credit_limit"),
         }
-        updated = self.balances.rows_of(paid).join(paid, "client_id").withColumns(after_payments)
-        balances = self.balances.replacing(checkpoint(updated.drop("payments", "paid")))
-        refused = self.database.write(self.REFUSED, _verdicts(judged.where("fault IS NOT NULL")))
-        return Update({self.name: balances, **self.database.extended({self.REFUSED: refused})})
+        accounts = self.balances.rows_of(payments).join(paid, "client_id")
+        updated = checkpoint(accounts.withColumns(after_payments).drop("payments", "paid"))
+        return Update(upsert={self.balances: updated}, append={"refused_payments": _refused(judged)})
 
     def result(self) -> DataFrame:
         return self.balances.rows().drop("credit_limit")

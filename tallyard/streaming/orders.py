@@ -41,7 +41,7 @@ class OrderUpsert(FeedJob):
         changes = changes.toDF(*SALES_ORDER.columns, *self.VERSION)
         versions = changes.unionByName(self.orders.rows_of(changes))
         latest = checkpoint(latest_per_key(versions, "order_id", self.VERSION))
-        return Update({self.orders.name: self.orders.replacing(latest)})
+        return Update(upsert={self.orders: latest})
 
     def result(self) -> DataFrame:
         return self.orders.rows().drop("last_changed_at")
@@ -56,10 +56,7 @@ class DailyStatusCounts(FeedJob):
 
     name = "daily_status_counts"
     feed = "order_feed"
-    LATE = "late_changes"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"])
+    message_id = "change_id"
 
     def initial_tables(self) -> Mapping[str, TableFiles]:
         columns = "change_day date, status string, timely_changes bigint, late_changes bigint"
@@ -74,8 +71,7 @@ class DailyStatusCounts(FeedJob):
             late.cast("bigint").alias("late_changes"),
         )
         counts = self.counts_plus(self.name, increments, ["change_day", "status"])
-        written = self.database.write_all({self.name: counts, self.LATE: batch.where(late)})
-        return Update({**self.database.extended(written), self.name: written[self.name]})
+        return Update(replace={self.name: counts}, append={"late_changes": batch.where(late)})
 
     def result(self) -> DataFrame:
         return self.database[self.name]

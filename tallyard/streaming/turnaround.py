@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.skew import lookup
 from tallyard.schema import DELIVERED, PENDING, REJECTED
-from tallyard.session import in_parallel
 from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
@@ -68,10 +67,7 @@ class OrderTurnaround(FeedJob):
             .otherwise("waiting")
         )
         orders = checkpoint(touched.unionByName(expired.drop("state")).withColumn("state", state))
-
-        rows = {self.changes: history, self.orders: orders}
-        written = in_parallel(self.spark, lambda t: (t.name, t.replacing(rows[t])), rows)
-        return Update(dict(written), {self.CLOCK: clock})
+        return Update(upsert={self.changes: history, self.orders: orders}, notes={self.CLOCK: clock})
 
     def result(self) -> DataFrame:
         return self.orders.rows()

@@ -5,7 +5,7 @@ import pytest
 
 from tallyard import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,22 +23,20 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, and no merged partitions."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, values):
-        yield
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which small inputs go the way of huge ones: never broadcast, never merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the generated sample databases, one per scale factor."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """A generated database of about 48,000 order lines."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,12 @@
 """Build small source folders, and compare results with SQL."""
 
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -90,13 +91,13 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def rows_of(frame) -> list[tuple]:
-    return in_order(frame.collect())
+def rows_of(rows) -> list[tuple]:
+    return in_order(rows.collect())
 
 
-def assert_matches_sql(frame, sql: str, folder) -> None:
+def assert_matches_sql(rows, sql: str, folder) -> None:
     """Column names, types and rows are those of the SQL, up to rounding of floating point."""
-    found, expected = frame.toArrow(), connect(folder).sql(sql).to_arrow_table()
+    found, expected = rows.toArrow(), connect(folder).sql(sql).to_arrow_table()
     assert found.column_names == expected.column_names
     assert _plain_types(found) == _plain_types(expected)
     found, expected = (in_order(zip(*t.to_pydict().values())) for t in (found, expected))
@@ -110,13 +111,21 @@ def _plain_types(table: pa.Table) -> list:
     return [[t.value_type] if pa.types.is_list(t) else t for t in table.schema.types]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def evaluate(spark, function, values: list) -> list:
+    """The results of a column function on some texts."""
+    texts = spark.createDataFrame(pa.table({"text": pa.array(values, pa.string())}))
+    return [result for (result,) in texts.select(function(texts["text"])).collect()]
+
+
+def frame(spark, **columns: list):
+    return spark.createDataFrame(pa.table(columns))
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+class Crash(Exception):
+    """Stands for the job being killed."""

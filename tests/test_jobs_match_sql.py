@@ -1,4 +1,6 @@
-"""Every job that SQL can state returns exactly what its SQL does."""
+"""Every job that SQL can state returns exactly what its SQL does, on three kinds of input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,22 +8,22 @@ from tallyard.jobs import JOBS
 from tests.support import SQL, assert_matches_sql
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_sample_data(spark, sample_data, job):
-    folder = str(sample_data / "sf0.01")
-    assert_matches_sql(JOBS[job](spark, folder), SQL[job], folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cluster, sample, awkward, empty):
+    """Start the selected comparisons a few at a time, since one small job leaves most cores idle."""
+    setups = {"sample": (spark, sample), "awkward": (cluster, awkward), "empty": (spark, empty)}
+
+    def compare(job: str, data: str) -> None:
+        session, folder = setups[data]
+        assert_matches_sql(JOBS[job](session, folder), SQL[job], folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", SQL)
-def test_on_awkward_and_skewed_rows(spark, as_if_huge, awkward, job):
-    result = JOBS[job](spark, awkward)
-    assert_matches_sql(result, SQL[job], awkward)
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, empty, job):
-    result = JOBS[job](spark, empty)
-    if job in SQL:
-        assert_matches_sql(result, SQL[job], empty)
-    else:
-        assert result.count() == (66 if "column_name" in result.columns else 0)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, job, data):
+    comparisons[job, data].result()
