@@ -52,16 +52,14 @@ def detect_unusual_orders(spark: SparkSession, source: Source, threshold: float
 
 
 def _order_deviations(tables: Tables) -> DataFrame:
-    def log_of(money: str) -> Column:
-        return F.log(F.greatest(F.col(money).cast("double"), F.lit(0.01)))
-
-    prices = tables["product"].select("product_id", log_of("list_price").alias("log_list_price"))
+    """Values are compared by their ``asinh``: a logarithm that also takes zero and below."""
+    prices = tables["product"].select("product_id", "list_price")
     lines = lookup(tables["order_line"], prices, "product_id").select(
         "order_line_id",
         "order_id",
         "product_id",
         line_revenue().alias("revenue"),
-        (log_of("unit_price") - F.col("log_list_price")).alias("price"),
+        (F.asinh("unit_price") - F.asinh("list_price")).alias("price"),
         F.asinh("quantity").alias("quantity"),
     )
     oddest = [F.max(f"{signal}_deviation").alias(f"{signal}_deviation") for signal in LINE_SIGNALS]

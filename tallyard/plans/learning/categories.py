@@ -1,39 +1,30 @@
-"""Suggest each product's category with naive Bayes on its words, supplier and price.
+"""Suggest each product's category with weighted naive Bayes on its words, supplier and price.
 
-The model is nothing but counts. Taking a product's own counts out while scoring it gives exactly
-the model trained without that product, so a misfiled product cannot vouch for itself, and no folds
-or repeated training are needed.
+The model is nothing but counts. Taking a product's own label out of them gives exactly the model
+trained without that product, so a misfiled product cannot vouch for itself, and no folds or
+repeated training are needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import match_key, repair, words
+from tallyard.functions.measures import ratio
+from tallyard.functions.text import match_key, words
 from tallyard.operators.constraints import mark_members
 from tallyard.operators.skew import lookup
-from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
 
-# A feature counts as if it had also been seen on this many products in the usual category mix.
-PRIOR_PRODUCTS = 2.0
+# Every product has this feature. It carries the category sizes, so that all get a suggestion.
+COMMON_FEATURE = "any:"
 
-# Every product has this feature, so it gets a suggestion even if all else about it is new.
-COMMON_FEATURE = "product"
+# A feature seen on only this many products is trusted by half.
+HALF_TRUST_PRODUCTS = 2
 
-
-def _features() -> Column:
-    """What the model may know of a product. Its code gives the category away and is left out."""
-    price_band = F.floor(F.log2(F.greatest("list_price", F.lit(0)) + 1))
-    attributes = F.array(
-        F.lit(f":{COMMON_FEATURE}"),
-        F.concat(F.lit("supplier:"), match_key("supplier")),
-        F.concat(F.lit("price:"), price_band),
-    )
-    text = repair(F.concat_ws(" ", "name", "description"))
-    return F.array_union(F.array_compact(attributes), words(text))
+# A feature below the least weight is left out. None gets full weight, since labels can be wrong.
+LEAST_WEIGHT, MOST_WEIGHT = 0.02, 0.9
 
 
 def suggest_product_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,36 +34,82 @@ def suggest_product_category(spark: SparkSession, source: Source) -> DataFrame:
     stored category points at a misfiled product.
     """
     tables = open_tables(spark, source)
-    products = tables["product"].repartition(shuffle_partitions(spark), "product_id")
-    products = products.select("product_id", "category_id", _features().alias("features"))
+    products = tables["product"].select("product_id", "category_id", _features().alias("features"))
     categories = tables["category"].select("category_id")
     products = checkpoint(mark_members(products, "category_id", categories, "labelled"))
 
-    occurrences = products.withColumn("feature", F.explode("features")).drop("features")
-    candidate = F.col("category_id").alias("candidate")
-    sizes = products.where("labelled").groupBy(candidate).agg(F.count("*").alias("in_category"))
-    counts = occurrences.where("labelled").groupBy("feature", candidate).count()
-    model = checkpoint(lookup(counts, sizes, "candidate"))
-
-    own = (F.col("category_id") == F.col("candidate")).cast("int")
-    examples = products.where("labelled").count() - F.col("labelled").cast("int")
-    evidence = F.log1p((F.col("count") - own) / (PRIOR_PRODUCTS * F.col("prior")))
+    label = F.when(F.col("labelled"), F.col("category_id")).alias("label")
+    occurrences = products.select("product_id", F.explode("features").alias("feature"), label)
+    counts = checkpoint(occurrences.groupBy("feature", "label").count())
+    cases = occurrences.select("product_id", F.struct("feature", "label").alias("case"))
     scores = (
-        lookup(occurrences, model, "feature", "inner")
-        .where(F.col("count") > own)
-        .withColumn("prior", (F.col("in_category") - own) / examples)
+        lookup(cases, checkpoint(_evidence(counts)), "case", "inner")
         .groupBy("product_id", "candidate")
-        .agg(F.round(F.log(F.max("prior")) + F.sum(evidence), 9).alias("score"))
+        .agg(F.round(F.sum("evidence"), 9).alias("score"))
     )
     return products.drop("features").join(_most_likely(scores), "product_id", "left")
 
 
+def _features() -> Column:
+    """What the model may know of a product. Its code gives the category away and is left out."""
+    price_band = F.floor(F.log2(F.greatest("list_price", F.lit(0)) + 1))
+    attributes = F.array(
+        F.lit(COMMON_FEATURE),
+        F.concat(F.lit("supplier:"), match_key("supplier")),
+        F.concat(F.lit("price:"), price_band),
+    )
+    text = F.concat_ws(" ", "name", "description")
+    return F.array_union(F.array_compact(attributes), words(text))
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """What each feature says for each ``candidate``, once one product with a given label is removed.
+
+    Most words of a description are filler, and their chance imbalances would drown the few that
+    matter. So a feature is weighted by how much more often two products that have it share a
+    category than any two do. Arrays and windows here hold one entry per category.
+    """
+    sizes = counts.where(F.col("feature") == COMMON_FEATURE).dropna().select("label", "count")
+    examples, squares = sizes.selectExpr("sum(count)", "sum(pow(count, 2))").first()
+    tally = F.struct(F.col("label").alias("candidate"), "count", "size")
+    removed = F.col("candidate").eqNullSafe(F.col("own.candidate")).cast("int")
+    others = F.lit(examples) - F.isnotnull("own.candidate").cast("double")
+    squares_left = F.lit(squares) - F.coalesce(2 * F.col("own.size") - 1, F.lit(0))
+    cases = (
+        lookup(counts, sizes.toDF("label", "size"), "label")
+        .groupBy("feature")
+        .agg(F.collect_list(tally).alias("tallies"))
+        .withColumn("own", F.explode("tallies"))
+        .select("feature", "own", F.inline("tallies"))
+        .withColumns({"n": F.col("count") - removed, "prior": ratio(F.col("size") - removed, others)})
+        .where("candidate IS NOT NULL AND n > 0")
+    )
+
+    case, n, prior = Window.partitionBy("feature", "own"), F.col("n").cast("double"), F.col("prior")
+    seen, by_chance = F.sum(n).over(case), ratio(squares_left, others * others)
+    agreement = ratio(F.sum(n * (n - 1)).over(case), seen * (seen - 1))
+    excess = agreement - 2 * F.sum(n * prior).over(case) / seen + by_chance
+    trusted = ratio(excess, 1 - by_chance) * seen / (seen + HALF_TRUST_PRODUCTS)
+
+    weight, is_common = F.least("weight", F.lit(MOST_WEIGHT)), F.col("feature") == COMMON_FEATURE
+    support = weight * F.log1p(n * weight / (1 - weight) / prior)
+    return (
+        cases.withColumn("weight", trusted)
+        .where(is_common | (F.col("weight") > LEAST_WEIGHT))
+        .select(
+            F.struct("feature", F.col("own.candidate").alias("label")).alias("case"),
+            "candidate",
+            F.when(is_common, F.log(prior)).otherwise(support).alias("evidence"),
+        )
+    )
+
+
 def _most_likely(scores: DataFrame) -> DataFrame:
-    """Each product's best candidate and its share of the likelihood. It has one score per category."""
+    """Each product's best candidate and its share of the likelihood, from one score per category."""
     best = scores.groupBy("product_id").agg(
         F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("suggested_category_id"),
         F.max("score").alias("best"),
         F.collect_list("score").alias("scores"),
     )
-    odds = F.aggregate("scores", F.lit(0.0), lambda sum_, score: sum_ + F.exp(score - F.col("best")))
+    odds = F.expr("aggregate(scores, 0d, (odds, score) -> odds + exp(score - best))")
     return best.select("product_id", "suggested_category_id", (1 / odds).alias("confidence"))

@@ -1,8 +1,8 @@
 """Discover why orders are rejected by clustering their comments, with no list of reasons given.
 
-Every frequent word proposes a cluster: the mean TF-IDF vector of the comments that use it. The most
-coherent proposals are kept and those that resemble a kept one are dropped, so the data decides how
-many reasons there are, and the same comments always give the same reasons.
+Every frequent word proposes a cluster: the mean TF-IDF vector of the comments that use it. The best
+proposals are kept and those that resemble a kept one are dropped, so the data decides how many
+reasons there are, and the same comments always give the same reasons.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import ratio, total
@@ -30,13 +30,16 @@ NO_COMMENT, OTHER = "(no comment)", "(other)"
 VOCABULARY_SIZE = 1000
 KEYWORDS = 3
 
+# Spanish endings of number, gender and participle, so that "dañado" and "daños" are one term.
+INFLECTION = r"(?<=...)(?:[ai]d)?[aeo]s?$"
+
 # Cosines: from which two proposals are one reason, and below which a comment fits no reason.
 SAME_REASON = 0.5
 LEAST_FIT = 0.2
 
 
 def group_rejection_reasons(
-    spark: SparkSession, source: Source, language: str = "spanish", min_share: float = 0.01
+    spark: SparkSession, source: Source, min_share: float = 0.01
 ) -> DataFrame:
     """Group rejected orders by what their comments say, and total the revenue lost to each reason.
 
@@ -45,7 +48,7 @@ def group_rejection_reasons(
     ``(other)`` or ``(no comment)``.
     """
     tables = open_tables(spark, source)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
     # Comments that differ only in numbers, filler words or word order are one wording.
     wordings = checkpoint(
         with_totals(orders_in(tables, [REJECTED]), tables)
@@ -56,6 +59,7 @@ def group_rejection_reasons(
             F.sum("order_total").alias("lost_revenue"),
             F.min(squeeze("comments")).alias("comment"),
         )
+        .withColumn("terms", F.array_distinct(F.transform("words", _stem)))
     )
     commented = wordings.where("size(words) > 0")
     reasons = _discover_reasons(commented, min_share)
@@ -77,45 +81,65 @@ def group_rejection_reasons(
     )
 
 
+def _stem(word: Column) -> Column:
+    return F.regexp_replace(word, INFLECTION, "")
+
+
 def _discover_reasons(wordings: DataFrame, min_share: float) -> list[dict]:
-    """The reasons' centres as ``reason, word, idf, weight``; the vocabulary bounds their size."""
+    """The reasons' centres as ``reason, term, idf, weight``; the vocabulary bounds their size."""
     comments = wordings.agg(F.sum("orders")).first()[0]
-    usage = wordings.select(F.explode("words").alias("word"), "orders").groupBy("word")
-    usage = usage.agg(F.sum("orders").alias("uses")).orderBy(F.desc("uses"), "word")
-    uses = dict(usage.take(VOCABULARY_SIZE))
-    seeds = [word for word, count in uses.items() if count >= max(2, min_share * comments)]
+    frequent = (
+        wordings.withColumn("word", F.explode("words"))
+        .groupBy("wording", "orders", _stem(F.col("word")).alias("term"))
+        .agg(F.min("word").alias("word"))
+        .groupBy("term")
+        .agg(F.sum("orders").alias("uses"), F.max(F.struct("orders", "word"))["word"].alias("word"))
+        .orderBy(F.desc("uses"), "term")
+        .take(VOCABULARY_SIZE)
+    )
+    uses = {row.term: row.uses for row in frequent}
+    seeds = [term for term, count in uses.items() if count >= max(2, min_share * comments)]
     if not seeds:
         return []
     vocabulary, idf = list(uses), [1 + log(comments / count) for count in uses.values()]
     tf_idf = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "present"),
+            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
             ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="present", outputCol="raw"),
             Normalizer(inputCol="raw", outputCol="vector"),
         ]
     )
     proposals = (
         tf_idf.transform(wordings)
-        .withColumn("seed", F.explode(F.array_intersect("words", F.lit(seeds))))
+        .withColumn("seed", F.explode(F.array_intersect("terms", F.lit(seeds))))
         .groupBy("seed")
         .agg(Summarizer.mean(F.col("vector"), F.col("orders").cast("double")))
     )
     means = {seed: mean.toArray() for seed, mean in proposals.collect()}
     reasons = []
-    for centre in _distinct_centres([means[seed] for seed in seeds]):
+    for centre in _distinct_centres([(uses[seed], means[seed]) for seed in seeds]):
         heaviest = [int(i) for i in np.argsort(-centre.round(9), kind="stable") if centre[i] > 0]
-        name = " ".join(vocabulary[i] for i in heaviest[:KEYWORDS])
+        name = " ".join(frequent[i].word for i in heaviest[:KEYWORDS])
         reasons += [
-            {"reason": name, "word": vocabulary[i], "idf": idf[i], "weight": float(centre[i])}
+            {"reason": name, "term": vocabulary[i], "idf": idf[i], "weight": float(centre[i])}
             for i in heaviest
         ]
     return reasons
 
 
-def _distinct_centres(means: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Unit centres, most coherent first. The closer unit vectors lie, the longer is their mean."""
+def _distinct_centres(proposals: Sequence[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+    """Unit centres of the best ``(comments, mean)`` proposals that are unlike each other.
+
+    The squared length of a mean is how alike its comments are. Squaring it again lets a word that
+    unites similar wordings beat each of them, but not one that unrelated wordings happen to share.
+    """
+
+    def merit(proposal: tuple[int, np.ndarray]) -> float:
+        comments, mean = proposal
+        return comments * round(mean @ mean, 9) ** 2
+
     centres: list[np.ndarray] = []
-    for mean in sorted(means, key=lambda mean: -round(np.linalg.norm(mean), 9)):
+    for _, mean in sorted(proposals, key=merit, reverse=True):
         centre = mean / np.linalg.norm(mean)
         if all(centre @ kept < SAME_REASON for kept in centres):
             centres.append(centre)
@@ -124,9 +148,9 @@ def _distinct_centres(means: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 def _nearest_reason(wordings: DataFrame, reasons: list[dict]) -> DataFrame:
     centres = F.broadcast(constant_rows(wordings.sparkSession, reasons))
-    matches = wordings.select("wording", F.explode("words").alias("word")).join(centres, "word")
-    known_words = matches.select("wording", "word", "idf").distinct()
-    lengths = known_words.groupBy("wording").agg(F.expr("sqrt(sum(idf * idf)) AS length"))
+    matches = wordings.select("wording", F.explode("terms").alias("term")).join(centres, "term")
+    known_terms = matches.select("wording", "term", "idf").distinct()
+    lengths = known_terms.groupBy("wording").agg(F.expr("sqrt(sum(idf * idf)) AS length"))
     return (
         matches.groupBy("wording", "reason")
         .agg(F.expr("sum(idf * weight) AS overlap"))

@@ -24,13 +24,13 @@ def segment_clients(
     ``idle_days`` runs up to the latest order of any client. Rejected orders do not count.
     """
     clients = checkpoint(client_purchases(open_tables(spark, source)))
-    last_day = clients.agg(F.max(F.unix_date("last_order_date"))).first()[0]
-    clients = clients.withColumn("idle_days", F.lit(last_day or 0) - F.unix_date("last_order_date"))
-    if last_day is None:
-        return clients.select("client_id", *MEASURES, F.lit(1).alias("segment"))
-
+    last_day = clients.agg(F.max(F.unix_date("last_order_date"))).first()[0] or 0
     logarithms = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    points = clients.withColumns(logarithms)
+    points = clients.withColumn("idle_days", last_day - F.unix_date("last_order_date"))
+    points = points.withColumns(logarithms)
+    if not any(points.select([F.max(axis) > F.min(axis) for axis in logarithms]).first()):
+        return points.select("client_id", *MEASURES, F.lit(1).alias("segment"))
+
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(logarithms), outputCol="point"),
