@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.measures import or_zero
 from tallyard.operators.frames import union_all
 from tallyard.operators.skew import lookup
 from tallyard.sources.scratch import checkpoint
@@ -63,6 +64,25 @@ def closure(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
+def hierarchy_rollup(rows: DataFrame, key: str, parent: str, values: DataFrame) -> DataFrame:
+    """Sum ``values``, a key and a number per row, over each node and all nodes below it.
+
+    Returns ``node``, its ``own`` value, and the ``members`` and ``total`` of its team. A member
+    counts once even on a cycle. Sums are partial before the shuffle, so a root is no hot spot.
+    """
+    return (
+        ancestor_chains(rows, key, parent)
+        .join(values.toDF("node", "value"), "node", "left")
+        .select("value", F.posexplode("chain").alias("distance", "node"))
+        .groupBy("node")
+        .agg(
+            or_zero(F.sum(F.when(F.col("distance") == 0, F.col("value")))).alias("own"),
+            F.count("*").alias("members"),
+            or_zero(F.sum("value")).alias("total"),
+        )
+    )
+
+
 def spread_downward(rows: DataFrame, key: str, parent: str, distance: str) -> DataFrame:
     """Spread a mark from the rows with a non-null ``distance`` to everything below them.
 
@@ -89,6 +109,28 @@ def spread_downward(rows: DataFrame, key: str, parent: str, distance: str) -> Da
     return state.where("distance IS NOT NULL").select("node", "distance").toDF(key, distance)
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Group rows that share a value in either of two columns, through any number of steps.
+
+    ``links`` has three columns: an id and the two values, of which null links nothing. Returns each
+    ``id`` with its ``group``, the lowest id in it.
+
+    A row is tied to the first holder of each of its values, not to every other holder, so a value
+    that many rows share costs no pairs. The lower of the two holders then stands for the row, and
+    only holders that others depend on enter the graph.
+    """
+    rows = links = checkpoint(links.toDF("id", "a", "b"))
+    for column in ("a", "b"):
+        holders = links.dropna(subset=column).groupBy(column).agg(F.min("id").alias("holder"))
+        rows = lookup(rows, holders, column, like=links)
+        rows = rows.withColumn(column, F.coalesce("holder", "id")).drop("holder")
+    rows = checkpoint(rows.selectExpr("id", "least(a, b) AS node", "greatest(a, b) AS other"))
+    needed = rows.selectExpr("explode(array_remove(array(node, other), id)) AS other").distinct()
+    edges = lookup(rows.where("node != other"), needed, "other", "left_semi").drop("id")
+    labelled = lookup(rows, connected_components(edges), "node")
+    return labelled.select("id", F.coalesce("component", "node").alias("group"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, by their lowest connected node.
 

@@ -19,14 +19,12 @@ from tallyard.sources.scratch import checkpoint
 Frames = Mapping[str, DataFrame]
 
 
-def denormalize(
-    tables: Frames, model: Model, root: str, paths: Mapping[str, str], how: str = "left"
-) -> DataFrame:
+def denormalize(tables: Frames, model: Model, root: str, paths: Mapping[str, str]) -> DataFrame:
     """Widen ``root`` with columns of its parents, their parents, and so on.
 
     ``paths`` maps each new column to the foreign keys that lead to it and its name there, as in
-    ``{"city": "order_id.client_id.city"}``. Only tables on a path are read. With ``how="left"``
-    the row count stays, and whatever lies beyond a null or broken key is null.
+    ``{"city": "order_id.client_id.city"}``. It replaces a column of the same name. Only tables on
+    a path are read, the row count stays, and whatever lies beyond a null or broken key is null.
 
     Parents are widened first, so the many root rows are joined once per foreign key of their own
     rather than once per step.
@@ -34,17 +32,16 @@ def denormalize(
     by_first_step = defaultdict(dict)
     for name, path in paths.items():
         column, _, rest = path.partition(".")
-        by_first_step[column][name] = rest
+        by_first_step[column][f"_{name}"] = rest
 
     rows = stored = tables[root]
     for column, wanted in by_first_step.items():
         parent = model[model[root][column].parent]
-        further = {f"_{name}": path for name, path in wanted.items() if "." in path}
-        picked = [f"_{name}" if "." in path else path for name, path in wanted.items()]
-        widened = denormalize(tables, model, parent.name, further, how)
-        widened = widened.select(parent.key, *picked).toDF(column, *wanted)
-        rows = lookup(rows, widened, column, how, like=stored)
-    return rows
+        further = {name: path for name, path in wanted.items() if "." in path}
+        picked = [name if name in further else path for name, path in wanted.items()]
+        widened = denormalize(tables, model, parent.name, further).select(parent.key, *picked)
+        rows = lookup(rows, widened.toDF(column, *wanted), column, like=stored)
+    return rows.drop(*paths).withColumnsRenamed({f"_{name}": name for name in paths})
 
 
 def orphans(tables: Frames, model: Model, spec: TableSpec, field: Field) -> DataFrame:

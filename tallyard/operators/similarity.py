@@ -95,10 +95,11 @@ def _crowded_buckets(entries: DataFrame, max_edits: int, comparisons_per_entry:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Compare texts within buckets that are not crowded: those have few offers, if many seekers."""
     offers = entries.where("role < 0").select("bucket", F.struct("id", "block", "text").alias("a"))
-    seekers = entries.where("role >= 0").select("bucket", "role", "id", "block", "text")
+    seekers = entries.where("role >= 0").select("id", "block", "text", "bucket", "role")
     return (
-        seekers.join(offers.hint("shuffle_hash"), "bucket")
+        lookup(seekers, offers, "bucket", "inner")
         .where("a.block = block AND (role > 0 OR a.id < id)")
         .select(
             F.least("a.id", "id").alias("id_a"),

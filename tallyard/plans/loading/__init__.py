@@ -7,6 +7,7 @@ from tallyard.plans.loading.queue import (
     coerce_declared_types,
 )
 from tallyard.plans.loading.refresh import full_refresh
+from tallyard.plans.loading.restore import verify_script_restore
 from tallyard.plans.loading.script import (
     assign_identity_keys,
     parse_insert_script,
@@ -30,4 +31,5 @@ __all__ = [
     "resume_database_load",
     "script_to_sales_report",
     "strict_load_or_abort",
+    "verify_script_restore",
 ]

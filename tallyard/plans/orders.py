@@ -1,22 +1,31 @@
-"""What many jobs need to know about orders: what they are worth, and who sold them."""
+"""What many jobs need to know about orders: which ones count, and what they are worth."""
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import line_revenue, or_zero, total
 from tallyard.operators.skew import lookup
 from tallyard.schema import REJECTED
-from tallyard.sources.tables import Tables
+from tallyard.sources.tables import Source, Tables, open_tables
 
 
-def orders_in(tables: Tables, statuses: Sequence[str] | None) -> DataFrame:
-    """The orders with one of the given statuses, or all orders."""
-    orders = tables["sales_order"]
-    return orders if statuses is None else orders.where(F.col("status").isin(list(statuses)))
+def orders_in(tables: Tables, statuses: Sequence[str]) -> DataFrame:
+    return tables["sales_order"].where(F.col("status").isin(list(statuses)))
+
+
+def open_sales(spark: SparkSession, source: Source, statuses: Sequence[str] | None) -> Tables:
+    """The source's tables, with only the lines of orders in ``statuses`` if those are given."""
+    tables = open_tables(spark, source)
+    if statuses is None:
+        return tables
+    orders = orders_in(tables, statuses).select("order_id")
+    lines = lookup(tables["order_line"], orders, "order_id", "left_semi")
+    return ChainMap({"order_line": lines}, tables)
 
 
 def billable_orders(tables: Tables) -> DataFrame:
@@ -52,17 +61,23 @@ def client_purchases(tables: Tables) -> DataFrame:
     )
 
 
-def client_representatives(tables: Tables) -> DataFrame:
-    """``client_id, employee_id, office_id``; the last two are null unless the employee exists."""
-    employees = tables["employee"].select(
-        F.col("employee_id").alias("sales_rep_id"), "employee_id", "office_id"
+def sales_per_client(tables: Tables) -> DataFrame:
+    """``lines`` and ``revenue`` per ``client_id``, which is null for the lines of absent orders.
+
+    Summing at each step up keeps joins one to one, however large an order or a client is.
+    """
+    return (
+        tables["order_line"]
+        .groupBy("order_id")
+        .agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
+        .join(tables["sales_order"], "order_id", "left")
+        .groupBy("client_id")
+        .agg(F.sum("lines").alias("lines"), total("revenue").alias("revenue"))
     )
-    clients = tables["client"].select("client_id", "sales_rep_id")
-    return lookup(clients, employees, "sales_rep_id").drop("sales_rep_id")
 
 
 def sold_lines(tables: Tables, orders: DataFrame) -> DataFrame:
-    """The lines of ``orders`` whose product exists, with ``category_id`` and the order's columns."""
+    """The lines of ``orders`` whose product exists, with ``category_id`` and order columns."""
     products = tables["product"].select("product_id", "category_id")
     lines = tables["order_line"]
     categorised = lookup(lines, products, "product_id", "inner")

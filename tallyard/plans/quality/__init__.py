@@ -10,6 +10,7 @@ from tallyard.plans.quality.cleaning import (
 )
 from tallyard.plans.quality.duplicates import (
     find_duplicate_rows,
+    merge_client_entities,
     resolve_client_entities,
     similar_client_names,
 )
@@ -23,6 +24,7 @@ from tallyard.plans.quality.imports import (
     reconcile_product_import,
 )
 from tallyard.plans.quality.profiles import (
+    audit_declared_constraints,
     audit_natural_keys,
     check_order_rules,
     identity_gaps,
@@ -31,6 +33,7 @@ from tallyard.plans.quality.profiles import (
 
 __all__ = [
     "apply_column_defaults",
+    "audit_declared_constraints",
     "audit_natural_keys",
     "check_numeric_ranges",
     "check_order_rules",
@@ -41,6 +44,7 @@ __all__ = [
     "enforce_import_constraints",
     "find_duplicate_rows",
     "identity_gaps",
+    "merge_client_entities",
     "normalize_text",
     "parse_size_ranges",
     "profile_columns",

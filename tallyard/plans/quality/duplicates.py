@@ -1,4 +1,4 @@
-"""Find what was entered more than once. These jobs report; they never delete or merge."""
+"""Find what was entered more than once. No job here changes its source."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from tallyard.functions.measures import or_zero
 from tallyard.functions.text import match_key
 from tallyard.operators.comparison import find_duplicates
 from tallyard.operators.frames import union_all
-from tallyard.operators.graph import connected_components
+from tallyard.operators.graph import linked_groups
 from tallyard.operators.similarity import similar_texts
 from tallyard.operators.skew import fan_out, lookup
-from tallyard.schema import SALES
+from tallyard.schema import CLIENT, SALES
 from tallyard.session import in_parallel
+from tallyard.sources.database import Database
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
 
@@ -44,25 +45,7 @@ def resolve_client_entities(spark: SparkSession, source: Source) -> DataFrame:
     the case and spacing. A firm is all that links connect, and goes by its lowest client id.
     """
     tables = open_tables(spark, source)
-    name, postal_code = match_key("name"), match_key("postal_code")
-    place = F.when(name.isNotNull() & postal_code.isNotNull(), F.array(name, postal_code))
-    clients = tables["client"].select("client_id", phone_digits("phone"), place)
-    keyed = clients = checkpoint(clients.toDF("client_id", "phone", "place"))
-    # Each client is tied to the first holder of a value, not to every other holder.
-    for link in ("phone", "place"):
-        holders = keyed.dropna(subset=link).groupBy(link).agg(F.min("client_id").alias("first"))
-        clients = lookup(clients, holders, link)
-        clients = clients.withColumn(link, F.coalesce("first", "client_id")).drop("first")
-    # Those two holders stand for the client, so the graph has an edge only where they differ.
-    clients = checkpoint(clients)
-    leaders = clients.select(F.explode(F.array_remove(F.array("phone", "place"), clients.client_id)))
-    edges = clients.select(F.least("phone", "place"), F.greatest("phone", "place"))
-    edges = lookup(edges.toDF("low", "high"), leaders.toDF("high").distinct(), "high", "left_semi")
-    nodes = clients.select("client_id", F.least("phone", "place").alias("node"))
-    members = lookup(nodes, connected_components(edges), "node").select(
-        "client_id", F.coalesce("component", "node").alias("entity_id")
-    )
-    members = checkpoint(members)
+    members = _entity_members(tables["client"])
     entities = (
         members.join(tables["sales_order"].groupBy("client_id").count(), "client_id", "left")
         .groupBy("entity_id")
@@ -71,6 +54,38 @@ def resolve_client_entities(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(members, entities, "entity_id")
 
 
+def _entity_members(clients: DataFrame) -> DataFrame:
+    name, postal_code = match_key("name"), match_key("postal_code")
+    place = F.when(name.isNotNull() & postal_code.isNotNull(), F.array(name, postal_code))
+    links = clients.select("client_id", phone_digits("phone"), place)
+    return checkpoint(linked_groups(links).toDF("client_id", "entity_id"))
+
+
+def merge_client_entities(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Merge the client rows of each firm into its first, and move their orders and payments to it.
+
+    Firms are those of :func:`resolve_client_entities`. A null in the first row is filled from the
+    earliest row that has a value. Writes ``client``, ``sales_order`` and ``payment``, with
+    ``client_entities`` to trace each old id, and returns the merged clients.
+    """
+    tables = open_tables(spark, source)
+    members = _entity_members(tables["client"])
+    earliest_values = [
+        F.min_by(column, F.when(F.isnotnull(column), F.col("client_id"))).alias(column)
+        for column in CLIENT.columns[1:]
+    ]
+    firms = tables["client"].join(members, "client_id").groupBy("entity_id").agg(*earliest_values)
+    merged = {"client": firms.toDF(*CLIENT.columns), "client_entities": members}
+    absorbed = checkpoint(members.where("client_id != entity_id"))
+    for name in ("sales_order", "payment"):
+        rows = lookup(tables[name], absorbed, "client_id")
+        rows = rows.withColumn("client_id", F.coalesce("entity_id", "client_id"))
+        merged[name] = rows.drop("entity_id")
+    return Database(spark, target).publish(merged)["client"]
+
+
 def similar_client_names(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """All pairs of clients in one city whose names are at most ``max_edits`` typos apart.
 

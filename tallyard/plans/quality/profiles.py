@@ -1,11 +1,11 @@
-"""Audit the stored database for what its declared constraints do not catch."""
+"""Audit the stored database: its declared constraints, and what those do not catch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.constraints import check_rules
+from tallyard.operators.constraints import check_rules, enforce_constraints
 from tallyard.operators.frames import union_all
 from tallyard.operators.profiling import key_collisions, key_gaps, profile
 from tallyard.schema import DELIVERED, PENDING, SALES
@@ -30,6 +30,25 @@ NATURAL_KEYS = (
 )
 
 
+def audit_declared_constraints(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the stored rows that break each declared constraint, with the first key that does.
+
+    Parquet enforces none of them, so run this on tables that something other than a load wrote.
+    """
+    tables = open_tables(spark, source)
+    violations = union_all(
+        enforce_constraints(tables[spec.name], spec, SALES, parents=tables)
+        .select(F.lit(spec.name), spec.key, F.explode_outer("violations"))
+        .toDF("table_name", "row_key", "violation")
+        for spec in SALES
+    )
+    return (
+        violations.dropna(subset="violation")
+        .groupBy("table_name", "violation")
+        .agg(F.count("*").alias("row_count"), F.min("row_key").alias("first_key"))
+    )
+
+
 def check_order_rules(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders whose dates and status contradict each other, once per broken rule."""
     broken = check_rules(open_tables(spark, source)["sales_order"], ORDER_RULES)

@@ -1,6 +1,7 @@
 """What the quality jobs compute, stated in DuckDB SQL. The tests hold the jobs to it."""
 
 from tallyard.plans.loading.sql import STORED_KEYS
+from tallyard.plans.relations.sql import CHECK_FOREIGN_KEYS
 from tallyard.schema import SALES
 
 
@@ -203,6 +204,27 @@ FROM (SELECT {field.name}::VARCHAR AS value FROM {spec.name})"""
     for field in spec.fields
 )
 
+_BROKEN_CONSTRAINTS = "\nUNION ALL\n".join(
+    f"SELECT '{spec.name}', '{kind}:{field.name}', {spec.key} FROM {spec.name} {clause}"
+    for spec in SALES
+    for field in spec.fields
+    for kind, declared, clause in (
+        ("required", field.required, f"WHERE {field.name} IS NULL"),
+        ("length", field.limit, f"WHERE length(rtrim({field.name}, ' ')) > {field.limit}"),
+        ("repeated", field.name == spec.key, f"QUALIFY count() OVER (PARTITION BY {spec.key}) > 1"),
+    )
+    if declared
+)
+
+AUDIT_DECLARED_CONSTRAINTS = f"""
+WITH broken(table_name, violation, row_key) AS (
+    SELECT table_name, 'reference:' || column_name, row_key FROM ({CHECK_FOREIGN_KEYS})
+    UNION ALL {_BROKEN_CONSTRAINTS}
+)
+SELECT table_name, violation, count(*) AS row_count, min(row_key) AS first_key
+FROM broken GROUP BY ALL
+"""
+
 AUDIT_NATURAL_KEYS = "\nUNION ALL\n".join(
     f"""SELECT '{table}.{columns.replace(", ", "+")}' AS candidate,
     coalesce(sum(n), 0)::BIGINT AS row_count, count(*) AS distinct_values,
@@ -255,6 +277,11 @@ WITH RECURSIVE marks AS (
 FROM members JOIN placed USING (entity_id)
 """
 
+MERGE_CLIENT_ENTITIES = f"""
+SELECT entity_id AS client_id, any_value(COLUMNS(client.* EXCLUDE (client_id)) ORDER BY client_id)
+FROM client JOIN ({RESOLVE_CLIENT_ENTITIES}) USING (client_id) GROUP BY entity_id
+"""
+
 # DuckDB counts edits in bytes, so each pair's characters are first renamed to one byte each.
 SIMILAR_CLIENT_NAMES = f"""
 WITH names AS (

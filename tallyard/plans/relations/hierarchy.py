@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero, total
-from tallyard.operators.graph import CYCLIC, ancestor_chains, closure
-from tallyard.plans.orders import order_totals
+from tallyard.operators.graph import CYCLIC, ancestor_chains, closure, hierarchy_rollup
+from tallyard.plans.orders import open_sales, sales_per_client
 from tallyard.sources.tables import Source, open_tables
 
 
@@ -46,31 +48,15 @@ def reporting_paths(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def team_revenue(spark: SparkSession, source: Source) -> DataFrame:
+def team_revenue(
+    spark: SparkSession, source: Source, statuses: Sequence[str] | None = None
+) -> DataFrame:
     """Each employee's own sales, and those of the team of everyone at or below them.
 
-    A member counts once, even on a cycle. Orders of any status count.
+    A member counts once, even on a cycle. Orders of any status count unless ``statuses`` are given.
     """
-    tables = open_tables(spark, source)
-    revenue = F.sum("revenue").alias("revenue")
-    own = (
-        order_totals(tables)
-        .toDF("order_id", "revenue")
-        .join(tables["sales_order"], "order_id")
-        .groupBy("client_id")
-        .agg(revenue)
-        .join(tables["client"], "client_id")
-        .groupBy(F.col("sales_rep_id").alias("node"))
-        .agg(revenue)
-    )
-    return (
-        ancestor_chains(tables["employee"], "employee_id", "manager_id")
-        .join(own, "node", "left")
-        .select("revenue", F.posexplode("chain").alias("distance", "employee_id"))
-        .groupBy("employee_id")
-        .agg(
-            total(F.when(F.col("distance") == 0, F.col("revenue"))).alias("own_revenue"),
-            F.count("*").alias("team_size"),
-            total("revenue").alias("team_revenue"),
-        )
-    )
+    tables = open_sales(spark, source, statuses)
+    sales = sales_per_client(tables).join(tables["client"], "client_id")
+    own = sales.groupBy("sales_rep_id").agg(total("revenue"))
+    teams = hierarchy_rollup(tables["employee"], "employee_id", "manager_id", own)
+    return teams.toDF("employee_id", "own_revenue", "team_size", "team_revenue")

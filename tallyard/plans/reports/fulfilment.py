@@ -16,23 +16,29 @@ from tallyard.operators.ordering import (
     running,
     running_in_slices,
 )
+from tallyard.operators.relations import denormalize
 from tallyard.operators.skew import lookup
-from tallyard.plans.orders import client_representatives, orders_in, with_totals
-from tallyard.schema import DELIVERED, PENDING
+from tallyard.plans.orders import orders_in, with_totals
+from tallyard.schema import DELIVERED, PENDING, SALES
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables, open_tables
 
+SELLING_OFFICE = {"office_id": "client_id.sales_rep_id.office_id"}
 
-def delivery_performance(spark: SparkSession, source: Source) -> DataFrame:
+
+def delivery_performance(
+    spark: SparkSession, source: Source, by: Mapping[str, str] = SELLING_OFFICE
+) -> DataFrame:
     """Early, on-time, late and undated orders, with mean lead time and delay, by office and year.
 
-    An order's office is that of its client's representative, and null if there is none.
+    An order's office is that of its client's representative, and null if there is none. ``by`` may
+    name anything else that an order leads to.
     """
     tables = open_tables(spark, source)
     delay = F.datediff("delivery_date", "expected_date")
     return (
-        lookup(tables["sales_order"], client_representatives(tables), "client_id")
-        .groupBy("office_id", F.year("order_date").alias("order_year"))
+        denormalize(tables, SALES, "sales_order", by)
+        .groupBy(*by, F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("orders"),
             F.count_if(delay < 0).alias("early"),

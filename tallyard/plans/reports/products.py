@@ -1,4 +1,7 @@
-"""What products earn and how they sell. Repeated and negative lines count as they are."""
+"""What products earn and how they sell.
+
+Repeated and negative lines count as they are, on orders of any status unless ``statuses`` are given.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,9 @@ from tallyard.operators.baskets import frequent_pairs
 from tallyard.operators.frames import union_all
 from tallyard.operators.ordering import Total, running_in_slices
 from tallyard.operators.skew import lookup
+from tallyard.plans.orders import open_sales
 from tallyard.sources.scratch import checkpoint
-from tallyard.sources.tables import Source, Tables, open_tables
+from tallyard.sources.tables import Source, Tables
 
 
 def _product_sales(tables: Tables) -> DataFrame:
@@ -29,13 +33,16 @@ def _product_sales(tables: Tables) -> DataFrame:
 
 
 def gross_margin(
-    spark: SparkSession, source: Source, by: Sequence[str] = ("supplier", "category_id")
+    spark: SparkSession,
+    source: Source,
+    statuses: Sequence[str] | None = None,
+    by: Sequence[str] = ("supplier", "category_id"),
 ) -> DataFrame:
     """Revenue less current cost, by supplier and category or by other product columns.
 
     Lines without a known cost are only counted, as ``uncosted_lines``. Zero is a real cost.
     """
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     costed = F.isnotnull("cost_price")
     margin = amount(F.col("revenue") - F.col("cost"))
     return (
@@ -52,9 +59,11 @@ def gross_margin(
     )
 
 
-def price_variance(spark: SparkSession, source: Source) -> DataFrame:
+def price_variance(
+    spark: SparkSession, source: Source, statuses: Sequence[str] | None = None
+) -> DataFrame:
     """How far the price charged on each line lies from its product's current list price."""
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     prices = tables["product"].select("product_id", "list_price")
     variance = F.col("unit_price") - F.col("list_price")
     direction = F.when(variance < 0, "below").when(variance > 0, "above").otherwise("at")
@@ -70,12 +79,14 @@ def price_variance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def top_products(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession, source: Source, statuses: Sequence[str] | None = None, k: int = 10
+) -> DataFrame:
     """The ``k`` best sellers by units and by revenue, overall and within each category.
 
     Ties go to the lower product id.
     """
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     products = tables["product"].select("product_id", "category_id", "name")
     entries = (
         _product_sales(tables)
@@ -94,14 +105,18 @@ def top_products(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
 
 
 def product_abc_classes(
-    spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
+    spark: SparkSession,
+    source: Source,
+    statuses: Sequence[str] | None = None,
+    a_percent: int = 80,
+    b_percent: int = 95,
 ) -> DataFrame:
     """Rank the catalogue by revenue and class it by cumulative share, to decide what to stock.
 
     A product is ``A`` while those before it hold less than ``a_percent`` of the revenue, then
     ``B`` up to ``b_percent``, then ``C``. Products that earned nothing are ``D`` and unranked.
     """
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     catalogue = checkpoint(
         tables["product"]
         .join(_product_sales(tables), "product_id", "left")
@@ -127,17 +142,19 @@ def product_abc_classes(
     return union_all([classed, catalogue.where("revenue <= 0").withColumn("abc_class", F.lit("D"))])
 
 
-def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, source: Source, statuses: Sequence[str] | None = None, min_orders: int = 3
+) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift.
 
     A product counts once per order. ``confidence`` is the share of the orders of ``product_a``
     that also have ``product_b``.
     """
-    lines = open_tables(spark, source)["order_line"]
-    items = lines.select("order_id", "product_id").toDF("basket", "item").distinct()
-    support = checkpoint(items.groupBy("item").count().where(F.col("count") >= min_orders))
-    frequent = lookup(lines, support.toDF("product_id", "orders"), "product_id", "left_semi")
-    items = checkpoint(frequent.select("order_id", "product_id").toDF("basket", "item").distinct())
+    lines = open_sales(spark, source, statuses)["order_line"]
+    repeated = lines.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    candidates = lookup(lines, repeated, "product_id", "left_semi").select("order_id", "product_id")
+    items = checkpoint(candidates.toDF("basket", "item").distinct())
+    support = checkpoint(items.groupBy("item").count())
     pairs = frequent_pairs(items, min_orders).toDF("product_a", "product_b", "orders_both")
     pairs = checkpoint(pairs)
     for side in ("a", "b"):

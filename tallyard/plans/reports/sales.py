@@ -1,4 +1,7 @@
-"""Revenue by category, organisation and time. Repeated and negative lines count as they are."""
+"""Revenue by category, organisation and time.
+
+Repeated and negative lines count as they are, on orders of any status unless ``statuses`` are given.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, line_revenue, month_of, or_zero, ratio, total
 from tallyard.operators.relations import denormalize
-from tallyard.operators.skew import lookup
-from tallyard.plans.orders import client_representatives, orders_in, sold_lines
+from tallyard.plans.orders import open_sales, sales_per_client, sold_lines
 from tallyard.schema import SALES
-from tallyard.sources.tables import Source, open_tables
+from tallyard.sources.tables import Source
+
+# The levels of the sales organisation, widest first, and the keys that lead there from a client.
+ORGANISATION = {
+    "country": "sales_rep_id.office_id.country",
+    "office_id": "sales_rep_id.office_id.office_id",
+    "sales_rep_id": "sales_rep_id.employee_id",
+}
 
 
 def sales_summary(
@@ -28,9 +37,9 @@ def sales_summary(
     that it has lines in. ``also_by`` splits the rows further by anything that a line leads to, as
     in ``{"country": "order_id.client_id.country"}``.
     """
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     widened = ChainMap({"order_line": denormalize(tables, SALES, "order_line", also_by)}, tables)
-    years = orders_in(tables, statuses).select("order_id", F.year("order_date").alias("order_year"))
+    years = tables["sales_order"].select("order_id", F.year("order_date").alias("order_year"))
     summary = (
         sold_lines(widened, years)
         .groupBy("order_year", "category_id", *also_by)
@@ -46,44 +55,40 @@ def sales_summary(
     )
 
 
-def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
+def sales_rollup(
+    spark: SparkSession,
+    source: Source,
+    statuses: Sequence[str] | None = None,
+    levels: Mapping[str, str] = ORGANISATION,
+) -> DataFrame:
     """Lines and revenue by office country, office and representative, with subtotals.
 
     ``level`` is the number of columns grouped by, which tells a subtotal from a real null. Lines
     that lead to no representative or office form null groups, so every level adds up to all sales.
     """
-    tables = open_tables(spark, source)
-    sums = [F.sum("lines").alias("lines"), total("revenue").alias("revenue")]
-    # Summing at each step up keeps every join one to one, however large an order or a client is.
-    per_client = (
-        tables["order_line"]
-        .groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-        .join(tables["sales_order"], "order_id", "left")
-        .groupBy("client_id")
-        .agg(*sums)
-    )
-    per_representative = (
-        per_client.join(client_representatives(tables), "client_id", "left")
-        .groupBy(F.col("employee_id").alias("sales_rep_id"), F.col("office_id").alias("works_at"))
-        .agg(*sums)
-    )
-    offices = tables["office"].select(F.col("office_id").alias("works_at"), "office_id", "country")
-    levels = ["country", "office_id", "sales_rep_id"]
+    tables = open_sales(spark, source, statuses)
+    clients = denormalize(tables, SALES, "client", levels).select("client_id", *levels)
     return (
-        lookup(per_representative, offices, "works_at")
+        sales_per_client(tables)
+        .join(clients, "client_id", "left")
         .rollup(*levels)
-        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("level"), *sums)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
+            F.sum("lines").alias("lines"),
+            total("revenue").alias("revenue"),
+        )
         .select("level", *levels, "lines", "revenue")
     )
 
 
-def category_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
+def category_sales_growth(
+    spark: SparkSession, source: Source, statuses: Sequence[str] | None = None
+) -> DataFrame:
     """Monthly revenue per category, with the year to date and growth over the year before.
 
     Every category has a row for every month from the first order to the last, sold or not.
     """
-    tables = open_tables(spark, source)
+    tables = open_sales(spark, source, statuses)
     orders = tables["sales_order"].select("order_id", month_of("order_date").alias("month"))
     sold = sold_lines(tables, orders).groupBy("category_id", "month")
     months = orders.selectExpr("sequence(min(month), max(month), INTERVAL 1 MONTH)").scalar()

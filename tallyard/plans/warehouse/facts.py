@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, date_key, line_revenue, or_zero
+from tallyard.operators.relations import denormalize
 from tallyard.operators.skew import lookup
-from tallyard.plans.orders import client_representatives
+from tallyard.schema import SALES
 from tallyard.sources.database import Database
 from tallyard.sources.tables import Source, Tables, open_tables
 
 YEAR_FOLDERS = {"fact_sales": "order_year", "fact_payment": "payment_year"}
 
-
-def _with_client_keys(rows: DataFrame, tables: Tables) -> DataFrame:
-    keys = client_representatives(tables).select("client_id", "client_id", "employee_id")
-    return lookup(rows, keys.toDF("client_id", "client_key", "employee_key"), "client_id")
+# The dimension keys that an order or a payment finds through its client.
+CLIENT_KEYS = {
+    "client_key": "client_id.client_id",
+    "employee_key": "client_id.sales_rep_id.employee_id",
+}
 
 
 def sales_fact(tables: Tables) -> DataFrame:
-    orders = _with_client_keys(tables["sales_order"], tables)
+    orders = denormalize(tables, SALES, "sales_order", CLIENT_KEYS)
     products = tables["product"].select("product_id", "product_id", "cost_price")
     products = products.toDF("product_id", "product_key", "cost_price")
     lines = tables["order_line"]
@@ -40,7 +42,7 @@ def sales_fact(tables: Tables) -> DataFrame:
 
 
 def payment_fact(tables: Tables) -> DataFrame:
-    return _with_client_keys(tables["payment"], tables).select(
+    return denormalize(tables, SALES, "payment", CLIENT_KEYS).select(
         "payment_id",
         *[or_zero(key).alias(key) for key in ("client_key", "employee_key")],
         date_key("payment_date").alias("date_key"),

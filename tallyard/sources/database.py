@@ -186,21 +186,27 @@ class Database(Mapping[str, DataFrame]):
     def unused_folders(self) -> list[str]:
         """Data folders that no current table uses, for the storage's retention job.
 
-        They are left in place because a reader that started earlier may still need them.
+        They are left in place because a reader that started earlier may still need them. Ask while
+        nothing writes: a folder that is not yet committed counts as unused.
         """
         spark, root = self.spark, self.folder
         used = {
-            dirname(path) if table.partition_by else path
+            path
             for branch in files.list_names(spark, f"{root}/manifests")
             for table in Database(spark, root, branch).files.values()
             for path in self.paths(table)
         }
-        written = [
-            f"{root}/data/{name}/{folder}"
-            for name in files.list_names(spark, f"{root}/data")
-            for folder in files.list_names(spark, f"{root}/data/{name}")
-        ]
-        return [path for path in written if path not in used]
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in files.list_names(spark, folder):
+                path = f"{folder}/{name}"
+                if path in parents or folder == f"{root}/data":
+                    yield from unused_in(path)
+                elif path not in used and not name.startswith("_"):
+                    yield path
+
+        parents = set(map(dirname, used))
+        return list(unused_in(f"{root}/data"))
 
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/manifests/{self._branch}/{version:010d}.json"

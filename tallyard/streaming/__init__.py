@@ -1,7 +1,8 @@
 """Jobs that keep tables current from feeds of arriving files.
 
-Each is a :class:`~tallyard.streaming.feed.FeedJob`, which runs live through ``start``. The functions
-here replay a recorded feed through one and return its final result.
+Each is a :class:`~tallyard.streaming.feed.FeedJob`, which runs continuously through ``start``. The
+functions here run one until it has caught up with ``inbox`` and return its result. Without an
+inbox, they replay the feed that is recorded in the source.
 """
 
 from tallyard.streaming.inserts import stream_client_balance, stream_insert_intake

@@ -93,7 +93,15 @@ class FeedJob(ABC):
             .start()
         )
 
-    def replay(self, deliveries: int = 3) -> DataFrame:
+    def catch_up(self, inbox: str | None = None) -> DataFrame:
+        """Process what has arrived in ``inbox``, or else the recorded feed, and give the result."""
+        if inbox:
+            self.start(inbox).awaitTermination()
+        else:
+            self.replay()
+        return self.result()
+
+    def replay(self, deliveries: int = 3) -> None:
         """Deliver the recorded feed in order of arrival, restarting the job for each delivery."""
         recorded, inbox = self.tables[self.feed], f"{self._folder}/inbox"
         arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
@@ -103,7 +111,6 @@ class FeedJob(ABC):
             delivery = recorded.where((arrival > after) & (arrival <= until))
             delivery.write.mode("append").parquet(inbox)
             self.start(inbox).awaitTermination()
-        return self.result()
 
     def process(self, batch: DataFrame) -> None:
         """Apply one batch: write all its tables side by side, and commit them together."""

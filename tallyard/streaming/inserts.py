@@ -125,17 +125,17 @@ class ClientBalances(FeedJob):
 
 
 def stream_insert_intake(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Validate queued inserts as they arrive, and count them by day, table and outcome.
 
     Good rows land typed in a table per target, and the others in a quarantine, each exactly once.
     """
-    return InsertIntake(Database(spark, target), open_tables(spark, source)).replay()
+    return InsertIntake(Database(spark, target), open_tables(spark, source)).catch_up(inbox)
 
 
 def stream_client_balance(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep every client's balance and over-limit flag current as queued payments arrive."""
-    return ClientBalances(Database(spark, target), open_tables(spark, source)).replay()
+    return ClientBalances(Database(spark, target), open_tables(spark, source)).catch_up(inbox)

@@ -77,16 +77,18 @@ class DailyStatusCounts(FeedJob):
         return self.database[self.name]
 
 
-def stream_order_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def stream_order_upsert(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the order table current from repeated and out-of-order changes, and return it.
 
     The change made last wins, ties going to the greater ``change_id``; nothing is deleted.
     """
-    return OrderUpsert(Database(spark, target), open_tables(spark, source)).replay()
+    return OrderUpsert(Database(spark, target), open_tables(spark, source)).catch_up(inbox)
 
 
 def stream_daily_status_counts(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep daily counts of timely and late order changes by status; late is over 24 hours."""
-    return DailyStatusCounts(Database(spark, target), open_tables(spark, source)).replay()
+    return DailyStatusCounts(Database(spark, target), open_tables(spark, source)).catch_up(inbox)

@@ -92,10 +92,10 @@ def _openings_and_closings(changes: DataFrame) -> DataFrame:
 
 
 def stream_order_turnaround(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Track whether each pending order is delivered or rejected within 14 days.
 
     ``state`` is ``in_time`` or ``closed_late`` once it is, and ``waiting`` or ``overdue`` before.
     """
-    return OrderTurnaround(Database(spark, target), open_tables(spark, source)).replay()
+    return OrderTurnaround(Database(spark, target), open_tables(spark, source)).catch_up(inbox)

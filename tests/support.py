@@ -1,12 +1,10 @@
 """Build small source folders, and compare results with SQL."""
 
-from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -122,9 +120,7 @@ def frame(spark, **columns: list):
 
 
 def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as plan:
-        rows.explain()
-    return plan.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 class Crash(Exception):

@@ -69,6 +69,15 @@ def test_fail_mode_writes_nothing(spark, faulty_import, target):
     assert len(Database(spark, target)) == 0
 
 
+def test_the_audit_finds_what_parquet_lets_through(spark, source_of):
+    rows = [{"name": None}, {"name": "n" * 51}, {"category_id": 2}]
+    assert rows_of(quality.audit_declared_constraints(spark, source_of(category=rows))) == [
+        ("category", "length:name", 1, 2),
+        ("category", "repeated:category_id", 2, 2),
+        ("category", "required:name", 1, 1),
+    ]
+
+
 def test_after_the_cascade_every_key_holds_and_no_row_is_lost(spark, awkward, target):
     relations.cascade_orphan_rejects(spark, awkward, target)
     assert relations.check_foreign_keys(spark, target).isEmpty()

@@ -60,6 +60,8 @@ def test_partitions_are_replaced_one_by_one_and_may_be_null(spark, target):
     second = database.write("t", frame(spark, year=[2024], n=[4]), "year")
     assert rows_of(database.read(first.only([None]))) == [(None, 3)]
     assert rows_of(database.read(first.without([None, 2024]) + second)) == [(2023, 1), (2024, 4)]
+    database.commit({"t": first.without([2024]) + second})
+    assert database.unused_folders() == database.paths(first.only([2024]))
 
 
 def test_small_appends_are_merged(spark, target, monkeypatch):

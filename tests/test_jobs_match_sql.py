@@ -1,11 +1,24 @@
-"""Every job that SQL can state returns exactly what its SQL does, on three kinds of input."""
+"""Every job that SQL can state returns exactly what its SQL does, on three kinds of input.
 
+On the way, the plan of every result and every checkpoint is searched for steps that do not scale.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyard.jobs import JOBS
-from tests.support import SQL, assert_matches_sql
+from tests.support import SQL, assert_matches_sql, plan_of
+
+CROSS_JOIN_OR_PYTHON = r"CartesianProduct|NestedLoopJoin|EvalPython"
+WINDOW_OVER_ALL_ROWS = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+
+
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not re.search(f"{CROSS_JOIN_OR_PYTHON}|{WINDOW_OVER_ALL_ROWS}", plan_of(rows))
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -15,12 +28,15 @@ def comparisons(request, spark, cluster, sample, awkward, empty):
 
     def compare(job: str, data: str) -> None:
         session, folder = setups[data]
-        assert_matches_sql(JOBS[job](session, folder), SQL[job], folder)
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+        assert_matches_sql(scalable(JOBS[job](session, folder)), SQL[job], folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["job"], item.callspec.params["data"]) for item in selected]
+    pool, checkpoint = ThreadPoolExecutor(4), DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", SQL)

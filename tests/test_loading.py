@@ -154,6 +154,19 @@ def test_an_export_loads_back_into_the_same_database(spark, loaded, target, tmp_
     assert rows_of(again.drop("source_key")) == rows_of(statements.drop("source_key"))
 
 
+def test_a_restore_accounts_for_every_exported_row(spark, source_of):
+    source = source_of(
+        client=[{"client_id": 4}, {"client_id": 7, "sales_rep_id": 9}, {"client_id": 8}],
+        sales_order=[{"client_id": 8, "comments": "a\nb"}, {"client_id": 7}, {"client_id": 8}],
+        payment=[{"client_id": 4, "method": "d'Or", "amount": "-0.50"}] * 2,
+    )
+    assert [row for row in rows_of(loading.verify_script_restore(spark, source)) if row[1]] == [
+        ("client", 3, 2, 0, 1),
+        ("payment", 2, 2, 0, 0),
+        ("sales_order", 3, 1, 1, 1),
+    ]
+
+
 def test_export_files_follow_the_line_numbers_and_replace_earlier_ones(cluster, awkward, target):
     earlier = Database(cluster, target)
     earlier.commit({"script": earlier.write_text("script", frame(cluster, line=["stale"]))})
