@@ -4,6 +4,15 @@ from tallyard.model import Field, Model, TableSpec
 from tallyard.schema import SALES
 from tallyard.session import build_session
 from tallyard.sources.database import Database
-from tallyard.sources.tables import open_tables
+from tallyard.sources.tables import create_views, open_tables
 
-__all__ = ["SALES", "Database", "Field", "Model", "TableSpec", "build_session", "open_tables"]
+__all__ = [
+    "SALES",
+    "Database",
+    "Field",
+    "Model",
+    "TableSpec",
+    "build_session",
+    "create_views",
+    "open_tables",
+]

@@ -35,7 +35,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             type=str if is_text else json.loads,
             metavar="TEXT" if is_text else "JSON",
             default=option.default,
-            help=f"default: {json.dumps(option.default)}",
+            help=f"default: {json.dumps(option.default, default=dict)}",
         )
 
 

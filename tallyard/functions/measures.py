@@ -41,9 +41,14 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_number(day: Column | str) -> Column:
-    """A number that rises by one with every calendar month."""
-    return F.year(day) * 12 + F.month(day)
+def months_through(first: Column, last: Column) -> Column:
+    """The first days of all months from that of ``first`` to that of ``last``.
+
+    Stepping a date by a month interval would go through the session's time zone, and can lose the
+    last month where clocks change at midnight.
+    """
+    span = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.transform(F.sequence(F.lit(0), span), lambda n: F.add_months(month_of(first), n))
 
 
 def date_key(day: Column | str) -> Column:

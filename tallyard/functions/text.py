@@ -26,7 +26,9 @@ REPAIRABLE = r"(?=[\\ÂÃ])(?:{})".format("|".join(map(re.escape, REPAIRS)))
 
 def squeeze(text: Column | str) -> Column:
     """Remove outer spaces, make inner runs one, and turn an empty result into null."""
-    return F.nullif(F.trim(F.regexp_replace(text, " {2,}", " ")), F.lit(""))
+    trimmed = F.trim(text)
+    has_run = trimmed.contains("  ")
+    return F.when(has_run, F.regexp_replace(trimmed, "  +", " ")).when(trimmed != "", trimmed)
 
 
 def match_key(text: Column | str) -> Column:

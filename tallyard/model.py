@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
+from types import MappingProxyType
 
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
+# The default of every optional mapping. Unlike ``{}``, it cannot be changed by accident.
+EMPTY: Mapping = MappingProxyType({})
+
 
 @dataclass(frozen=True)
 class Field:

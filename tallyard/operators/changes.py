@@ -18,7 +18,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, updated: Sequence[s
         incoming.select(key, F.struct(*values).alias("new")), key, "full"
     )
     old, new = F.col("old"), F.col("new")
-    patched = F.struct(*[(new if column in updated else old)[column].alias(column) for column in values])
+    patched = F.struct(*[(new if name in updated else old)[name].alias(name) for name in values])
     row = F.when(new.isNull(), old).when(old.isNull(), new).otherwise(patched)
     action = (
         F.when(new.isNull(), "kept")

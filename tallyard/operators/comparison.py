@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, measurable
 from tallyard.sources.scratch import checkpoint
 
 
@@ -20,7 +20,7 @@ def find_duplicates(rows: DataFrame, key: str, match: Sequence[str]) -> DataFram
     """
     rows = rows.select(F.col(key).alias("row_key"), F.struct(*match).alias("content"))
     rows = rows.withColumn("digest", F.xxhash64("content"))
-    repeated = checkpoint(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    repeated = measurable(rows.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = checkpoint(lookup(rows, repeated, "digest", "left_semi").drop("digest"))
     groups = suspects.groupBy("content").agg(
         F.min("row_key").alias("first_key"), F.count("*").alias("group_size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.coercion import counted_length, overflows
 from tallyard.model import Field, Model, TableSpec
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, measurable
 
 
 class Check(NamedTuple):
@@ -156,7 +156,7 @@ def enforce_constraints(
     ``reference`` (a foreign key that names no row of ``parents``). Omitted columns are judged by
     their defaults.
     """
-    repeated = rows.groupBy(spec.key).count().where("count > 1").select(spec.key)
+    repeated = measurable(rows.groupBy(spec.key).count().where("count > 1").select(spec.key))
     complete = apply_defaults(rows, spec)
     marked = mark_members(complete, spec.key, repeated, "_repeated")
     checks = [

@@ -26,7 +26,7 @@ Scan = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Measure(ABC):
-    """A value that depends on a row's neighbours, in a form that can be worked out slice by slice."""
+    """A value that depends on a row's neighbours and can be worked out slice by slice."""
 
     value: Column | str
 

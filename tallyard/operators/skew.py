@@ -36,12 +36,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def measurable(rows: DataFrame) -> DataFrame:
+    """Compute a result that is far smaller than its input now, so that its own size is known."""
+    return rows if is_small(rows) else checkpoint(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
 def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Before joining a small batch to a large table, drop the table's other keys without a shuffle."""
+    """Cut a large table down to the keys of a small batch, so that their join shuffles little."""
     if is_small(table) or not is_small(batch):
         return table
     return table.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")

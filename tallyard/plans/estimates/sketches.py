@@ -99,7 +99,9 @@ def approx_order_value_quantiles(
     return matching.groupBy(row).agg(amount(F.max("order_total")).alias("order_value"))
 
 
-def approx_frequent_products(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, source: Source, share: float = 0.002
+) -> DataFrame:
     """Find every product that is on at least ``share`` of the order lines, with its rough count.
 
     Counts are off by less than an eighth of that share, so nothing below half of it is reported.

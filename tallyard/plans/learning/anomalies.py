@@ -29,15 +29,15 @@ def detect_unusual_orders(spark: SparkSession, source: Source, threshold: float
 
     Each ``_deviation`` is in standard deviations from the usual: of the oddest line's price and
     quantity for its product, and of the order's value, promised and real delivery time for its
-    client. For ``credit`` it is the number of times the credit limit must double to cover the order.
+    client. For ``credit`` it is how often the credit limit must double to cover the order.
     ``score`` is their joint length and ``main_signal`` the largest; ``unusual`` is a score above
     ``threshold``.
     """
-    tables = open_tables(spark, source)
     deviations = [f"{signal}_deviation" for signal in SIGNALS]
     score = F.round(F.sqrt(sum(F.col(deviation) ** 2 for deviation in deviations)), 6)
     strongest = F.array_position(F.array(*deviations), F.greatest(*deviations)).cast("int")
-    scored = _order_deviations(tables).fillna(0.0, deviations).select(
+    orders = _order_deviations(open_tables(spark, source)).fillna(0.0, deviations)
+    scored = orders.select(
         "order_id",
         "client_id",
         "order_date",

@@ -63,7 +63,7 @@ def _features() -> Column:
 
 
 def _evidence(counts: DataFrame) -> DataFrame:
-    """What each feature says for each ``candidate``, once one product with a given label is removed.
+    """What each feature says for each ``candidate``, with one product of a given label removed.
 
     Most words of a description are filler, and their chance imbalances would drown the few that
     matter. So a feature is weighted by how much more often two products that have it share a
@@ -81,7 +81,8 @@ def _evidence(counts: DataFrame) -> DataFrame:
         .agg(F.collect_list(tally).alias("tallies"))
         .withColumn("own", F.explode("tallies"))
         .select("feature", "own", F.inline("tallies"))
-        .withColumns({"n": F.col("count") - removed, "prior": ratio(F.col("size") - removed, others)})
+        .withColumn("n", F.col("count") - removed)
+        .withColumn("prior", ratio(F.col("size") - removed, others))
         .where("candidate IS NOT NULL AND n > 0")
     )
 
@@ -105,9 +106,10 @@ def _evidence(counts: DataFrame) -> DataFrame:
 
 
 def _most_likely(scores: DataFrame) -> DataFrame:
-    """Each product's best candidate and its share of the likelihood, from one score per category."""
+    """Each product's best candidate and its probability, from one score per category."""
+    best_first = F.struct(-F.col("score"), "candidate")
     best = scores.groupBy("product_id").agg(
-        F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("suggested_category_id"),
+        F.min_by("candidate", best_first).alias("suggested_category_id"),
         F.max("score").alias("best"),
         F.collect_list("score").alias("scores"),
     )

@@ -54,12 +54,13 @@ def forecast_category_demand(
         F.sum(F.when(learned, F.col("lines"))).alias("past_lines"),
         F.sum(units * weight).alias("trend"),
     )
+    forecast = _forecast(_pooled_factors(pooled, weights, has_seasons), has_seasons)
     grid = tables["category"].select("category_id", F.explode(F.lit(MONTHS)).alias("m"))
     return grid.join(by_month, ["category_id", "m"], "left").select(
         "category_id",
         F.make_date(F.lit(year), "m", F.lit(1)).alias("month"),
         or_zero("actual").alias("actual_units"),
-        _forecast(_pooled_factors(pooled, weights, has_seasons), has_seasons).alias("forecast_units"),
+        forecast.alias("forecast_units"),
     )
 
 

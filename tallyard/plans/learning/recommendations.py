@@ -1,17 +1,17 @@
 """Recommend products that a client has not bought yet.
 
-A product's score for a client is its number of buyers, times how much more than usual the client
-buys from its category. Within a category every client therefore ranks products alike, so its best
-offers are always near the top of the overall list or of a category that it buys from. Only those
-are scored, which gives exactly the result of scoring every product.
+A product's score for a client is its number of buyers, times the client's *taste* for its category:
+how much more than usual the client buys from it. Within a category all clients therefore rank
+products alike, and a client's best offers are near the top of a best-seller list: the overall one,
+or that of a category it buys from. Scoring only those gives exactly the result of scoring all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from tallyard.operators.frames import union_all
 from tallyard.operators.ordering import Total, running
 from tallyard.operators.skew import lookup
 from tallyard.plans.orders import billable_orders, sold_lines
@@ -34,19 +34,23 @@ def recommend_products(
     Only products that others had bought by then are offered. Ties go to the lower product id.
     """
     owned = checkpoint(_purchases(open_tables(spark, source), learn_before))
-    buyers = checkpoint(owned.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers")))
+    buyers = owned.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
+    buyers = checkpoint(buyers)
+    places = _places_to_read(_tastes(owned, buyers), k)
+    listed = lookup(places, _best_seller_lists(buyers), ["list", "place"], "inner").select(
+        "client_id", "product_id", (F.col("buyers") * F.col("taste")).alias("score")
+    )
+    # One aggregate both merges the offers of two lists and strikes out what is already owned.
     offers = (
-        lookup(_places_to_read(owned, buyers, k), _best_seller_lists(buyers), ["list", "place"], "inner")
-        .select("client_id", "product_id", (F.col("buyers") * F.col("taste")).alias("score"))
-        .unionByName(owned.select("client_id", "product_id"), allowMissingColumns=True)
+        union_all([listed, owned.drop("category_id")])
         .groupBy("client_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
     # Spark applies the rank limit before the shuffle, so a client's offers never meet in full.
-    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id"))
-    ranked = offers.select("client_id", rank.alias("rank"), "product_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id")
+    ranked = offers.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("client_id", "rank", "product_id", "score")
 
 
 def _purchases(tables: Tables, before: str) -> DataFrame:
@@ -58,35 +62,43 @@ def _purchases(tables: Tables, before: str) -> DataFrame:
     return lines.select("client_id", "product_id", "category_id").distinct()
 
 
-def _in_both_lists(rows: DataFrame) -> DataFrame:
-    """Give each row once for its category's list, ``[category_id]``, and once for the overall ``[]``."""
-    return rows.withColumn("list", F.expr("explode(array(array(category_id), array()))"))
-
-
 def _best_seller_lists(buyers: DataFrame) -> DataFrame:
-    entries = _in_both_lists(buyers).withColumn("falling", -F.col("buyers"))
+    """Each product's ``place`` in two lists: its ``[category_id]``, and the overall ``[]``."""
+    entries = buyers.selectExpr(
+        "*", "-buyers AS falling", "explode(array(array(category_id), array())) AS list"
+    )
     ranked = running(entries, ["list"], ["falling", "product_id"], place=Total(F.lit(1)))
     return checkpoint(ranked.select("list", "place", "product_id", "buyers"))
 
 
-def _places_to_read(owned: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    """``client_id, list, place, taste``: enough of each list to find ``k`` products not yet owned."""
+def _tastes(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per client and list, its ``taste`` and the products in the list that it has ``owned``.
+
+    The overall list gets the taste for a category that the client never bought from.
+    """
     everyone = buyers.agg(F.sum("buyers")).scalar()
     usual = buyers.groupBy("category_id").agg((F.sum("buyers") / everyone).alias("usual_share"))
-    in_category = owned.groupBy("client_id", "category_id").agg(F.count("*").alias("owned"))
-    in_category = checkpoint(lookup(in_category, usual, "category_id"))
-    overall = in_category.groupBy("client_id").agg(F.sum("owned").alias("all_owned"))
+    by_category = owned.groupBy("client_id", "category_id").agg(F.count("*").alias("owned"))
+    by_category = checkpoint(lookup(by_category, usual, "category_id"))
+    by_client = by_category.groupBy("client_id").agg(F.sum("owned").alias("all_owned"))
+
     evidence = F.col("all_owned") + PRIOR_PRODUCTS
     fondness = F.col("owned") / F.col("usual_share") + PRIOR_PRODUCTS
-    lists = (
-        lookup(in_category, overall, "client_id")
-        .select("client_id", F.array("category_id"), F.col("owned") + k, fondness / evidence)
-        .union(overall.select("client_id", F.array(), F.col("all_owned") + k, PRIOR_PRODUCTS / evidence))
-        .toDF("client_id", "list", "depth", "taste")
+    overall = by_client.select("client_id", F.array(), "all_owned", PRIOR_PRODUCTS / evidence)
+    return (
+        lookup(by_category, by_client, "client_id")
+        .select("client_id", F.array("category_id"), "owned", fondness / evidence)
+        .union(overall)
+        .toDF("client_id", "list", "owned", "taste")
     )
+
+
+def _places_to_read(tastes: DataFrame, k: int) -> DataFrame:
+    """Enough of the top of each list for a client to find ``k`` products that it does not own."""
+    depth = f"owned + {k}"
     return (
-        lists.withColumn("first", F.expr(f"explode(sequence(1L, depth, {PAGE}))"))
-        .repartition(shuffle_partitions(owned.sparkSession), "client_id", "first")
-        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {PAGE - 1}, depth)))"))
+        tastes.withColumn("page", F.expr(f"explode(sequence(1L, {depth}, {PAGE}))"))
+        .repartition(shuffle_partitions(tastes.sparkSession), "client_id", "page")
+        .withColumn("place", F.expr(f"explode(sequence(page, least(page + {PAGE - 1}, {depth})))"))
         .select("client_id", "list", "place", "taste")
     )

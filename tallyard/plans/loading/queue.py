@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tallyard.functions.coercion import from_text
-from tallyard.model import Model, TableSpec
+from tallyard.model import EMPTY, Model, TableSpec
 from tallyard.operators.frames import constant_rows, union_all
 from tallyard.operators.inserts import (
     as_table,
@@ -23,6 +23,7 @@ from tallyard.operators.inserts import (
     require_parents,
 )
 from tallyard.operators.ordering import assign_identity
+from tallyard.operators.skew import narrowed_to
 from tallyard.plans.loading.loader import INSERTS_READ
 from tallyard.schema import QUEUED_TABLES, SALES
 from tallyard.session import in_parallel
@@ -125,7 +126,7 @@ def append_batch(
     *,
     targets: Sequence[str] = QUEUED_TABLES,
     model: Model = SALES,
-    other_tables: Tables = {},
+    other_tables: Tables = EMPTY,
 ) -> None:
     """Key, check and append a batch of inserts to ``targets``, all in one commit.
 
@@ -173,7 +174,8 @@ def append_batch(
 def _not_yet_in(inserts: DataFrame, database: Database, name: str) -> DataFrame:
     if name not in database:
         return inserts
-    return inserts.join(database[name].select("insert_id"), "insert_id", "left_anti")
+    known = narrowed_to(inserts, database[name].select("insert_id"), "insert_id")
+    return inserts.join(known, "insert_id", "left_anti")
 
 
 def _last_key_note(table: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
+from tallyard.model import EMPTY
 from tallyard.operators.frames import constant_rows, union_all
 from tallyard.operators.ordering import assign_identity
 from tallyard.plans.loading.loader import (
@@ -51,7 +52,10 @@ def assign_identity_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rebuild_database(
-    spark: SparkSession, source: Source, target: str | None = None, aliases: Mapping[str, str] = {}
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    aliases: Mapping[str, str] = EMPTY,
 ) -> DataFrame:
     """Replace the whole database from a script, quarantining the inserts that break a constraint.
 
@@ -76,7 +80,10 @@ def rebuild_database(
 
 
 def quarantine_rejected_inserts(
-    spark: SparkSession, source: Source, target: str | None = None, aliases: Mapping[str, str] = {}
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    aliases: Mapping[str, str] = EMPTY,
 ) -> DataFrame:
     """List the inserts that a load would refuse, with place, key and reason, loading nothing.
 
@@ -84,7 +91,8 @@ def quarantine_rejected_inserts(
     per table and reason. The reason is the first that applies of ``unknown_table``, ``malformed``,
     ``arity``, ``type``, ``required``, ``length``, ``missing_parent`` and ``rejected_parent``.
     """
-    script, report = KeyedScript(read_script(spark, source), SALES, aliases), Database(spark, target)
+    script = KeyedScript(read_script(spark, source), aliases=aliases)
+    report = Database(spark, target)
     quarantine = report.write(QUARANTINE, script.quarantine())
     counts = report.read(quarantine).groupBy("table_name", "reason")
     counts = report.write(QUARANTINE_COUNTS, counts.agg(F.count("*").alias("inserts")))
@@ -108,22 +116,30 @@ def resume_database_load(
 
 
 def strict_load_or_abort(
-    spark: SparkSession, source: Source, target: str | None = None, aliases: Mapping[str, str] = {}
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    aliases: Mapping[str, str] = EMPTY,
+    raise_if_refused: bool = False,
 ) -> DataFrame:
     """Replace the database from a script only if none of its inserts is faulty.
 
     A target that is still empty first takes the stored tables of ``source``, if it has them.
     Returns per table the faulty inserts, the first faulty line, whether the script was
-    ``published`` and the rows that the target holds now. The faults are also logged.
+    ``published`` and the rows that the target holds now. The kinds of fault behind a refusal are
+    logged, or raised as :class:`ScriptRefused` with ``raise_if_refused``.
     """
     database, stored = Database(spark, target), open_tables(spark, source)
     if not database.version and all(name in stored for name in SALES.names):
         replace_database(stored, database)
     faults = constant_rows(spark, [{"table_name": name, "inserts": 0} for name in SALES.names])
-    faults, published = faults.withColumn("first_line", F.lit(None).cast("bigint")), True
+    faults = faults.withColumn("first_line", F.lit(None).cast("bigint"))
     try:
         load_script(read_script(spark, source), database, aliases=aliases, strict=True)
+        published = True
     except ScriptRefused as refusal:
+        if raise_if_refused:
+            raise
         log.warning("%s", refusal)
         faults, published = union_all([faults, refusal.faults]), False
     return (
@@ -139,7 +155,10 @@ def strict_load_or_abort(
 
 
 def script_to_sales_report(
-    spark: SparkSession, source: Source, target: str | None = None, aliases: Mapping[str, str] = {}
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    aliases: Mapping[str, str] = EMPTY,
 ) -> DataFrame:
     """Load a script, then write and return its sales by category and year as ``sales_report``."""
     database = Database(spark, target)

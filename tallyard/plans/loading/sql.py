@@ -207,7 +207,8 @@ def _statements(spec) -> str:
             value = f"if({value} IS NULL, NULL, coalesce({field.name}s.place, 0))"
         elif not field.is_number:
             value = f"replace({value}::VARCHAR, chr(39), chr(39) || chr(39))"
-            value = rf"chr(39) || replace(replace({value}, chr(13), '\r'), chr(10), '\n') || chr(39)"
+            value = rf"replace(replace({value}, chr(13), '\r'), chr(10), '\n')"
+            value = f"chr(39) || {value} || chr(39)"
         literals.append(f"coalesce(({value})::VARCHAR, 'NULL')")
     return (
         f"SELECT '{spec.name}', t.{spec.key}, 'INSERT INTO {spec.name} VALUES ('"
@@ -222,6 +223,7 @@ places AS (
 ), statements(table_name, source_key, statement) AS (
     {" UNION ALL ".join(map(_statements, SALES))}
 )
-SELECT row_number() OVER (ORDER BY list_position({SALES.names}, table_name), source_key) AS line_no, *
+SELECT row_number() OVER (ORDER BY list_position({SALES.names}, table_name), source_key)
+    AS line_no, *
 FROM statements
 """

@@ -98,7 +98,8 @@ WITH cleaned AS (
 )
 SELECT c.*, [c.code, c.name, c.size, c.supplier, c.description]
     IS DISTINCT FROM [p.code, p.name, p.size, p.supplier, p.description] AS changed
-FROM cleaned c(product_id, code, name, size, supplier, description) JOIN product p USING (product_id)
+FROM cleaned c(product_id, code, name, size, supplier, description)
+JOIN product p USING (product_id)
 """
 
 # What the bytes 0x80 to 0x9F read as in Windows-1252, undefined ones as their own code point.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import amount, month_number, month_of, or_zero, ratio
+from tallyard.functions.measures import amount, month_of, months_through, or_zero, ratio
 from tallyard.operators.ordering import Total, running_in_slices
 from tallyard.operators.skew import lookup
 from tallyard.plans.orders import billable_orders, client_purchases
@@ -68,13 +68,14 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         active.groupBy("cohort_month")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"))
         .withColumn("last_month", orders.agg(F.max(month)).scalar())
-        .withColumn("month", F.expr("explode(sequence(cohort_month, last_month, INTERVAL 1 MONTH))"))
+        .withColumn("months", months_through(F.col("cohort_month"), F.col("last_month")))
+        .select("cohort_month", "active", F.posexplode("months").alias("months_since", "month"))
     )
     size = F.try_element_at("active", "cohort_month")
     returning = or_zero(F.try_element_at("active", "month"))
     return cohorts.select(
         "cohort_month",
-        (month_number("month") - month_number("cohort_month")).alias("months_since"),
+        "months_since",
         size.alias("cohort_size"),
         returning.alias("active_clients"),
         ratio(returning, size).alias("retention"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallyard.operators.ordering import (
     running_in_slices,
 )
 from tallyard.operators.relations import denormalize
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, measurable
 from tallyard.plans.orders import orders_in, with_totals
 from tallyard.schema import DELIVERED, PENDING, SALES
 from tallyard.sources.scratch import checkpoint
@@ -55,7 +57,7 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """For every day, how many orders were open or overdue and what the open ones were worth.
 
     A pending or delivered order is open from its order date until the day before its delivery.
-    Each one adds at most three steps to a running total, rather than a row for every day it is open.
+    Each adds three steps to a running total, rather than a row for every day that it is open.
     """
     tables = open_tables(spark, source)
     ordered, delivered = F.col("order_date"), F.col("delivery_date")
@@ -169,6 +171,6 @@ def allocate_stock(spark: SparkSession, source: Source) -> DataFrame:
     served = checkpoint(
         queue.select(*line, allocated.alias("allocated"), backordered.alias("backordered"))
     )
-    short = served.where("backordered > 0").select("order_id").distinct()
+    short = measurable(served.where("backordered > 0").select("order_id").distinct())
     marked = mark_members(served, "order_id", short, "short")
     return marked.withColumn("order_complete", ~F.col("short")).drop("short")

@@ -1,6 +1,6 @@
 """What products earn and how they sell.
 
-Repeated and negative lines count as they are, on orders of any status unless ``statuses`` are given.
+Repeated and negative lines count as they are. All orders count, unless ``statuses`` are given.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tallyard.functions.measures import amount, line_revenue, or_zero, ratio, to
 from tallyard.operators.baskets import frequent_pairs
 from tallyard.operators.frames import union_all
 from tallyard.operators.ordering import Total, running_in_slices
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, measurable
 from tallyard.plans.orders import open_sales
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables
@@ -97,7 +97,7 @@ def top_products(
     within = F.when(F.col("scope") == "category", F.col("category_id"))
     value = F.when(F.col("measure") == "units", amount("units")).otherwise(F.col("revenue"))
     ranking = Window.partitionBy("scope", "measure", within).orderBy(value.desc(), "product_id")
-    # Spark applies the rank limit in every task before the shuffle, so no task gets a whole ranking.
+    # Spark applies the rank limit before the shuffle, so no task gets a whole ranking.
     best = entries.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
     return best.select(
         "scope", "measure", "product_id", "rank", "category_id", "name", "units", "revenue"
@@ -151,7 +151,7 @@ def products_bought_together(
     that also have ``product_b``.
     """
     lines = open_sales(spark, source, statuses)["order_line"]
-    repeated = lines.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    repeated = measurable(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
     candidates = lookup(lines, repeated, "product_id", "left_semi").select("order_id", "product_id")
     items = checkpoint(candidates.toDF("basket", "item").distinct())
     support = checkpoint(items.groupBy("item").count())

@@ -1,6 +1,6 @@
 """Revenue by category, organisation and time.
 
-Repeated and negative lines count as they are, on orders of any status unless ``statuses`` are given.
+Repeated and negative lines count as they are. All orders count, unless ``statuses`` are given.
 """
 
 from __future__ import annotations
@@ -11,7 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import amount, line_revenue, month_of, or_zero, ratio, total
+from tallyard.functions.measures import (
+    amount,
+    line_revenue,
+    month_of,
+    months_through,
+    or_zero,
+    ratio,
+    total,
+)
+from tallyard.model import EMPTY
 from tallyard.operators.relations import denormalize
 from tallyard.plans.orders import open_sales, sales_per_client, sold_lines
 from tallyard.schema import SALES
@@ -29,7 +38,7 @@ def sales_summary(
     spark: SparkSession,
     source: Source,
     statuses: Sequence[str] | None = None,
-    also_by: Mapping[str, str] = {},
+    also_by: Mapping[str, str] = EMPTY,
 ) -> DataFrame:
     """Orders, units and revenue by product category and order year.
 
@@ -91,7 +100,7 @@ def category_sales_growth(
     tables = open_sales(spark, source, statuses)
     orders = tables["sales_order"].select("order_id", month_of("order_date").alias("month"))
     sold = sold_lines(tables, orders).groupBy("category_id", "month")
-    months = orders.selectExpr("sequence(min(month), max(month), INTERVAL 1 MONTH)").scalar()
+    months = orders.agg(months_through(F.min("month"), F.max("month"))).scalar()
     monthly = (
         tables["category"]
         .select("category_id", months.alias("months"))

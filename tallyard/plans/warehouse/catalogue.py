@@ -22,7 +22,7 @@ def merge_product_import(
 
     The target starts from the stored products if it has none. Columns that the import omits keep
     their values, and invalid rows go to ``rejected_products``. Returns the merged table with each
-    product's ``action``: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if it had no valid row.
+    product's ``action``: ``inserted``, ``updated``, ``unchanged``, or ``kept`` without a valid row.
     """
     tables, database = open_tables(spark, source), Database(spark, target)
     judged = JudgedImport(tables)

@@ -6,6 +6,8 @@ key leads nowhere. A ``build_`` job replaces its dimension in the target and ret
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def client_dimension(tables: Tables) -> DataFrame:
 
 def employee_dimension(tables: Tables) -> DataFrame:
     name = full_name("first_name", "last_name1", "last_name2")
-    named = {"employee": tables["employee"].withColumn("full_name", name), "office": tables["office"]}
+    named = ChainMap({"employee": tables["employee"].withColumn("full_name", name)}, tables)
     paths = {
         "office_city": "office_id.city",
         "office_country": "office_id.country",
@@ -79,8 +81,9 @@ def employee_dimension(tables: Tables) -> DataFrame:
 
 def date_dimension(tables: Tables) -> DataFrame:
     order_dates = F.explode(F.array("order_date", "expected_date", "delivery_date"))
-    dates = tables["sales_order"].select(order_dates).union(tables["payment"].select("payment_date"))
-    span = dates.toDF("day").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    payment_dates = tables["payment"].select("payment_date")
+    dates = tables["sales_order"].select(order_dates).union(payment_dates).toDF("day")
+    span = dates.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
     members = span.select(F.explode("days").alias("day")).select(
         date_key("day").alias("date_key"),
         F.col("day").alias("calendar_date"),

@@ -106,5 +106,6 @@ def apply_order_changes(batch: DataFrame, warehouse: Database) -> set[int | None
         return marked.withColumns(new_values).drop("update")
 
     written = warehouse.write_all({name: updated(name) for name in YEAR_FOLDERS}, YEAR_FOLDERS)
-    warehouse.commit({name: warehouse.files[name].without(years) + written[name] for name in written})
+    untouched = {name: warehouse.files[name].without(years) for name in YEAR_FOLDERS}
+    warehouse.commit({name: untouched[name] + written[name] for name in YEAR_FOLDERS})
     return years

@@ -52,7 +52,7 @@ def build_star_schema(spark: SparkSession, source: Source, target: str | None =
 
 
 def audit_star(star: Tables, tables: Tables) -> DataFrame:
-    """Measure each table of ``star``, and raise unless the facts agree with the source ``tables``."""
+    """Measure each table of ``star``, and raise unless its facts agree with ``tables``."""
     measured = [_measure_fact(star, name) for name in FACT_AMOUNTS] + [
         star[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in DIMENSIONS

@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tallyard.model import EMPTY
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,7 +27,7 @@ SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] = EMPTY) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallyard").config(map={**SETTINGS, **settings})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -32,11 +32,11 @@ class BucketedTable:
         return self.database.write(self.name, self._gathered(rows), BUCKET)
 
     def rows(self) -> DataFrame:
-        return self.database[self.name].drop(BUCKET)
+        return self._read(self._files())
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``. Only their buckets are read."""
-        stored = self.database.read(self._files().only(self._buckets_of(keys))).drop(BUCKET)
+        stored = self._read(self._files().only(self._buckets_of(keys)))
         return lookup(stored, keys.select(self.key).distinct(), self.key, "left_semi")
 
     def replacing(self, rows: DataFrame) -> TableFiles:
@@ -44,7 +44,7 @@ class BucketedTable:
         touched = self._buckets_of(rows)
         if not touched:
             return self._files()
-        stored = self.database.read(self._files().only(touched))
+        stored = self._read(self._files().only(touched)).withColumn(BUCKET, self._bucket())
         others = lookup(stored, rows.select(self.key).distinct(), self.key, "left_anti")
         written = self.database.write(self.name, others.unionByName(self._gathered(rows)), BUCKET)
         return self._files().without(touched) + written
@@ -52,6 +52,9 @@ class BucketedTable:
     def _files(self) -> TableFiles:
         return self.database.files[self.name]
 
+    def _read(self, files: TableFiles) -> DataFrame:
+        return self.database.read(files.unpartitioned())
+
     def _bucket(self) -> Column:
         return F.pmod(F.shiftright(self.key, STRIPE_BITS), F.lit(self.buckets)).cast("int")
 
@@ -59,5 +62,5 @@ class BucketedTable:
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring a bucket's rows together to avoid tiny files; Spark splits a bucket that is huge."""
+        """Bring a bucket's rows together to avoid tiny files. Spark splits a huge bucket."""
         return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)

@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyard.model import EMPTY
 from tallyard.session import in_parallel
 from tallyard.sources import files
 from tallyard.sources.scratch import scratch_folder
@@ -59,6 +60,11 @@ class TableFiles:
         dropped = set(self.only(partitions).folders)
         return replace(self, folders=[f for f in self.folders if f not in dropped])
 
+    def unpartitioned(self) -> TableFiles:
+        """The same rows without the partition column. Many writes then read as one scan."""
+        fields = [field for field in self.schema["fields"] if field["name"] != self.partition_by]
+        return TableFiles({**self.schema, "fields": fields}, self.folders)
+
 
 class Database(Mapping[str, DataFrame]):
     """The tables published in ``folder``, by name. Allows one writer at a time.
@@ -131,7 +137,7 @@ class Database(Mapping[str, DataFrame]):
         return TableFiles(lines.schema.jsonValue(), [folder], format="text")
 
     def write_all(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] = {}
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] = EMPTY
     ) -> dict[str, TableFiles]:
         """Write several tables side by side, without committing them."""
 
@@ -163,7 +169,7 @@ class Database(Mapping[str, DataFrame]):
         return dict(zip(additions, appended))
 
     def commit(
-        self, tables: Mapping[str, TableFiles], notes: Mapping = {}, drop_others: bool = False
+        self, tables: Mapping[str, TableFiles], notes: Mapping = EMPTY, drop_others: bool = False
     ) -> None:
         """Make the given tables and notes current in one step."""
         with self._lock:
@@ -176,7 +182,7 @@ class Database(Mapping[str, DataFrame]):
     def publish(
         self,
         tables: Mapping[str, DataFrame],
-        partition_by: Mapping[str, str] = {},
+        partition_by: Mapping[str, str] = EMPTY,
         drop_others: bool = False,
     ) -> Database:
         """Write and commit tables, replacing earlier ones of the same names."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.model import EMPTY
 from tallyard.operators.skew import input_bytes, narrowed_to
 from tallyard.schema import RAW_INPUTS
 from tallyard.session import in_parallel
@@ -53,7 +54,9 @@ class FeedJob(ABC):
     message_id: str | None = None
     sized_by: str | None = None
 
-    def __init__(self, database: Database, tables: Tables = {}, buckets: int | None = None) -> None:
+    def __init__(
+        self, database: Database, tables: Tables = EMPTY, buckets: int | None = None
+    ) -> None:
         self.database, self.tables, self.spark = database, tables, database.spark
         self._folder = f"{database.folder}/streams/{self.name}"
         self._seen, self._buckets_note = f"{self.name}_seen", f"buckets of {self.name}"

@@ -69,23 +69,23 @@ class InsertIntake(FeedJob):
             outcome().alias("outcome"),
             F.lit(1).alias("inserts"),
         )
-        return Update(
-            replace={self.COUNTS: self.counts_plus(self.COUNTS, increments, increments.columns[:3])},
-            append={self.REFUSED: _refused(judged), **landed},
-        )
+        counts = self.counts_plus(self.COUNTS, increments, by=increments.columns[:-1])
+        appended = {self.REFUSED: _refused(judged), **landed}
+        return Update(replace={self.COUNTS: counts}, append=appended)
 
     def result(self) -> DataFrame:
         return self.database[self.COUNTS]
 
 
 class ClientBalances(FeedJob):
-    """Deduct arriving payments from ``client_balance``; unusable ones go to ``refused_payments``."""
+    """Deduct payments from ``client_balance``, and put unusable ones in ``refused_payments``."""
 
     name = "client_balance"
     feed = "insert_queue"
     wanted = "target_table = 'payment'"
     message_id = "insert_id"
     sized_by = "client"
+    REFUSED = "refused_payments"
 
     @property
     def balances(self) -> BucketedTable:
@@ -118,7 +118,7 @@ class ClientBalances(FeedJob):
         }
         accounts = self.balances.rows_of(payments).join(paid, "client_id")
         updated = checkpoint(accounts.withColumns(after_payments).drop("payments", "paid"))
-        return Update(upsert={self.balances: updated}, append={"refused_payments": _refused(judged)})
+        return Update(upsert={self.balances: updated}, append={self.REFUSED: _refused(judged)})
 
     def result(self) -> DataFrame:
         return self.balances.rows().drop("credit_limit")

@@ -67,7 +67,8 @@ class OrderTurnaround(FeedJob):
             .otherwise("waiting")
         )
         orders = checkpoint(touched.unionByName(expired.drop("state")).withColumn("state", state))
-        return Update(upsert={self.changes: history, self.orders: orders}, notes={self.CLOCK: clock})
+        upserts = {self.changes: history, self.orders: orders}
+        return Update(upsert=upserts, notes={self.CLOCK: clock})
 
     def result(self) -> DataFrame:
         return self.orders.rows()
@@ -80,7 +81,8 @@ def _timestamp(text: str | None) -> Column:
 def _openings_and_closings(changes: DataFrame) -> DataFrame:
     """Each order's first pending change, and the first closing change at or after it."""
     is_pending = F.col("status") == PENDING
-    opened = changes.where(is_pending).groupBy("order_id").agg(F.min("changed_at").alias("opened_at"))
+    first_change = F.min("changed_at").alias("opened_at")
+    opened = changes.where(is_pending).groupBy("order_id").agg(first_change)
     closes = ~is_pending & (F.col("changed_at") >= F.col("opened_at"))
     return (
         lookup(changes, opened, "order_id", "inner")

@@ -83,6 +83,7 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
         "amount": lambda: pick(["0", "-20", "10", "25", "50", "50", "120.50"]),
         "credit_limit": lambda: pick(["0", "50", "500"]),
     }
+    by_type = {"string": lambda: pick(TEXTS), "date": day, "decimal(15,2)": lambda: pick(PRICES)}
 
     def value(spec, field):
         if not field.required and random.random() < 0.12:
@@ -92,7 +93,6 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
         if (spec.name, field.name) == ("client", "name"):
             name = pick(["Viveros del Sur S.L.", "VIVEROS  del Sur S.L. ", "Flor", "ab", "  "])
             return pick([name, typo(name), typo(typo(name))])
-        by_type = {"string": lambda: pick(TEXTS), "date": day, "decimal(15,2)": lambda: pick(PRICES)}
         return (makers.get(field.name) or by_type[field.type.simpleString()])()
 
     tables = {}
@@ -104,7 +104,8 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
 
     for order in tables["sales_order"][::2]:
         order["expected_date"] = order["order_date"] + timedelta(pick([-3, 0, 2, 7]))
-        order["delivery_date"] = pick([None, order["expected_date"] + timedelta(pick([-2, 0, 1, 9]))])
+        delay = timedelta(pick([-2, 0, 1, 9]))
+        order["delivery_date"] = pick([None, order["expected_date"] + delay])
     tables["order_line"][-1].update(quantity=2_147_483_647, unit_price=MAX_MONEY)
     _plant_hierarchy(tables["employee"])
     return tables
@@ -113,7 +114,8 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
 def _plant_hierarchy(employees: list[dict]) -> None:
     """A chain of 18, a cycle of three with a tail, someone managing themselves, a broken chain."""
     ids = [employee["employee_id"] for employee in employees]
-    managers = [None, *ids[:17], ids[19], ids[20], ids[18], ids[18], ids[21], ids[23], ABSENT, ids[24]]
+    chain, cycle, tail = [None, *ids[:17]], [ids[19], ids[20], ids[18]], [ids[18], ids[21]]
+    managers = [*chain, *cycle, *tail, ids[23], ABSENT, ids[24]]
     for employee, manager in zip(employees, managers):
         employee["manager_id"] = manager
 
@@ -168,7 +170,7 @@ def _script(random: Random) -> list[dict]:
 
 
 def _moment(random: Random) -> datetime:
-    return datetime(2025, 1, 1) + timedelta(days=random.randrange(0, 57, 7), hours=random.randrange(2))
+    return datetime(2025, 1, 1) + timedelta(weeks=random.randrange(9), hours=random.randrange(2))
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:

@@ -7,6 +7,9 @@ from tallyard import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Test queries end before the optimising compiler would pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

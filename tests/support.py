@@ -42,7 +42,7 @@ def arrow_schema(table: str) -> pa.Schema:
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
-    """Rows in a table's schema. Omitted ids count from 1, and omitted required values are filled."""
+    """Rows in a table's schema. Omitted ids count from 1; omitted required values are filled."""
     schema = arrow_schema(table)
     fields = SALES[table].fields if table in SALES.names else ()
     if table == "order_feed":

@@ -36,7 +36,8 @@ def test_constraints_work_on_any_declared_table(spark):
         copies=[32767, 32768, 1, 1],
         shelf_id=[None, 9, 1, 1],
     )
-    judged = enforce_constraints(books, BOOK, Model(SHELF, BOOK), {"shelf": frame(spark, shelf_id=[1])})
+    parents = {"shelf": frame(spark, shelf_id=[1])}
+    judged = enforce_constraints(books, BOOK, Model(SHELF, BOOK), parents)
     assert {row.title: row.violations for row in judged.collect()} == {
         "ok   ": [],
         "long": ["length:title", "range:copies", "reference:shelf_id", "repeated:book_id"],
@@ -106,7 +107,7 @@ def subset_of(folder: str, clients: set[int]) -> dict[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("data, fraction", [("sample", 0.1), ("awkward", 0.4)])
-def test_a_subset_holds_exactly_what_its_clients_own_and_name(request, spark, target, data, fraction):
+def test_a_subset_is_exactly_what_its_clients_own_and_name(request, spark, target, data, fraction):
     folder = request.getfixturevalue(data)
     keys = rows_of(relations.sample_consistent_subset(spark, folder, target, fraction))
     chosen = {key for name, key in keys if name == "client"}

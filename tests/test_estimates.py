@@ -1,5 +1,7 @@
 """Estimates stay within their stated distance of the exact answers."""
 
+from itertools import product
+
 import pytest
 
 from tallyard import SALES, Database
@@ -41,7 +43,9 @@ def test_active_clients_by_month_and_over_any_span(spark, folder, target):
         SELECT *, (
             SELECT count(DISTINCT client_id) FROM sold WHERE category_id = m.category_id
             AND month BETWEEN m.month - INTERVAL 11 MONTH AND m.month)
-        FROM (SELECT category_id, month, count(*), count(DISTINCT client_id) FROM sold GROUP BY ALL) m
+        FROM (
+            SELECT category_id, month, count(*), count(DISTINCT client_id) FROM sold GROUP BY ALL
+        ) m
         ORDER BY ALL
     """).fetchall()
     expected = [(*row[:3], about(row[3]), about(row[4])) for row in monthly]
@@ -66,7 +70,7 @@ def test_order_value_quantiles(spark, folder):
     """)
     values = dict(by_year.fetchall())
     found = rows_of(estimates.approx_order_value_quantiles(spark, folder))
-    assert [row[:2] for row in found] == [(y, p) for y in sorted(values) for p in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == list(product(sorted(values), (25, 50, 75, 90, 99)))
     for year, percentile, orders, value in found:
         assert orders == len(values[year]) and value in values[year]
         assert 100 * sum(other < value for other in values[year]) / orders <= percentile + 0.5
@@ -75,7 +79,8 @@ def test_order_value_quantiles(spark, folder):
 
 def test_frequent_products_among_far_more_than_the_sketch_holds(spark):
     products = [1] * 40_000 + [2] * 600 + [3] * 299 + list(range(10, 259_111))
-    found = estimates.approx_frequent_products(spark, {"order_line": frame(spark, product_id=products)})
+    lines = frame(spark, product_id=products)
+    found = estimates.approx_frequent_products(spark, {"order_line": lines})
     assert len(products) == 300_000
     assert rows_of(found) == [
         (1, pytest.approx(40_000, abs=300), 300_000),

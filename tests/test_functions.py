@@ -30,7 +30,8 @@ def test_insert_values_keep_what_is_inside_quotes(spark):
 
 
 def test_malformed_inserts_have_no_values(spark):
-    tails = ["();", "(1,);", "(1 2);", "('a);", "('a'b');", "(1)", "(1); ", "(1);\n", "(1e3);", "(.5);"]
+    tails = ["();", "(1,);", "(1 2);", "('a);", "('a'b');", "(1e3);", "(.5);"]
+    tails += ["(1)", "(1); ", "(1);\n"]
     check(spark, insert_values, {f"INSERT INTO t VALUES {tail}": None for tail in tails})
 
 
@@ -44,7 +45,8 @@ def test_very_long_inserts_are_read_whole(spark):
 
 
 def test_only_lines_that_name_a_table_are_inserts(spark):
-    others = ["", "-- INSERT INTO t", " INSERT INTO t", "insert into t", "INSERT INTO ", "INSERT INTO  t"]
+    others = ["", "-- INSERT INTO t", " INSERT INTO t", "insert into t"]
+    others += ["INSERT INTO ", "INSERT INTO  t"]
     check(spark, is_insert, {"INSERT INTO t": True, **dict.fromkeys(others, False)})
     check(spark, insert_table, {"INSERT INTO t\r": "t\r", "INSERT INTO t(a) VALUES (1);": "t(a)"})
 
@@ -113,5 +115,5 @@ def test_sizes(spark):
 def test_contacts(spark):
     check(spark, phone_digits, {"(01) 2-3": "0123", "n/a ٣": None})
     check(spark, email_domain, {"a@ B.example ": "b.example", "a@b@c": None, "a@": None, "a": None})
-    countries = {" ESPAÑA": "Spain", "united  kingdom": "United Kingdom", "Japon ": "Japon", " ": None}
-    check(spark, clean_country, countries)
+    countries = {" ESPAÑA": "Spain", "united  kingdom": "United Kingdom"}
+    check(spark, clean_country, {**countries, "Japon ": "Japon", " ": None})

@@ -23,7 +23,7 @@ def scalable(rows: DataFrame) -> DataFrame:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, cluster, sample, awkward, empty):
-    """Start the selected comparisons a few at a time, since one small job leaves most cores idle."""
+    """Start the selected comparisons a few at a time: one small job leaves most cores idle."""
     setups = {"sample": (spark, sample), "awkward": (cluster, awkward), "empty": (spark, empty)}
 
     def compare(job: str, data: str) -> None:

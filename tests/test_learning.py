@@ -29,7 +29,8 @@ def test_empty_tables_give_no_rows(spark, empty, job):
 @pytest.mark.parametrize("job", learning.__all__)
 def test_awkward_rows_give_finite_numbers(cluster, awkward, job):
     result = getattr(learning, job)(cluster, awkward)
-    rows = rows_of(result.select([name for name, kind in result.dtypes if kind in ("double", "int")]))
+    numbers = [name for name, kind in result.dtypes if kind in ("double", "int")]
+    rows = rows_of(result.select(numbers))
     assert rows and all(isfinite(value) for row in rows for value in row)
 
 
@@ -63,21 +64,24 @@ def test_the_forecast_beats_a_flat_year_without_seeing_the_year(spark, sample):
     rows = rows_of(learning.forecast_category_demand(spark, sample))
     assert len(rows) == 12 * 12
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-    assert error <= 0.8 * sum(abs(actual - flat.get(category, 0)) for category, _, actual, _ in rows)
+    flat_error = sum(abs(actual - flat.get(category, 0)) for category, _, actual, _ in rows)
+    assert error <= 0.8 * flat_error
     assert {forecast for category, _, _, forecast in rows if category not in flat} == {0}
 
-    tables = altered(spark, sample, "sales_order", status="if(year(order_date) < 2024, status, 'Rechazado')")
+    unsold = "if(year(order_date) < 2024, status, 'Rechazado')"
+    tables = altered(spark, sample, "sales_order", status=unsold)
     blind = rows_of(learning.forecast_category_demand(spark, tables))
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in rows])
 
 
 def test_the_forecast_continues_an_exact_trend_and_season(spark, source_of):
     months = [(year, month) for year in range(2021, 2025) for month in range(1, 13)]
+    lines = [{"order_id": n, "quantity": (y - 2019) * m} for n, (y, m) in enumerate(months, 1)]
     source = source_of(
         category=[{}],
         product=[{}],
         sales_order=[{"order_date": date(year, month, 9)} for year, month in months],
-        order_line=[{"order_id": n, "quantity": (y - 2019) * m} for n, (y, m) in enumerate(months, 1)],
+        order_line=lines,
     )
     rows = rows_of(learning.forecast_category_demand(spark, source))
     assert [row[2:] for row in rows] == [(5 * m, pytest.approx(5 * m)) for m in range(1, 13)]
@@ -116,10 +120,11 @@ def test_recommendations_equal_scoring_every_product(request, cluster, monkeypat
     before, _, category = purchases(folder)
     buyers = Counter(product for products in before.values() for product in products)
     usual = Counter(category[product] for product in buyers.elements())
+    shares = {c: count / usual.total() for c, count in usual.items()}
     expected = []
     for client, owned in sorted(before.items()):
         own = Counter(category[product] for product in owned)
-        taste = {c: (own[c] / (usual[c] / usual.total()) + prior) / (len(owned) + prior) for c in usual}
+        taste = {c: (own[c] / share + prior) / (len(owned) + prior) for c, share in shares.items()}
         scores = sorted((-buyers[p] * taste[category[p]], p) for p in buyers if p not in owned)
         expected += [(client, rank, p, -score) for rank, (score, p) in enumerate(scores[:10], 1)]
     assert rows_of(learning.recommend_products(cluster, folder)) == expected
@@ -155,7 +160,8 @@ def test_categories_are_recovered_without_a_products_own_label(spark, sample):
 
 def test_letter_case_does_not_change_a_suggestion(spark, sample):
     tables = altered(spark, sample, "product", name="lower(name)", description="upper(description)")
-    plain, recased = (rows_of(learning.suggest_product_category(spark, s)) for s in (sample, tables))
+    plain = rows_of(learning.suggest_product_category(spark, sample))
+    recased = rows_of(learning.suggest_product_category(spark, tables))
     assert recased == [(*row[:-1], pytest.approx(row[-1])) for row in plain]
 
 
@@ -168,7 +174,11 @@ def test_the_only_labelled_product_has_nothing_to_learn_from(spark, source_of):
 def test_rejection_reasons_are_found_through_varied_wording(spark, source_of):
     # These comments are made up for the test. Each reason has its own order value.
     comments = {
-        10: ["Límite de crédito superado", "crédito superado en 30 días", "Supera el límite: crédito"],
+        10: [
+            "Límite de crédito superado",
+            "crédito superado en 30 días",
+            "Supera el límite: crédito",
+        ],
         200: ["Llegó la caja rota", "Caja rota y mojada", "3 macetas en una caja rota"],
         3000: ["Retraso de 12 días en la entrega", "Entrega con retraso", "retraso en la entrega!"],
         0: [None, "", "123"],

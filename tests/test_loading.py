@@ -175,7 +175,8 @@ def test_export_files_follow_the_line_numbers_and_replace_earlier_ones(cluster,
     (folder,) = export.paths(export.files["script"])
     parts = sorted(Path(folder).glob("part-*"))
     assert len(parts) > len(SALES.names)
-    assert "".join(part.read_text("utf-8") for part in parts) == "".join(f"{s[-1]}\n" for s in statements)
+    text = "".join(part.read_text("utf-8") for part in parts)
+    assert text == "".join(f"{row[-1]}\n" for row in statements)
 
 
 def test_a_full_refresh_leaves_only_the_source_rows(spark, source_of, target):
@@ -202,7 +203,8 @@ def test_appends_skip_repeats_and_never_reuse_a_rejected_key(spark, source_of, t
     batch = [payment(1, "1"), payment(1, "1"), payment(2, "99")]
     for queue in (batch, batch, [*batch, payment(3, "1")]):
         log = loading.append_queued_inserts(spark, source_of(**stored, insert_queue=queue), target)
-    assert [row[2:] for row in rows_of(log)] == [(11, "accepted"), (12, "reference"), (13, "accepted")]
+    outcomes = rows_of(log.select("row_key", "outcome"))
+    assert outcomes == [(11, "accepted"), (12, "reference"), (13, "accepted")]
     database = Database(spark, target)
     amounts = rows_of(database["payment"].select("payment_id", "amount"))
     assert amounts == [(10, 1), (11, Decimal("1.01")), (13, Decimal("1.01"))]
@@ -211,10 +213,11 @@ def test_appends_skip_repeats_and_never_reuse_a_rejected_key(spark, source_of, t
 
 
 def test_appended_employees_fall_with_their_manager(spark, source_of):
-    def employee(insert_id: int, office: str, manager: str) -> dict:
-        return queued(insert_id, "employee", "A", "B", None, "1", "a@x.example", office, manager, None)
+    def employee(insert_id: int, office: int, manager: int) -> dict:
+        person = ["Ana", "Pi", None, "1", "ana@shop.example"]
+        return queued(insert_id, "employee", *person, str(office), str(manager), None)
 
-    queue = [employee(1, "1", "3"), employee(2, "9", "1"), employee(3, "1", "5"), employee(4, "1", "1")]
+    queue = [employee(1, 1, 3), employee(2, 9, 1), employee(3, 1, 5), employee(4, 1, 1)]
     tables = open_tables(spark, source_of(office=[{}], employee=[{}], insert_queue=queue))
     database = Database(spark).publish({"employee": tables["employee"]})
     append_batch(tables["insert_queue"], database, targets=["employee"], other_tables=tables)

@@ -65,14 +65,15 @@ def test_running_values_over_all_rows(cluster):
 def test_a_hot_group_is_shared_among_tasks(cluster):
     result = running(as_frame(cluster, entries(4000)), ["group"], ["place"], total=Total("value"))
     placed = result.withColumn("task", F.spark_partition_id()).where("group = 0")
-    loads = [row.rows for row in placed.groupBy("task").agg(F.count("total").alias("rows")).collect()]
+    loads = [load for _, load in placed.groupBy("task").agg(F.count("total")).collect()]
     assert max(loads) < sum(loads) / 2
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_identity_follows_the_order_and_not_the_layout(cluster, partitions):
     rows = [(group and group % 3, *rest) for group, *rest in entries(300)]
-    numbered = assign_identity(as_frame(cluster, rows).repartition(partitions), ["place"], within="group")
+    scattered = as_frame(cluster, rows).repartition(partitions)
+    numbered = assign_identity(scattered, ["place"], within="group")
     groups = {key: list(group) for key, group in groupby(in_order(rows), key=lambda row: row[0])}
     expected = [(*row, key) for group in groups.values() for key, row in enumerate(group, 1)]
     assert rows_of(numbered.rows) == expected

@@ -30,7 +30,8 @@ def test_salted_lookup_equals_a_plain_join(cluster, how):
     narrow_keys = names(cluster).withColumn("key", F.col("key").cast("int"))
     found = lookup(lines(cluster), narrow_keys, "key", how)
     assert "_salt" in plan_of(found) and "Broadcast" not in plan_of(found)
-    assert rows_of(found) == rows_of(lines(cluster).join(narrow_keys, "key", how).select(found.columns))
+    plain = lines(cluster).join(narrow_keys, "key", how)
+    assert rows_of(found) == rows_of(plain.select(found.columns))
 
 
 def test_lookup_spreads_a_hot_key(cluster):

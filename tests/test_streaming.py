@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard import SALES, Database, open_tables
+from tallyard.operators.frames import union_all
 from tallyard.schema import QUEUED_TABLES
 from tallyard.streaming.inserts import ClientBalances, InsertIntake
 from tallyard.streaming.orders import DailyStatusCounts, OrderUpsert
@@ -54,7 +55,7 @@ def test_each_insert_lands_or_is_refused_exactly_once(run_with_crashes, awkward)
     job = run_with_crashes(InsertIntake)
     assert_matches_sql(job.result(), SQL["stream_insert_intake"], awkward)
     names = ["refused_inserts", *[f"landed_{table}" for table in QUEUED_TABLES]]
-    handled = sorted(row for name in names for row in rows_of(job.database[name].select("insert_id")))
+    handled = rows_of(union_all(job.database[name].select("insert_id") for name in names))
     assert handled == ids(awkward, "SELECT DISTINCT insert_id FROM insert_queue")
     for table in QUEUED_TABLES:
         assert job.database[f"landed_{table}"].schema[2:] == SALES[table].schema[1:]
@@ -64,14 +65,14 @@ def test_each_payment_is_deducted_or_refused_exactly_once(run_with_crashes, awkw
     job = run_with_crashes(ClientBalances)
     assert_matches_sql(job.result(), SQL["stream_client_balance"], awkward)
     used = sum(row.new_payments for row in job.result().collect())
-    sent = ids(awkward, "SELECT DISTINCT insert_id FROM insert_queue WHERE target_table = 'payment'")
-    assert used + job.database["refused_payments"].count() == len(sent)
+    sent = "SELECT DISTINCT insert_id FROM insert_queue WHERE target_table = 'payment'"
+    assert used + job.database["refused_payments"].count() == len(ids(awkward, sent))
 
 
 def test_each_late_change_is_set_aside_exactly_once(run_with_crashes, awkward):
     job = run_with_crashes(DailyStatusCounts)
     assert_matches_sql(job.result(), SQL["stream_daily_status_counts"], awkward)
-    late = "SELECT DISTINCT change_id FROM order_feed WHERE received_at > changed_at + INTERVAL 1 DAY"
+    late = "SELECT DISTINCT change_id FROM order_feed WHERE received_at - changed_at > '24 hours'"
     assert rows_of(job.database["late_changes"].select("change_id")) == ids(awkward, late)
 
 

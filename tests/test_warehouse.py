@@ -13,7 +13,7 @@ from tests.support import rows_of
 
 ORDERS = [{"order_date": f"{year}-05-01"} for year in (2021, 2022, 2023)]
 LINES = [{"order_id": order_id} for order_id in (1, 2, 2, 3, 9)]
-IMPORTED = {"product_id": 1, "code": "x", "name": "x", "category_id": 1, "stock": 1, "list_price": 1}
+IMPORTED = {"product_id": 1, "code": "x", "name": "x", "category_id": 1, "stock": 1}
 
 
 def year_folders(database: Database, name: str) -> dict[str, str]:
@@ -46,9 +46,11 @@ def test_a_batch_rewrites_only_the_years_it_touches(spark, source_of):
     write_first_fact(tables, database)
     before = year_folders(database, FACT)
 
-    assert apply_order_changes(tables["order_feed"].where("change_id = 1"), database) == {2022, 2023}
+    first_batch = tables["order_feed"].where("change_id = 1")
+    assert apply_order_changes(first_batch, database) == {2022, 2023}
     after = year_folders(database, FACT)
-    assert after["2021"] == before["2021"] and after["2023"] != before["2023"] and "2022" not in after
+    assert after["2021"] == before["2021"] and after["2023"] != before["2023"]
+    assert "2022" not in after
 
     assert apply_order_changes(tables["order_feed"], database) == set()
     lines = rows_of(database[FACT].select("order_id", "order_year", "changed"))
@@ -56,7 +58,8 @@ def test_a_batch_rewrites_only_the_years_it_touches(spark, source_of):
 
 
 def test_merging_an_import_again_changes_no_product(spark, awkward, target):
-    first, second = (rows_of(warehouse.merge_product_import(spark, awkward, target)) for _ in range(2))
+    first = rows_of(warehouse.merge_product_import(spark, awkward, target))
+    second = rows_of(warehouse.merge_product_import(spark, awkward, target))
     written = Database(spark, target)
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged", "kept"}
     assert {row[-1] for row in second} == {"unchanged", "kept"}
@@ -75,7 +78,8 @@ def test_each_real_change_adds_one_version(spark, source_of, target):
     for day, change in imports:
         source = source_of(category=[{}], product=[{}], product_import=[{**IMPORTED, **change}])
         history = warehouse.version_product_dimension(spark, source, target, effective=day)
-    assert rows_of(history.select("version", "list_price", "valid_from", "valid_to", "is_current")) == [
+    versions = history.select("version", "list_price", "valid_from", "valid_to", "is_current")
+    assert rows_of(versions) == [
         (1, 1, None, date(2025, 1, 1), False),
         (2, 2, date(2025, 1, 1), date(2025, 3, 1), False),
         (3, 1, date(2025, 3, 1), None, True),
