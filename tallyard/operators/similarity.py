@@ -6,12 +6,14 @@ compared only within a *bucket* of those that share a segment.
 
 Many names share a segment, such as a legal form. Such a bucket is neither paired nor capped: the
 shared segment is struck from its texts, which leaves similar texts similar, and what remains is
-cut into segments again.
+cut into segments again. Texts that are crowded even then are matched by everything that k deletions
+can make of them (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). That costs
+hundreds of short rows per text, but no more however many texts look alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import constant_rows, union_all
@@ -22,6 +24,9 @@ from tallyard.sources.scratch import checkpoint
 # A bucket is split further if it would take more comparisons than this for each of its entries.
 COMPARISONS_PER_ENTRY = 32
 
+# Each split multiplies the entries, so beyond this many the deletions are cheaper.
+SPLITS = 2
+
 
 def similar_texts(
     texts: DataFrame, max_edits: int, comparisons_per_entry: float = COMPARISONS_PER_ENTRY
@@ -43,13 +48,15 @@ def similar_texts(
         F.explode(F.sequence(F.lit(-1), F.lit(max_edits))).alias("role"),
     )
     found = []
-    while True:
+    for _ in range(SPLITS):
         entries = _strike_each_segment(entries, cuts, max_edits + 1)
-        crowded = checkpoint(_crowded_buckets(entries, max_edits, comparisons_per_entry))
+        crowded = checkpoint(_crowded_buckets(entries, comparisons_per_entry))
         found.append(_compare(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
         if crowded.isEmpty():
             return union_all(found).distinct()
         entries = checkpoint(lookup(entries, crowded, "bucket", "left_semi").distinct())
+    lookalikes = checkpoint(entries.select("id", "block", "text").distinct())
+    return union_all([*found, _compare_by_deletions(lookalikes, max_edits)]).distinct()
 
 
 def _cuts(max_edits: int) -> list[dict]:
@@ -86,25 +93,49 @@ def _strike_each_segment(entries: DataFrame, cuts: DataFrame, segments: int) ->
     )
 
 
-def _crowded_buckets(entries: DataFrame, max_edits: int, comparisons_per_entry: float) -> DataFrame:
-    """The buckets worth splitting. With very little text left, nearly all pairs are results."""
+def _crowded_buckets(entries: DataFrame, comparisons_per_entry: float) -> DataFrame:
     offers, seekers = F.count_if(F.col("role") < 0), F.count_if(F.col("role") >= 0)
     costly = offers.cast("double") * seekers > (offers + seekers) * comparisons_per_entry
-    divisible = entries.where(F.length("rest") - F.greatest("role", F.lit(0)) > max_edits)
-    return divisible.groupBy("bucket").agg(costly.alias("costly")).where("costly").select("bucket")
+    return entries.groupBy("bucket").agg(costly.alias("costly")).where("costly").select("bucket")
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     """Compare texts within buckets that are not crowded: those have few offers, if many seekers."""
-    offers = entries.where("role < 0").select("bucket", F.struct("id", "block", "text").alias("a"))
-    seekers = entries.where("role >= 0").select("id", "block", "text", "bucket", "role")
-    return (
-        lookup(seekers, offers, "bucket", "inner")
-        .where("a.block = block AND (role > 0 OR a.id < id)")
-        .select(
-            F.least("a.id", "id").alias("id_a"),
-            F.greatest("a.id", "id").alias("id_b"),
-            F.levenshtein("a.text", "text", max_edits).alias("distance"),
-        )
-        .where("distance > 0")
+    offers = entries.where("role < 0").select("bucket", _as_one("a"))
+    seekers = entries.where("role >= 0").select(_as_one("b"), "bucket", "role")
+    pairs = lookup(seekers, offers, "bucket", "inner").where("role > 0 OR a.id < b.id")
+    return _verified(pairs, max_edits)
+
+
+def _compare_by_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Compare the texts that become equal once up to ``max_edits`` characters go from each."""
+    variants = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    variants = variants.withColumn("at", F.lit(1))
+    for _ in range(max_edits):
+        # Deletions go from left to right, and one past the end deletes nothing.
+        variants = variants.withColumn("at", F.expr("explode(sequence(at, length(text) + 1))"))
+        variants = variants.withColumn("text", F.expr("overlay(text, '', at, 1)"))
+    variants = variants.select(F.xxhash64("block", "text").alias("variant"), "id")
+    variants = variants.repartition("variant").distinct()
+    # Spark would size these rows by the few texts behind them, and broadcast them.
+    lower = variants.toDF("variant", "id_a").hint("merge")
+    meetings = lower.join(variants.toDF("variant", "id_b"), "variant")
+    pairs = checkpoint(meetings.where("id_a < id_b").drop("variant").distinct())
+    for side in ("a", "b"):
+        whole = texts.select(F.col("id").alias(f"id_{side}"), _as_one(side))
+        pairs = lookup(pairs, whole, f"id_{side}")
+    return _verified(pairs, max_edits)
+
+
+def _as_one(name: str) -> Column:
+    return F.struct("id", "block", "text").alias(name)
+
+
+def _verified(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """Keep the true pairs, whatever hashes brought them together."""
+    measured = pairs.where("a.block = b.block").select(
+        F.least("a.id", "b.id").alias("id_a"),
+        F.greatest("a.id", "b.id").alias("id_b"),
+        F.levenshtein("a.text", "b.text", max_edits).alias("distance"),
     )
+    return measured.where("distance > 0")

@@ -67,7 +67,7 @@ class OrderTurnaround(FeedJob):
             .otherwise("waiting")
         )
         orders = checkpoint(touched.unionByName(expired.drop("state")).withColumn("state", state))
-        upserts = {self.changes: history, self.orders: orders}
+        upserts = {self.changes: checkpoint(_deciding(history, orders)), self.orders: orders}
         return Update(upsert=upserts, notes={self.CLOCK: clock})
 
     def result(self) -> DataFrame:
@@ -93,6 +93,13 @@ def _openings_and_closings(changes: DataFrame) -> DataFrame:
     )
 
 
+def _deciding(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Openings and closings only ever move back in time, so later changes can be forgotten."""
+    decided_at = F.expr(f"if(status = '{PENDING}', opened_at, closed_at)")
+    may_decide = decided_at.isNull() | (F.col("changed_at") <= decided_at)
+    return lookup(changes, orders, "order_id").where(may_decide).select(changes.columns)
+
+
 def stream_order_turnaround(
     spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
