@@ -87,39 +87,54 @@ def cascade_orphans(tables: Frames, model: Model) -> dict[str, DataFrame]:
 
 def consistent_subset(tables: Frames, model: Model, root: str, chosen: DataFrame) -> Frames:
     """The ``chosen`` rows of ``root``, all that belongs to them, and all that those rows name."""
-    top_down = [spec for level in model.levels() for spec in level]
-    kept = {root: checkpoint(chosen)}
-    for spec in top_down:
-        owners = [field for field in spec.outward_keys if field.parent in kept]
-        owned = [
-            lookup(tables[spec.name], _keys_as(kept, model, field), field.name, "left_semi")
-            for field in owners
-        ]
-        if owned:
-            rows = union_all(owned)
-            kept[spec.name] = checkpoint(rows if len(owned) == 1 else rows.distinct())
+    owned = _owned_rows(tables, model, root, chosen)
+    kept = {spec.name: owned.get(spec.name, tables[spec.name].where("false")) for spec in model}
 
-    owned_tables = set(kept)
-    for spec in reversed(top_down):
-        # A row kept through its only owner cannot name a row of that table that is not yet kept.
+    def add_named_rows(spec: TableSpec) -> None:
+        # A row that is kept through its only owner names no further row of the owner's table.
         named = [
             kept[child.name].select(F.col(field.name).alias(spec.key))
-            for child, field in model.foreign_keys()
-            if field.parent == spec.name
-            and child.name in kept
-            and child is not spec
-            and [f for f in child.outward_keys if f.parent in owned_tables] != [field]
+            for child in model
+            for field in child.outward_keys
+            if field.parent == spec.name and _owners(child, owned) != [field]
         ]
-        if spec.name in kept and not named and not spec.self_key:
-            continue
-        rows = tables[spec.name]
-        keys = union_all([kept.get(spec.name, rows.limit(0)).select(spec.key), *named]).distinct()
-        if spec.self_key:
-            chains = ancestor_chains(rows, spec.key, spec.self_key.name)
-            chains = chains.join(keys.toDF("node"), "node", "left_semi")
-            keys = chains.select(F.explode("chain").alias(spec.key)).distinct()
-        kept[spec.name] = checkpoint(rows.join(keys, spec.key, "left_semi"))
-    return {spec.name: kept[spec.name] for spec in model}
+        if named or spec.self_key:
+            keys = union_all([kept[spec.name].select(spec.key), *named]).distinct()
+            keys = _with_ancestors(tables[spec.name], spec, keys)
+            kept[spec.name] = checkpoint(tables[spec.name].join(keys, spec.key, "left_semi"))
+
+    for level in reversed(model.levels()):
+        in_parallel(chosen.sparkSession, add_named_rows, level)
+    return kept
+
+
+def _owners(spec: TableSpec, owned: Frames) -> list[Field]:
+    return [field for field in spec.outward_keys if field.parent in owned]
+
+
+def _owned_rows(tables: Frames, model: Model, root: str, chosen: DataFrame) -> Frames:
+    """The ``chosen`` rows, their children, the children of those, and so on."""
+    owned = {root: checkpoint(chosen)}
+
+    def add_children(spec: TableSpec) -> None:
+        children = [
+            lookup(tables[spec.name], _keys_as(owned, model, field), field.name, "left_semi")
+            for field in _owners(spec, owned)
+        ]
+        rows = union_all(children)
+        owned[spec.name] = checkpoint(rows.distinct() if len(children) > 1 else rows)
+
+    for level in model.levels():
+        in_parallel(chosen.sparkSession, add_children, [s for s in level if _owners(s, owned)])
+    return owned
+
+
+def _with_ancestors(rows: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
+    if not spec.self_key:
+        return keys
+    chains = ancestor_chains(rows, spec.key, spec.self_key.name)
+    chains = chains.join(keys.toDF("node"), "node", "left_semi")
+    return chains.select(F.explode("chain").alias(spec.key)).distinct()
 
 
 def _keys_as(tables: Frames, model: Model, field: Field) -> DataFrame:

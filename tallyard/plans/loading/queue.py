@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType
+from pyspark.sql.types import DataType
 
 from tallyard.functions.coercion import from_text
 from tallyard.model import EMPTY, Model, TableSpec
@@ -25,7 +25,7 @@ from tallyard.operators.inserts import (
 from tallyard.operators.ordering import assign_identity
 from tallyard.operators.skew import narrowed_to
 from tallyard.plans.loading.loader import INSERTS_READ
-from tallyard.schema import QUEUED_TABLES, SALES
+from tallyard.schema import DATE, INT, KEY, MONEY, QUEUED_TABLES, SALES, SMALLINT
 from tallyard.session import in_parallel
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
@@ -35,8 +35,12 @@ INSERT_LOG = "insert_log"
 INSERT_LOG_COLUMNS = "insert_id bigint, table_name string, row_key bigint, outcome string"
 REJECTED_INSERTS = "rejected_inserts"
 
-# The result column that holds a converted value, by the kind of its declared type.
-VALUE_COLUMNS = {"integer_value": IntegralType, "money_value": DecimalType, "date_value": DateType}
+# The result columns for converted values, and the declared types that each one holds.
+VALUE_COLUMNS = {
+    "integer_value": [KEY, INT, SMALLINT],
+    "money_value": [MONEY],
+    "date_value": [DATE],
+}
 
 
 def distinct_inserts(queue: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -70,9 +74,30 @@ def coerce_declared_types(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns one row per insert of the right length and column that is not text. Null never fails.
     """
-    fields = [(spec, i, f) for spec in SALES for i, f in enumerate(spec.value_fields)]
-    fields = [(spec, position, field) for spec, position, field in fields if not field.is_text]
-    declared = [
+    inserts = distinct_inserts(open_tables(spark, source)["insert_queue"], SALES.names)
+    values = (
+        inserts.withColumns({"table_name": F.col("target_table"), "value_count": F.size("vals")})
+        .join(F.broadcast(_typed_columns(spark, SALES)), ["table_name", "value_count"])
+        .withColumn("raw_value", F.get("vals", F.col("position").cast("int")))
+    )
+
+    def value_if_declared_as(declared: DataType) -> Column:
+        converted = from_text(F.col("raw_value"), declared)
+        return F.when(F.col("type") == declared.simpleString(), converted)
+
+    converted = {
+        name: F.coalesce(*map(value_if_declared_as, types)) for name, types in VALUE_COLUMNS.items()
+    }
+    unconverted = " AND ".join(f"{name} IS NULL" for name in VALUE_COLUMNS)
+    failed = F.expr(f"raw_value IS NOT NULL AND {unconverted}").alias("failed")
+    return values.withColumns(converted).select(
+        "insert_id", "column_name", "table_name", "raw_value", *converted, failed
+    )
+
+
+def _typed_columns(spark: SparkSession, model: Model) -> DataFrame:
+    """One row per declared value that is not text, with its position among its table's values."""
+    columns = [
         {
             "table_name": spec.name,
             "value_count": len(spec.value_fields),
@@ -80,29 +105,11 @@ def coerce_declared_types(spark: SparkSession, source: Source) -> DataFrame:
             "column_name": field.name,
             "type": field.type.simpleString(),
         }
-        for spec, position, field in fields
-    ]
-    inserts = distinct_inserts(open_tables(spark, source)["insert_queue"], SALES.names)
-    values = (
-        inserts.withColumns({"table_name": F.col("target_table"), "value_count": F.size("vals")})
-        .join(F.broadcast(constant_rows(spark, declared)), ["table_name", "value_count"])
-        .withColumn("raw_value", F.get("vals", F.col("position").cast("int")))
-    )
-    conversions = {
-        declared_type: F.when(
-            F.col("type") == declared_type.simpleString(),
-            from_text(F.col("raw_value"), declared_type),
-        )
-        for declared_type in {field.type for _, _, field in fields}
-    }
-    converted = [
-        F.coalesce(*[value for t, value in conversions.items() if isinstance(t, kind)]).alias(name)
-        for name, kind in VALUE_COLUMNS.items()
+        for spec in model
+        for position, field in enumerate(spec.value_fields)
+        if not field.is_text
     ]
-    unconverted = " AND ".join(f"{name} IS NULL" for name in VALUE_COLUMNS)
-    return values.select(
-        "insert_id", "column_name", "table_name", "raw_value", *converted
-    ).withColumn("failed", F.expr(f"raw_value IS NOT NULL AND {unconverted}"))
+    return constant_rows(spark, columns)
 
 
 def append_queued_inserts(
@@ -145,23 +152,11 @@ def append_batch(
     if not counts:
         return
     last_keys = _last_keys(database, [model[name] for name in counts])
-    known, judged, accepted = ChainMap({}, database, other_tables), {}, {}
-
-    def judge(spec: TableSpec) -> None:
-        rows = keyed.where(F.col("target_table") == spec.name)
-        rows = rows.withColumn("row_key", F.col("row_key") + last_keys[spec.name])
-        stored_keys = database[spec.name].select(spec.key)
-        parents = known.new_child({spec.name: stored_keys.union(rows.select("row_key"))})
-        rows = require_parents(coerce_types(rows, spec), spec, model, parents)
-        rows = checkpoint(reject_descendants(rows, spec, "reference"))
-        judged[spec.name] = rows.select(keyed.columns)
-        accepted[spec.name] = as_table(rows.where("fault IS NULL"), spec)
-        known[spec.name] = stored_keys.union(accepted[spec.name].select(spec.key))
-
-    for level in model.levels():
-        in_parallel(database.spark, judge, [spec for spec in level if spec.name in counts])
+    judged = _judge_parents_first(keyed, last_keys, model, ChainMap(database, other_tables))
 
-    verdicts = union_all(judged.values()).withColumnRenamed("target_table", "table_name")
+    accepted = {t: as_table(rows.where("fault IS NULL"), model[t]) for t, rows in judged.items()}
+    verdicts = union_all(rows.select(keyed.columns) for rows in judged.values())
+    verdicts = verdicts.withColumnRenamed("target_table", "table_name")
     entry = ["insert_id", "table_name", "row_key", outcome().alias("outcome")]
     rejected = verdicts.where("fault IS NOT NULL").select(
         *entry, fault_column().alias("column_name"), "received_at", "vals"
@@ -171,6 +166,26 @@ def append_batch(
     database.commit(database.append_all(additions), used)
 
 
+def _judge_parents_first(
+    keyed: DataFrame, last_keys: Mapping[str, int], model: Model, stored: Tables
+) -> dict[str, DataFrame]:
+    """Each table's typed inserts with final key and fault. Accepted ones count as parents."""
+    judged, parents = {}, ChainMap({}, stored)
+
+    def judge(spec: TableSpec) -> None:
+        rows = coerce_types(keyed.where(F.col("target_table") == spec.name), spec)
+        rows = rows.withColumn("row_key", F.col("row_key") + last_keys[spec.name])
+        stored_keys = stored[spec.name].select(spec.key)
+        with_peers = parents.new_child({spec.name: stored_keys.union(rows.select("row_key"))})
+        rows = require_parents(rows, spec, model, with_peers)
+        rows = judged[spec.name] = checkpoint(reject_descendants(rows, spec, "reference"))
+        parents[spec.name] = stored_keys.union(rows.where("fault IS NULL").select("row_key"))
+
+    for level in model.levels():
+        in_parallel(keyed.sparkSession, judge, [spec for spec in level if spec.name in last_keys])
+    return judged
+
+
 def _not_yet_in(inserts: DataFrame, database: Database, name: str) -> DataFrame:
     if name not in database:
         return inserts

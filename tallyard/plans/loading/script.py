@@ -65,16 +65,15 @@ def rebuild_database(
     database = Database(spark, target)
     load_script(read_script(spark, source), database, aliases=aliases)
     read = [{"table_name": t, "inserts_read": n} for t, n in database.notes[INSERTS_READ].items()]
-    accepted = or_zero("row_count")
     return (
         constant_rows(spark, read)
-        .join(_written_keys(database), "table_name", "left")
-        .select(
+        .join(_written_keys(database), "table_name")
+        .selectExpr(
             "table_name",
             "inserts_read",
-            accepted.alias("accepted"),
-            (F.col("inserts_read") - accepted).alias("rejected"),
-            F.when(accepted == 0, 0).otherwise(F.col("key_sum")).alias("key_sum"),
+            "row_count AS accepted",
+            "inserts_read - row_count AS rejected",
+            "key_sum",
         )
     )
 
@@ -132,25 +131,30 @@ def strict_load_or_abort(
     database, stored = Database(spark, target), open_tables(spark, source)
     if not database.version and all(name in stored for name in SALES.names):
         replace_database(stored, database)
-    faults = constant_rows(spark, [{"table_name": name, "inserts": 0} for name in SALES.names])
-    faults = faults.withColumn("first_line", F.lit(None).cast("bigint"))
+    faults = []
     try:
         load_script(read_script(spark, source), database, aliases=aliases, strict=True)
-        published = True
     except ScriptRefused as refusal:
         if raise_if_refused:
             raise
         log.warning("%s", refusal)
-        faults, published = union_all([faults, refusal.faults]), False
-    return (
-        union_all([faults, _written_keys(database)])
-        .groupBy("table_name")
-        .agg(
-            F.sum("inserts").alias("faulty_inserts"),
-            F.min("first_line").alias("first_faulty_line"),
-            F.lit(published).alias("published"),
-            or_zero(F.sum("row_count")).alias("target_rows"),
-        )
+        faults = refusal.faults
+
+    def verdict(name: str) -> dict:
+        own = [fault for fault in faults if fault.table_name == name]
+        return {
+            "table_name": name,
+            "faulty_inserts": sum(fault.inserts for fault in own),
+            "first_faulty_line": min((fault.first_line for fault in own), default=None),
+        }
+
+    verdicts = constant_rows(spark, [verdict(name) for name in SALES.names])
+    return verdicts.join(_written_keys(database), "table_name").select(
+        "table_name",
+        "faulty_inserts",
+        F.col("first_faulty_line").cast("bigint"),
+        F.lit(not faults).alias("published"),
+        F.col("row_count").alias("target_rows"),
     )
 
 
@@ -167,11 +171,15 @@ def script_to_sales_report(
 
 
 def _written_keys(database: Database) -> DataFrame:
-    """``row_count`` and ``key_sum`` of each table with rows. A sum beyond 64 bits is null."""
-    keys = union_all(
+    """``row_count`` and ``key_sum`` of each declared table. A sum beyond 64 bits is null."""
+    names = constant_rows(database.spark, [{"table_name": name} for name in SALES.names])
+    keys = [
         database[spec.name].select(F.lit(spec.name), spec.key).toDF("table_name", "key")
         for spec in SALES
-    )
-    return keys.groupBy("table_name").agg(
-        F.count("*").alias("row_count"), F.try_sum("key").alias("key_sum")
+        if spec.name in database
+    ]
+    return (
+        union_all([names.withColumn("key", F.lit(None).cast("bigint")), *keys])
+        .groupBy("table_name")
+        .agg(F.count("key").alias("row_count"), F.try_sum(or_zero("key")).alias("key_sum"))
     )

@@ -9,7 +9,6 @@ half-written table, and a table that it omits is gone.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -79,7 +78,7 @@ class Database(Mapping[str, DataFrame]):
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "database")
         self.files: dict[str, TableFiles] = {}
         self.notes: dict = {}
-        self._branch = branch
+        self._manifests = f"{self.folder}/manifests/{branch}"
         self._lock = Lock()
         self.version = self._newest_version()
         if self.version:
@@ -161,7 +160,7 @@ class Database(Mapping[str, DataFrame]):
             merged = self.read(replace(table, folders=small)).unionByName(rows)
             rows = merged.hint("rebalance")
             table = replace(table, folders=sorted(set(table.folders) - set(small)))
-        return table + self.write(name, rows)
+        return table + self.write(name, rows, table.partition_by)
 
     def append_all(self, additions: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         """Append to several tables side by side, without committing them."""
@@ -215,18 +214,11 @@ class Database(Mapping[str, DataFrame]):
         return list(unused_in(f"{root}/data"))
 
     def _manifest(self, version: int) -> str:
-        return f"{self.folder}/manifests/{self._branch}/{version:010d}.json"
+        return f"{self._manifests}/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        """Versions count from 1 without gaps, so a few probes beat listing a stream's history."""
-
-        def absent(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest(version))
-
-        bound = 1
-        while not absent(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=absent)
+        newest = files.last_name(self.spark, f"{self._manifests}/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
 
 def _new_folder(table: str) -> str:

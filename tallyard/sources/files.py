@@ -20,6 +20,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob, without fetching all the others into Python."""
+    storage, location = _locate(spark, pattern)
+    matches = storage.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     storage, location = _locate(spark, path)
     return storage.exists(location)

@@ -37,11 +37,15 @@ def test_a_second_writer_cannot_undo_a_commit_it_has_not_seen(spark, target):
     assert Database(spark, target).notes == {"by": "first"}
 
 
-def test_the_newest_of_many_versions_is_found(spark, target):
+def test_the_newest_version_needs_no_older_manifest_and_ignores_drafts(spark, target):
     database = Database(spark, target)
-    for version in range(1, 20):
+    for version in range(1, 12):
         database.commit({}, {"version": version})
         assert Database(spark, target).notes == {"version": version}
+    manifests = Path(target) / "manifests" / "published"
+    (manifests / "0000000001.json").unlink()
+    (manifests / "0000000012.json.abc.draft").write_text('{"tables"')
+    assert Database(spark, target).notes == {"version": 11}
 
 
 def test_replaced_folders_are_listed_but_nothing_is_deleted(spark, target):

@@ -101,6 +101,14 @@ def test_a_strict_load_says_why_it_refuses_and_touches_nothing(spark, target):
     assert not Path(target).exists()
 
 
+def test_a_refused_first_load_reports_an_empty_target(spark, target):
+    source = {"dump_line": lines_of(spark, FAULTY_SCRIPT)}
+    report = rows_of(loading.strict_load_or_abort(spark, source, target))
+    assert [row for row in report if row[1]] == [("sales_order", 1, 12, False, 0)]
+    with pytest.raises(ScriptRefused):
+        loading.strict_load_or_abort(spark, source, target, raise_if_refused=True)
+
+
 def test_a_strict_load_of_a_good_script_replaces_the_stored_rows(spark, source_of, target):
     source = source_of(dump_line=script_lines(*GOOD_SCRIPT), order_line=[{}] * 5)
     report = loading.strict_load_or_abort(spark, source, target)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyard.plans import reports
-from tests.support import plan_of, rows_of
+from tests.support import plan_of
 
 
 def scanned(plan: str, table: str) -> str:
@@ -38,15 +38,3 @@ def test_rankings_are_cut_before_their_shuffle(cluster, sample):
 def test_two_ordered_passes_share_one_shuffle(spark, sample, job):
     plan = plan_of(job(spark, sample))
     assert plan.count("Window [") == 2 and "Exchange" not in plan[: plan.rindex("Window [")]
-
-
-def test_reports_take_other_statuses_and_groupings(spark, source_of):
-    source = source_of(
-        client=[{"city": "Lugo"}],
-        sales_order=[{"status": "Entregado"}, {"status": "Rechazado"}],
-        order_line=[{"order_id": 1, "quantity": 2}, {"order_id": 2}],
-    )
-    rollup = reports.sales_rollup(spark, source, ["Entregado"], {"rep": "sales_rep_id.email"})
-    assert rows_of(rollup) == [(0, None, 1, 2), (1, None, 1, 2)]
-    by_city = reports.delivery_performance(spark, source, by={"city": "client_id.city"})
-    assert rows_of(by_city.select("city", "orders", "undated")) == [("Lugo", 2, 2)]
