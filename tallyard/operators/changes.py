@@ -1,4 +1,4 @@
-"""Apply incoming rows to a table: in place, or as new versions. Keys are unique on both sides."""
+"""Apply incoming rows to a table: in place, or as new versions."""
 
 from __future__ import annotations
 
@@ -7,11 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.skew import broadcast_if_small
+
+
+def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's last row in the given order, in which null comes first.
+
+    This is an aggregate, so every task reduces its own rows of a hot key before the shuffle.
+    """
+    others = [column for column in rows.columns if column != key]
+    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("latest")
+    return rows.groupBy(key).agg(latest).select(key, "latest.*")
+
+
+def overlay(settled: DataFrame, recent: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The last row per key among both. Only settled rows that have a recent rival are compared."""
+    keys = broadcast_if_small(recent.select(key).distinct())
+    rivals = settled.join(keys, key, "left_semi").unionByName(recent)
+    unrivalled = settled.join(keys, key, "left_anti")
+    return unrivalled.unionByName(latest_per_key(rivals, key, order_by)).select(settled.columns)
+
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, updated: Sequence[str]) -> DataFrame:
     """Insert new rows whole, and set the ``updated`` columns of the others, nulls included.
 
-    Adds ``action``: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if no row came in.
+    Keys must be unique on both sides. Adds ``action``: ``inserted``, ``updated``, ``unchanged``, or
+    ``kept`` if no row came in.
     """
     values = [column for column in stored.columns if column != key]
     both = stored.select(key, F.struct(*values).alias("old")).join(

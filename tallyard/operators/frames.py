@@ -7,7 +7,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,13 +17,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def constant_rows(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     """A few rows stated in code, such as a list of declared columns. Safe to broadcast."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
-
-
-def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Keep each key's last row in the given order, in which null comes first.
-
-    This is an aggregate, so every task reduces its own rows of a hot key before the shuffle.
-    """
-    others = [column for column in rows.columns if column != key]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("latest")
-    return rows.groupBy(key).agg(latest).select(key, "latest.*")

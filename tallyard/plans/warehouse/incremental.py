@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, line_revenue
-from tallyard.operators.frames import latest_per_key
+from tallyard.operators.changes import latest_per_key
 from tallyard.operators.skew import lookup
 from tallyard.sources.database import Database
 from tallyard.sources.scratch import checkpoint

@@ -9,9 +9,8 @@ half-written table, and a table that it omits is gone.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from posixpath import basename, dirname
 from threading import Lock
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.model import EMPTY
+from tallyard.operators.changes import overlay
+from tallyard.operators.frames import union_all
 from tallyard.session import in_parallel
 from tallyard.sources import files
 from tallyard.sources.scratch import scratch_folder
@@ -28,49 +29,58 @@ from tallyard.sources.scratch import scratch_folder
 # The folder name under which Spark writes the rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Whenever appends have added this many folders to a table, its small ones are merged.
-MERGE_EVERY = 32
-SMALL_FOLDER_BYTES = 256 * 1024 * 1024
+# Once appends have left a table with this many small folders, they are merged.
+MAX_SMALL_FOLDERS = 32
+SMALL_BYTES = 128 * 1024 * 1024
+
+# Upserted rows are folded into their table once they are not small and reach this share of it.
+FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The folders that hold a table, relative to its database. ``a + b`` appends."""
+    """Where a table lies: folders relative to its database, with their sizes. ``a + b`` appends.
+
+    ``recent`` folders hold upserted rows: per ``key``, only the last row by ``order_by`` counts.
+    """
 
     schema: dict
-    folders: list[str]
+    folders: dict[str, int]
     partition_by: str | None = None
     format: str = "parquet"
+    recent: dict[str, int] = field(default_factory=dict)
+    key: str | None = None
+    order_by: list[str] = field(default_factory=list)
 
     @classmethod
-    def empty(cls, columns: str, partition_by: str | None = None) -> TableFiles:
+    def empty(cls, columns: str) -> TableFiles:
         """A table without rows, whose columns are given as in ``"day date, orders bigint"``."""
-        return cls(StructType.fromDDL(columns).jsonValue(), [], partition_by)
+        return cls(StructType.fromDDL(columns).jsonValue(), {})
 
     def __add__(self, other: TableFiles) -> TableFiles:
-        return replace(self, folders=self.folders + other.folders)
+        return replace(self, folders=self.folders | other.folders)
 
     def only(self, partitions: Collection[int | None]) -> TableFiles:
         """The part of the table with the given partition values."""
         names = {f"{self.partition_by}={NULL_PARTITION if p is None else p}" for p in partitions}
-        return replace(self, folders=[f for f in self.folders if basename(f) in names])
+        return self.part([folder for folder in self.folders if basename(folder) in names])
 
     def without(self, partitions: Collection[int | None]) -> TableFiles:
-        dropped = set(self.only(partitions).folders)
-        return replace(self, folders=[f for f in self.folders if f not in dropped])
+        return self.part(self.folders.keys() - self.only(partitions).folders)
 
-    def unpartitioned(self) -> TableFiles:
-        """The same rows without the partition column. Many writes then read as one scan."""
-        fields = [field for field in self.schema["fields"] if field["name"] != self.partition_by]
-        return TableFiles({**self.schema, "fields": fields}, self.folders)
+    def part(self, folders: Collection[str]) -> TableFiles:
+        return replace(self, folders={folder: self.folders[folder] for folder in sorted(folders)})
 
 
 class Database(Mapping[str, DataFrame]):
     """The tables published in ``folder``, by name. Allows one writer at a time.
 
+    :meth:`write`, :meth:`append` and :meth:`upsert` return a table's next files, which stay
+    invisible until :meth:`commit`; that is how several tables change together. ``notes`` are small
+    JSON values that are committed along with them.
+
     Without a folder, the database lies in scratch space and ends with the application. A
-    ``branch`` other than the default holds work in progress that readers do not see. ``notes``
-    are small JSON values that are committed together with the tables.
+    ``branch`` other than the default holds work in progress that readers do not see.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, branch: str = "published"):
@@ -78,13 +88,13 @@ class Database(Mapping[str, DataFrame]):
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "database")
         self.files: dict[str, TableFiles] = {}
         self.notes: dict = {}
+        self.version = 0
         self._manifests = f"{self.folder}/manifests/{branch}"
         self._lock = Lock()
-        self.version = self._newest_version()
-        if self.version:
-            manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
+        if newest := files.last_name(spark, f"{self._manifests}/*.json"):
+            manifest = json.loads(files.read_text(spark, f"{self._manifests}/{newest}"))
             self.files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
-            self.notes = manifest["notes"]
+            self.notes, self.version = manifest["notes"], int(newest.removesuffix(".json"))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.files[name])
@@ -99,27 +109,24 @@ class Database(Mapping[str, DataFrame]):
         return len(self.files)
 
     def paths(self, table: TableFiles) -> list[str]:
-        """The full paths of a table's folders, for readers other than this class."""
-        return [f"{self.folder}/{folder}" for folder in table.folders]
+        return [f"{self.folder}/{folder}" for folder in table.folders | table.recent]
 
     def read(self, table: TableFiles) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        paths = self.paths(table)
+        if table.recent:
+            settled, recent = replace(table, recent={}), TableFiles(table.schema, table.recent)
+            return overlay(self.read(settled), self.read(recent), table.key, table.order_by)
+        schema, paths = StructType.fromJson(table.schema), self.paths(table)
         if not paths:
             return self.spark.range(0).select().to(schema.toNullable())
         if not table.partition_by:
             return self.spark.read.load(paths, format=table.format, schema=schema)
-        writes = [
+        return union_all(
             self.spark.read.schema(schema).option("basePath", base).parquet(*partitions)
             for base, partitions in groupby(sorted(paths), key=dirname)
-        ]
-        return reduce(DataFrame.unionByName, writes).select(schema.names)
+        ).select(schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        """Write rows that stay invisible until they are committed.
-
-        ``partition_by`` names an integer column with few values, such as a year.
-        """
+        """A table of just ``rows``. ``partition_by`` is an integer with few values, like a year."""
         folder = _new_folder(name)
         path = f"{self.folder}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
@@ -127,43 +134,46 @@ class Database(Mapping[str, DataFrame]):
         if partition_by:
             entries = files.list_names(self.spark, path)
             folders = [f"{folder}/{e}" for e in entries if e.startswith(f"{partition_by}=")]
-        return TableFiles(rows.schema.jsonValue(), folders, partition_by)
+        return TableFiles(rows.schema.jsonValue(), self._sizes(folders), partition_by)
 
     def write_text(self, name: str, lines: DataFrame) -> TableFiles:
-        """Like :meth:`write`, for one column of lines: a UTF-8 file per partition, in order."""
+        """A table of one column, as a UTF-8 text file per partition."""
         folder = _new_folder(name)
         lines.write.option("maxRecordsPerFile", 0).text(f"{self.folder}/{folder}")
-        return TableFiles(lines.schema.jsonValue(), [folder], format="text")
+        return TableFiles(lines.schema.jsonValue(), self._sizes([folder]), format="text")
+
+    def append(self, name: str, rows: DataFrame) -> TableFiles:
+        """The table with ``rows`` added. It is created if need be."""
+        if name not in self:
+            return self.write(name, rows)
+        return self._appended(name, self.files[name], rows)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, order_by: Sequence[str]) -> TableFiles:
+        """The table with the last row per ``key``, by ``order_by``, among its own and ``rows``.
+
+        Changes scatter over a table, so rewriting the files that they touch would rewrite it all.
+        Instead ``rows`` are only set beside it, and reads reconcile the two until there are enough
+        of them for a rewrite to pay.
+        """
+        table = self.files[name]
+        recent = self._appended(name, TableFiles(table.schema, table.recent), rows).folders
+        table = replace(table, recent=recent, key=key, order_by=list(order_by))
+        if sum(recent.values()) < max(SMALL_BYTES, FOLD_SHARE * sum(table.folders.values())):
+            return table
+        return self.write(name, self.read(table), table.partition_by)
 
     def write_all(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] = EMPTY
     ) -> dict[str, TableFiles]:
-        """Write several tables side by side, without committing them."""
+        """:meth:`write` several tables side by side."""
 
         def write(name: str) -> TableFiles:
             return self.write(name, tables[name], partition_by.get(name))
 
         return dict(zip(tables, in_parallel(self.spark, write, tables)))
 
-    def append(self, name: str, rows: DataFrame) -> TableFiles:
-        """Like :meth:`write`, but the returned files also hold the table's present rows.
-
-        Now and then the small folders of earlier appends are merged into the new one, so a table
-        that grows in many little steps does not end up as countless files.
-        """
-        if name not in self:
-            return self.write(name, rows)
-        table = self.files[name]
-        if table.folders and len(table.folders) % MERGE_EVERY == 0:
-            sizes = [files.folder_bytes(self.spark, path) for path in self.paths(table)]
-            small = [f for f, size in zip(table.folders, sizes) if size < SMALL_FOLDER_BYTES]
-            merged = self.read(replace(table, folders=small)).unionByName(rows)
-            rows = merged.hint("rebalance")
-            table = replace(table, folders=sorted(set(table.folders) - set(small)))
-        return table + self.write(name, rows, table.partition_by)
-
     def append_all(self, additions: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
-        """Append to several tables side by side, without committing them."""
+        """:meth:`append` to several tables side by side."""
         appended = in_parallel(self.spark, lambda item: self.append(*item), additions.items())
         return dict(zip(additions, appended))
 
@@ -175,7 +185,8 @@ class Database(Mapping[str, DataFrame]):
             tables = {**({} if drop_others else self.files), **tables}
             notes = {**({} if drop_others else self.notes), **notes}
             manifest = {"tables": {name: asdict(t) for name, t in tables.items()}, "notes": notes}
-            files.create_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest))
+            path = f"{self._manifests}/{self.version + 1:010d}.json"
+            files.create_text(self.spark, path, json.dumps(manifest))
             self.version, self.files, self.notes = self.version + 1, tables, notes
 
     def publish(
@@ -194,31 +205,36 @@ class Database(Mapping[str, DataFrame]):
         They are left in place because a reader that started earlier may still need them. Ask while
         nothing writes: a folder that is not yet committed counts as unused.
         """
-        spark, root = self.spark, self.folder
+        spark, data = self.spark, f"{self.folder}/data"
         used = {
             path
-            for branch in files.list_names(spark, f"{root}/manifests")
-            for table in Database(spark, root, branch).files.values()
+            for branch in files.list_names(spark, f"{self.folder}/manifests")
+            for table in Database(spark, self.folder, branch).files.values()
             for path in self.paths(table)
         }
+        partly_used = set(map(dirname, used))
 
         def unused_in(folder: str) -> Iterator[str]:
             for name in files.list_names(spark, folder):
                 path = f"{folder}/{name}"
-                if path in parents or folder == f"{root}/data":
+                if folder == data or path in partly_used:
                     yield from unused_in(path)
                 elif path not in used and not name.startswith("_"):
                     yield path
 
-        parents = set(map(dirname, used))
-        return list(unused_in(f"{root}/data"))
+        return list(unused_in(data))
 
-    def _manifest(self, version: int) -> str:
-        return f"{self._manifests}/{version:010d}.json"
+    def _sizes(self, folders: Sequence[str]) -> dict[str, int]:
+        return {f: files.folder_bytes(self.spark, f"{self.folder}/{f}") for f in folders}
 
-    def _newest_version(self) -> int:
-        newest = files.last_name(self.spark, f"{self._manifests}/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+    def _appended(self, name: str, table: TableFiles, rows: DataFrame) -> TableFiles:
+        """Many little appends must not leave countless files, so now and then one takes them in."""
+        small = {folder: size for folder, size in table.folders.items() if size < SMALL_BYTES}
+        if len(small) >= MAX_SMALL_FOLDERS:
+            earlier = self.read(TableFiles(table.schema, small, table.partition_by))
+            rows = earlier.unionByName(rows).hint("rebalance")
+            table = table.part(table.folders.keys() - small)
+        return table + self.write(name, rows, table.partition_by)
 
 
 def _new_folder(table: str) -> str:

@@ -8,22 +8,27 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.model import EMPTY
-from tallyard.operators.skew import input_bytes, narrowed_to
+from tallyard.operators.skew import narrowed_to
 from tallyard.schema import RAW_INPUTS
 from tallyard.session import in_parallel
-from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Tables
 
-BUCKET_BYTES = 256 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+
+class Upsert(NamedTuple):
+    """Rows that replace those with the same ``key`` unless these are later by ``order_by``."""
+
+    rows: DataFrame
+    key: str
+    order_by: Sequence[str]
 
 
 @dataclass
@@ -32,7 +37,7 @@ class Update:
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
-    upsert: dict[BucketedTable, DataFrame] = field(default_factory=dict)
+    upsert: dict[str, Upsert] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -44,23 +49,18 @@ class FeedJob(ABC):
     with their effects, and :meth:`apply` sees each only once. Unlike a watermark, that recognises a
     copy however late it comes, and it keeps no state in executors.
 
-    ``tables`` holds the stored tables that the job starts from or checks against. ``buckets`` is
-    fixed when the job first runs, and follows the size of the table ``sized_by`` if omitted.
+    ``tables`` holds the stored tables that the job starts from or checks against.
     """
 
     name: str
     feed: str
     wanted = "true"
     message_id: str | None = None
-    sized_by: str | None = None
 
-    def __init__(
-        self, database: Database, tables: Tables = EMPTY, buckets: int | None = None
-    ) -> None:
+    def __init__(self, database: Database, tables: Tables = EMPTY) -> None:
         self.database, self.tables, self.spark = database, tables, database.spark
         self._folder = f"{database.folder}/streams/{self.name}"
-        self._seen, self._buckets_note = f"{self.name}_seen", f"buckets of {self.name}"
-        self._buckets = database.notes.get(self._buckets_note) or buckets or self._fitting_buckets()
+        self._seen, self._started = f"{self.name}_seen", f"{self.name} has started"
 
     @abstractmethod
     def initial_tables(self) -> Mapping[str, TableFiles]:
@@ -68,7 +68,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> Update:
-        """Work out what the distinct, ``wanted`` rows of a batch change."""
+        """Work out what the ``wanted`` rows of a batch change."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -82,8 +82,8 @@ class FeedJob(ABC):
         With ``every``, such as ``"1 minute"``, the query runs until it is stopped; without, it ends
         once it has caught up. ``max_files`` limits the size of a batch.
         """
-        if self._buckets_note not in self.database.notes:
-            self.database.commit(self.initial_tables(), {self._buckets_note: self._buckets})
+        if self._started not in self.database.notes:
+            self.database.commit(self.initial_tables(), {self._started: True})
         reader = self.spark.readStream.schema(RAW_INPUTS[self.feed])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -117,23 +117,18 @@ class FeedJob(ABC):
 
     def process(self, batch: DataFrame) -> None:
         """Apply one batch: write all its tables side by side, and commit them together."""
-        batch = checkpoint(batch.distinct())
-        if self._seen in self.database:
-            batch = checkpoint(self._unseen(batch))
+        batch = self._unseen(batch) if self.message_id else checkpoint(batch)
         update = self.apply(batch)
         if self.message_id:
             update.append[self._seen] = batch.select(self.message_id)
         writes = {
             **{t: partial(self.database.write, t, rows) for t, rows in update.replace.items()},
             **{t: partial(self.database.append, t, rows) for t, rows in update.append.items()},
-            **{t.name: partial(t.replacing, rows) for t, rows in update.upsert.items()},
+            **{t: partial(self.database.upsert, t, *how) for t, how in update.upsert.items()},
         }
         written = in_parallel(self.spark, lambda write: write(), writes.values())
         self.database.commit(dict(zip(writes, written)), update.notes)
 
-    def bucketed(self, name: str, key: str) -> BucketedTable:
-        return BucketedTable(self.database, name, key, self._buckets)
-
     def counts_plus(self, name: str, increments: DataFrame, by: Sequence[str]) -> DataFrame:
         """The stored table of counts with ``increments`` added to it."""
         stored = self.database[name]
@@ -141,13 +136,11 @@ class FeedJob(ABC):
         return stored.unionByName(increments).groupBy(*by).agg(*sums)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """Ids rise with time, so the batch's range of them lets Parquet skip most of the past."""
-        key = self.message_id
+        """One copy of each message that no earlier batch has had."""
+        key, batch = self.message_id, checkpoint(batch.distinct())
+        if self._seen not in self.database:
+            return batch
+        # Ids rise with time, so the batch's range of them lets Parquet skip most of the past.
         lowest, highest = batch.agg(F.min(key), F.max(key)).first()
         seen = self.database[self._seen].where(F.col(key).between(lowest, highest))
-        return batch.join(narrowed_to(batch, seen, key), key, "left_anti")
-
-    def _fitting_buckets(self) -> int:
-        known = self.sized_by is not None and self.sized_by in self.tables
-        size = input_bytes(self.tables[self.sized_by]) if known else 0
-        return min(max(size // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+        return checkpoint(batch.join(narrowed_to(batch, seen, key), key, "left_anti"))

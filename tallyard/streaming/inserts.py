@@ -16,13 +16,13 @@ from tallyard.operators.inserts import (
     outcome,
     require_parents,
 )
+from tallyard.operators.skew import narrowed_to
 from tallyard.plans.reports.receivables import client_balance
 from tallyard.schema import PAYMENT, QUEUED_TABLES, SALES
-from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables, open_tables
-from tallyard.streaming.feed import FeedJob, Update
+from tallyard.streaming.feed import FeedJob, Update, Upsert
 
 
 def _typed(inserts: DataFrame, table: str) -> DataFrame:
@@ -84,13 +84,8 @@ class ClientBalances(FeedJob):
     feed = "insert_queue"
     wanted = "target_table = 'payment'"
     message_id = "insert_id"
-    sized_by = "client"
     REFUSED = "refused_payments"
 
-    @property
-    def balances(self) -> BucketedTable:
-        return self.bucketed(self.name, "client_id")
-
     def initial_tables(self) -> Mapping[str, TableFiles]:
         opening = client_balance(self.spark, self.tables).select(
             "client_id",
@@ -101,7 +96,7 @@ class ClientBalances(FeedJob):
             "over_limit",
             "credit_limit",
         )
-        return {self.name: self.balances.create(opening)}
+        return {self.name: self.database.write(self.name, opening)}
 
     def apply(self, batch: DataFrame) -> Update:
         judged = _judged(batch, (PAYMENT.name,), self.tables)
@@ -116,12 +111,13 @@ class ClientBalances(FeedJob):
             "balance": balance,
             "over_limit": balance > F.col("credit_limit"),
         }
-        accounts = self.balances.rows_of(payments).join(paid, "client_id")
-        updated = checkpoint(accounts.withColumns(after_payments).drop("payments", "paid"))
-        return Update(upsert={self.balances: updated}, append={self.REFUSED: _refused(judged)})
+        accounts = narrowed_to(payments, self.database[self.name], "client_id")
+        updated = accounts.join(paid, "client_id").withColumns(after_payments)
+        upsert = Upsert(updated.select(accounts.columns), "client_id", ["new_payments"])
+        return Update(upsert={self.name: upsert}, append={self.REFUSED: _refused(judged)})
 
     def result(self) -> DataFrame:
-        return self.balances.rows().drop("credit_limit")
+        return self.database[self.name].drop("credit_limit")
 
 
 def stream_insert_intake(

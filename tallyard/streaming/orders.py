@@ -7,44 +7,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.frames import latest_per_key
+from tallyard.operators.changes import latest_per_key
 from tallyard.schema import SALES_ORDER
-from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
-from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
-from tallyard.streaming.feed import FeedJob, Update
+from tallyard.streaming.feed import FeedJob, Update, Upsert
 
 
 class OrderUpsert(FeedJob):
     """Keep a copy of ``sales_order`` at each order's latest change.
 
-    An order remembers the change that it took, so copies and stragglers need no other state.
+    A row carries the change that made it and the latest change wins, so copies and stragglers do no
+    harm, and a batch is applied without reading the table.
     """
 
     name = "order_upsert"
     feed = "order_feed"
-    sized_by = "sales_order"
     VERSION = ["last_changed_at", "last_change_id"]
 
-    @property
-    def orders(self) -> BucketedTable:
-        return self.bucketed("sales_order", "order_id")
-
     def initial_tables(self) -> Mapping[str, TableFiles]:
         unchanged = [F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")]
         stored = self.tables["sales_order"].withColumns(dict(zip(self.VERSION, unchanged)))
-        return {self.orders.name: self.orders.create(stored)}
+        return {"sales_order": self.database.write("sales_order", stored)}
 
     def apply(self, batch: DataFrame) -> Update:
         changes = batch.select(*SALES_ORDER.columns, "changed_at", "change_id")
         changes = changes.toDF(*SALES_ORDER.columns, *self.VERSION)
-        versions = changes.unionByName(self.orders.rows_of(changes))
-        latest = checkpoint(latest_per_key(versions, "order_id", self.VERSION))
-        return Update(upsert={self.orders: latest})
+        latest = latest_per_key(changes, "order_id", self.VERSION)
+        return Update(upsert={"sales_order": Upsert(latest, "order_id", self.VERSION)})
 
     def result(self) -> DataFrame:
-        return self.orders.rows().drop("last_changed_at")
+        return self.database["sales_order"].drop("last_changed_at")
 
 
 class DailyStatusCounts(FeedJob):

@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.frames import union_all
 from tallyard.operators.skew import lookup
 from tallyard.schema import DELIVERED, PENDING, REJECTED
-from tallyard.sources.buckets import BucketedTable
 from tallyard.sources.database import Database, TableFiles
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
-from tallyard.streaming.feed import FeedJob, Update
+from tallyard.streaming.feed import FeedJob, Update, Upsert
 
 DEADLINE = "opened_at + INTERVAL 14 DAYS"
 
@@ -22,56 +22,54 @@ class OrderTurnaround(FeedJob):
     """Keep ``order_turnaround``: when each pending order opened and closed, and its state.
 
     A late change can move an order's opening back, and with it the change that closed it. So the
-    deciding changes are kept in ``turnaround_changes``, and a batch works out the orders that it
-    touches afresh. Time is the latest ``changed_at`` seen, never the wall clock.
+    opening and closing changes are kept in ``turnaround_changes``, and a batch works out the orders
+    that it touches afresh. Time is the latest ``changed_at`` seen, never the wall clock.
     """
 
     name = "order_turnaround"
-    feed = sized_by = "order_feed"
-    CLOCK = "clock of order_turnaround"
-
-    @property
-    def changes(self) -> BucketedTable:
-        return self.bucketed("turnaround_changes", "order_id")
-
-    @property
-    def orders(self) -> BucketedTable:
-        return self.bucketed(self.name, "order_id")
+    feed = "order_feed"
+    CHANGES, CLOCK = "turnaround_changes", "clock of order_turnaround"
 
     def initial_tables(self) -> Mapping[str, TableFiles]:
         return {
-            self.changes.name: BucketedTable.empty(
+            self.CHANGES: TableFiles.empty(
                 "change_id bigint, order_id bigint, changed_at timestamp_ntz, status string"
             ),
-            self.orders.name: BucketedTable.empty(
+            self.name: TableFiles.empty(
                 "order_id bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, "
-                "closing_status string, state string"
+                "closing_status string, state string, revision bigint"
             ),
         }
 
     def apply(self, batch: DataFrame) -> Update:
-        seen = F.greatest(F.max("changed_at"), _timestamp(self.database.notes.get(self.CLOCK)))
-        clock = batch.agg(seen.cast("string")).first()[0]
+        latest = F.greatest(F.max("changed_at"), _timestamp(self.database.notes.get(self.CLOCK)))
+        clock = batch.agg(latest.cast("string")).first()[0]
         past_deadline = _timestamp(clock) > F.expr(DEADLINE)
 
+        known = self.database[self.CHANGES]
         arrived = batch.where(F.col("status").isin(PENDING, DELIVERED, REJECTED))
-        arrived = arrived.select("change_id", "order_id", "changed_at", "status")
-        history = checkpoint(arrived.unionByName(self.changes.rows_of(arrived)).distinct())
-        touched = _openings_and_closings(history)
-        expired = self.orders.rows().where((F.col("state") == "waiting") & past_deadline)
-        expired = expired.join(history.select("order_id").distinct(), "order_id", "left_anti")
+        arrived, touched = arrived.select(known.columns), arrived.select("order_id").distinct()
+        history = checkpoint(arrived.union(lookup(known, touched, "order_id", "left_semi")))
+        expired = self.result().where((F.col("state") == "waiting") & past_deadline)
+        expired = lookup(expired, touched, "order_id", "left_anti")
+
         state = (
             F.when(F.col("closed_at") <= F.expr(DEADLINE), "in_time")
             .when(F.isnotnull("closed_at"), "closed_late")
             .when(past_deadline, "overdue")
             .otherwise("waiting")
         )
-        orders = checkpoint(touched.unionByName(expired.drop("state")).withColumn("state", state))
-        upserts = {self.changes: checkpoint(_deciding(history, orders)), self.orders: orders}
-        return Update(upsert=upserts, notes={self.CLOCK: clock})
+        revised = union_all([_openings_and_closings(history), expired]).withColumns(
+            {"state": state, "revision": F.lit(self.database.version).cast("bigint")}
+        )
+        return Update(
+            append={self.CHANGES: arrived},
+            upsert={self.name: Upsert(revised, "order_id", ["revision"])},
+            notes={self.CLOCK: clock},
+        )
 
     def result(self) -> DataFrame:
-        return self.orders.rows()
+        return self.database[self.name].drop("revision")
 
 
 def _timestamp(text: str | None) -> Column:
@@ -93,13 +91,6 @@ def _openings_and_closings(changes: DataFrame) -> DataFrame:
     )
 
 
-def _deciding(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Openings and closings only ever move back in time, so later changes can be forgotten."""
-    decided_at = F.expr(f"if(status = '{PENDING}', opened_at, closed_at)")
-    may_decide = decided_at.isNull() | (F.col("changed_at") <= decided_at)
-    return lookup(changes, orders, "order_id").where(may_decide).select(changes.columns)
-
-
 def stream_order_turnaround(
     spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def test_partitions_are_replaced_one_by_one_and_may_be_null(spark, target):
 
 
 def test_small_appends_are_merged(spark, target, monkeypatch):
-    monkeypatch.setattr(database_module, "MERGE_EVERY", 3)
+    monkeypatch.setattr(database_module, "MAX_SMALL_FOLDERS", 3)
     database = Database(spark, target)
     for n in range(5):
         database.commit({"t": database.append("t", frame(spark, n=[n]))})
@@ -77,6 +77,23 @@ def test_small_appends_are_merged(spark, target, monkeypatch):
     assert rows_of(database["t"]) == [(n,) for n in range(5)]
 
 
+def test_upserts_give_the_same_rows_before_and_after_they_are_folded_in(spark, target, monkeypatch):
+    def upsert(ids: list[int], ages: list[int]) -> list[tuple]:
+        database = Database(spark, target)
+        database.commit({"t": database.upsert("t", frame(spark, id=ids, age=ages), "id", ["age"])})
+        return rows_of(Database(spark, target)["t"])
+
+    settled = Database(spark, target).publish({"t": frame(spark, id=[1, 2, 3], age=[5, 5, None])})
+    assert upsert([1, 2, 4], [6, 4, 1]) == [(1, 6), (2, 5), (3, None), (4, 1)]
+    assert upsert([1, 3], [2, 0]) == [(1, 6), (2, 5), (3, 0), (4, 1)]
+    assert Database(spark, target).files["t"].folders == settled.files["t"].folders
+    assert settled.unused_folders() == []
+
+    monkeypatch.setattr(database_module, "SMALL_BYTES", 0)
+    assert upsert([4], [2]) == [(1, 6), (2, 5), (3, 0), (4, 2)]
+    assert Database(spark, target).files["t"].recent == {}
+
+
 def test_tables_can_be_queried_as_views(spark, target):
     Database(spark, target).publish({"numbers": frame(spark, n=[1, 2])})
     create_views(spark, target)

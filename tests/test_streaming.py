@@ -104,12 +104,14 @@ def test_a_running_stream_corrects_an_order_when_late_changes_arrive(spark, tmp_
         query.stop()
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, source_of):
-    change = {"order_id": 200_000, "status": "Entregado", "changed_at": "2025-01-01"}
-    source = source_of(sales_order=[{"order_id": 1}, {"order_id": 200_000}], order_feed=[change])
+def test_a_batch_of_order_changes_writes_only_its_own_orders(spark, source_of):
+    change = {"order_id": 2, "status": "Entregado", "changed_at": "2025-01-01"}
+    source = source_of(sales_order=[{}] * 3, order_feed=[change, change])
     job = OrderUpsert(Database(spark), open_tables(spark, source))
     job.database.commit(job.initial_tables())
-    before = set(job.database.files["sales_order"].folders)
+    before = set(job.database.paths(job.database.files["sales_order"]))
     job.process(job.tables["order_feed"])
-    after = set(job.database.files["sales_order"].folders)
-    assert (len(before & after), len(after)) == (1, 2)
+    written = set(job.database.paths(job.database.files["sales_order"])) - before
+    assert spark.read.parquet(*written).count() == 1
+    orders = open_tables(spark, job.database.folder)["sales_order"]
+    assert rows_of(orders.select("order_id", "status")) == [(1, "x"), (2, "Entregado"), (3, "x")]
