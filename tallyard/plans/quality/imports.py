@@ -37,7 +37,7 @@ class JudgedImport:
 
     def rejected(self) -> DataFrame:
         """The other rows as they were delivered, with their ``violations``."""
-        return self.rows.where("NOT accepted").drop("accepted")
+        return self.rows.where("NOT accepted").drop("accepted").hint("rebalance")
 
     def violation_counts(self) -> DataFrame:
         violations = self.rows.select(F.explode("violations").alias("violation"))

@@ -83,7 +83,7 @@ def cascade_orphan_rejects(
     for spec in SALES:
         marked = tables[spec.name].join(broadcast_if_small(rejected[spec.name]), spec.key, "left")
         outputs[spec.name] = marked.where("distance IS NULL").drop("distance")
-        outputs[f"rejected_{spec.name}"] = marked.where("distance IS NOT NULL")
+        outputs[f"rejected_{spec.name}"] = marked.where("distance IS NOT NULL").hint("rebalance")
     Database(spark, target).publish(outputs)
     return union_all(
         keys.select(F.lit(name), "*").toDF("table_name", "row_key", "distance")

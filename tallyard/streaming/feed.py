@@ -117,7 +117,8 @@ class FeedJob(ABC):
 
     def process(self, batch: DataFrame) -> None:
         """Apply one batch: write all its tables side by side, and commit them together."""
-        batch = self._unseen(batch) if self.message_id else checkpoint(batch)
+        if self.message_id:
+            batch = self._unseen(batch)
         update = self.apply(batch)
         if self.message_id:
             update.append[self._seen] = batch.select(self.message_id)

@@ -42,13 +42,14 @@ class OrderTurnaround(FeedJob):
         }
 
     def apply(self, batch: DataFrame) -> Update:
+        known = self.database[self.CHANGES]
+        batch = checkpoint(batch.select(known.columns).distinct())
         latest = F.greatest(F.max("changed_at"), _timestamp(self.database.notes.get(self.CLOCK)))
         clock = batch.agg(latest.cast("string")).first()[0]
         past_deadline = _timestamp(clock) > F.expr(DEADLINE)
 
-        known = self.database[self.CHANGES]
         arrived = batch.where(F.col("status").isin(PENDING, DELIVERED, REJECTED))
-        arrived, touched = arrived.select(known.columns), arrived.select("order_id").distinct()
+        touched = arrived.select("order_id").distinct()
         history = checkpoint(arrived.union(lookup(known, touched, "order_id", "left_semi")))
         expired = self.result().where((F.col("state") == "waiting") & past_deadline)
         expired = lookup(expired, touched, "order_id", "left_anti")

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -104,6 +105,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_parents_come_before_their_children():
     levels = [[spec.name for spec in level] for level in SALES.levels()]
     assert levels == [
