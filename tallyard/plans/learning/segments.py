@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.plans.orders import client_purchases
+from tallyard.session import in_parallel
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
 
 MEASURES = ["idle_days", "orders", "revenue"]
+AXES = [f"scaled_{measure}" for measure in MEASURES]
+
+# Clients within this many standard deviations of each other on all axes train as one point.
+CELL = 0.05
+
+# k-means can settle in a poor optimum, so the best of several starts is kept.
+STARTS = 4
 
 
 def segment_clients(
@@ -25,20 +32,42 @@ def segment_clients(
     """
     clients = checkpoint(client_purchases(open_tables(spark, source)))
     last_day = clients.agg(F.max(F.unix_date("last_order_date"))).first()[0] or 0
-    logarithms = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    points = clients.withColumn("idle_days", last_day - F.unix_date("last_order_date"))
-    points = points.withColumns(logarithms)
-    if not any(points.select([F.max(axis) > F.min(axis) for axis in logarithms]).first()):
+    points = _scaled(clients.withColumn("idle_days", last_day - F.unix_date("last_order_date")))
+
+    features = array_to_vector(F.array(*AXES))
+    cells = checkpoint(
+        points.groupBy([F.floor(F.col(axis) / CELL) for axis in AXES])
+        .agg(F.count("*").alias("clients"), *[F.avg(axis).alias(axis) for axis in AXES])
+        .select("clients", features.alias("features"))
+    )
+    if cells.count() < 2:
         return points.select("client_id", *MEASURES, F.lit(1).alias("segment"))
 
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(logarithms), outputCol="point"),
-            StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, maxIter=100, tol=0.02),
-        ]
-    ).fit(points)
-    spend = [centre[MEASURES.index("revenue")] for centre in model.stages[-1].clusterCenters()]
+    model = _best_clustering(cells, segments, seed)
+    spend = [centre[MEASURES.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return model.transform(points).select("client_id", *MEASURES, segment.alias("segment"))
+    assigned = model.transform(points.withColumn("features", features))
+    return assigned.select("client_id", *MEASURES, segment.alias("segment"))
+
+
+def _scaled(clients: DataFrame) -> DataFrame:
+    """Add each measure's logarithm with mean 0 and variance 1, or 0 if it is constant."""
+    logarithms = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
+    moments = clients.select([F.array(F.avg(x), F.stddev_pop(x)) for x in logarithms]).first()
+    return clients.withColumns(
+        {
+            axis: (logarithm - mean) / spread if spread else F.lit(0.0)
+            for axis, logarithm, (mean, spread) in zip(AXES, logarithms, moments)
+        }
+    )
+
+
+def _best_clustering(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The cells are few however many clients there are, so iterations and restarts cost little."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="clients", seed=start, maxIter=100, tol=0.01).fit(cells)
+
+    models = in_parallel(cells.sparkSession, fit, range(seed, seed + STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)

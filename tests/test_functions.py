@@ -35,6 +35,38 @@ def test_malformed_inserts_have_no_values(spark):
     check(spark, insert_values, {f"INSERT INTO t VALUES {tail}": None for tail in tails})
 
 
+def scan_values(text: str) -> list | None:
+    """Read a list of literals one character at a time."""
+    items, quoted = [""], False
+    for character in text:
+        quoted ^= character == "'"
+        if character == "," and not quoted:
+            items.append("")
+        else:
+            items[-1] += character
+    values = []
+    for item in (item.strip(" ") for item in items):
+        digits = item.removeprefix("-").split(".")
+        if len(item) > 1 and item[0] == item[-1] == "'" and "'" not in item[1:-1].replace("''", ""):
+            values.append(item[1:-1].replace("''", "'"))
+        elif len(digits) <= 2 and all(part.isascii() and part.isdigit() for part in digits):
+            values.append(item)
+        elif item.upper() == "NULL":
+            values.append(None)
+        else:
+            return None
+    return values
+
+
+def test_insert_values_equal_a_scan_of_random_text(spark):
+    random, pieces = Random(9), [*"'',, -.1\\\n", "'a'", "'🌱,'", ",1", ",null", "20", ");"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(7))) for _ in range(20_000)]
+    texts += [f"{start}{text}" for text in texts for start in ("7", "'b'")]
+    cases = {f"INSERT INTO t VALUES ({text});": scan_values(text) for text in texts}
+    assert sum(values is not None for values in cases.values()) > 300
+    check(spark, insert_values, cases)
+
+
 def test_very_long_inserts_are_read_whole(spark):
     quotes, many = "x'" * 200_000, [str(number) for number in range(30_000)]
     lines = [
