@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero
 from tallyard.operators.frames import union_all
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import broadcast_if_small, lookup
 from tallyard.sources.scratch import checkpoint
 
 ROOTED, BROKEN, CYCLIC = "rooted", "broken", "cyclic"
@@ -109,6 +109,23 @@ def spread_downward(rows: DataFrame, key: str, parent: str, distance: str) -> Da
     return state.where("distance IS NOT NULL").select("node", "distance").toDF(key, distance)
 
 
+def spread_upward(rows: DataFrame, key: str, parent: str, marked: DataFrame) -> DataFrame:
+    """The distinct ``marked`` keys and all that they lead up to, as the column ``key``.
+
+    Like :func:`spread_downward`, it doubles its reach in each pass and keeps no chains.
+    """
+    jumps = rows.select(key, parent).toDF("node", "jump").dropna()
+    reached = checkpoint(marked.toDF("node"))
+    while True:
+        above = lookup(jumps, reached, "node", "left_semi").select("jump").toDF("node").distinct()
+        news = checkpoint(above.join(broadcast_if_small(reached), "node", "left_anti"))
+        if news.isEmpty():
+            return reached.toDF(key)
+        reached = reached.union(news)
+        doubled = lookup(jumps, jumps.toDF("jump", "further"), "jump", "inner")
+        jumps = checkpoint(doubled.select("node", F.col("further").alias("jump")))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group rows that share a value in either of two columns, through any number of steps.
 

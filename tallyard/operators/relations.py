@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.model import Field, Model, TableSpec
 from tallyard.operators.constraints import mark_members
 from tallyard.operators.frames import union_all
-from tallyard.operators.graph import ancestor_chains, spread_downward
+from tallyard.operators.graph import spread_downward, spread_upward
 from tallyard.operators.skew import lookup
 from tallyard.session import in_parallel
 from tallyard.sources.scratch import checkpoint
@@ -100,7 +100,8 @@ def consistent_subset(tables: Frames, model: Model, root: str, chosen: DataFrame
         ]
         if named or spec.self_key:
             keys = union_all([kept[spec.name].select(spec.key), *named]).distinct()
-            keys = _with_ancestors(tables[spec.name], spec, keys)
+            if spec.self_key:
+                keys = spread_upward(tables[spec.name], spec.key, spec.self_key.name, keys)
             kept[spec.name] = checkpoint(tables[spec.name].join(keys, spec.key, "left_semi"))
 
     for level in reversed(model.levels()):
@@ -129,14 +130,6 @@ def _owned_rows(tables: Frames, model: Model, root: str, chosen: DataFrame) -> F
     return owned
 
 
-def _with_ancestors(rows: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFrame:
-    if not spec.self_key:
-        return keys
-    chains = ancestor_chains(rows, spec.key, spec.self_key.name)
-    chains = chains.join(keys.toDF("node"), "node", "left_semi")
-    return chains.select(F.explode("chain").alias(spec.key)).distinct()
-
-
 def _keys_as(tables: Frames, model: Model, field: Field) -> DataFrame:
     """The keys of the table that ``field`` points at, under the name of ``field``."""
     return tables[field.parent].select(F.col(model[field.parent].key).alias(field.name))

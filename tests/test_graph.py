@@ -1,6 +1,12 @@
 from random import Random
 
-from tallyard.operators.graph import ancestor_chains, closure, connected_components, spread_downward
+from tallyard.operators.graph import (
+    ancestor_chains,
+    closure,
+    connected_components,
+    spread_downward,
+    spread_upward,
+)
 from tests.support import frame, in_order, rows_of
 
 
@@ -58,6 +64,13 @@ def test_marks_spread_to_the_nearest_distance(spark):
     assert rows_of(spread_downward(marked, "id", "parent", "mark")) == in_order(expected)
 
 
+def test_marks_spread_up_chains_and_once_around_cycles(spark):
+    parents, marked = tangled_parents(), [120, 7, 250, 300]
+    expected = {(node,) for start in marked for node in walk(parents, start)[0]}
+    found = spread_upward(nodes(spark, parents), "id", "parent", frame(spark, id=marked))
+    assert rows_of(found) == sorted(expected)
+
+
 def test_components_of_a_long_path_a_hub_and_random_edges(cluster):
     random = Random(4)
     path = random.sample(range(200), 200)
