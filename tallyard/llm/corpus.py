@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.operators.skew import input_bytes
 from tallyard.sources.tables import Source, open_tables
@@ -17,3 +20,9 @@ def read_corpus(spark: SparkSession, source: Source, table: str = "documents") -
     """All rows of ``documents`` (doc_id, text, lang, source, n_chars) or of another text table."""
     rows, cores = open_tables(spark, source)[table], spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
+
+
+def packed_columns(names: Sequence[str], without: Sequence[str]) -> Column:
+    """A caller's columns as one struct, so that their names cannot clash with working columns."""
+    kept = (name.replace("`", "``") for name in names if name.lower() not in without)
+    return F.struct(*(F.col(f"`{name}`") for name in kept))

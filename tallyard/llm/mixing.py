@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.corpus import packed_columns
 from tallyard.llm.tokens import WORD_BPE, Vocabulary, count_tokens
 from tallyard.operators.ordering import Total, running_in_slices
 from tallyard.sources.scratch import stage
@@ -120,9 +121,8 @@ def mix_documents(
     the stream. No documents give no rows. Kept columns named like added ones are replaced.
     """
     spark, leaves = docs.sparkSession, recipe.leaves
-    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ADDED]
     rows = docs.select(
-        F.struct(*(F.col("`{}`".format(c.replace("`", "``"))) for c in kept)).alias("kept"),
+        packed_columns(docs.columns if keep is None else keep, without=ADDED).alias("kept"),
         _leaf_number(recipe).alias("number"),
         F.xxhash64("doc_id", "text").alias("identity"),
         "text",

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import read_corpus
+from tallyard.llm.language import fit_language_model, identify_languages
 from tallyard.llm.matrices import write_token_matrices
+from tallyard.llm.minhash import CirculantMinHash, near_duplicates
 from tallyard.llm.mixing import OTHER, Domain, Recipe, mix_documents
 from tallyard.llm.packing import pack_documents
+from tallyard.llm.pii import BASE_PATTERNS, find_personal_data
+from tallyard.llm.quality import judge_quality
+from tallyard.llm.secrets import BASE_DETECTORS, COPIED, LIVE, scan_secrets
+from tallyard.llm.spans import listed
 from tallyard.sources.tables import Source
 
 # The house mix. Documents carry no domain, so the recipe says which sources make up each.
@@ -23,6 +32,56 @@ TRAINING_MIX = Recipe(
 )
 
 
+def document_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Predict every document's language, having learned from two thirds of the documents."""
+    docs = read_corpus(spark, source).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's main counts, its probability of being good, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_corpus(spark, source))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, through any number of steps."""
+    return near_duplicates(read_corpus(spark, source), CirculantMinHash(words=4))
+
+
+def secret_findings(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each document has secrets, and how many of them look live or are widely copied."""
+    found = scan_secrets(read_corpus(spark, source))
+    verdicts = [_count(F.col("spans"), "verdict", verdict) for verdict in (LIVE, COPIED)]
+    kinds = list(BASE_DETECTORS)
+    return found.select(*_span_report(kinds, lambda span: span.kind.isin(kinds)), *verdicts)
+
+
+def personal_data_findings(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each document has personal data."""
+    found = find_personal_data(read_corpus(spark, source).select("doc_id", "text"))
+    return found.select(_span_report(BASE_PATTERNS, lambda span: span.base))
+
+
+def _span_report(kinds: Iterable[str], is_base: Callable[[Column], Column]) -> list[Column]:
+    """A document's base spans, counted by kind and digested, and then all its spans as text."""
+    base = F.filter("spans", is_base)
+    return [
+        F.col("doc_id"),
+        *(_count(base, "kind", kind) for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    ]
+
+
+def _count(spans: Column, field: str, value: str) -> Column:
+    matching = F.filter(spans, lambda span: span[field] == value)
+    return F.size(matching).cast("long").alias(f"n_{value}")
+
+
 def token_id_matrices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write all documents as packed matrices of 4,096 token ids a row, and return those rows."""
     return write_token_matrices(read_corpus(spark, source), target)
