@@ -35,7 +35,7 @@ CUES = {
     "email": "contact correo courriel e-mail email mail write".split(),
     "iban": "account compte cuenta iban konto".split(),
     "ip": "address client host ip login".split(),
-    "person": "dear dr frau herr madame mme monsieur mr mrs ms name prof señor señora sr sra".split(),
+    "person": "dear dr frau herr madame mme monsieur mr mrs ms name prof señor señora".split(),
     "phone": "call cell fax mobile phone tel telefon teléfono téléphone".split(),
     "ssn": "security ssn".split(),
 }

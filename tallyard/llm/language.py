@@ -60,7 +60,8 @@ def gram_features(texts: pa.StringArray) -> np.ndarray:
             for width in range(1, LONGEST_GRAM):
                 grams.append(grams[-1][:-1] << 8 | data[width:])
             grams = np.concatenate([of_width[:BYTES_AT_ONCE] for of_width in grams])
-            counts += np.bincount(grams * np.uint32(0x9E3779B1) >> 32 - FEATURE_BITS, None, FEATURES)
+            slots = (grams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)
+            counts += np.bincount(slots, minlength=FEATURES)
         counts /= counts.sum()
     return np.sqrt(features, out=features)
 

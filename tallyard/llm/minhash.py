@@ -26,7 +26,7 @@ from tallyard.operators.skew import lookup
 from tallyard.sources.scratch import stage
 
 # Shingles are hashed to this many positions, which the two permutations shuffle.
-UNIVERSE = 1 << 22
+UNIVERSE = 1 << 20
 SHINGLES_AT_ONCE = 1024
 
 

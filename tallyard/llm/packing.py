@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     order = ["length", *(column for column in pieces.columns if column != "length")]
     ranked = assign_identity(pieces, order, name="rank", seed=0).rows
     turn = F.col("rank") - F.col("first_rank")
-    # There are at most three patterns per length, so the slots are bounded by the capacity alone.
+    # Each length starts only a few patterns, so the slots are bounded by the capacity alone.
     placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
     layer = F.call_function("div", turn, F.col("sequences"))
     return placed.where((turn >= 0) & (turn < F.col("pieces"))).select(

@@ -112,7 +112,9 @@ def _layout(span: Column) -> Column:
         "card": r"^[0-9]{4}([ -][0-9]{4,6}){2,3}$",
         "phone": r"^\+|^\(|^[0-9]+([.-])[0-9]+\1",
         "iban": r"^\w{4}( \w{4})+( \w+)?$|^\w+$",
-        "ssn": "",
+        "ip": r"^([0-9]{1,3}\.){3}[0-9]{1,3}$",
+        "ssn": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
+        "birth_date": r"^(19|20)..-[01].-[0-3].$|^([0-3]?[0-9][./]){2}(19|20)..$",
     }
     return vote(_by_kind(span, {kind: span.value.rlike(form) for kind, form in usual.items()}))
 
@@ -169,8 +171,11 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
     "context:inside_token": _inside_token,
 }
 
-# Before any evidence, one vote is not enough to call a candidate personal, and two are.
-BELIEF = LabelModel(0.1, [0.85] * len(LABELERS), [0.85] * len(LABELERS))
+BELIEF = LabelModel(0.5, [0.9] * len(LABELERS), [0.9] * len(LABELERS))
+
+# A labeler that votes alone is never contradicted, so agreement can overrate it. Labels are
+# therefore drawn with a sceptical prior and bounded reliabilities: no single vote makes a label.
+SCEPTICAL_PRIOR, RELIABILITY_RANGE = 0.05, (0.5, 0.94)
 
 
 def candidates(text: Column) -> Column:
@@ -234,7 +239,9 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClas
     """
     found = docs.select(F.inline(candidates(F.col("text"))))
     tallies = stage(found.groupBy("votes", "features").count())
-    labels = fit_label_model(tallies, BELIEF, one_sided=True)
+    estimated = fit_label_model(tallies, BELIEF, one_sided=True).on_true
+    reliabilities = np.clip(estimated, *RELIABILITY_RANGE).tolist()
+    labels = LabelModel(SCEPTICAL_PRIOR, reliabilities, reliabilities)
     start = np.zeros(FEATURE_SLOTS)
     start[: 3 * len(LABELERS)] = np.ravel(labels.weights)
     if not (examples := tallies.orderBy(F.desc("count"), "features").take(max_examples)):
@@ -249,7 +256,7 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClas
 def _fit_logistic(
     features: np.ndarray, labels: np.ndarray, trust: np.ndarray, start: np.ndarray, bias: float
 ) -> np.ndarray:
-    """Newton steps on one column of features at a time, with a ridge that pulls toward ``start``."""
+    """Newton steps on one column of features at a time, with a ridge that pulls to ``start``."""
     weights = start.copy()
     odds = bias + weights[features].sum(axis=1)
     for _ in range(SWEEPS):
@@ -285,8 +292,9 @@ def personal_spans(text: Column, classifier: SpanClassifier, threshold: float =
 
         return let(F.sort_array(F.transform(spans, keyed)), firsts)["span"]
 
-    spans = F.filter(F.transform(candidates(text), scored), lambda s: s.base | (s.score > threshold))
-    return ordered(without_repeats(spans), KINDS, kind_first=True)
+    spans = F.transform(candidates(text), scored)
+    accepted = F.filter(spans, lambda span: span.base | (span.score > threshold))
+    return ordered(without_repeats(accepted), KINDS, kind_first=True)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:

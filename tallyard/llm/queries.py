@@ -48,7 +48,7 @@ def document_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, through any number of steps."""
+    """Group the documents that share 80% of their four-word shingles, also indirectly."""
     return near_duplicates(read_corpus(spark, source), CirculantMinHash(words=4))
 
 

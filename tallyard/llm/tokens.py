@@ -146,7 +146,9 @@ def cut_into_pieces(
         raise ValueError("capacity must be positive")
     docs = docs.select("doc_id", F.col("text").cast("string"))
     added = "piece int, start long, length long, ids_crc32 long"
-    schema = tasks.extended(docs, ["doc_id"], added + (", ids binary, copy long" if id_type else ""))
+    if id_type:
+        added += ", ids binary, copy long"
+    schema = tasks.extended(docs, ["doc_id"], added)
 
     def cut(batches: tasks.Batches) -> tasks.Batches:
         met = Counter()
