@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.measures import amount, line_revenue, or_zero
+from tallyard.functions.measures import amount, line_revenue, or_zero, ratio
 from tallyard.operators.ordering import assign_identity
 from tallyard.operators.skew import lookup
 from tallyard.sources.scratch import checkpoint
@@ -68,7 +68,9 @@ def _order_deviations(tables: Tables) -> DataFrame:
 
     limits = tables["client"].select("client_id", "credit_limit")
     orders = lookup(tables["sales_order"].drop("comments"), limits, "client_id")
-    over_limit = F.try_divide(F.col("order_total").cast("double"), F.col("credit_limit"))
+    # One is added to both, so that a limit of nothing is the strictest rather than none.
+    limit = F.when(F.col("credit_limit") < 0, 0).otherwise(F.col("credit_limit"))
+    over_limit = ratio(F.col("order_total") + 1, limit + 1)
     orders = orders.join(per_order, "order_id", "left").withColumns(
         {
             "value": F.asinh("order_total"),

@@ -1,16 +1,17 @@
 """Forecast a year of monthly demand per category.
 
 A series is forecast as the linear trend of its yearly totals, shared out by its usual month shares.
-A category with few lines has a noisy trend and season of its own, so its forecast leans towards
-its share of the forecast for all categories together.
+All history counts, recent years the most, and a month without sales counts as 0. A category with
+few lines has a noisy trend and season of its own, so its forecast leans towards its share of the
+forecast for all categories together.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
-from statistics import fmean
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,84 +22,107 @@ from tallyard.sources.tables import Source, open_tables
 
 MONTHS = list(range(1, 13))
 
+# A year weighs this much of the one after it.
+DECAY = 0.8
+
 # With this many past lines, a category's own forecast and the pooled one weigh the same.
 EVEN_WEIGHT_LINES = 10_000
 
+SEASON_PASSES = 50
+
+
+class History(NamedTuple):
+    """What all categories together say about the past ``years``.
+
+    Yearly totals times ``trend`` add up to the total to forecast. A month's units times
+    ``recency``, summed over the years and divided by its ``exposure``, are in proportion to its
+    season. ``pooled`` is each month's forecast per such weighted unit sold.
+    """
 
-def forecast_category_demand(
-    spark: SparkSession, source: Source, year: int = 2024, history_years: int = 3
-) -> DataFrame:
+    years: list[int]
+    trend: list[float]
+    recency: list[float]
+    exposure: list[float]
+    pooled: list[float]
+
+
+def forecast_category_demand(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
     """Forecast each category's units for the months of ``year``, beside what was really sold.
 
-    The forecast uses only orders of the ``history_years`` before. Rejected orders do not count.
+    The forecast uses all earlier orders and no others. Rejected orders do not count.
     """
     tables = open_tables(spark, source)
-    in_span = F.col("order_date").between(f"{year - history_years}-01-01", f"{year}-12-31")
-    orders = billable_orders(tables).where(in_span).select("order_id", "order_date")
+    orders = billable_orders(tables).where(F.col("order_date") <= f"{year}-12-31")
     demand = checkpoint(
-        sold_lines(tables, orders)
+        sold_lines(tables, orders.select("order_id", "order_date"))
         .groupBy("category_id", F.year("order_date").alias("y"), F.month("order_date").alias("m"))
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )
-    pooled = demand.where(F.col("y") < year).groupBy("y", "m").agg(F.sum("units").alias("units"))
-    pooled = pooled.collect()
-    weights, has_seasons = _trend_weights(pooled, year)
-
-    weight = F.lit(None).cast("double")
-    for past_year, value in weights.items():
-        weight = F.when(F.col("y") == past_year, value).otherwise(weight)
-    units, learned = F.greatest("units", F.lit(0)), weight.isNotNull()
+    units, is_past = F.greatest("units", F.lit(0)), F.col("y") < year
+    months = demand.where(is_past).groupBy("y", "m").agg(F.sum(units), F.sum("lines")).collect()
+    history = _learn(months or [(year - 1, 1, 0, 1)], year)
+
+    def of_year(values: list[float]) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit(history.years), F.lit(values)), "y")
+
     by_month = demand.groupBy("category_id", "m").agg(
-        F.sum(F.when(F.col("y") == year, F.col("units"))).alias("actual"),
-        F.sum(F.when(learned, units)).alias("past_units"),
-        F.sum(F.when(learned, F.col("lines"))).alias("past_lines"),
-        F.sum(units * weight).alias("trend"),
+        F.sum(F.when(~is_past, F.col("units"))).alias("actual"),
+        F.sum(units * of_year(history.recency)).alias("past_units"),
+        F.sum(F.when(is_past, F.col("lines"))).alias("past_lines"),
+        F.sum(units * of_year(history.trend)).alias("trend"),
     )
-    forecast = _forecast(_pooled_factors(pooled, weights, has_seasons), has_seasons)
     grid = tables["category"].select("category_id", F.explode(F.lit(MONTHS)).alias("m"))
-    return grid.join(by_month, ["category_id", "m"], "left").select(
+    return _with_forecast(grid.join(by_month, ["category_id", "m"], "left"), history).select(
         "category_id",
         F.make_date(F.lit(year), "m", F.lit(1)).alias("month"),
         or_zero("actual").alias("actual_units"),
-        forecast.alias("forecast_units"),
+        "forecast_units",
     )
 
 
-def _trend_weights(pooled: Sequence[Row], year: int) -> tuple[dict[int, float], bool]:
-    """The weights by which past yearly totals add up to the trend's value in ``year``.
+def _learn(months: Sequence[Row], year: int) -> History:
+    """Fit a level per year, a season and a trend to rows of ``year, month, units, lines``.
 
-    Only years with sales in all twelve months count. If there are none, no season can be learned:
-    the weights then scale the months seen up to a year, and the second value is false.
+    Only the months before the very first sale are unknown rather than 0. In the trend a year also
+    weighs by its lines, so that a few misdated orders cannot pass for a year of poor sales.
     """
-    months_seen = Counter(row.y for row in pooled)
-    complete = [past for past, months in months_seen.items() if months == len(MONTHS)]
-    if not complete:
-        return {past: len(MONTHS) / len(pooled) for past in months_seen}, False
-    middle = fmean(complete)
-    spread = sum((past - middle) ** 2 for past in complete) or 1.0
-    slope = (year - middle) / spread
-    return {past: 1 / len(complete) + slope * (past - middle) for past in complete}, True
-
-
-def _pooled_factors(
-    pooled: Sequence[Row], weights: dict[int, float], has_seasons: bool
-) -> list[float]:
-    """For each month, the units forecast over all categories per unit sold in the past."""
-    by_month, trend = defaultdict(int), 0.0
-    for row in pooled:
-        if row.y in weights:
-            by_month[row.m] += max(row.units, 0)
-            trend += max(row.units, 0) * weights[row.y]
-    sold = sum(by_month.values()) or 1
-    shares = [by_month[month] / sold if has_seasons else 1 / len(MONTHS) for month in MONTHS]
-    return [share * max(trend, 0.0) / sold for share in shares]
-
-
-def _forecast(pooled_factors: list[float], has_seasons: bool) -> Column:
+    years = sorted({row[0] for row in months})
+    units, lines = np.zeros((2, len(years), len(MONTHS)))
+    for y, m, *sums in months:
+        units[years.index(y), m - 1], lines[years.index(y), m - 1] = sums
+    known = lines.cumsum().reshape(lines.shape) > 0
+    recency = DECAY ** (years[-1] - np.array(years, float))
+
+    season = np.full(len(MONTHS), 1 / len(MONTHS))
+    for _ in range(SEASON_PASSES):
+        levels = _divided(units.sum(axis=1), known @ season)
+        exposure = (recency * levels) @ known
+        rates = _divided(recency @ units, exposure)
+        if rates.any():
+            rates[exposure == 0] = rates[exposure > 0].mean()
+            season = rates / rates.sum()
+
+    weights = recency * lines.sum(axis=1)
+    weights /= weights.sum()
+    ago = np.array(years) - weights @ years
+    # A slope needs more than one year's worth of evidence.
+    slope = (year - weights @ years) / max(weights @ ago**2, 0.2)
+    trend = _divided(weights * (1 + slope * ago), known @ season)
+    pooled = season * max(trend @ units.sum(axis=1), 0) / (recency @ units.sum(axis=1) or 1)
+    return History(years, *(values.tolist() for values in (trend, recency, exposure, pooled)))
+
+
+def _divided(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return np.divide(parts, wholes, out=np.zeros_like(parts), where=wholes > 0)
+
+
+def _with_forecast(grid: DataFrame, history: History) -> DataFrame:
     category = Window.partitionBy("category_id")
-    sold, lines, trend = (F.sum(c).over(category) for c in ("past_units", "past_lines", "trend"))
-    season = ratio(or_zero("past_units"), sold) if has_seasons else F.lit(1 / len(MONTHS))
-    own = F.greatest(trend, F.lit(0.0)) * season
-    pooled = sold * F.element_at(F.lit(pooled_factors), F.col("m"))
+    rate = ratio(or_zero("past_units"), F.element_at(F.lit(history.exposure), F.col("m")))
+    grid = grid.withColumn("rate", F.coalesce(rate, F.avg(rate).over(category)))
+    sums = ("past_units", "past_lines", "trend", "rate")
+    sold, lines, trend, rates = (F.sum(column).over(category) for column in sums)
+    own = F.greatest(trend, F.lit(0.0)) * ratio("rate", rates)
+    pooled = sold * F.element_at(F.lit(history.pooled), F.col("m"))
     trust = lines / (lines + EVEN_WEIGHT_LINES)
-    return or_zero(trust * own + (1 - trust) * pooled)
+    return grid.withColumn("forecast_units", or_zero(trust * own + (1 - trust) * pooled))

@@ -2,38 +2,27 @@
 
 Every frequent word proposes a cluster: the mean TF-IDF vector of the comments that use it. The best
 proposals are kept and those that resemble a kept one are dropped, so the data decides how many
-reasons there are, and the same comments always give the same reasons.
+reasons there are, and the same comments always give the same reasons. Vectors are rows of a term
+and its weight, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import log
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import ratio, total
 from tallyard.functions.text import squeeze, words
-from tallyard.operators.frames import constant_rows
+from tallyard.operators.skew import lookup
 from tallyard.plans.orders import orders_in, with_totals
 from tallyard.schema import REJECTED
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
 
 NO_COMMENT, OTHER = "(no comment)", "(other)"
-VOCABULARY_SIZE = 1000
 KEYWORDS = 3
+PROPOSALS_PER_PASS = 64
 
 # Spanish endings of number, gender and participle, so that "dañado" and "daños" are one term.
 INFLECTION = r"(?<=...)(?:[ai]d)?[aeo]s?$"
@@ -67,16 +56,13 @@ def group_rejection_reasons(
         .withColumn("terms", F.array_distinct(F.transform("words", _stem)))
     )
     commented = wordings.where("size(words) > 0")
-    reasons = _discover_reasons(commented, min_share)
-    if reasons:
-        wordings = wordings.join(_nearest_reason(commented, reasons), "wording", "left")
-    else:
-        wordings = wordings.withColumn("reason", F.lit(None).cast("string"))
+    reasons = _nearest_reason(commented, _discover_reasons(commented, min_share))
 
     unexplained = F.when(F.size("words") == 0, NO_COMMENT).otherwise(OTHER)
     all_orders = wordings.agg(F.sum("orders")).scalar()
     return (
-        wordings.groupBy(F.coalesce("reason", unexplained).alias("reason"))
+        wordings.join(reasons, "wording", "left")
+        .groupBy(F.coalesce("reason", unexplained).alias("reason"))
         .agg(
             F.max_by("comment", F.struct("orders", "wording")).alias("typical_comment"),
             F.sum("orders").alias("orders"),
@@ -90,70 +76,89 @@ def _stem(word: Column) -> Column:
     return F.regexp_replace(word, INFLECTION, "")
 
 
-def _discover_reasons(wordings: DataFrame, min_share: float) -> list[dict]:
-    """The reasons' centres as ``reason, term, idf, weight``; the vocabulary bounds their size."""
-    comments = wordings.agg(F.sum("orders")).first()[0]
-    frequent = (
+def _discover_reasons(wordings: DataFrame, min_share: float) -> DataFrame:
+    """The reasons' unit centres, as rows of ``reason, term, idf, weight``."""
+    comments = wordings.agg(F.sum("orders")).first()[0] or 0
+    terms = checkpoint(
         wordings.withColumn("word", F.explode("words"))
         .groupBy("wording", "orders", _stem(F.col("word")).alias("term"))
         .agg(F.min("word").alias("word"))
         .groupBy("term")
-        .agg(F.sum("orders").alias("uses"), F.max(F.struct("orders", "word"))["word"].alias("word"))
-        .orderBy(F.desc("uses"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    uses = {row.term: row.uses for row in frequent}
-    seeds = [term for term, count in uses.items() if count >= max(2, min_share * comments)]
-    if not seeds:
-        return []
-    vocabulary, idf = list(uses), [1 + log(comments / count) for count in uses.values()]
-    tf_idf = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="present", outputCol="raw"),
-            Normalizer(inputCol="raw", outputCol="vector"),
-        ]
-    )
-    proposals = (
-        tf_idf.transform(wordings)
-        .withColumn("seed", F.explode(F.array_intersect("terms", F.lit(seeds))))
-        .groupBy("seed")
-        .agg(Summarizer.mean(F.col("vector"), F.col("orders").cast("double")))
+        .agg(
+            F.sum("orders").alias("uses"),
+            F.max(F.struct("orders", "word"))["word"].alias("word"),
+            F.bit_xor(F.xxhash64("wording")).alias("users"),
+        )
+        .withColumn("idf", 1 + F.log(comments / F.col("uses")))
     )
-    means = {seed: mean.toArray() for seed, mean in proposals.collect()}
-    reasons = []
-    for centre in _distinct_centres([(uses[seed], means[seed]) for seed in seeds]):
-        heaviest = [int(i) for i in np.argsort(-centre.round(9), kind="stable") if centre[i] > 0]
-        name = " ".join(frequent[i].word for i in heaviest[:KEYWORDS])
-        reasons += [
-            {"reason": name, "term": vocabulary[i], "idf": idf[i], "weight": float(centre[i])}
-            for i in heaviest
-        ]
-    return reasons
+    # Terms that always come together would make the same proposal.
+    seeds = terms.where(F.col("uses") >= max(2, min_share * comments)).groupBy("users", "uses")
+    proposals = _proposals(wordings, terms, seeds.agg(F.min("term").alias("term")).drop("users"))
+
+    kept = F.col("seed").isin(_distinct_seeds(proposals))
+    centres = lookup(proposals.where(kept), terms.select("term", "word", "idf"), "term")
+    heaviest = Window.partitionBy("seed").orderBy(F.desc(F.round("weight", 9)), "term")
+    keywords = centres.withColumn("place", F.row_number().over(heaviest))
+    name = F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("place", "word")))["word"])
+    names = keywords.where(F.col("place") <= KEYWORDS).groupBy("seed").agg(name.alias("reason"))
+    return checkpoint(lookup(centres, names, "seed").select("reason", "term", "idf", "weight"))
 
 
-def _distinct_centres(proposals: Sequence[tuple[int, np.ndarray]]) -> list[np.ndarray]:
-    """Unit centres of the best ``(comments, mean)`` proposals that are unlike each other.
+def _proposals(wordings: DataFrame, terms: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each seed's unit centre and its ``merit``, as rows of ``seed, term, weight, merit``.
 
     The squared length of a mean is how alike its comments are. Squaring it again lets a word that
     unites similar wordings beat each of them, but not one that unrelated wordings happen to share.
     """
+    used = wordings.select("wording", "orders", F.explode("terms").alias("term"))
+    used = checkpoint(lookup(used, terms.select("term", "idf"), "term"))
+    vectors = used.groupBy("wording").agg(
+        F.collect_list(F.struct("term", "idf")).alias("vector"),
+        F.expr("sqrt(sum(idf * idf)) AS length"),
+    )
+    means = checkpoint(
+        lookup(used.drop("idf"), seeds, "term", "inner")
+        .withColumnRenamed("term", "seed")
+        .join(vectors, "wording")
+        .select("seed", "uses", "orders", "length", F.inline("vector"))
+        .groupBy("seed", "term", "uses")
+        .agg(F.expr("sum(orders * idf / length) / uses AS mean"))
+    )
+    squares = means.groupBy("seed").agg(F.expr("sum(mean * mean) AS square"))
+    return lookup(means, squares, "seed").selectExpr(
+        "seed", "term", "mean / sqrt(square) AS weight", "uses * pow(round(square, 9), 2) AS merit"
+    )
 
-    def merit(proposal: tuple[int, np.ndarray]) -> float:
-        comments, mean = proposal
-        return comments * round(mean @ mean, 9) ** 2
-
-    centres: list[np.ndarray] = []
-    for _, mean in sorted(proposals, key=merit, reverse=True):
-        centre = mean / np.linalg.norm(mean)
-        if all(centre @ kept < SAME_REASON for kept in centres):
-            centres.append(centre)
-    return centres
 
+def _distinct_seeds(proposals: DataFrame) -> list[str]:
+    """By falling merit, the seeds whose proposals are unlike all that were kept before.
 
-def _nearest_reason(wordings: DataFrame, reasons: list[dict]) -> DataFrame:
-    centres = F.broadcast(constant_rows(wordings.sparkSession, reasons))
-    matches = wordings.select("wording", F.explode("terms").alias("term")).join(centres, "term")
+    A pass decides the best few that are left, and drops all that resemble one that it keeps.
+    """
+    kept: list[str] = []
+    while True:
+        ranking = proposals.select("seed", "merit").distinct().orderBy(F.desc("merit"), "seed")
+        best = [seed for seed, _ in ranking.take(PROPOSALS_PER_PASS)]
+        rivals = proposals.where(F.col("seed").isin(best)).drop("merit")
+        alike = checkpoint(
+            lookup(proposals, rivals.toDF("rival", "term", "rival_weight"), "term", "inner")
+            .groupBy("seed", "rival")
+            .agg(F.expr("sum(weight * rival_weight) AS cosine"))
+            .where(F.col("cosine") >= SAME_REASON)
+        )
+        among_best = {row[:2] for row in alike.where(F.col("seed").isin(best)).collect()}
+        for seed in best:
+            if among_best.isdisjoint((seed, rival) for rival in kept):
+                kept.append(seed)
+        if len(best) < PROPOSALS_PER_PASS:
+            return kept
+        settled = alike.where(F.col("rival").isin(kept)).select("seed").distinct()
+        proposals = checkpoint(lookup(proposals, settled, "seed", "left_anti"))
+
+
+def _nearest_reason(wordings: DataFrame, centres: DataFrame) -> DataFrame:
+    used = wordings.select("wording", F.explode("terms").alias("term"))
+    matches = lookup(used, centres, "term", "inner")
     known_terms = matches.select("wording", "term", "idf").distinct()
     lengths = known_terms.groupBy("wording").agg(F.expr("sqrt(sum(idf * idf)) AS length"))
     return (

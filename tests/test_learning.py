@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out data, and never see what they are to predict."""
 
+import itertools
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from math import isfinite
@@ -218,3 +219,61 @@ def test_planted_mistakes_rank_first_for_the_right_reason(spark, source_of):
     assert [order.rank for order in ranked] == list(range(1, 401))
     flagged = {order.order_id: order.main_signal for order in ranked if order.unusual}
     assert flagged == {10: "price", 20: "quantity", 30: "promised_days"}
+
+
+def monthly_sales(source_of, units: dict[tuple[int, int], int]) -> str:
+    return source_of(
+        category=[{}],
+        product=[{}],
+        sales_order=[{"order_date": date(year, month, 9)} for year, month in units],
+        order_line=[{"order_id": n, "quantity": sold} for n, sold in enumerate(units.values(), 1)],
+    )
+
+
+def every_month(years) -> list[tuple[int, int]]:
+    return [(year, month) for year in years for month in range(1, 13)]
+
+
+@pytest.mark.parametrize(
+    "units, expected",
+    [
+        (dict.fromkeys(every_month([2018, 2019, 2020]), 100), [100] * 12),
+        (
+            {(y, m): (y - 2020) * m for y, m in every_month([2021, 2022, 2023]) if m != 8},
+            [4 * m * (m != 8) for m in range(1, 13)],
+        ),
+        ({(y, m): 10 * m for y, m in every_month([2022, 2023])[8:]}, range(10, 130, 10)),
+        ({(2023, 11): 30, (2023, 12): 50}, [40] * 10 + [30, 50]),
+    ],
+    ids=["only old years", "closed in August", "began in September", "two months old"],
+)
+def test_the_forecast_uses_all_history_and_counts_empty_months(spark, source_of, units, expected):
+    rows = rows_of(learning.forecast_category_demand(spark, monthly_sales(source_of, units)))
+    assert [row[3] for row in rows] == pytest.approx(list(expected), abs=0.01)
+
+
+def test_one_empty_month_does_not_hide_a_year_of_growth(spark, source_of):
+    units = {(y, m): 10 ** (y - 2021) for y, m in every_month([2022, 2023]) if (y, m) != (2023, 8)}
+    rows = rows_of(learning.forecast_category_demand(spark, monthly_sales(source_of, units)))
+    assert rows[0][3] > 100
+
+
+def test_a_main_reason_is_found_beside_any_number_of_commoner_terms(spark, source_of):
+    # These comments are made up for the test.
+    terms = ["".join(letters) for letters in itertools.product("bcdfghjklmn", repeat=3)]
+    small_reasons = [f"{a}x {b}x" for a, b in zip(terms[:70], terms[70:])]
+    comments = [" ".join(terms[:1100])] * 60 + ["Caja rota"] * 40 + small_reasons * 3
+    source = source_of(sales_order=[{"status": "Rechazado", "comments": c} for c in comments])
+    reasons = learning.group_rejection_reasons(spark, source, min_share=0)
+    orders = dict(reasons.select("reason", "orders").collect())
+    assert orders["caja rota"] == 40 and sorted(orders.values()) == [3] * 70 + [40, 60]
+
+
+def test_a_large_order_against_no_credit_at_all_is_unusual(spark, source_of):
+    source = source_of(
+        client=[{"credit_limit": limit} for limit in (0, 1, 9000, None)],
+        sales_order=[{"client_id": n} for n in range(1, 5)],
+        order_line=[{"order_id": n, "unit_price": 9000} for n in range(1, 5)],
+    )
+    ranked = learning.detect_unusual_orders(spark, source).select("rank", "order_id", "unusual")
+    assert rows_of(ranked) == [(1, 1, True), (2, 2, True), (3, 3, False), (4, 4, False)]
