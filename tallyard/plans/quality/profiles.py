@@ -34,8 +34,9 @@ def audit_declared_constraints(spark: SparkSession, source: Source) -> DataFrame
     """Count the stored rows that break each declared constraint, with the first key that does.
 
     Parquet enforces none of them, so run this on tables that something other than a load wrote.
+    Numbers are judged in the types that the files have, which may be wider than the declared ones.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, as_stored=True)
     violations = union_all(
         enforce_constraints(tables[spec.name], spec, SALES, parents=tables)
         .select(F.lit(spec.name), spec.key, F.explode_outer("violations"))

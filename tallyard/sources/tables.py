@@ -4,33 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyard.schema import RAW_INPUTS, SALES
+from tallyard.schema import RAW_INPUTS, SALES, SMALLINT
 from tallyard.sources import files
 from tallyard.sources.database import Database
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
-KNOWN_SCHEMAS = {**{table.name: table.schema for table in SALES}, **RAW_INPUTS}
-
 
 class ParquetFolder(Tables):
     """A folder with one ``<table>.parquet`` file or subfolder per table.
 
-    Known tables are read with their declared schema; others with the schema that they carry.
+    Known tables are read with their declared schema, and a number that does not fit it fails the
+    job. Others are read with the schema that they carry, and so are all tables with ``as_stored``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, as_stored: bool = False) -> None:
+        self.spark, self.as_stored = spark, as_stored
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
         if not files.exists(self.spark, path):
             raise KeyError(f"No table {name} in {self.folder}")
-        return self.spark.read.load(path, format="parquet", schema=KNOWN_SCHEMAS.get(name))
+        if name not in SALES.names:
+            return self.spark.read.load(path, format="parquet", schema=RAW_INPUTS.get(name))
+        schema = self.spark.read.parquet(path).schema if self.as_stored else SALES[name].schema
+        # Asked for a smallint, the Parquet reader would silently wrap a larger stored number.
+        narrow = [field.name for field in schema if field.dataType == SMALLINT]
+        wide = [StructField(f.name, LongType()) if f.name in narrow else f for f in schema]
+        rows = self.spark.read.load(path, format="parquet", schema=StructType(wide))
+        if self.as_stored or not narrow:
+            return rows
+        return rows.withColumns({column: _as_smallint(name, column) for column in narrow})
 
     def __iter__(self) -> Iterator[str]:
         entries = files.list_names(self.spark, self.folder)
@@ -40,12 +50,17 @@ class ParquetFolder(Tables):
         return sum(1 for _ in self)
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+def _as_smallint(table: str, column: str) -> Column:
+    refusal = f"raise_error('{table}.{column} does not fit a smallint: ' || {column})"
+    return F.expr(f"if({column} NOT BETWEEN -32768 AND 32767, {refusal}, smallint({column}))")
+
+
+def open_tables(spark: SparkSession, source: Source, as_stored: bool = False) -> Tables:
     """The tables of a Parquet folder, of a published database, or of a mapping of DataFrames."""
     if isinstance(source, Mapping):
         return source
     database = Database(spark, source)
-    return database if database.version else ParquetFolder(spark, source)
+    return database if database.version else ParquetFolder(spark, source, as_stored)
 
 
 def create_views(spark: SparkSession, source: Source) -> None:

@@ -1,12 +1,15 @@
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyard import SALES, Database, Field, Model, TableSpec, open_tables
 from tallyard.operators.constraints import ConstraintError, apply_defaults, enforce_constraints
 from tallyard.plans import quality, relations
 from tallyard.schema import KEY, PRODUCT, SMALLINT, TEXT
-from tests.support import connect, frame, in_order, rows_of
+from tests.support import arrow_table, connect, frame, in_order, rows_of
 
 SHELF = TableSpec("shelf", (Field("shelf_id", KEY, required=True),))
 BOOK = TableSpec(
@@ -116,3 +119,15 @@ def test_a_subset_is_exactly_what_its_clients_own_and_name(request, spark, targe
     expected = subset_of(folder, chosen)
     assert {name: rows_of(rows) for name, rows in Database(spark, target).items()} == expected
     assert keys == sorted((name, row[0]) for name, rows in expected.items() for row in rows)
+
+
+@pytest.mark.parametrize("stored_type", ["int32", "int64"])
+def test_a_stock_beyond_its_type_is_reported_and_never_wrapped(spark, source_of, stored_type):
+    source, products = source_of(category=[{}]), arrow_table("product", [{}, {}])
+    place = products.column_names.index("stock")
+    products = products.set_column(place, "stock", pa.array([7, 40_000], stored_type))
+    pq.write_table(products, f"{source}/product.parquet")
+    audit = quality.audit_declared_constraints(spark, source)
+    assert rows_of(audit) == [("product", "range:stock", 1, 2)]
+    with pytest.raises(PySparkException, match="product.stock does not fit a smallint: 40000"):
+        open_tables(spark, source)["product"].collect()
