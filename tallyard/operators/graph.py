@@ -64,23 +64,60 @@ def closure(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
+def find_cycles(rows: DataFrame, key: str, parent: str) -> DataFrame:
+    """The nodes whose chain of parents never ends, as ``node, cycle``.
+
+    ``cycle`` is the lowest node of the cycle on which the node lies, and null if it only leads into
+    one. Each pass jumps twice as far, and keeps one short row per node that is still under way.
+    """
+    state = rows.select(key, parent, key).toDF("node", "jump", "lowest").dropna()
+    summary = None
+    while True:
+        above = state.select("node", "jump", "lowest").toDF("jump", "further", "lowest_above")
+        state = checkpoint(
+            lookup(state, above, "jump", "inner").selectExpr(
+                "node",
+                "further AS jump",
+                "least(lowest, lowest_above) AS lowest",
+                "lowest_above < lowest AS lowered",
+            )
+        )
+        progress = state.agg(F.count("*"), F.count_distinct("jump"), F.count_if("lowered"))
+        before, (*summary, lowered) = summary, progress.first()
+        # Once longer jumps land on just as many nodes, those are exactly the nodes of the cycles.
+        if not summary[0] or (summary == before and not lowered):
+            cycles = state.select("jump").distinct().selectExpr("jump AS node", "true AS on_cycle")
+            marked = state.join(broadcast_if_small(cycles), "node", "left")
+            return marked.selectExpr("node", "if(on_cycle, lowest, NULL) AS cycle")
+
+
 def hierarchy_rollup(rows: DataFrame, key: str, parent: str, values: DataFrame) -> DataFrame:
     """Sum ``values``, a key and a number per row, over each node and all nodes below it.
 
-    Returns ``node``, its ``own`` value, and the ``members`` and ``total`` of its team. A member
-    counts once even on a cycle. Sums are partial before the shuffle, so a root is no hot spot.
+    Returns ``node``, its ``own`` value, and the ``members`` and ``total`` of its team. Each cycle
+    is cut above its lowest node, whose team is then that of the whole cycle. In each pass a node
+    hands its sums to the node as far above as they reach down, which doubles their reach. That
+    keeps one short row per node, and sums are partial before the shuffle, so a root is no hot spot.
     """
-    return (
-        ancestor_chains(rows, key, parent)
-        .join(values.toDF("node", "value"), "node", "left")
-        .select("value", F.posexplode("chain").alias("distance", "node"))
-        .groupBy("node")
-        .agg(
-            or_zero(F.sum(F.when(F.col("distance") == 0, F.col("value")))).alias("own"),
-            F.count("*").alias("members"),
-            or_zero(F.sum("value")).alias("total"),
-        )
+    cycles = broadcast_if_small(find_cycles(rows, key, parent).dropna())
+    nodes = checkpoint(
+        rows.select(key, parent)
+        .toDF("node", "parent")
+        .join(cycles, "node", "left")
+        .join(values.toDF("node", "own"), "node", "left")
+        .withColumn("own", or_zero("own"))
     )
+    state = nodes.selectExpr("node", "if(node = cycle, NULL, parent)", "1L", "own")
+    state = state.toDF("node", "jump", "members", "total")
+    merged = F.max("jump").alias("jump"), *(F.sum(c).alias(c) for c in ("members", "total"))
+    while not (climbing := state.where("jump IS NOT NULL")).isEmpty():
+        jumps = state.selectExpr("node AS jump", "jump AS further")
+        own = lookup(state, jumps, "jump").selectExpr("node", "further AS jump", "members", "total")
+        handed = climbing.selectExpr("jump AS node", "members", "total")
+        state = checkpoint(union_all([own, handed]).groupBy("node").agg(*merged))
+    teams = state.drop("jump").withColumnRenamed("node", "head")
+    heads = nodes.select("node", "own", F.coalesce("cycle", "node").alias("head"))
+    return lookup(heads, teams, "head").drop("head")
 
 
 def spread_downward(rows: DataFrame, key: str, parent: str, distance: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import or_zero, total
-from tallyard.operators.graph import CYCLIC, ancestor_chains, closure, hierarchy_rollup
+from tallyard.operators.frames import union_all
+from tallyard.operators.graph import CYCLIC, ancestor_chains, closure, find_cycles, hierarchy_rollup
+from tallyard.operators.skew import broadcast_if_small
 from tallyard.plans.orders import open_sales, sales_per_client
+from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, open_tables
 
 
@@ -31,11 +34,14 @@ def reporting_paths(spark: SparkSession, source: Source) -> DataFrame:
 
     A chain is ``rooted``, ``broken`` at an absent manager, or ``cyclic``, and then has no top.
     """
-    employees = open_tables(spark, source)["employee"]
+    employees = open_tables(spark, source)["employee"].select("employee_id", "manager_id")
     reports = employees.where("manager_id != employee_id").groupBy("manager_id").count()
-    path = F.when(F.col("ending") != CYCLIC, F.reverse("chain"))
+    cyclic = find_cycles(employees, "employee_id", "manager_id").select("node")
+    ending = employees.join(broadcast_if_small(cyclic.toDF("employee_id")), "employee_id", "anti")
+    chains = ancestor_chains(checkpoint(ending), "employee_id", "manager_id")
+    path = F.reverse("chain")
     return (
-        ancestor_chains(employees, "employee_id", "manager_id")
+        union_all([chains, cyclic.withColumn("ending", F.lit(CYCLIC))])
         .join(reports.toDF("node", "reports"), "node", "left")
         .select(
             F.col("node").alias("employee_id"),

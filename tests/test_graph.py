@@ -4,9 +4,12 @@ from tallyard.operators.graph import (
     ancestor_chains,
     closure,
     connected_components,
+    find_cycles,
+    hierarchy_rollup,
     spread_downward,
     spread_upward,
 )
+from tallyard.plans.relations import reporting_paths
 from tests.support import frame, in_order, rows_of
 
 
@@ -83,3 +86,35 @@ def test_components_of_a_long_path_a_hub_and_random_edges(cluster):
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     a, b = map(list, zip(*edges))
     assert rows_of(connected_components(frame(cluster, a=a, b=b))) == sorted(expected)
+
+
+def test_cycles_are_told_from_what_leads_into_them(spark):
+    parents, expected = tangled_parents(), []
+    for node in parents:
+        chain, end = walk(parents, node)
+        if end in chain:
+            expected.append((node, min(chain) if end == node else None))
+    assert rows_of(find_cycles(nodes(spark, parents), "id", "parent")) == in_order(expected)
+
+
+def test_a_team_is_everyone_whose_chain_meets_its_head(spark):
+    parents = tangled_parents()
+    chains = {node: walk(parents, node)[0] for node in parents}
+    teams = {head: [node for node in parents if head in chains[node]] for head in parents}
+    rows = nodes(spark, parents)
+    found = hierarchy_rollup(rows, "id", "parent", rows.select("id", "id"))
+    assert rows_of(found) == sorted((h, h, len(team), sum(team)) for h, team in teams.items())
+
+
+def test_a_long_chain_and_a_long_cycle_need_no_row_that_holds_them(spark):
+    """Their chains would take 1.3 billion ids."""
+    size = 30_000
+    parent = f"if(id < {size}, id - 1, {size} + (id + 1) % {size}) AS parent"
+    rows = spark.range(2 * size).selectExpr("id", parent)
+    teams = hierarchy_rollup(rows, "id", "parent", rows.selectExpr("id", "2"))
+    right = f"members = if(node < {size}, {size} - node, {size}) AND total = 2 * members"
+    assert teams.where(right).count() == 2 * size
+
+    cycle = rows.where(f"id >= {size}").toDF("employee_id", "manager_id")
+    paths = reporting_paths(spark, {"employee": cycle})
+    assert rows_of(paths.groupBy("chain_state", "path").count()) == [("cyclic", None, size)]
