@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import constant_rows, union_all
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import fan_out, lookup
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import checkpoint
 
@@ -49,9 +49,9 @@ def similar_texts(
     )
     found = []
     for _ in range(SPLITS):
-        entries = _strike_each_segment(entries, cuts, max_edits + 1)
+        entries = checkpoint(_strike_each_segment(entries, cuts, max_edits + 1))
         crowded = checkpoint(_crowded_buckets(entries, comparisons_per_entry))
-        found.append(_compare(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
+        found.append(_compare(entries, crowded, max_edits))
         if crowded.isEmpty():
             return union_all(found).distinct()
         entries = checkpoint(lookup(entries, crowded, "bucket", "left_semi").distinct())
@@ -99,9 +99,10 @@ def _crowded_buckets(entries: DataFrame, comparisons_per_entry: float) -> DataFr
     return entries.groupBy("bucket").agg(costly.alias("costly")).where("costly").select("bucket")
 
 
-def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+def _compare(entries: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
     """Compare texts within buckets that are not crowded: those have few offers, if many seekers."""
     offers = entries.where("role < 0").select("bucket", _as_one("a"))
+    offers = lookup(offers, crowded, "bucket", "left_anti")
     seekers = entries.where("role >= 0").select(_as_one("b"), "bucket", "role")
     pairs = lookup(seekers, offers, "bucket", "inner").where("role > 0 OR a.id < b.id")
     return _verified(pairs, max_edits)
@@ -115,18 +116,20 @@ def _compare_by_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
         # Deletions go from left to right, and one past the end deletes nothing.
         variants = variants.withColumn("at", F.expr("explode(sequence(at, length(text) + 1))"))
         variants = variants.withColumn("text", F.expr("overlay(text, '', at, 1)"))
-    variants = variants.select(F.xxhash64("block", "text").alias("variant"), "id")
-    variants = variants.repartition("variant").distinct()
-    # Spark would size these rows by the few texts behind them, and broadcast them.
-    lower = variants.toDF("variant", "id_a").hint("merge")
-    meetings = lower.join(variants.toDF("variant", "id_b"), "variant")
-    pairs = checkpoint(meetings.where("id_a < id_b").drop("variant").distinct())
+    variants = variants.select("id", F.xxhash64("block", "text").alias("variant")).distinct()
+    pairs = met = checkpoint(sharing_a_variant(checkpoint(variants)).distinct())
     for side in ("a", "b"):
         whole = texts.select(F.col("id").alias(f"id_{side}"), _as_one(side))
-        pairs = lookup(pairs, whole, f"id_{side}")
+        pairs = lookup(pairs, whole, f"id_{side}", like=met)
     return _verified(pairs, max_edits)
 
 
+def sharing_a_variant(variants: DataFrame) -> DataFrame:
+    """``id_a < id_b`` for rows of ``id, variant``. A crowded variant is paired in many tasks."""
+    lower, higher = variants.toDF("id_a", "variant"), variants.toDF("id_b", "variant")
+    return fan_out(lower, higher, "variant").where("id_a < id_b").drop("variant")
+
+
 def _as_one(name: str) -> Column:
     return F.struct("id", "block", "text").alias(name)
 

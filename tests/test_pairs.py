@@ -5,9 +5,10 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyard.operators import baskets
-from tallyard.operators.similarity import similar_texts
+from tallyard.operators.similarity import sharing_a_variant, similar_texts
 from tests.support import frame, rows_of
 
 
@@ -62,3 +63,9 @@ def test_two_giant_baskets_are_never_paired_out(spark):
     """Listing their ten billion pairs would not end."""
     contents = [list(range(100_000)), list(range(100_000)), [5, 9, 200_000]]
     assert rows_of(baskets.frequent_pairs(items_of(spark, contents), 3)) == [(5, 9, 3)]
+
+
+def test_a_crowded_variant_is_paired_in_several_tasks(cluster):
+    pairs = sharing_a_variant(frame(cluster, id=list(range(2000)), variant=[7] * 2000))
+    loads = [load for _, load in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000 * 1999 // 2 and max(loads) < 0.6 * sum(loads)
