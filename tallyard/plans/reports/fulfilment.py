@@ -158,7 +158,8 @@ def allocate_stock(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     line = ["order_line_id", "order_id", "product_id", "quantity"]
     demand = _pending_lines(tables).where("quantity > 0").select(*line, "order_date")
-    stocked = lookup(demand, tables["product"].select("product_id", "stock"), "product_id")
+    stock = tables["product"].select("product_id", "stock")
+    stocked = lookup(demand, stock, "product_id", like=tables["order_line"])
     queue = running(
         checkpoint(stocked),
         ["product_id"],

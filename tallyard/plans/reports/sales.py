@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.measures import (
@@ -24,7 +24,9 @@ from tallyard.model import EMPTY
 from tallyard.operators.relations import denormalize
 from tallyard.plans.orders import open_sales, sales_per_client, sold_lines
 from tallyard.schema import SALES
-from tallyard.sources.tables import Source
+from tallyard.sources.tables import Source, Tables
+
+PERIODS = ("year", "quarter", "month", "week")
 
 # The levels of the sales organisation, widest first, and the keys that lead there from a client.
 ORGANISATION = {
@@ -34,30 +36,56 @@ ORGANISATION = {
 }
 
 
+def lines_with(tables: Tables, attributes: Mapping[str, str]) -> DataFrame:
+    """All order lines, with ``attributes`` that are named by the foreign keys that lead to them.
+
+    A path without a dot is a column of the line itself. One to a date may end in ``:year``,
+    ``:quarter``, ``:month`` or ``:week``, for the first day of that period.
+    """
+    split = {name: path.partition(":")[::2] for name, path in attributes.items()}
+    if unknown := {period for _, period in split.values()} - {"", *PERIODS}:
+        raise ValueError(f"A period is one of {PERIODS}, not {sorted(unknown)}")
+    paths = {f"_{name}": path for name, (path, _) in split.items() if "." in path}
+    values = {}
+    for name, (path, period) in split.items():
+        value = F.col(f"_{name}" if "." in path else path)
+        values[name] = F.trunc(value, period) if period else value
+    lines = denormalize(tables, SALES, "order_line", paths)
+    return lines.withColumns(values).drop(*paths) if values else lines
+
+
+def sales_measures() -> list[Column]:
+    return [
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").alias("units"),
+        total(line_revenue()).alias("revenue"),
+    ]
+
+
 def sales_summary(
     spark: SparkSession,
     source: Source,
     statuses: Sequence[str] | None = None,
     also_by: Mapping[str, str] = EMPTY,
+    by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Orders, units and revenue by product category and order year.
+    """Orders, units and revenue by product category and order year, or ``by`` anything else.
 
     Only lines whose order, product and category exist count. An order counts once in each category
     that it has lines in. ``also_by`` splits the rows further by anything that a line leads to, as
     in ``{"country": "order_id.client_id.country"}``.
+
+    ``by`` takes the place of category and year, as in ``{"month": "order_id.order_date:month"}``.
+    Every line then counts, and those that lead nowhere form a null group.
     """
     tables = open_sales(spark, source, statuses)
-    widened = ChainMap({"order_line": denormalize(tables, SALES, "order_line", also_by)}, tables)
+    if by is not None:
+        by = {**by, **also_by}
+        return lines_with(tables, by).groupBy(*by).agg(*sales_measures())
+    widened = ChainMap({"order_line": lines_with(tables, also_by)}, tables)
     years = tables["sales_order"].select("order_id", F.year("order_date").alias("order_year"))
-    summary = (
-        sold_lines(widened, years)
-        .groupBy("order_year", "category_id", *also_by)
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("quantity").alias("units"),
-            total(line_revenue()).alias("revenue"),
-        )
-    )
+    groups = sold_lines(widened, years).groupBy("order_year", "category_id", *also_by)
+    summary = groups.agg(*sales_measures())
     names = tables["category"].select("category_id", F.col("name").alias("category_name"))
     return summary.join(names, "category_id").select(
         "category_id", "order_year", "category_name", *also_by, "orders", "units", "revenue"
