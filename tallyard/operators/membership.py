@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.skew import is_small, lookup
@@ -15,6 +17,9 @@ KEYS_PER_WORD, BITS_PER_KEY = 4, 4
 # Bounds the broadcast. With more keys the filter lets more rows through; no result changes.
 MAX_WORDS = 1 << 22
 
+# A batch's keys are located to cells of this width, and read as at most so many ranges.
+CELL_BITS, MAX_CELLS, MAX_RANGES = 10, 4096, 32
+
 WORD, BITS = "_bloom_word", "_bloom_bits"
 
 
@@ -59,6 +64,37 @@ class KeySet:
         return self._filter(rows, passing=False).unionByName(doubtful)
 
     def _filter(self, rows: DataFrame, passing: bool) -> DataFrame:
-        passes = F.col(BITS).bitwiseAND(self.mask).eqNullSafe(self.mask)
+        passes = F.isnotnull(self.key) & F.col(BITS).bitwiseAND(self.mask).eqNullSafe(self.mask)
         probed = rows.join(self.words, self.word == F.col(WORD), "left")
         return probed.where(passes if passing else ~passes).drop(WORD, BITS)
+
+
+def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to little more than the integer keys of a batch, in its scan.
+
+    If the table was written :func:`in_key_order`, only the parts that the batch names are read.
+    """
+    if is_small(table):
+        return table
+    keys = batch.select(F.col(key).cast("long")).dropna()
+    return KeySet(keys, key).possible(table.where(_in_ranges_of(keys, key)))
+
+
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Arrange rows so that each Parquet file, and each page in it, holds a narrow range of keys."""
+    return (rows if is_small(rows) else rows.repartitionByRange(key)).sortWithinPartitions(key)
+
+
+def _in_ranges_of(keys: DataFrame, key: str) -> Column:
+    """A filter that Parquet can test against its statistics, and that all ``keys`` pass."""
+    found = keys.select(F.shiftright(key, CELL_BITS)).distinct().take(MAX_CELLS + 1)
+    if len(found) > MAX_CELLS:
+        return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    cells = sorted(cell for (cell,) in found)
+    widest_gaps = sorted(pairwise(cells), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([*cells[:1], *(cell for gap in widest_gaps for cell in gap), *cells[-1:]])
+    ranges = [
+        F.col(key).between(first << CELL_BITS, ((last + 1) << CELL_BITS) - 1)
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return reduce(or_, ranges, F.lit(False))

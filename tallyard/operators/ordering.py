@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -178,16 +179,19 @@ def assign_identity(
     seed: int = 1,
     step: int = 1,
     store: Callable[[DataFrame], DataFrame] = checkpoint,
+    max_slices: float = inf,
 ) -> Numbered:
     """Give rows the keys ``seed, seed + step, ...`` in the given order, with a single shuffle.
 
     Numbering starts afresh for each value of ``within``, a column with few values such as a table
     name. ``store`` freezes the sorted rows so that their keys can never shift. It may do per-row
-    work on the way, as long as it keeps every row and the columns that it does not know.
+    work on the way, as long as it keeps every row and the columns that it does not know. The rows
+    come in at most ``max_slices`` partitions.
     """
     group = [within] if within else []
+    fewer = [max_slices] if max_slices < shuffle_partitions(rows.sparkSession) else []
     stored = store(
-        rows.repartitionByRange(*group, *order_by)
+        rows.repartitionByRange(*fewer, *group, *order_by)
         .sortWithinPartitions(*group, *order_by)
         .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )

@@ -17,6 +17,9 @@ LEAST_SAMPLE_SHARE = 0.001
 
 SALT, TILE = "_salt", "_tile"
 
+REMEMBERED_PROBES = 256
+_probes: dict[tuple[int, int, int], dict[int, int]] = {}
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``. An input of unknown size counts as huge."""
@@ -45,29 +48,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Cut a large table down to the keys of a small batch, so that their join shuffles little."""
-    if is_small(table) or not is_small(batch):
-        return table
-    return table.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Find the keys that would overload a task, as ``{hash of key: tasks that it needs}``.
 
     A key is hot if its share of a sample exceeds half that of an average shuffle partition, so
     with P partitions there are fewer than 2P. Null is a key like any other. The answer only steers
-    how work is spread; no result depends on it.
+    how work is spread; no result depends on it, so it is remembered for later joins.
     """
     if is_small(rows):
         return {}
-    partitions = shuffle_partitions(rows.sparkSession)
-    share = partitions * SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
-    sample = rows.select(*keys).sample(min(1.0, max(share, LEAST_SAMPLE_SHARE)), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    needs = counts.select("hash", F.ceil(F.col("count") * 2 * partitions / sampled).alias("tasks"))
-    return dict(sorted(needs.where("tasks > 1").collect(), key=lambda row: -row.tasks))
+    partitions, size = shuffle_partitions(rows.sparkSession), input_bytes(rows)
+    rows = rows.select(*keys)
+    probe = (rows.semanticHash(), size, partitions)
+    if (hot := _probes.get(probe)) is None:
+        share = partitions * SAMPLE_BYTES_PER_PARTITION / max(size, 1)
+        sample = rows.sample(min(1.0, max(share, LEAST_SAMPLE_SHARE)), seed=0)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+        tasks = F.ceil(F.col("count") * 2 * partitions / counts.agg(F.sum("count")).scalar())
+        needs = counts.select("hash", tasks.alias("tasks")).where("tasks > 1").collect()
+        if len(_probes) >= REMEMBERED_PROBES:
+            _probes.clear()
+        hot = _probes[probe] = dict(sorted(needs, key=lambda row: -row.tasks))
+    return hot
 
 
 def is_hot(keys: Sequence[str], hot: Mapping[int, int]) -> Column:

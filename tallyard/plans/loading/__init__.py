@@ -6,7 +6,7 @@ from tallyard.plans.loading.queue import (
     bind_positional_values,
     coerce_declared_types,
 )
-from tallyard.plans.loading.refresh import full_refresh
+from tallyard.plans.loading.refresh import full_refresh, list_unused_folders
 from tallyard.plans.loading.restore import verify_script_restore
 from tallyard.plans.loading.script import (
     assign_identity_keys,
@@ -25,6 +25,7 @@ __all__ = [
     "coerce_declared_types",
     "export_insert_script",
     "full_refresh",
+    "list_unused_folders",
     "parse_insert_script",
     "quarantine_rejected_inserts",
     "rebuild_database",

@@ -22,8 +22,8 @@ from tallyard.operators.inserts import (
     reject_descendants,
     require_parents,
 )
+from tallyard.operators.membership import narrowed_to
 from tallyard.operators.ordering import assign_identity
-from tallyard.operators.skew import narrowed_to
 from tallyard.plans.loading.loader import INSERTS_READ
 from tallyard.schema import DATE, INT, KEY, MONEY, QUEUED_TABLES, SALES, SMALLINT
 from tallyard.session import in_parallel

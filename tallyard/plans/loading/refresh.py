@@ -9,6 +9,7 @@ from tallyard.model import Model
 from tallyard.operators.constraints import in_declared_types
 from tallyard.operators.frames import union_all
 from tallyard.schema import SALES
+from tallyard.sources import files
 from tallyard.sources.database import Database
 from tallyard.sources.tables import Source, Tables, open_tables
 
@@ -44,3 +45,13 @@ def describe_tables(tables: Tables) -> DataFrame:
         return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(describe(name, rows) for name, rows in tables.items())
+
+
+def list_unused_folders(spark: SparkSession, source: str) -> DataFrame:
+    """List the folders of a target that no table uses any more, with their sizes.
+
+    Nothing is deleted: give the list to the storage's retention job, while no job writes there.
+    """
+    folders = Database(spark, source).unused_folders()
+    sizes = [(folder, files.folder_bytes(spark, folder)) for folder in folders]
+    return spark.createDataFrame(sizes, "folder string, bytes bigint")

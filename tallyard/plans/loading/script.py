@@ -17,6 +17,7 @@ from tallyard.plans.loading.loader import (
     QUARANTINE,
     KeyedScript,
     ScriptRefused,
+    declared_table,
     load_script,
 )
 from tallyard.plans.loading.refresh import replace_database
@@ -41,13 +42,17 @@ def parse_insert_script(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def assign_identity_keys(spark: SparkSession, source: Source) -> DataFrame:
+def assign_identity_keys(
+    spark: SparkSession, source: Source, aliases: Mapping[str, str] = EMPTY
+) -> DataFrame:
     """Give every insert the key that an identity column would: 1, 2, 3, ... per table.
 
     Faulty and identical inserts take a key too, because children name parents by position.
+    ``aliases`` maps the script's table names to the declared ones, under which they are returned.
     """
-    inserts = find_inserts(read_script(spark, source)).select("line_id", "table_name")
-    declared = inserts.where(F.col("table_name").isin(SALES.names))
+    table = declared_table(SALES, aliases).alias("table_name")
+    declared = find_inserts(read_script(spark, source)).select("line_id", table)
+    declared = declared.where("table_name IS NOT NULL")
     return assign_identity(declared, ["line_id"], within="table_name").rows
 
 
@@ -100,7 +105,11 @@ def quarantine_rejected_inserts(
 
 
 def resume_database_load(
-    spark: SparkSession, source: Source, target: str | None = None, stop_after: str = "sales_order"
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    stop_after: str = "sales_order",
+    aliases: Mapping[str, str] = EMPTY,
 ) -> DataFrame:
     """Load a script in two sittings, and return the order lines that the second one writes.
 
@@ -108,9 +117,9 @@ def resume_database_load(
     as a restart after a crash does, and leaves the finished tables untouched.
     """
     database = Database(spark, target)
-    load_script(read_script(spark, source), database, stop_after=stop_after)
+    load_script(read_script(spark, source), database, aliases=aliases, stop_after=stop_after)
     reopened = Database(spark, database.folder)
-    load_script(read_script(spark, source), reopened)
+    load_script(read_script(spark, source), reopened, aliases=aliases)
     return reopened["order_line"]
 
 

@@ -14,7 +14,6 @@ from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from posixpath import basename, dirname
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 from tallyard.model import EMPTY
 from tallyard.operators.changes import overlay
 from tallyard.operators.frames import union_all
+from tallyard.operators.membership import in_key_order
 from tallyard.session import in_parallel
 from tallyard.sources import files
 from tallyard.sources.scratch import scratch_folder
@@ -29,6 +29,8 @@ from tallyard.sources.scratch import scratch_folder
 # The folder name under which Spark writes the rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+REPLACED = "_replaced"
+
 # Once appends have left a table with this many small folders, they are merged.
 MAX_SMALL_FOLDERS = 32
 SMALL_BYTES = 128 * 1024 * 1024
@@ -127,7 +129,7 @@ class Database(Mapping[str, DataFrame]):
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         """A table of just ``rows``. ``partition_by`` is an integer with few values, like a year."""
-        folder = _new_folder(name)
+        folder = self._new_folder(name)
         path = f"{self.folder}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         folders = [folder]
@@ -138,7 +140,7 @@ class Database(Mapping[str, DataFrame]):
 
     def write_text(self, name: str, lines: DataFrame) -> TableFiles:
         """A table of one column, as a UTF-8 text file per partition."""
-        folder = _new_folder(name)
+        folder = self._new_folder(name)
         lines.write.option("maxRecordsPerFile", 0).text(f"{self.folder}/{folder}")
         return TableFiles(lines.schema.jsonValue(), self._sizes([folder]), format="text")
 
@@ -160,7 +162,7 @@ class Database(Mapping[str, DataFrame]):
         table = replace(table, recent=recent, key=key, order_by=list(order_by))
         if sum(recent.values()) < max(SMALL_BYTES, FOLD_SHARE * sum(table.folders.values())):
             return table
-        return self.write(name, self.read(table), table.partition_by)
+        return self.write(name, in_key_order(self.read(table), key), table.partition_by)
 
     def write_all(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] = EMPTY
@@ -199,6 +201,15 @@ class Database(Mapping[str, DataFrame]):
         self.commit(self.write_all(tables, partition_by), drop_others=drop_others)
         return self
 
+    def retire(self, table: TableFiles) -> None:
+        """Take a replaced table out of ``data/``, for the sake of tools that ignore the manifest.
+
+        A folder that this run wrote is removed. Any other is only set aside under ``_replaced/``.
+        """
+        for folder, path in zip(table.folders | table.recent, self.paths(table)):
+            if not files.remove_if_own(self.spark, path) and files.exists(self.spark, path):
+                files.move(self.spark, path, f"{self.folder}/{REPLACED}/{folder}")
+
     def unused_folders(self) -> list[str]:
         """Data folders that no current table uses, for the storage's retention job.
 
@@ -222,7 +233,11 @@ class Database(Mapping[str, DataFrame]):
                 elif path not in used and not name.startswith("_"):
                     yield path
 
-        return list(unused_in(data))
+        set_aside = f"{self.folder}/{REPLACED}"
+        return [*unused_in(data), *([set_aside] if files.exists(spark, set_aside) else [])]
+
+    def _new_folder(self, table: str) -> str:
+        return files.new_folder(f"{self.folder}/data/{table}").removeprefix(f"{self.folder}/")
 
     def _sizes(self, folders: Sequence[str]) -> dict[str, int]:
         return {f: files.folder_bytes(self.spark, f"{self.folder}/{f}") for f in folders}
@@ -235,7 +250,3 @@ class Database(Mapping[str, DataFrame]):
             rows = earlier.unionByName(rows).hint("rebalance")
             table = table.part(table.folders.keys() - small)
         return table + self.write(name, rows, table.partition_by)
-
-
-def _new_folder(table: str) -> str:
-    return f"data/{table}/{uuid4().hex}"

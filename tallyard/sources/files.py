@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,29 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     storage.mkdirs(location)
     storage.deleteOnExit(location)
     return folder
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    storage, location = _locate(spark, path)
+    _, destination = _locate(spark, new_path)
+    storage.mkdirs(destination.getParent())
+    if not storage.rename(location, destination):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+# The folders that this run has made, by their unique names.
+_own_folders: dict[str, str] = {}
+
+
+def new_folder(parent: str) -> str:
+    """A unique path in ``parent`` for this run to write, and the only kind that it may remove."""
+    name = uuid4().hex
+    return _own_folders.setdefault(name, f"{parent}/{name}")
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this very run made it through :func:`new_folder`; say whether it did."""
+    if own := _own_folders.pop(basename(folder), None):
+        storage, location = _locate(spark, own)
+        storage.delete(location, True)
+    return own is not None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.model import EMPTY
-from tallyard.operators.skew import narrowed_to
+from tallyard.operators.membership import narrowed_to
 from tallyard.schema import RAW_INPUTS
 from tallyard.session import in_parallel
 from tallyard.sources.database import Database, TableFiles
@@ -141,7 +141,6 @@ class FeedJob(ABC):
         key, batch = self.message_id, checkpoint(batch.distinct())
         if self._seen not in self.database:
             return batch
-        # Ids rise with time, so the batch's range of them lets Parquet skip most of the past.
-        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-        seen = self.database[self._seen].where(F.col(key).between(lowest, highest))
-        return checkpoint(batch.join(narrowed_to(batch, seen, key), key, "left_anti"))
+        # Ids rise with time, so the batch's ranges of them let Parquet skip most of the past.
+        seen = narrowed_to(batch, self.database[self._seen], key)
+        return checkpoint(batch.join(seen, key, "left_anti"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tallyard.operators.inserts import (
     outcome,
     require_parents,
 )
-from tallyard.operators.skew import narrowed_to
+from tallyard.operators.membership import in_key_order, narrowed_to
+from tallyard.operators.skew import is_small
 from tallyard.plans.reports.receivables import client_balance
 from tallyard.schema import PAYMENT, QUEUED_TABLES, SALES
 from tallyard.sources.database import Database, TableFiles
-from tallyard.sources.scratch import checkpoint
+from tallyard.sources.scratch import checkpoint, stage
 from tallyard.sources.tables import Source, Tables, open_tables
 from tallyard.streaming.feed import FeedJob, Update, Upsert
 
@@ -29,27 +31,46 @@ def _typed(inserts: DataFrame, table: str) -> DataFrame:
     return coerce_types(inserts.where(F.col("target_table") == table), SALES[table])
 
 
-def _judged(batch: DataFrame, targets: tuple[str, ...], stored: Tables) -> DataFrame:
-    """Add each insert's ``fault``. Any table but ``targets`` is unknown; parents must be stored."""
-    known = F.when(F.col("target_table").isin(*targets), F.col("target_table"))
-    inserts = judge_values(batch.withColumn("known", known), SALES, "known")
-    inserts = checkpoint(inserts.drop("known"))
-    checked = [require_parents(_typed(inserts, t), SALES[t], SALES, stored) for t in targets]
-    parts = [*checked, inserts.where("fault = 'unknown_table'")]
-    return checkpoint(union_all(part.select(inserts.columns) for part in parts))
-
-
 def _refused(judged: DataFrame) -> DataFrame:
     verdict = {"outcome": outcome(), "column_name": fault_column()}
     return judged.where("fault IS NOT NULL").withColumns(verdict).drop("fault")
 
 
-class InsertIntake(FeedJob):
-    """Land valid inserts in ``landed_<table>``, quarantine the rest and count all by outcome."""
+class QueueJob(FeedJob):
+    """A job on the inserts into some ``targets``, whose parents must be in the stored tables."""
 
-    name = "insert_intake"
     feed = "insert_queue"
     message_id = "insert_id"
+    targets: tuple[str, ...]
+
+    @cached_property
+    def parent_keys(self) -> Tables:
+        """The parents' keys, sorted once so that a batch reads only those near its own."""
+        parents = {field.parent for table in self.targets for field in SALES[table].foreign_keys}
+        keys = {name: self.tables[name].select(SALES[name].key) for name in parents}
+        return {
+            name: rows if is_small(rows) else stage(in_key_order(rows, SALES[name].key))
+            for name, rows in keys.items()
+        }
+
+    def judged(self, batch: DataFrame) -> DataFrame:
+        """Add each insert's ``fault``. Any table but the targets is unknown."""
+        known = F.when(F.col("target_table").isin(*self.targets), F.col("target_table"))
+        inserts = judge_values(batch.withColumn("known", known), SALES, "known")
+        inserts = checkpoint(inserts.drop("known"))
+        parts = [
+            require_parents(_typed(inserts, table), SALES[table], SALES, self.parent_keys)
+            for table in self.targets
+        ]
+        parts.append(inserts.where("fault = 'unknown_table'"))
+        return checkpoint(union_all(part.select(inserts.columns) for part in parts))
+
+
+class InsertIntake(QueueJob):
+    """Land valid inserts in ``landed_<table>``, quarantine the rest and count all by outcome."""
+
+    name = "insert_intake"
+    targets = QUEUED_TABLES
     COUNTS, REFUSED = "intake_counts", "refused_inserts"
 
     def initial_tables(self) -> Mapping[str, TableFiles]:
@@ -57,7 +78,7 @@ class InsertIntake(FeedJob):
         return {self.COUNTS: TableFiles.empty(columns)}
 
     def apply(self, batch: DataFrame) -> Update:
-        judged = _judged(batch, QUEUED_TABLES, self.tables)
+        judged = self.judged(batch)
         accepted = judged.where("fault IS NULL")
         landed = {
             f"landed_{table}": _typed(accepted, table).drop("target_table", "vals", "fault")
@@ -77,13 +98,12 @@ class InsertIntake(FeedJob):
         return self.database[self.COUNTS]
 
 
-class ClientBalances(FeedJob):
+class ClientBalances(QueueJob):
     """Deduct payments from ``client_balance``, and put unusable ones in ``refused_payments``."""
 
     name = "client_balance"
-    feed = "insert_queue"
+    targets = (PAYMENT.name,)
     wanted = "target_table = 'payment'"
-    message_id = "insert_id"
     REFUSED = "refused_payments"
 
     def initial_tables(self) -> Mapping[str, TableFiles]:
@@ -96,10 +116,10 @@ class ClientBalances(FeedJob):
             "over_limit",
             "credit_limit",
         )
-        return {self.name: self.database.write(self.name, opening)}
+        return {self.name: self.database.write(self.name, in_key_order(opening, "client_id"))}
 
     def apply(self, batch: DataFrame) -> Update:
-        judged = _judged(batch, (PAYMENT.name,), self.tables)
+        judged = self.judged(batch)
         payments = _typed(judged.where("fault IS NULL"), PAYMENT.name)
         paid = payments.groupBy("client_id").agg(
             F.count("*").alias("payments"), F.sum("amount").alias("paid")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.frames import union_all
+from tallyard.operators.membership import in_key_order, narrowed_to
 from tallyard.operators.skew import lookup
 from tallyard.schema import DELIVERED, PENDING, REJECTED
 from tallyard.sources.database import Database, TableFiles
@@ -24,17 +24,23 @@ class OrderTurnaround(FeedJob):
     A late change can move an order's opening back, and with it the change that closed it. So the
     opening and closing changes are kept in ``turnaround_changes``, and a batch works out the orders
     that it touches afresh. Time is the latest ``changed_at`` seen, never the wall clock.
+
+    A batch reads only the changes near its own orders, and from ``turnaround_deadlines`` only the
+    days that its time has passed. It never reads the states.
     """
 
     name = "order_turnaround"
     feed = "order_feed"
-    CHANGES, CLOCK = "turnaround_changes", "clock of order_turnaround"
+    message_id = "change_id"
+    CHANGES, DEADLINES = "turnaround_changes", "turnaround_deadlines"
+    CLOCK = "clock of order_turnaround"
 
     def initial_tables(self) -> Mapping[str, TableFiles]:
         return {
             self.CHANGES: TableFiles.empty(
                 "change_id bigint, order_id bigint, changed_at timestamp_ntz, status string"
             ),
+            self.DEADLINES: TableFiles.empty("order_id bigint, day date"),
             self.name: TableFiles.empty(
                 "order_id bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, "
                 "closing_status string, state string, revision bigint"
@@ -42,29 +48,34 @@ class OrderTurnaround(FeedJob):
         }
 
     def apply(self, batch: DataFrame) -> Update:
-        known = self.database[self.CHANGES]
-        batch = checkpoint(batch.select(known.columns).distinct())
-        latest = F.greatest(F.max("changed_at"), _timestamp(self.database.notes.get(self.CLOCK)))
-        clock = batch.agg(latest.cast("string")).first()[0]
-        past_deadline = _timestamp(clock) > F.expr(DEADLINE)
+        before = _timestamp(self.database.notes.get(self.CLOCK))
+        clock = batch.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]
+        days_passed = F.col("day").between(before.cast("date"), _timestamp(clock).cast("date"))
+        due = self.database[self.DEADLINES].where(days_passed).select("order_id")
 
+        known = self.database[self.CHANGES]
         arrived = batch.where(F.col("status").isin(PENDING, DELIVERED, REJECTED))
-        touched = arrived.select("order_id").distinct()
-        history = checkpoint(arrived.union(lookup(known, touched, "order_id", "left_semi")))
-        expired = self.result().where((F.col("state") == "waiting") & past_deadline)
-        expired = lookup(expired, touched, "order_id", "left_anti")
+        arrived = arrived.select(known.columns)
+        touched = checkpoint(arrived.select("order_id").union(due).distinct())
+        earlier = lookup(narrowed_to(touched, known, "order_id"), touched, "order_id", "left_semi")
 
         state = (
             F.when(F.col("closed_at") <= F.expr(DEADLINE), "in_time")
             .when(F.isnotnull("closed_at"), "closed_late")
-            .when(past_deadline, "overdue")
+            .when(_timestamp(clock) > F.expr(DEADLINE), "overdue")
             .otherwise("waiting")
         )
-        revised = union_all([_openings_and_closings(history), expired]).withColumns(
-            {"state": state, "revision": F.lit(self.database.version).cast("bigint")}
-        )
+        revision = F.lit(self.database.version).cast("bigint")
+        revised = _openings_and_closings(checkpoint(arrived.union(earlier)))
+        revised = revised.withColumns({"state": state, "revision": revision})
+        openings = arrived.where(F.col("status") == PENDING).select("order_id", "changed_at")
+        openings = openings.toDF("order_id", "opened_at")
+        deadlines = openings.selectExpr("order_id", f"date({DEADLINE}) AS day")
         return Update(
-            append={self.CHANGES: arrived},
+            append={
+                self.CHANGES: in_key_order(arrived, "order_id"),
+                self.DEADLINES: in_key_order(deadlines, "day"),
+            },
             upsert={self.name: Upsert(revised, "order_id", ["revision"])},
             notes={self.CLOCK: clock},
         )

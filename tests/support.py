@@ -123,5 +123,27 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _metric(rows, node_name: str, metric: str) -> int:
+    """The sum of a metric over the nodes of a kind, in a plan that has been collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled(rows) -> int:
+    return _metric(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(rows) -> int:
+    return _metric(rows, "Scan parquet", "numOutputRows")
+
+
 class Crash(Exception):
     """Stands for the job being killed."""

@@ -7,14 +7,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyard import SALES, Database, open_tables
+from tallyard.functions.literals import to_insert
+from tallyard.operators.membership import KeySet
 from tallyard.plans import loading
-from tallyard.plans.loading.loader import ScriptRefused, load_script
+from tallyard.plans.loading import export as export_module
+from tallyard.plans.loading.loader import KeyedScript, ScriptRefused, load_script
 from tallyard.plans.loading.queue import append_batch
 from tallyard.schema import SPANISH_TABLE_NAMES
+from tallyard.sources import files as files_module
 from tallyard.sources.script import read_script
-from tests.support import Crash, frame, rows_of, script_lines
+from tests.support import Crash, frame, rows_of, rows_shuffled, script_lines
 
 GOOD_SCRIPT = [
     "DROP DATABASE IF EXISTS shop;",
@@ -241,3 +246,54 @@ def test_bound_rows_are_staged_once_and_the_others_set_aside(spark, source_of, t
         "staged_sales_order": [(1, *"abcdef")],
         "unbound_sales_order": [(2, 1, ["a"])],
     }
+
+
+def test_after_keying_only_possible_rejects_are_shuffled(cluster):
+    lines = lines_of(cluster, FAULTY_SCRIPT + [GOOD_SCRIPT[8]] * 3000)
+    script = KeyedScript(lines)
+    quarantine = script.quarantine()
+    assert len(quarantine.collect()) == 2 and rows_shuffled(quarantine) < 100
+    rejected = KeySet(frame(cluster, line_id=[12, 13]), "line_id")
+    accepted = script.accepted(SALES["order_line"], rejected)
+    assert len(accepted.collect()) == 3003 and rows_shuffled(accepted) < 100
+
+
+def test_other_table_names_are_honoured_when_keying_and_resuming(spark):
+    script = [line.replace("INTO order_line ", "INTO detalle_pedido ") for line in GOOD_SCRIPT]
+    source = {"dump_line": lines_of(spark, script)}
+    keys = loading.assign_identity_keys(spark, source, SPANISH_TABLE_NAMES)
+    assert rows_of(keys)[7:9] == [(9, "order_line", 1), (10, "order_line", 2)]
+    resumed = loading.resume_database_load(spark, source, aliases=SPANISH_TABLE_NAMES)
+    assert rows_of(resumed) == GOOD_LINES
+
+
+def test_a_restore_notices_rows_that_swapped_their_references(spark, source_of, monkeypatch):
+    def swapping_clients(spec):
+        statement = to_insert(spec)
+        return F.translate(statement, "35", "53") if spec.name == "payment" else statement
+
+    monkeypatch.setattr(export_module, "to_insert", swapping_clients)
+    source = source_of(
+        client=[{}] * 5,
+        payment=[{"client_id": 3}, {"client_id": 5}, {"client_id": 1}],
+        sales_order=[{"comments": "a\nb"}, {"comments": r"a\nb", "client_id": 9}],
+    )
+    report = rows_of(loading.verify_script_restore(spark, source))
+    assert ("payment", 3, 1, 2, 0) in report and ("sales_order", 2, 0, 1, 1) in report
+
+
+def test_an_export_leaves_one_script_and_removes_only_what_this_run_wrote(
+    spark, source_of, target, monkeypatch
+):
+    source, scripts = source_of(category=[{}]), Path(target, "data", "script")
+    loading.export_insert_script(spark, source, target)
+    (of_an_earlier_run,) = scripts.iterdir()
+    monkeypatch.setattr(files_module, "_own_folders", {})
+    for _ in range(2):
+        loading.export_insert_script(spark, source, target)
+        assert len(list(scripts.iterdir())) == 1
+    set_aside = Path(target, "_replaced", "data", "script").iterdir()
+    assert [folder.name for folder in set_aside] == [of_an_earlier_run.name]
+    assert [row.folder for row in loading.list_unused_folders(spark, target).collect()] == [
+        f"{target}/_replaced"
+    ]

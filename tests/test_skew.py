@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import fan_out, hot_keys, is_small, lookup, narrowed_to
+from tallyard import open_tables
+from tallyard.operators import membership
+from tallyard.operators.membership import KeySet, narrowed_to
+from tallyard.operators.skew import fan_out, hot_keys, is_small, lookup
 from tallyard.sources.scratch import checkpoint
 from tests.support import frame, plan_of, rows_of
 
@@ -58,3 +61,27 @@ def test_fan_out_spreads_a_single_row_over_a_huge_group(cluster):
     found = fan_out(rows, members, "group", tile=10)
     assert rows_of(found) == rows_of(rows.join(members, "group").select(found.columns))
     assert largest_task_share(found) < 0.5
+
+
+def test_a_probe_for_hot_keys_is_made_once_per_table_and_key(cluster, awkward):
+    first, second = (open_tables(cluster, awkward)["order_line"] for _ in range(2))
+    assert hot_keys(first, ["order_id"]) is hot_keys(second, ["order_id"])
+    assert hot_keys(first, ["order_id"]) is not hot_keys(first, ["product_id"])
+
+
+@pytest.mark.parametrize("max_words", [1, 1 << 20])
+def test_a_key_set_divides_rows_exactly_however_full_its_filter(cluster, monkeypatch, max_words):
+    monkeypatch.setattr(membership, "MAX_WORDS", max_words)
+    rows, keys = lines(cluster), KeySet(names(cluster), "key")
+    inside = rows_of(rows.join(names(cluster), "key").select("line", "key", "name"))
+    assert rows_of(keys.join(rows)) == inside
+    assert rows_of(keys.outside(rows)) == rows_of(rows.where("key IS NULL OR key >= 1000"))
+    assert max_words == 1 or keys.possible(rows).count() < len(inside) + 30
+
+
+def test_narrowing_keeps_every_key_of_a_scattered_batch(cluster, monkeypatch):
+    table, keys = cluster.range(-50_000, 50_000).toDF("key"), list(range(-49_000, 50_000, 1500))
+    for max_cells in (4096, 8):
+        monkeypatch.setattr(membership, "MAX_CELLS", max_cells)
+        found = {key for (key,) in narrowed_to(frame(cluster, key=keys), table, "key").collect()}
+        assert found >= set(keys) and len(found) < 2000

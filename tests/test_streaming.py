@@ -5,14 +5,26 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyard import SALES, Database, open_tables
 from tallyard.operators.frames import union_all
+from tallyard.operators.membership import narrowed_to
 from tallyard.schema import QUEUED_TABLES
+from tallyard.sources.scratch import stage
 from tallyard.streaming.inserts import ClientBalances, InsertIntake
 from tallyard.streaming.orders import DailyStatusCounts, OrderUpsert
 from tallyard.streaming.turnaround import OrderTurnaround
-from tests.support import SQL, Crash, arrow_table, assert_matches_sql, connect, rows_of
+from tests.support import (
+    SQL,
+    Crash,
+    arrow_table,
+    assert_matches_sql,
+    connect,
+    frame,
+    rows_of,
+    rows_scanned,
+)
 
 
 @pytest.fixture
@@ -115,3 +127,30 @@ def test_a_batch_of_order_changes_writes_only_its_own_orders(spark, source_of):
     assert spark.read.parquet(*written).count() == 1
     orders = open_tables(spark, job.database.folder)["sales_order"]
     assert rows_of(orders.select("order_id", "status")) == [(1, "x"), (2, "Entregado"), (3, "x")]
+
+
+def test_a_repeated_batch_adds_no_row_to_any_table(spark, awkward):
+    job = OrderTurnaround(Database(spark), open_tables(spark, awkward))
+    job.database.commit(job.initial_tables())
+    counts = []
+    for _ in range(2):
+        job.process(job.tables["order_feed"])
+        counts.append({name: rows.count() for name, rows in job.database.items()})
+    assert counts[0] == counts[1]
+
+
+def test_a_batch_of_one_payment_reads_little_of_the_balances_and_clients(cluster, source_of):
+    values = ["70000", "Giro", "op", "2025-01-01", "5"]
+    source = source_of(client=[{}], insert_queue=[{"target_table": "payment", "vals": values}])
+    tables = dict(open_tables(cluster, source))
+    scattered = F.explode(F.expr("transform(sequence(0L, 199999L), n -> n * 7919 % 200000)"))
+    tables["client"] = stage(tables["client"].withColumn("client_id", scattered))
+    job = ClientBalances(Database(cluster), tables)
+    job.database.commit(job.initial_tables())
+
+    balances = job.apply(tables["insert_queue"]).upsert[job.name].rows
+    assert [(row.client_id, row.balance) for row in balances.collect()] == [(70_000, -5)]
+    batch = frame(cluster, client_id=[70_000])
+    parents = narrowed_to(batch, job.parent_keys["client"], "client_id")
+    assert (70_000,) in parents.collect()
+    assert 0 < rows_scanned(balances) < 45_000 and 0 < rows_scanned(parents) < 45_000
