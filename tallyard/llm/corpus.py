@@ -22,7 +22,11 @@ def read_corpus(spark: SparkSession, source: Source, table: str = "documents") -
     return rows.repartition(cores) if input_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever characters it has."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def packed_columns(names: Sequence[str], without: Sequence[str]) -> Column:
     """A caller's columns as one struct, so that their names cannot clash with working columns."""
-    kept = (name.replace("`", "``") for name in names if name.lower() not in without)
-    return F.struct(*(F.col(f"`{name}`") for name in kept))
+    return F.struct(*(named(name) for name in names if name.lower() not in without))

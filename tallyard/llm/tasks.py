@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import tallyard
+from tallyard.llm.corpus import named
 from tallyard.sources import files
 from tallyard.sources.scratch import scratch_folder
 
@@ -65,13 +66,17 @@ def map_texts(
     names = StructType.fromDDL(added).names
     keep = [name for name in (rows.columns if keep is None else keep) if name.lower() not in names]
 
+    # Kept columns travel under plain names, which can neither clash nor need quoting.
+    plain = [f"kept{n}" for n in range(len(keep))]
+    needed = rows.select(*map(named, keep), F.col("text").cast("string")).toDF(*plain, "text")
+
     def work(batches: Batches) -> Batches:
         for part, texts in text_slices(batches, max_rows):
-            yield pa.record_batch([*part.select(keep).columns, *compute(texts)], keep + names)
+            kept = (part["text" if name == "text" else own] for name, own in zip(keep, plain))
+            yield pa.record_batch([*kept, *compute(texts)], plain + names)
 
-    needed = rows.drop(*(name for name in rows.columns if name not in (*keep, "text")))
-    needed = needed.withColumn("text", F.col("text").cast("string"))
-    return map_batches(needed, work, extended(needed, keep, added))
+    sent = needed.drop(*(own for name, own in zip(keep, plain) if name == "text"))
+    return map_batches(sent, work, extended(needed, plain, added)).toDF(*keep, *names)
 
 
 def text_slices(
