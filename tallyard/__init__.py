@@ -3,6 +3,7 @@
 from tallyard.model import Field, Model, TableSpec
 from tallyard.schema import SALES
 from tallyard.session import build_session
+from tallyard.sources.catalog import register_database
 from tallyard.sources.database import Database
 from tallyard.sources.tables import create_views, open_tables
 
@@ -15,4 +16,5 @@ __all__ = [
     "build_session",
     "create_views",
     "open_tables",
+    "register_database",
 ]

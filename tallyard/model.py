@@ -61,6 +61,11 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def key_columns(self) -> dict[str, str]:
+        """The primary and foreign keys, each with the table whose keys it holds."""
+        return {self.key: self.name} | {field.name: field.parent for field in self.foreign_keys}
+
     @property
     def outward_keys(self) -> list[Field]:
         """The foreign keys that point at other tables."""

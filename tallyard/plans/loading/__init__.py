@@ -1,12 +1,15 @@
 """Build and extend the database from insert scripts, queued inserts and typed tables."""
 
+from tallyard.plans.loading.consolidate import consolidate_databases
 from tallyard.plans.loading.export import export_insert_script
+from tallyard.plans.loading.install import install_database
 from tallyard.plans.loading.queue import (
     append_queued_inserts,
     bind_positional_values,
     coerce_declared_types,
 )
 from tallyard.plans.loading.refresh import full_refresh, list_unused_folders
+from tallyard.plans.loading.replay import replay_quarantined_inserts
 from tallyard.plans.loading.restore import verify_script_restore
 from tallyard.plans.loading.script import (
     assign_identity_keys,
@@ -23,12 +26,15 @@ __all__ = [
     "assign_identity_keys",
     "bind_positional_values",
     "coerce_declared_types",
+    "consolidate_databases",
     "export_insert_script",
     "full_refresh",
+    "install_database",
     "list_unused_folders",
     "parse_insert_script",
     "quarantine_rejected_inserts",
     "rebuild_database",
+    "replay_quarantined_inserts",
     "resume_database_load",
     "script_to_sales_report",
     "strict_load_or_abort",

@@ -162,7 +162,7 @@ def append_batch(
         *entry, fault_column().alias("column_name"), "received_at", "vals"
     )
     additions = {**accepted, INSERT_LOG: verdicts.select(entry), REJECTED_INSERTS: rejected}
-    used = {_last_key_note(name): last_keys[name] + count for name, count in counts.items()}
+    used = {last_key_note(name): last_keys[name] + count for name, count in counts.items()}
     database.commit(database.append_all(additions), used)
 
 
@@ -193,16 +193,21 @@ def _not_yet_in(inserts: DataFrame, database: Database, name: str) -> DataFrame:
     return inserts.join(known, "insert_id", "left_anti")
 
 
-def _last_key_note(table: str) -> str:
+def last_key_note(table: str) -> str:
     return f"last key of {table}"
 
 
+def used_keys(database: Database, table: str) -> int:
+    """The last key that a load or an append has given out, if only to a rejected insert."""
+    loaded = database.notes.get(INSERTS_READ, {}).get(table, 0)
+    return max(loaded, database.notes.get(last_key_note(table), 0))
+
+
 def _last_keys(database: Database, specs: Sequence[TableSpec]) -> Mapping[str, int]:
     """The highest key that each table has used, be it for a stored row or for a rejected one."""
 
     def last_key(spec: TableSpec) -> tuple[str, int]:
         stored = database[spec.name].agg(F.max(spec.key)).first()[0] or 0
-        loaded = database.notes.get(INSERTS_READ, {}).get(spec.name, 0)
-        return spec.name, max(stored, loaded, database.notes.get(_last_key_note(spec.name), 0))
+        return spec.name, max(stored, used_keys(database, spec.name))
 
     return dict(in_parallel(database.spark, last_key, specs))

@@ -70,8 +70,8 @@ STORED_KEYS = "stored(table_name, row_key) AS (\n{}\n)".format(
     "\n    UNION ALL\n".join(f"    SELECT '{s.name}', {s.key} FROM {s.name}" for s in SALES)
 )
 
-_JUDGED_SCRIPT = f"""
-WITH RECURSIVE {_PARSED},
+# Takes parsed(line_id, table_name, well_formed, vals).
+_VERDICTS = f"""
 inserts AS (
     SELECT line_id AS id, *, row_number() OVER (PARTITION BY table_name ORDER BY line_id) AS row_key
     FROM parsed WHERE table_name IN {tuple(SALES.names)}
@@ -101,6 +101,8 @@ resolved AS (
     FROM accepted JOIN cells USING (id, table_name) WHERE table_name = 'order_line' GROUP BY row_key
 )"""
 
+_JUDGED_SCRIPT = f"WITH RECURSIVE {_PARSED}, {_VERDICTS}"
+
 PARSE_INSERT_SCRIPT = f"WITH {_PARSED} FROM parsed"
 
 ASSIGN_IDENTITY_KEYS = f"{_JUDGED_SCRIPT} SELECT line_id, table_name, row_key FROM inserts"
@@ -152,6 +154,56 @@ JOIN accepted c ON c.table_name = 'category' AND c.row_key = try_cast(p.vals[3]
 GROUP BY ALL
 """
 
+_CORRECTED_VALUES = " ".join(
+    f"WHEN table_name = '{spec.name}' AND len(vals) = {len(spec.value_fields)} THEN ["
+    + ", ".join(
+        f"if(length(rtrim({value}, ' ')) > {field.limit}, left({value}, {field.limit}), {value})"
+        if field.limit
+        else {
+            "date": rf"regexp_replace({value}, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1')",
+            "decimal(15,2)": f"replace({value}, ',', '.')",
+        }.get(field.type.simpleString(), value)
+        for place, field in enumerate(spec.value_fields, 1)
+        for value in [f"vals[{place}]"]
+    )
+    + "]"
+    for spec in SALES
+)
+
+REPLAY_QUARANTINED_INSERTS = f"""
+WITH RECURSIVE parsed AS (
+    SELECT * REPLACE (CASE {_CORRECTED_VALUES} ELSE vals END AS vals), vals AS written
+    FROM ({PARSE_INSERT_SCRIPT})
+), {_VERDICTS}
+SELECT line_id, table_name, row_key, vals IS DISTINCT FROM written AS corrected,
+    id NOT IN (FROM rejected) AS admitted
+FROM inserts WHERE id IN ({_JUDGED_SCRIPT} FROM rejected)
+"""
+
+_STORED_REFERENCES = " UNION ALL ".join(
+    f"SELECT '{spec.name}', {spec.key}, {[field.parent for field in spec.foreign_keys]}::VARCHAR[],"
+    f" [{', '.join(field.name for field in spec.foreign_keys)}]::BIGINT[] FROM {spec.name}"
+    for spec in SALES
+)
+
+CONSOLIDATE_DATABASES = f"""{_JUDGED_SCRIPT},
+stored(table_name, row_key, parents, parent_keys) AS ({_STORED_REFERENCES}),
+offsets AS (
+    SELECT table_name, max(row_key) AS shift FROM (
+        SELECT table_name, row_key FROM stored
+        UNION ALL SELECT unnest(parents), unnest(parent_keys) FROM stored
+        UNION ALL SELECT table_name, 0 FROM table_names
+    ) GROUP BY ALL
+), moved AS (
+    SELECT id, list(integer_value + shift ORDER BY place) AS parent_keys
+    FROM cells SEMI JOIN accepted USING (id) JOIN offsets ON offsets.table_name = parent GROUP BY id
+)
+SELECT table_name, row_key, NULL::BIGINT AS script_key, parent_keys FROM stored
+UNION ALL
+SELECT table_name, row_key + shift, row_key, coalesce(parent_keys, [])
+FROM accepted JOIN offsets USING (table_name) LEFT JOIN moved USING (id)
+"""
+
 QUEUED_INSERTS = """inserts AS (
     SELECT DISTINCT insert_id AS id, received_at, target_table AS table_name, vals FROM insert_queue
 )"""

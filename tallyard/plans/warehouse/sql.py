@@ -138,3 +138,45 @@ SELECT order_line_id, order_id, n.client_id, n.order_date, n.delivery_date, n.st
         IS DISTINCT FROM (o.client_id, o.order_date, o.delivery_date, o.status) AS changed
 FROM order_line LEFT JOIN latest n USING (order_id) LEFT JOIN sales_order o USING (order_id)
 """
+
+BUILD_SALES_AGGREGATES = """
+WITH lines AS (
+    SELECT l.*, o.client_id, date_trunc('month', order_date)::DATE AS month, sales_rep_id,
+        office.country AS office_country, category_id
+    FROM order_line l
+    LEFT JOIN product USING (product_id)
+    LEFT JOIN sales_order o USING (order_id)
+    LEFT JOIN client c ON c.client_id = o.client_id
+    LEFT JOIN employee e ON employee_id = sales_rep_id
+    LEFT JOIN office ON office.office_id = e.office_id
+)
+SELECT CASE 0 WHEN grouping(client_id) THEN 'client' WHEN grouping(sales_rep_id) THEN 'rep_month'
+        WHEN grouping(month) THEN 'month' ELSE 'country_category' END AS grouping_name,
+    client_id, month, sales_rep_id, office_country, category_id, count(DISTINCT order_id) AS orders,
+    sum(quantity)::BIGINT AS units, sum(quantity * unit_price::DECIMAL(28, 2)) AS revenue
+FROM lines
+GROUP BY GROUPING SETS (client_id, month, (sales_rep_id, month), (office_country, category_id))
+"""
+
+ARCHIVE_CLOSED_ORDERS = """
+WITH orders AS (
+    SELECT *, status IN ('Entregado', 'Rechazado') AND order_date < '2023-01-01'
+        AND coalesce(delivery_date < '2023-01-01', true) AS archived
+    FROM sales_order
+), entries(client_id, kind, archived, owed) AS (
+    SELECT client_id, 'line', archived,
+        if(status = 'Rechazado', 0, quantity * unit_price::DECIMAL(28, 2))
+    FROM orders JOIN order_line USING (order_id)
+    UNION ALL SELECT client_id, 'order', archived, 0 FROM orders
+    UNION ALL SELECT client_id, 'payment', payment_date < '2023-01-01', -amount FROM payment
+)
+SELECT client_id,
+    count(*) FILTER (archived AND kind = 'order') AS archived_orders,
+    count(*) FILTER (archived AND kind = 'line') AS archived_lines,
+    count(*) FILTER (archived AND kind = 'payment') AS archived_payments,
+    count(*) FILTER (NOT archived AND kind = 'order') AS live_orders,
+    count(*) FILTER (NOT archived AND kind = 'line') AS live_lines,
+    count(*) FILTER (NOT archived AND kind = 'payment') AS live_payments,
+    sum(if(archived, owed, 0)) AS carried_balance, sum(if(archived, 0, owed)) AS live_balance
+FROM entries GROUP BY client_id
+"""

@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     storage, location = _locate(spark, folder)
     return storage.getContentSummary(location).getLength()

@@ -277,3 +277,16 @@ def test_a_large_order_against_no_credit_at_all_is_unusual(spark, source_of):
     )
     ranked = learning.detect_unusual_orders(spark, source).select("rank", "order_id", "unusual")
     assert rows_of(ranked) == [(1, 1, True), (2, 2, True), (3, 3, False), (4, 4, False)]
+
+
+def test_churn_is_ranked_well_and_calibrated_without_seeing_the_year(spark, sample):
+    scored = learning.predict_client_churn(spark, sample).toPandas().sort_values("client_id")
+    gone, ranks = scored.churned.to_numpy(), scored.churn_probability.rank().to_numpy()
+    area_under_curve = (ranks[gone].mean() - (gone.sum() + 1) / 2) / (~gone).sum()
+    assert len(scored) >= 500 and area_under_curve >= 0.74
+    assert scored.churn_probability.mean() == pytest.approx(gone.mean(), abs=0.15)
+
+    unsold = "if(year(order_date) < 2024, status, 'Rechazado')"
+    tables = altered(spark, sample, "sales_order", status=unsold)
+    blind = learning.predict_client_churn(spark, tables)
+    assert [row[2] for row in rows_of(blind)] == pytest.approx(list(scored.churn_probability))

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard import SALES, Database, open_tables
+from tallyard import SALES, Database, open_tables, register_database
 from tallyard.functions.literals import to_insert
 from tallyard.operators.membership import KeySet
 from tallyard.plans import loading
@@ -297,3 +297,48 @@ def test_an_export_leaves_one_script_and_removes_only_what_this_run_wrote(
     assert [row.folder for row in loading.list_unused_folders(spark, target).collect()] == [
         f"{target}/_replaced"
     ]
+
+
+def test_an_installed_database_opens_by_name_and_leaves_foreign_files(spark, target):
+    script = [line.replace("INTO payment", "INTO Pago") for line in FAULTY_SCRIPT]
+    source = {"dump_line": lines_of(spark, script)}
+    register_database(Database(spark, target).publish({"pago": frame(spark, n=[1])}), "shop")
+    frame(spark, n=[7]).write.saveAsTable("shop.foreign_table")
+    report = loading.install_database(spark, source, target, "shop", {"Pago": "payment"})
+    assert {row.table_name for row in report.collect()} == {*SALES.names[:-1], "pago"}
+    assert rows_of(spark.sql("SELECT * FROM shop.order_line"))[:2] == GOOD_LINES
+    assert spark.table("shop.pago").schema == SALES["payment"].schema
+    assert Database(spark, target).unused_folders() == []
+    assert rows_of(spark.read.parquet(f"{target}/catalog/foreign_table")) == [(7,)]
+
+
+def test_a_consolidation_moves_keys_past_orphans_and_happens_once(spark, source_of, target):
+    source = source_of(dump_line=script_lines(*FAULTY_SCRIPT), order_line=[{"order_id": 50}])
+    first = rows_of(loading.consolidate_databases(spark, source, target))
+    assert rows_of(loading.consolidate_databases(spark, source, target)) == first
+    database = Database(spark, target)
+    lines = database["order_line"].select("order_line_id", "order_id", "product_id", "quantity")
+    assert rows_of(lines) == [(1, 50, 1, 1), (2, 51, 2, 3), (3, 51, 2, 3), (5, 51, 2, 9)]
+    assert ("sales_order", 1, 51) in rows_of(database["consolidated_keys"].drop("script_id"))
+    refused = database["consolidation_quarantine"].select("line_id", "reason")
+    assert rows_of(refused) == [(12, "type"), (13, "rejected_parent")]
+
+
+def test_a_replay_admits_corrected_inserts_with_their_children_once(spark, target):
+    script = [
+        *(line.replace("2024-02-30", "28/02/2024") for line in FAULTY_SCRIPT),
+        "INSERT INTO payment VALUES (9,'Giro','op-2','2024-03-02','1,5');",
+    ]
+    load_script(lines_of(spark, script), Database(spark, target))
+    assert rows_of(loading.replay_quarantined_inserts(spark, {}, target)) == [
+        (12, "sales_order", 2, True, True),
+        (13, "order_line", 3, False, True),
+        (15, "payment", 2, True, False),
+    ]
+    replayed = contents(Database(spark, target))
+    assert [line[:2] for line in replayed["order_line"]] == [(1, 1), (2, 1), (3, 2), (4, 1)]
+    assert str(replayed["sales_order"][1][1]) == "2024-02-28"
+    (refused,) = replayed["quarantine"]
+    assert refused[4:] == ("missing_parent", "client_id", script[-1])
+    loading.replay_quarantined_inserts(spark, {}, target)
+    assert contents(Database(spark, target)) == replayed

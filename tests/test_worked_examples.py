@@ -233,3 +233,21 @@ def test_a_merged_firm_gets_the_orders_and_payments_of_all_its_rows(spark, sourc
     assert rows_of(merged["client_entities"]) == [(1, 1), (2, 2), (3, 1), (4, 1)]
     assert [order[-1] for order in rows_of(merged["sales_order"])] == [1, 2, 9, 1]
     assert rows_of(merged["payment"].select("client_id", "amount")) == [(1, 8), (2, 6)]
+
+
+def test_a_later_cutoff_adds_to_the_archive_and_a_rerun_changes_nothing(spark, shop, target):
+    def first_client(cutoff: str) -> tuple:
+        return rows_of(JOBS["archive_closed_orders"](spark, shop, target, cutoff))[0]
+
+    assert first_client("2024-01-02") == (1, 0, 0, 2, 2, 3, 0, -20, 41)
+    assert first_client("2024-01-03") == first_client("2024-01-03") == (1, 1, 2, 2, 1, 1, 0, 5, 16)
+    keys = {name: [row[0] for row in rows_of(t)] for name, t in Database(spark, target).items()}
+    assert (keys["archived_sales_order"], keys["sales_order"]) == ([1, 3], [2, 4])
+    assert (keys["archived_order_line"], keys["order_line"]) == ([1, 2, 4], [3, 5, 6])
+
+
+def test_each_grouping_is_a_table_of_its_own(spark, shop, target):
+    for by in (["status"], ["supplier"]):
+        JOBS["build_sales_aggregates"](spark, shop, target, {"choice": by})
+    written = Database(spark, target)["sales_by_choice"]
+    assert rows_of(written) == [(None, 2, 0, 2), ("Sol", 4, 7, 52)]
