@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tallyard.jobs import JOBS
 from tallyard.operators.constraints import ConstraintError
@@ -14,10 +14,12 @@ from tallyard.plans.warehouse.star import ReconciliationError
 from tallyard.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "tallyard"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -39,9 +41,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "tallyard",
+) -> int:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options.pop("output")
     try:
         result = job(build_session(), **options)
     except (ConstraintError, ReconciliationError) as refusal:
