@@ -221,9 +221,10 @@ def _groups(rows: DataFrame, group_bytes: int) -> DataFrame:
 
     parts = F.ceil(F.sum("size") / group_bytes).alias("parts")
     shared = prefixes.groupBy("prefix", "depth").agg(parts, F.count("*").alias("conversations"))
-    shared = shared.where("conversations > 1 AND (depth = 0 OR parts > 1)").select("prefix", "parts")
+    shared = shared.where("conversations > 1 AND (depth = 0 OR parts > 1)")
+    shared = KeySet(stage(shared.select("prefix", "parts")), "prefix")
     group = F.max_by(F.xxhash64("prefix", F.pmod("below", "parts")), "depth").alias("group")
-    return stage(KeySet(stage(shared), "prefix").join(prefixes).groupBy("key").agg(group))
+    return stage(shared.join(prefixes).groupBy("key").agg(group))
 
 
 def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:

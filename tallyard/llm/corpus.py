@@ -16,9 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPREAD_BYTES_PER_CORE = 4 << 20
 
 
-def read_corpus(spark: SparkSession, source: Source, table: str = "documents") -> DataFrame:
-    """All rows of ``documents`` (doc_id, text, lang, source, n_chars) or of another text table."""
-    rows, cores = open_tables(spark, source)[table], spark.sparkContext.defaultParallelism
+def read_corpus(spark: SparkSession, source: Source) -> DataFrame:
+    """All rows of ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    rows, cores = open_tables(spark, source)["documents"], spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * SPREAD_BYTES_PER_CORE else rows
 
 

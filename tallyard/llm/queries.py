@@ -1,4 +1,4 @@
-"""The operators applied to the whole ``documents`` table of a source, with production settings."""
+"""The operators applied to the whole tables of a source, with production settings."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm.chat import prefix_trees
 from tallyard.llm.corpus import read_corpus
 from tallyard.llm.language import fit_language_model, identify_languages
 from tallyard.llm.matrices import write_token_matrices
@@ -16,8 +17,23 @@ from tallyard.llm.packing import pack_documents
 from tallyard.llm.pii import BASE_PATTERNS, find_personal_data
 from tallyard.llm.quality import judge_quality
 from tallyard.llm.secrets import BASE_DETECTORS, COPIED, LIVE, scan_secrets
+from tallyard.llm.simhash import count_neighbours, fingerprint_texts
 from tallyard.llm.spans import listed
-from tallyard.sources.tables import Source
+from tallyard.sources.scratch import stage
+from tallyard.sources.tables import Source, open_tables
+
+__all__ = [
+    "conversation_trees",
+    "document_fingerprints",
+    "document_languages",
+    "document_quality",
+    "near_duplicate_groups",
+    "packed_sequences",
+    "personal_data_findings",
+    "secret_findings",
+    "source_mixture",
+    "token_id_matrices",
+]
 
 # The house mix. Documents carry no domain, so the recipe says which sources make up each.
 LANGUAGE_WEIGHTS = {"en": 45, "de": 18, "es": 17, "fr": 18, OTHER: 2}
@@ -40,6 +56,12 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     return identify_languages(docs, model, keep=["doc_id", "held_out"])
 
 
+def document_fingerprints(spark: SparkSession, source: Source, radius: int = 3) -> DataFrame:
+    """Every document's fingerprint, and how many others lie within ``radius`` bits of it."""
+    prints = stage(fingerprint_texts(read_corpus(spark, source)))
+    return count_neighbours(prints, radius, blocks=radius + 3)
+
+
 def document_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's main counts, its probability of being good, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -82,6 +104,11 @@ def _count(spans: Column, field: str, value: str) -> Column:
     return F.size(matching).cast("long").alias(f"n_{value}")
 
 
+def conversation_trees(spark: SparkSession, source: Source) -> DataFrame:
+    """All conversations as prefix trees of tokens, with positions, attention and loss weights."""
+    return prefix_trees(open_tables(spark, source)["conversations"])
+
+
 def token_id_matrices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write all documents as packed matrices of 4,096 token ids a row, and return those rows."""
     return write_token_matrices(read_corpus(spark, source), target)

@@ -32,13 +32,13 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 def test_shared_turns_come_once_with_their_positions_and_ancestors(spark, token_ids):
     system, ask, other = ("system", "be brief"), ("user", "hi"), ("user", "yo")
     yes, no = ("assistant", "yes"), ("assistant", "no way")
-    chats = [[system, ask, yes], [system, ask, no], [system, other, yes], [system], [system, ask, no]]
+    chats = [[system, *rest] for rest in ([ask, yes], [ask, no], [other, yes], [], [ask, no])]
     trees = prefix_trees(table_of(spark, numbered([*chats, [ask, yes]])[::-1])).collect()
     assert sorted(len(tree.conversations) for tree in trees) == [1, 5]
     tree = max(trees, key=lambda tree: len(tree.nodes))
 
     def ids(turns: list[tuple]) -> list[int]:
-        parts = ((token_ids(f"{role}\n", BYTE_BPE), token_ids(text, BYTE_BPE)) for role, text in turns)
+        parts = ([token_ids(t, BYTE_BPE) for t in (role + "\n", text)] for role, text in turns)
         return [token for head, body in parts for token in [50257, *head, *body, 50258, 198]]
 
     assert tree.token_ids == ids([system, ask, no, yes, other, yes])

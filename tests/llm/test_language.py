@@ -73,7 +73,8 @@ def test_identified_documents_stay_with_their_language(spark, model):
     docs = documents(spark, [*ODD_ROWS[:4], ODD_ROWS[8], prose(30, 0, "es"), "漢字"], clashing=True)
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "lang", "score")) == {(8, "en", "mine"): 1, (5, "es", "mine"): 1}
+    expected = [(8, "en", "mine"), (5, "es", "mine")]
+    assert bag(kept.select("doc_id", "lang", "score")) == bag(expected)
 
 
 def test_one_language_or_none_to_learn_from(spark):

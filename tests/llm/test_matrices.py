@@ -40,13 +40,14 @@ def segments_in(folder: str, capacity: int) -> list[tuple]:
     return found
 
 
-def test_the_written_sample_decodes_to_its_texts(spark, sample, sample_documents, tokenizers, target):
+def test_the_sample_decodes_to_its_texts(spark, sample, sample_documents, tokenizers, target):
     rows = token_id_matrices(spark, sample, target).count()
     ids = {row["doc_id"]: [] for row in sample_documents}
     for doc_id, _, piece in sorted(segments_in(target, 4096)):
         ids[doc_id] += piece
     for row in sample_documents:
-        assert tokenizers[BYTE_BPE].decode(ids[row["doc_id"]], False) == row["text"] + "<|endoftext|>"
+        decoded = tokenizers[BYTE_BPE].decode(ids[row["doc_id"]], skip_special_tokens=False)
+        assert decoded == row["text"] + "<|endoftext|>"
     assert sum(map(len, ids.values())) / (rows * 4096) > 0.99
 
 

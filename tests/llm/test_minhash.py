@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from tallyard.llm.minhash import (
     permutations,
 )
 from tallyard.llm.queries import near_duplicate_groups
+from tallyard.llm.sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import ODD_ROWS, WORDS, bag, completed, documents, prose
 
 
@@ -58,7 +60,10 @@ def test_a_signature_is_the_minimum_under_each_shift_and_estimates_similarity():
 
 
 def test_the_sample_has_the_groups_that_all_pairs_give(spark, sample, sample_documents):
-    assert bag(near_duplicate_groups(spark, sample)) == bag(all_pairs_groups(sample_documents, 4))
+    in_sql = duckdb.read_parquet(f"{sample}/documents.parquet")
+    in_sql = in_sql.query("documents", NEAR_DUPLICATE_GROUPS).fetchall()
+    expected = all_pairs_groups(sample_documents, 4)
+    assert bag(near_duplicate_groups(spark, sample)) == bag(expected) == bag(in_sql)
 
 
 def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(cluster, monkeypatch):

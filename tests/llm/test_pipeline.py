@@ -10,8 +10,8 @@ from tests.llm.support import DOCUMENTS, ODD_ROWS, SYLLABLES, bag, documents, pr
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, token_ids):
     clean = [
-        {"doc_id": 100 + n, "text": prose(90, 100 + n, lang), "lang": lang, "source": f"src{n % 19}"}
-        for n, lang in enumerate([*SYLLABLES] * 20)
+        {"doc_id": n, "text": prose(90, n, lang), "lang": lang, "source": f"src{n % 19}"}
+        for n, lang in enumerate([*SYLLABLES] * 20, 100)
     ]
     near_copy = {**clean[0], "doc_id": 200, "text": clean[0]["text"] + " ende"}
     private = {"doc_id": 201, "text": prose(90, 7) + " ann@mail.example"}

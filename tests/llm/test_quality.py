@@ -8,7 +8,15 @@ import pytest
 from tallyard.llm.label_model import LabelModel, fit_label_model
 from tallyard.llm.quality import judge_quality, measure_texts
 from tallyard.llm.queries import document_quality
-from tests.llm.support import ODD_ROWS, WORDS, assert_runs_no_python, bag, completed, documents, prose
+from tests.llm.support import (
+    ODD_ROWS,
+    WORDS,
+    assert_runs_no_python,
+    bag,
+    completed,
+    documents,
+    prose,
+)
 from tests.support import frame, plan_of
 
 

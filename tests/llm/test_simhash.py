@@ -44,7 +44,7 @@ def test_fingerprints_are_the_weighted_votes_of_all_terms(cluster):
 
 def test_distance_grows_with_the_edit():
     words = [f"{word}{n % 7}" for n, word in enumerate(prose(4000, 0).split())]
-    prints = [plain_fingerprint(" ".join(words[start : start + 2000])) for start in (0, 5, 700, 2000)]
+    prints = [plain_fingerprint(" ".join(words[n : n + 2000])) for n in (0, 5, 700, 2000)]
     slight, third, unrelated = (distance(prints[0], other) for other in prints[1:])
     assert slight <= 3 < third < unrelated
 
