@@ -3,10 +3,10 @@
 Enough links are found to connect the same sets as all similar pairs in all buckets would. Three
 steps settle ever fewer sets at an ever higher price:
 
-1. Every set is compared with one *pivot*, the most central set in any of its buckets. That joins a
-   huge group of near copies with one comparison each.
-2. In buckets that are still divided, a set with too many shingles of its own cannot reach the
-   threshold with anything. That clears the crowds which a common passage gathers.
+1. Every bucket has a most central set. A set is compared with two of those: the most central of
+   all, and the one that it meets most often. That joins a huge group of near copies at once.
+2. In buckets that are still divided, only the shingles that a known group shares with other sets
+   can link it to them. Too few of those clear the crowds which a common passage gathers.
 3. What is left is cut into blocks of bounded size, and two blocks are compared in a task if they
    share a bucket in which something is undecided.
 """
@@ -30,10 +30,10 @@ BLOCK_SHINGLES, SET_OVERHEAD = 1 << 17, 1 << 10
 
 
 def colliding(sketches: DataFrame) -> DataFrame:
-    """Of ``node, buckets``, the nodes that share a bucket: ``node, buckets, weight, pivot``.
+    """Of rows of ``node, buckets``, those that share a bucket, with only their shared buckets.
 
-    Only the shared buckets stay, and ``weight`` is the sum of their sizes. The ``pivot`` is the
-    heaviest node in any of them, which may be the node itself.
+    ``weight`` is the sum of those buckets' sizes. The ``pivot`` is the heaviest node in any of
+    them, and the ``nearest`` is the heaviest in most of them. Either may be the node itself.
     """
     entries = sketches.select("node", F.explode("buckets").alias("bucket"))
     shared = KeySet(stage(entries.groupBy("bucket").count().where("count > 1")), "bucket")
@@ -43,19 +43,24 @@ def colliding(sketches: DataFrame) -> DataFrame:
     entries = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
     heaviest = entries.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("heaviest"))
     pivot = F.max("heaviest")["node"].alias("pivot")
-    return nodes.join(lookup(entries, heaviest, "bucket").groupBy("node").agg(pivot), "node")
+    nearest = F.mode("heaviest.node", deterministic=True).alias("nearest")
+    chosen = lookup(entries, heaviest, "bucket").groupBy("node").agg(pivot, nearest)
+    return nodes.join(chosen, "node")
 
 
 def verified_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between the nodes of :func:`colliding`, given with their ``shingles``."""
-    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("others"))
-    pivots = pivots.join(sets.select("pivot").distinct(), "pivot", "left_semi")
+    pairs = sets.withColumn("other", F.explode(F.array_distinct(F.array("pivot", "nearest"))))
+    others = sets.select("node", "shingles").toDF("other", "others")
+    others = others.join(pairs.where("other != node").select("other").distinct(), "other")
     common, size = F.size(F.array_intersect("shingles", "others")), F.size("shingles").cast("long")
     similar = common.cast("long") * (100 + percent) >= (size + F.size("others")) * percent
     # Nodes with one label are known to be connected.
-    label = F.when(similar, F.col("pivot")).otherwise(F.col("node")).alias("label")
-    compared = lookup(sets, pivots, "pivot")
-    nodes = stage(compared.select("node", "buckets", "weight", "pivot", size.alias("size"), label))
+    is_link = similar & (F.col("other") != F.col("node"))
+    joined = F.max_by("other", F.when(is_link, F.col("other") == F.col("pivot")))
+    compared = lookup(pairs, others, "other").withColumn("size", size)
+    nodes = compared.groupBy("node", "buckets", "weight", "pivot", "size")
+    nodes = stage(nodes.agg(F.coalesce(joined, "node").alias("label")))
     links = nodes.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b"))
 
     undecided = _undecided(nodes, sets, percent)
@@ -66,27 +71,33 @@ def verified_links(sets: DataFrame, percent: int) -> DataFrame:
 
 def _undecided(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """A row per node and bucket in which the node may still link to another label."""
-    entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    divided = (F.min("label") != F.max("label")).alias("divided")
-    buckets = entries.groupBy("bucket").agg(divided, F.min("size").alias("smallest"))
-    entries = stage(lookup(entries, buckets.where("divided").drop("divided"), "bucket", "inner"))
-
-    rivals = KeySet(stage(entries.select("node").distinct()), "node").possible(sets)
-    shingles = rivals.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = shingles.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-    most_common = F.col("size") - F.coalesce("own", F.lit(0))
+    entries = _in_divided_buckets(nodes.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+
+    rivals = KeySet(stage(entries.select("node", "label").distinct()), "node").join(sets)
+    held = rivals.select("label", F.explode("shingles").alias("shingle")).distinct()
+    holders = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n"))
+    own = holders.where("n = 1").selectExpr("label", "-1 AS n")
+    shared = held.selectExpr("label", "1 AS n").union(own).groupBy("label").agg(F.sum("n"))
+
+    most_common = F.least("size", "shared")
     least_total = F.col("size") + F.greatest("smallest", most_common)
     can_link = most_common * (100 + percent) >= least_total * percent
-    return stage(lookup(entries, own, "node").where(can_link).drop("own", "smallest"))
+    hopeful = lookup(entries, shared.toDF("label", "shared"), "label").where(can_link)
+    return _in_divided_buckets(stage(hopeful.drop("shared", "smallest", "main")))
+
+
+def _in_divided_buckets(entries: DataFrame) -> DataFrame:
+    """Keep the buckets with several labels, and add their ``smallest`` size and ``main`` label."""
+    buckets = entries.groupBy("bucket").agg(
+        (F.min("label") != F.max("label")).alias("divided"),
+        F.min("size").alias("smallest"),
+        F.max_by("label", F.struct("weight", "node")).alias("main"),
+    )
+    return stage(lookup(entries, buckets.where("divided").drop("divided"), "bucket", "inner"))
 
 
 def _compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the nodes outside each bucket's main label with all the others in the bucket."""
-    main = F.max_by("label", F.struct("weight", "node")).alias("main")
-    buckets = entries.groupBy("bucket").agg(main, (F.min("label") != F.max("label")).alias("open"))
-    entries = stage(lookup(entries, buckets.where("open").drop("open"), "bucket", "inner"))
-
     # Nodes with one pivot tend to share buckets, so they share blocks. Those that joined the pivot
     # are kept apart from the others, because their blocks need not meet each other.
     home = F.xxhash64("pivot", F.col("label") == F.col("pivot")).alias("home")

@@ -81,18 +81,13 @@ def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(cluster, monkeypat
 
 
 def test_near_copies_and_a_common_passage_are_settled_without_blocks(spark, monkeypatch):
-    compare_blocks, links = jaccard._compare_blocks, []
-
-    def counting(entries, *arguments):
-        links.append(entries.where("label != pivot").count())
-        return compare_blocks(entries, *arguments)
-
-    monkeypatch.setattr(jaccard, "_compare_blocks", counting)
+    monkeypatch.delattr(jaccard, "_compare_blocks")
     random, original = Random(2), prose(200, 0)
     copies = [edited(original, edits, random) for edits in [0, *[1, 2, 3, 9] * 100]]
     passage = [f"{prose(60, n)} {prose(100, 1)}" for n in range(10, 300)]
-    groups = near_duplicates(documents(spark, copies + passage))
-    assert groups.where("component_id = 0").count() == 301 and not any(links)
+    twins = [f"Re: {text}" for text in passage[:100]]
+    groups = bag(near_duplicates(documents(spark, copies + passage + twins)).select("component_id"))
+    assert Counter(groups.values()) == {301: 1, 2: 100, 1: 290}
 
 
 def test_odd_rows_have_a_group_each_and_one_row_of_a_group_stays(spark):
