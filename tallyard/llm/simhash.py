@@ -6,8 +6,10 @@ for Web Crawling" (2007).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # logarithm of its count. Both factors saturate, so that no single term outvotes a text.
 LENGTH_MASK, COUNT_STEPS = 15, 6
 
-# A crowded bucket is cut into tiles of about this many fingerprints.
-TILE = 128
+# A bucket is compared in tiles of about so many fingerprints, and split first if it is crowded.
+TILE, CROWDED = 128, 8192
 
 
 def fingerprint_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -92,48 +94,80 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), BITS // 4, "0")
 
 
-def table_masks(radius: int, blocks: int) -> list[int]:
-    """For each table, the bits of the blocks that its permutation brings to the front.
+class Table(NamedTuple):
+    """The bits of the blocks that a table's permutation brings to the ``front``.
 
-    Fingerprints within ``radius`` differ in at most as many blocks, so with a table for each choice
-    of the other blocks they agree on the front of at least one.
+    ``passed`` are the blocks that it passes over on the way. Of the tables that find a pair, only
+    the first passes over nothing but blocks in which the two differ.
     """
-    if not 0 <= radius < blocks <= BITS:
-        raise ValueError("The radius must be below the number of blocks, and that at most 64")
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
-    parts = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    masks = map(sum, combinations(parts, blocks - radius))
-    return [mask - (1 << BITS) * (mask >> BITS - 1) for mask in masks]
+
+    front: int = 0
+    passed: tuple[int, ...] = ()
+
+    def refined(self, radius: int, blocks: int) -> list[Table]:
+        """Cut the other bits into blocks, and make a table for each choice of all but ``radius``.
+
+        Close fingerprints differ in at most ``radius`` blocks, so they agree on some choice.
+        """
+        if not 0 <= radius < blocks:
+            raise ValueError("The radius must be below the number of blocks")
+        signed_bits = [1 << place for place in range(BITS - 1)] + [-1 << BITS - 1]
+        free = [bit for bit in signed_bits if not bit & self.front]
+        edges = (len(free) * block // blocks for block in range(blocks + 1))
+        parts = [sum(free[start:end]) for start, end in pairwise(edges)]
+        return [
+            Table(
+                self.front + sum(parts[block] for block in chosen),
+                self.passed + tuple(parts[b] for b in range(chosen[-1]) if b not in chosen),
+            )
+            for chosen in combinations(range(blocks), blocks - radius)
+        ]
 
 
 def close_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """Every pair of the distinct ``fingerprint`` values within ``radius``, once: ``a < b``.
 
     The default makes 20 tables with fronts of about 32 bits, which suits tens of billions of
-    documents. Only fingerprints with the same front in a table are compared, and a pair is reported
-    by the first table that finds it. A crowded bucket is compared tile by tile in many tasks.
+    documents. Only fingerprints with the same front in a table are compared. A crowded bucket gets
+    tables of its own over its remaining bits; that leaves about 16 bits free, and so bounds every
+    bucket. Large ones are compared tile by tile, in many tasks.
     """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, blocks)))
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    front = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    entries = entries.withColumn("bucket", F.xxhash64("mask", front))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = stage(shared.select("bucket", F.ceil(F.col("count") / TILE).alias("tiles")))
-    entries = stage(KeySet(shared, "bucket").join(entries))
-
-    own = F.pmod(F.xxhash64("fingerprint"), "tiles")
-    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    keys, tasks = ["mask", "bucket", "row", "column"], shuffle_partitions(entries.sparkSession)
-    left = entries.select("mask", "bucket", own, every, "fingerprint").toDF(*keys, "a")
-    right = entries.select("mask", "bucket", every, own, "fingerprint").toDF(*keys, "b")
-    pairs = left.repartition(tasks, *keys).join(right, keys)
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    found_by = (F.when(differing.bitwiseAND(m) == 0, m) for m in table_masks(radius, blocks))
-    is_close = (F.col("a") < F.col("b")) & (distance("a", "b") <= radius)
-    pairs = pairs.where(is_close & (F.col("mask") == F.coalesce(*found_by)))
+    first = Table().refined(radius, blocks)
+    every = first + [finer for table in first for finer in table.refined(radius, blocks)]
+    described = F.lit(json.dumps([table._asdict() for table in every]))
+    table = F.from_json(described, "array<struct<front long, passed array<long>>>")[F.col("table")]
+
+    def in_shared_buckets(rows: DataFrame, lowest_table: Column) -> DataFrame:
+        numbers = F.sequence(lowest_table, lowest_table + len(first) - 1)
+        rows = rows.select("fingerprint", F.explode(numbers).alias("table"))
+        front = F.col("fingerprint").bitwiseAND(table.front)
+        rows = rows.withColumn("bucket", F.xxhash64("table", front))
+        shared = stage(rows.groupBy("bucket").count().where("count > 1"))
+        return stage(KeySet(shared, "bucket").join(rows))
+
+    entries, is_crowded = in_shared_buckets(fingerprints, F.lit(0)), F.col("count") > CROWDED
+    if not entries.where(is_crowded).isEmpty():
+        split = in_shared_buckets(entries.where(is_crowded), (F.col("table") + 1) * len(first))
+        entries = entries.where(~is_crowded).union(split)
+
+    pairs = _meet_in_tiles(entries).where("a < b").where(distance("a", "b") <= radius)
+    for n in range(2 * radius):
+        in_block = F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.get(table.passed, n))
+        pairs = pairs.where(~in_block.eqNullSafe(0))
     return pairs.select("a", "b", distance("a", "b").alias("distance"))
 
 
+def _meet_in_tiles(entries: DataFrame) -> DataFrame:
+    """Join each bucket with itself on a grid, so that no key holds more than two tiles."""
+    tiles = F.ceil(F.col("count") / TILE)
+    own = F.pmod(F.xxhash64("fingerprint"), tiles)
+    every = F.explode(F.sequence(F.lit(0), tiles - 1))
+    keys, tasks = ["table", "bucket", "row", "column"], shuffle_partitions(entries.sparkSession)
+    left = entries.select("table", "bucket", own, every, "fingerprint").toDF(*keys, "a")
+    right = entries.select("table", "bucket", every, own, "fingerprint").toDF(*keys, "b")
+    return left.repartition(tasks, *keys).join(right, keys)
+
+
 def count_neighbours(rows: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """To stored rows with ``doc_id`` and ``fingerprint``, add ``n_near`` and ``first_near_id``.
 

@@ -59,6 +59,7 @@ def crowded_fingerprints() -> list[int]:
 @pytest.mark.parametrize("radius, blocks", [(3, 6), (5, 7)])
 def test_the_tables_find_every_close_pair_once(spark, monkeypatch, radius, blocks):
     monkeypatch.setattr(simhash, "TILE", 16)
+    monkeypatch.setattr(simhash, "CROWDED", 40)
     values = sorted(set(crowded_fingerprints()))
     expected = [(a, b, d) for a, b in combinations(values, 2) if (d := distance(a, b)) <= radius]
     pairs = close_pairs(frame(spark, fingerprint=values), radius, blocks)
@@ -81,4 +82,4 @@ def test_neighbours_are_counted_with_their_copies(cluster):
 def test_no_documents_give_no_rows(spark):
     assert count_neighbours(fingerprint_texts(documents(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="radius"):
-        simhash.table_masks(radius=4, blocks=4)
+        simhash.Table().refined(radius=4, blocks=4)
