@@ -20,7 +20,7 @@ MAX_WORDS = 1 << 22
 # A batch's keys are located to cells of this width, and read as at most so many ranges.
 CELL_BITS, MAX_CELLS, MAX_RANGES = 10, 4096, 32
 
-WORD, BITS = "_bloom_word", "_bloom_bits"
+WORD, BITS, PASSES = "_bloom_word", "_bloom_bits", "_bloom_passes"
 
 
 class KeySet:
@@ -63,10 +63,17 @@ class KeySet:
         doubtful = lookup(self.possible(rows), self.keys, self.key, "left_anti", like=rows)
         return self._filter(rows, passing=False).unionByName(doubtful)
 
-    def _filter(self, rows: DataFrame, passing: bool) -> DataFrame:
+    def flag_possible(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add ``flag``, which is true for the :meth:`possible` rows and false for the others."""
+        if self.words is None:
+            members = F.broadcast(self.keys.select(self.key, F.lit(True).alias(flag)).distinct())
+            return rows.join(members, self.key, "left").withColumn(flag, F.isnotnull(flag))
         passes = F.isnotnull(self.key) & F.col(BITS).bitwiseAND(self.mask).eqNullSafe(self.mask)
         probed = rows.join(self.words, self.word == F.col(WORD), "left")
-        return probed.where(passes if passing else ~passes).drop(WORD, BITS)
+        return probed.withColumn(flag, passes).drop(WORD, BITS)
+
+    def _filter(self, rows: DataFrame, passing: bool) -> DataFrame:
+        return self.flag_possible(rows, PASSES).where(F.col(PASSES) == passing).drop(PASSES)
 
 
 def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

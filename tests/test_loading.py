@@ -14,10 +14,12 @@ from tallyard.functions.literals import to_insert
 from tallyard.operators.membership import KeySet
 from tallyard.plans import loading
 from tallyard.plans.loading import export as export_module
+from tallyard.plans.loading import loader
 from tallyard.plans.loading.loader import KeyedScript, ScriptRefused, load_script
 from tallyard.plans.loading.queue import append_batch
 from tallyard.schema import SPANISH_TABLE_NAMES
 from tallyard.sources import files as files_module
+from tallyard.sources.scratch import checkpoint
 from tallyard.sources.script import read_script
 from tests.support import Crash, frame, rows_of, rows_shuffled, script_lines
 
@@ -248,9 +250,14 @@ def test_bound_rows_are_staged_once_and_the_others_set_aside(spark, source_of, t
     }
 
 
-def test_after_keying_only_possible_rejects_are_shuffled(cluster):
-    lines = lines_of(cluster, FAULTY_SCRIPT + [GOOD_SCRIPT[8]] * 3000)
-    script = KeyedScript(lines)
+def test_after_keying_only_possible_rejects_are_shuffled(cluster, monkeypatch):
+    def checkpoint_of_few(rows):
+        rows.collect()
+        assert rows_shuffled(rows) < 100
+        return checkpoint(rows)
+
+    script = KeyedScript(lines_of(cluster, FAULTY_SCRIPT + [GOOD_SCRIPT[8]] * 3000))
+    monkeypatch.setattr(loader, "checkpoint", checkpoint_of_few)
     quarantine = script.quarantine()
     assert len(quarantine.collect()) == 2 and rows_shuffled(quarantine) < 100
     rejected = KeySet(frame(cluster, line_id=[12, 13]), "line_id")
