@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources import files
 
+# The size that Spark assumes of rows about which it knows nothing.
+UNKNOWN_BYTES = 2**63 - 1
+
 _run_folders: dict[str, str] = {}
 _lock = Lock()
 
@@ -46,8 +49,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping partitions and row order."""
-    _run_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    _run_folder(spark)
+    saved = rows.checkpoint()
+    leaf = saved._jdf.logicalPlan()
+    if leaf.stats().sizeInBytes() <= UNKNOWN_BYTES:
+        return saved
+    # A checkpoint inherits its size estimate, and joins multiply estimates. In a loop the number
+    # would double its digits with every pass, until planning takes longer than the work.
+    plain = spark._jsparkSession.internalCreateDataFrame(leaf.rdd(), leaf.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
