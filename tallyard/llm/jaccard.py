@@ -44,8 +44,8 @@ def colliding(sketches: DataFrame) -> DataFrame:
     heaviest = entries.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("heaviest"))
     pivot = F.max("heaviest")["node"].alias("pivot")
     nearest = F.mode("heaviest.node", deterministic=True).alias("nearest")
-    chosen = lookup(entries, heaviest, "bucket").groupBy("node").agg(pivot, nearest)
-    return nodes.join(chosen, "node")
+    ranked = lookup(entries, heaviest, "bucket")
+    return ranked.groupBy("node").agg(buckets, F.max("weight").alias("weight"), pivot, nearest)
 
 
 def verified_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -66,14 +66,15 @@ def verified_links(sets: DataFrame, percent: int) -> DataFrame:
     undecided = _undecided(nodes, sets, percent)
     if undecided.isEmpty():
         return links
-    return links.union(_compare_blocks(undecided, sets, percent))
+    return links.union(_compare_blocks(stage(undecided), sets, percent))
 
 
 def _undecided(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """A row per node and bucket in which the node may still link to another label."""
-    entries = _in_divided_buckets(nodes.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+    entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    entries = stage(_in_divided_buckets(entries))
 
-    rivals = KeySet(stage(entries.select("node", "label").distinct()), "node").join(sets)
+    rivals = sets.join(entries.groupBy("node").agg(F.min("label").alias("label")), "node")
     held = rivals.select("label", F.explode("shingles").alias("shingle")).distinct()
     holders = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n"))
     own = holders.where("n = 1").selectExpr("label", "-1 AS n")
@@ -93,7 +94,7 @@ def _in_divided_buckets(entries: DataFrame) -> DataFrame:
         F.min("size").alias("smallest"),
         F.max_by("label", F.struct("weight", "node")).alias("main"),
     )
-    return stage(lookup(entries, buckets.where("divided").drop("divided"), "bucket", "inner"))
+    return lookup(entries, buckets.where("divided").drop("divided"), "bucket", "inner")
 
 
 def _compare_blocks(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
