@@ -220,7 +220,7 @@ def identify_languages(
     return tasks.map_texts(docs, lambda t: shared.value.predict(t), added, keep, TEXTS_AT_ONCE)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents whose language is identified with ``min_score``, with that as their ``lang``.
 
     All other columns stay as they are. Null texts and texts without a letter go. A model that knows
