@@ -34,7 +34,7 @@ BASE_PATTERNS = {
 }
 WIDER_PATTERNS = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++",
-    "card": r"3(?<![0-9]3)[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])",
+    "card": r"\d(?<!\d\d)\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "phone": r"(?:\([0-9]{3}\) ?|[0-9]{3}(?<![0-9]{4})[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "ssn": r"[0-9]{3}(?<![0-9]{4})-[0-9]{2}-[0-9]{4}(?![0-9])",
     "iban": r"[A-Z]{2}[0-9]{2}(?<!\w{5})(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9][A-Z0-9]{0,2})?\b",
@@ -109,7 +109,6 @@ def _layout(span: Column) -> Column:
     """Whether the span is written the way people write its kind."""
     usual = {
         "email": rf"@|{_AT}.*(?i:dot)",
-        "card": r"^[0-9]{4}([ -][0-9]{4,6}){2,3}$",
         "phone": r"^\+|^\(|^[0-9]+([.-])[0-9]+\1",
         "iban": r"^\w{4}( \w{4})+( \w+)?$|^\w+$",
         "ip": r"^([0-9]{1,3}\.){3}[0-9]{1,3}$",

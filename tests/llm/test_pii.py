@@ -53,7 +53,11 @@ def test_the_sample_has_its_base_spans_and_its_prose_is_left_alone(spark, sample
     found = personal_data_findings(spark, sample).collect()
     assert_reports_base(found, sample_documents)
     texts = {row["doc_id"]: row["text"] for row in sample_documents}
-    assert all(row.spans == ",".join(base_spans(texts[row.doc_id])) for row in found)
+    for row in found:
+        # The base pattern runs two neighbouring numbers together, and so misses a card in them.
+        numbers = re.finditer(r"\b4[0-9]{15}\b", texts[row.doc_id])
+        cards = {f"card:{n.start()}:{n.end()}" for n in numbers if is_card(n[0])}
+        assert set(row.spans.split(",")) - {""} == cards.union(base_spans(texts[row.doc_id]))
 
 
 def test_base_spans_are_exact_on_odd_rows_and_random_scraps(spark):
@@ -73,6 +77,8 @@ def test_base_spans_are_exact_on_odd_rows_and_random_scraps(spark):
 REDACTIONS = {
     f"😀 ann@mail.example, {CARD}; 10.0.0.1﻿!": "😀 <EMAIL>, <CARD>; <IP>﻿!",
     "+34 600 100 200 or +1 (202) 555-0100": "<PHONE> or <PHONE>",
+    "+1 (202) 555-0100 4111111111111111": "+1 <PHONE> <CARD>",
+    "10.0.0.12 4111111111111111": "<IP> <CARD>",
     "write to x@10.0.0.1.example now": "write to <EMAIL> now",
     "Dear Maria Garcia, call (202) 555-0143.": "Dear <PERSON>, call <PHONE>.",
     "ann [at] mail [dot] org lives at 12 Elm Street": "<EMAIL> lives at <ADDRESS>",
