@@ -60,7 +60,7 @@ ODD_ROWS = completed(
         " \t\r\n\x0b\x0c",
         "12 + 34 = 46",
         "one",
-        "😀 naïve İ ǅ é <|endoftext|> it's\x00 ﻿,",
+        "😀 naïve\u00a0İ\u2003ǅ e\u0301 <|endoftext|> it's\x00 \ufeff,",
         prose(60_000, 1),
         "a" * 20_000 + " " + "7" * 20_000,
         {"text": prose(80, 2), "lang": None, "source": None},

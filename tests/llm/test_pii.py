@@ -75,7 +75,7 @@ def test_base_spans_are_exact_on_odd_rows_and_random_scraps(spark):
 
 
 REDACTIONS = {
-    f"😀 ann@mail.example, {CARD}; 10.0.0.1﻿!": "😀 <EMAIL>, <CARD>; <IP>﻿!",
+    f"😀 ann@mail.example, {CARD}; 10.0.0.1\ufeff!": "😀 <EMAIL>, <CARD>; <IP>\ufeff!",
     "+34 600 100 200 or +1 (202) 555-0100": "<PHONE> or <PHONE>",
     "+1 (202) 555-0100 4111111111111111": "+1 <PHONE> <CARD>",
     "10.0.0.12 4111111111111111": "<IP> <CARD>",

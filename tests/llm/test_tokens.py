@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from tallyard.llm import tasks, tokens
 from tallyard.llm.tokens import BYTE_BPE, WORD_BPE, Encoder
 
-BITS = [*" \n\t\r,.'<aZ9é😀Σ  　́\x85\x1c", "  ", "'s", "the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r,.'<aZ9é😀Σ\u00a0\u2003\u3000\u0301\x85\x1c"
+BITS = [*CHARACTERS, "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS)).map("".join) | st.text(), min_size=1, max_size=4)
 
 
