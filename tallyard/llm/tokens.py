@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -22,11 +23,34 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # What a Python worker may spend on remembering the ids of words.
 MEMO_BYTES = 48 << 20
+WORDS_AT_ONCE = 4096
+
+ID = np.dtype("<u4")
 
 # Made up to hold every kind of place at which texts are cut into words.
 PROBE = "It's one, two.\nThree...  four.\n\n five,six.seven   é à,\n12.5 (a).\n\tEnd.) "
 
 
+class _Shelf:
+    """Byte strings in buffers that grow in place, so that adding some copies none of the others."""
+
+    def __init__(self) -> None:
+        self.data, self.bounds = bytearray(), array("i", [0])
+
+    def extend(self, rows: pa.BinaryArray) -> None:
+        data, bounds = tasks.flat_bytes(rows)
+        self.bounds.frombytes((bounds[1:] + len(self.data)).tobytes())
+        self.data += data.data
+
+    @property
+    def rows(self) -> pa.BinaryArray:
+        return tasks.binary_rows(np.frombuffer(self.data, np.uint8), np.asarray(self.bounds))
+
+    @property
+    def nbytes(self) -> int:
+        return len(self.data) + len(self.bounds) * self.bounds.itemsize
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once about each distinct word.
 
@@ -39,45 +63,45 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
+        self.words, self.ids = _Shelf(), _Shelf()
         probe = pa.array([PROBE])
-        self.by_word = self._ask(_words(probe)[0]).values == self._ask(probe).values
+        in_words, (whole,) = (self._ask(parts).to_pylist() for parts in (_words(probe)[0], probe))
+        self.by_word = b"".join(in_words) == whole
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's ids in it."""
         if self.by_word:
             words, bounds = _words(texts)
             coded = words.dictionary_encode()
-            ids = self._recall(coded.dictionary).take(coded.indices)
+            parts = self._recall(coded.dictionary).take(coded.indices)
         else:
-            ids, bounds = self._ask(texts), np.arange(len(texts) + 1)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
+            parts, bounds = self._ask(texts), np.arange(len(texts) + 1)
+        data, edges = tasks.flat_bytes(parts)
+        return data.view(ID), edges[bounds].astype(np.int64) // ID.itemsize
 
-    def _recall(self, words: pa.StringArray) -> pa.ListArray:
+    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
         if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
-            self._forget()
-        wanted = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+            self.words, self.ids = _Shelf(), _Shelf()
+        wanted = pc.index_in(self.words.rows, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        if len(unknown := np.flatnonzero(places < 0)):
-            places[unknown] = len(self.words) + np.arange(len(unknown))
-            new = words.take(unknown)
-            self.words = pa.concat_arrays([self.words, new])
-            asked = (self._ask(new[start : start + 4096]) for start in range(0, len(new), 4096))
-            self.ids = pa.concat_arrays([self.ids, *asked])
-        return self.ids.take(places)
-
-    def _ask(self, texts: pa.StringArray) -> pa.ListArray:
-        encoded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(ids), "<u4"))
-
-    def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(wanted) + np.arange(len(unknown))
+        for start in range(0, len(unknown), WORDS_AT_ONCE):
+            new = words.take(unknown[start : start + WORDS_AT_ONCE])
+            self.ids.extend(self._ask(new))
+            self.words.extend(new)
+        return self.ids.rows.take(places)
+
+    def _ask(self, texts: pa.Array) -> pa.BinaryArray:
+        """The bytes of each text's ids."""
+        texts = texts.view(pa.string()).to_pylist()
+        ids = [of.ids for of in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        bounds = np.cumsum([0, *map(len, ids)])
+        return tasks.binary_rows(np.fromiter(chain.from_iterable(ids), ID), bounds)
+
+
+def _words(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut texts, losing nothing, and say which of the parts are whose.
 
     Cuts fall before a space that leads a word, before a line break that ends one, and before a
@@ -94,7 +118,7 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
-    return tasks.binary_rows(data, edges).view(pa.string()), np.searchsorted(edges, bounds)
+    return tasks.binary_rows(data, edges), np.searchsorted(edges, bounds)
 
 
 @lru_cache(maxsize=1)
