@@ -23,6 +23,9 @@ from tallyard.sources.scratch import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
+# Spark's default of 64 MB a batch is copied several times over, all of it outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -42,7 +45,11 @@ def ship_library(context: SparkContext) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
-    ship_library(rows.sparkSession.sparkContext)
+    """``mapInArrow``, with small batches unless the session has chosen their size itself."""
+    spark = rows.sparkSession
+    ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 
@@ -92,6 +99,13 @@ def text_slices(
             part = batch.slice(start, min(max(fitting, 1), max_rows))
             yield part, part["text"].fill_null("").cast(pa.string())
             start += len(part)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what is free. Python processes outlive their work, and allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +117,6 @@ def flat_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of ``values[bounds[i]:bounds[i + 1]]`` for each ``i``, not copied."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
+    offsets = (bounds * values.itemsize).astype(np.int32, copy=False)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
