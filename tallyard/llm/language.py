@@ -151,7 +151,12 @@ def fit_language_model(
     a null ``lang``, a null text or no letter teach nothing. Without any other rows the model knows
     no language and calls every text ``und``.
     """
-    sample = _sample(docs, sample_size)
+    model = _train(_sample(docs, sample_size), families)
+    tasks.release_memory()
+    return model
+
+
+def _train(sample: pa.Table, families: Mapping[str, Sequence[str]]) -> LanguageModel:
     lists = sample["places"].combine_chunks(), sample["values"].combine_chunks()
     owners = pc.list_parent_indices(lists[0]).to_numpy()
     labels = sample["lang"].to_numpy()[owners]
