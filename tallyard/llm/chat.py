@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, islice
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,46 +42,59 @@ READ_COLUMNS = """
 """
 
 Turn = tuple[str, str]
+# A turn's ids, and a 1 for each of them that is text to learn.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_TO_ESCAPE, _ESCAPED = re.compile(r"<(?=\\*\|)"), re.compile(r"<\\(?=\\*\|)")
 
 
 def escape(text: str) -> str:
     """Break up every ``<|`` with a backslash, or with one more than are already between the two."""
-    return re.sub(r"<(?=\\*\|)", r"<\\", text)
+    return _TO_ESCAPE.sub(r"<\\", text)
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<\\(?=\\*\|)", "<", text)
+    return _ESCAPED.sub("<", text)
 
 
 class Template:
     """Writes a turn as ``<|im_start|>role``, a line break, its text, ``<|im_end|>``, a line break.
 
-    The two markers get the ids after the vocabulary, so no text can produce them. The tokenizer
-    must be able to restore every text, as a byte-level one is.
+    The two markers get the ids after the vocabulary, so no text can produce them. A tokenizer that
+    is not byte-level is refused, because it could not restore every text.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.tokenizer = vocabulary.encoder.tokenizer
-        self.start, self.end = vocabulary.size, vocabulary.size + 1
-        self.closing = [self.end, *self.tokenizer.encode("\n", add_special_tokens=False).ids]
-
-    def encode(self, turn: Turn) -> tuple[np.ndarray, np.ndarray]:
-        """A turn's ids, and which of them are text to learn."""
-        role, text = turn
-        header = escape(role.replace("%", "%25").replace("\n", "%0A")) + "\n"
-        parts = self.tokenizer.encode_batch_fast([header, escape(text)], add_special_tokens=False)
-        head, body = (part.ids for part in parts)
-        ids = np.array([self.start, *head, *body, *self.closing], np.int32)
-        learned = np.zeros(len(ids), np.int32)
-        learned[1 + len(head) : -len(self.closing)] = role == TRAINED_ROLE
-        return ids, learned
-
-    def decode(self, ids: np.ndarray) -> str:
-        markers = np.flatnonzero(ids >= self.start)
-        parts = np.split(ids, np.column_stack([markers, markers + 1]).ravel())
-        texts = (self.tokenizer.decode(part.tolist(), False) for part in parts[::2])
-        names = [START if ids[place] == self.start else END for place in markers]
-        return "".join(text + name for text, name in zip(texts, [*names, ""]))
+        self.encoder = vocabulary.encoder
+        markers = pa.array([START, END], pa.binary())
+        self.spellings = pa.concat_arrays([self.encoder.spellings, markers])
+        line_break = self.encoder.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.opening = np.array([vocabulary.size], np.int32)
+        self.closing = np.array([vocabulary.size + 1, *line_break], np.int32)
+
+    def encode(self, turns: Iterable[Turn]) -> dict[Turn, Encoded]:
+        """Encode many turns together, each distinct one once."""
+        distinct = list(dict.fromkeys(turns))
+        roles = list({role for role, _ in distinct})
+        headers = [escape(role.replace("%", "%25").replace("\n", "%0A")) + "\n" for role in roles]
+        texts = pa.array(headers + [escape(text) for _, text in distinct], pa.string())
+        every_id, bounds = self.encoder.encode(texts)
+        parts = np.split(every_id.view(np.int32), bounds[1:-1])
+        heads, encoded = dict(zip(roles, parts)), {}
+        for (role, text), body in zip(distinct, parts[len(roles) :]):
+            ids = np.concatenate([self.opening, heads[role], body, self.closing])
+            learned = np.zeros(len(ids), np.int32)
+            learned[1 + len(heads[role]) : -len(self.closing)] = role == TRAINED_ROLE
+            encoded[role, text] = ids, learned
+        return encoded
+
+    def decode(self, ids: np.ndarray, weights: np.ndarray) -> tuple[str, str]:
+        """The formatted text of a conversation, and the unescaped text of its weighted tokens."""
+        data, bounds = tasks.flat_bytes(self.spellings.take(ids))
+        spelled = data.tobytes()
+        learned = np.concatenate([[False], weights > 0, [False]])
+        runs = batched(bounds[learned[1:] != learned[:-1]].tolist(), 2)
+        return spelled.decode(), "".join(unescape(spelled[a:b].decode()) for a, b in runs)
 
     @staticmethod
     def turns(formatted: str) -> list[Turn]:
@@ -90,6 +104,13 @@ class Template:
         return [(role.replace("%0A", "\n").replace("%25", "%"), text) for role, text in split]
 
 
+class _Conversation(NamedTuple):
+    conv_id: Any
+    group: int | None
+    turns: list[Turn]
+    encoded: list[Encoded]
+
+
 @dataclass
 class _Node:
     turn: Turn
@@ -116,7 +137,7 @@ class PrefixTree:
                 return self.path[:depth]
         return self.path[: len(turns)]
 
-    def add(self, conv_id, turns: Sequence[Turn], encoded: Sequence[tuple]) -> None:
+    def add(self, conv_id, turns: Sequence[Turn], encoded: Sequence[Encoded]) -> None:
         self.path = self.shared_path(turns)
         for turn, (ids, learned) in list(zip(turns, encoded))[len(self.path) :]:
             parent = self.path[-1] if self.path else None
@@ -143,18 +164,28 @@ class PrefixTree:
         )
 
 
-def _grow_trees(rows: Iterable[dict], template: Template, max_tokens: int) -> Iterator[tuple]:
-    tree, group = PrefixTree(), None
-    for row in rows:
-        turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
-        known = [(tree.nodes[n].ids, tree.nodes[n].learned) for n in tree.shared_path(turns)]
-        new = [template.encode(turn) for turn in turns[len(known) :]]
-        overflows = new and tree.tokens + sum(len(ids) for ids, _ in new) > max_tokens
-        if tree.nodes and (not known or overflows or row["group"] != group):
+def _conversations(batches: tasks.Batches, template: Template) -> Iterator[_Conversation]:
+    for batch in batches:
+        flat = batch["turns"].flatten()
+        every_turn = list(zip(flat.field("role").to_pylist(), flat.field("text").to_pylist()))
+        encoded, remaining = template.encode(every_turn), iter(every_turn)
+        columns = batch["conv_id"], batch["group"], batch["turns"].value_lengths()
+        for conv_id, group, count in zip(*(column.to_pylist() for column in columns)):
+            turns = list(islice(remaining, count))
+            yield _Conversation(conv_id, group, turns, [encoded[turn] for turn in turns])
+
+
+def _grow_trees(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[tuple]:
+    tree, tree_group = PrefixTree(), None
+    for conv_id, group, turns, encoded in conversations:
+        known = len(tree.shared_path(turns))
+        new_tokens = sum(len(ids) for ids, _ in encoded[known:])
+        overflows = new_tokens and tree.tokens + new_tokens > max_tokens
+        if tree.nodes and (not known or overflows or group != tree_group):
             yield tree.as_row()
             tree = PrefixTree()
-        tree.add(row["conv_id"], turns, known + new)
-        group = row["group"]
+        tree.add(conv_id, turns, encoded)
+        tree_group = group
     if tree.nodes:
         yield tree.as_row()
 
@@ -193,7 +224,7 @@ def prefix_trees(
     sharing = sharing.sortWithinPartitions("group", "turns", "conv_id")
 
     def grow(batches: tasks.Batches) -> tasks.Batches:
-        trees = _grow_trees(_each_row(batches), Template(vocabulary), max_tokens)
+        trees = _grow_trees(_conversations(batches, Template(vocabulary)), max_tokens)
         return _in_batches(trees, schema)
 
     return tasks.map_batches(whole.where("group IS NULL").union(sharing), grow, schema)
@@ -248,14 +279,12 @@ def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame
 
 def _walk(tree: pa.StructScalar, template: Template) -> Iterator[tuple]:
     ids, weights = (tree[name].values.to_numpy() for name in ("token_ids", "loss_weights"))
-    nodes, members = tree["nodes"].as_py(), tree["conversations"].as_py()
-    intervals = (nodes[member["node"]]["attends"] for member in members)
+    attends, members = tree["nodes"].values.field("attends"), tree["conversations"].as_py()
+    intervals = (attends[member["node"]].as_py() for member in members)
     paths = [np.concatenate([np.arange(*interval) for interval in own]) for own in intervals]
     users = np.bincount(np.concatenate(paths))
     for member, path in zip(members, paths):
-        own, formatted = ids[path], template.decode(ids[path])
-        edges = np.flatnonzero(np.diff(weights[path] > 0, prepend=False, append=False))
-        learned = "".join(unescape(template.decode(own[a:b])) for a, b in batched(edges, 2))
+        formatted, learned = template.decode(ids[path], weights[path])
         shared = np.count_nonzero(users[path] > 1)
         yield member["conv_id"], formatted, template.turns(formatted), learned, len(path), shared
 
@@ -264,12 +293,6 @@ def _schema(columns: str, id_type: DataType) -> StructType:
     return StructType.fromDDL(columns.format(id_type=id_type.simpleString()))
 
 
-def _each_row(batches: tasks.Batches) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
-
-
 def _in_batches(rows: Iterable[tuple], schema: StructType) -> tasks.Batches:
     row_type = pa.struct(to_arrow_schema(schema))
     for some in batched(rows, ROWS_AT_ONCE):

@@ -6,7 +6,7 @@ import os
 import zlib
 from array import array
 from collections import Counter
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from tallyard.llm import tasks
 
@@ -63,6 +63,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.size = self.tokenizer.get_vocab_size()
         self.words, self.ids = _Shelf(), _Shelf()
         probe = pa.array([PROBE])
         in_words, (whole,) = (self._ask(parts).to_pylist() for parts in (_words(probe)[0], probe))
@@ -79,6 +80,21 @@ class Encoder:
         data, edges = tasks.flat_bytes(parts)
         return data.view(ID), edges[bounds].astype(np.int64) // ID.itemsize
 
+    @cached_property
+    def spellings(self) -> pa.BinaryArray:
+        """The bytes that each id stands for. Only a byte-level tokenizer has them."""
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            raise ValueError("Only a byte-level tokenizer can restore every text")
+        # Such a vocabulary writes a visible byte as itself, and the others as U+0100 onwards.
+        hidden = (byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable())
+        as_bytes, added = dict(enumerate(hidden, 256)), self.tokenizer.get_added_tokens_decoder()
+
+        def spell(number: int) -> bytes:
+            token = self.tokenizer.id_to_token(number) or ""
+            return token.encode() if number in added else token.translate(as_bytes).encode("latin1")
+
+        return pa.array(map(spell, range(self.size)), pa.binary())
+
     def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
         if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
             self.words, self.ids = _Shelf(), _Shelf()
@@ -142,7 +158,7 @@ class Vocabulary:
 
     @property
     def size(self) -> int:
-        return self.encoder.tokenizer.get_vocab_size()
+        return self.encoder.size
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:

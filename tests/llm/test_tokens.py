@@ -40,6 +40,21 @@ def test_a_tokenizer_that_sees_where_a_text_starts_gets_whole_texts(tokenizers):
     assert encoded(encoder, ["a b, c"]) == [encoder.tokenizer.encode("a b, c").ids]
 
 
+def test_every_id_is_spelled_as_the_tokenizer_decodes_it(tokenizers):
+    tokenizer = tokenizers[BYTE_BPE]
+    spellings = Encoder(tokenizer.to_str()).spellings.to_pylist()
+    decoded = [tokenizer.decode([n], False) for n in range(tokenizer.get_vocab_size())]
+    assert [spelling.decode(errors="replace") for spelling in spellings] == decoded
+
+    text = "".join(map(chr, [*range(0xD800)[::7], *range(256), *range(0xE000, 0x110000, 997)]))
+    assert b"".join(spellings[n] for n in tokenizer.encode(text).ids) == text.encode()
+
+
+def test_a_tokenizer_that_loses_text_has_no_spellings(tokenizers):
+    with pytest.raises(ValueError, match="byte-level"):
+        len(Encoder(tokenizers[WORD_BPE].to_str()).spellings)
+
+
 def test_slices_are_bounded_in_bytes_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(tasks, "SLICE_BYTES", 4)
     batch = pa.record_batch({"text": ["ab", None, "cd", "toolong", "", "e"]})
