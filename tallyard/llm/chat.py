@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -165,14 +166,23 @@ class PrefixTree:
 
 
 def _conversations(batches: tasks.Batches, template: Template) -> Iterator[_Conversation]:
+    """Encode a few megabytes of conversations at a time, however large the batches are."""
     for batch in batches:
-        flat = batch["turns"].flatten()
-        every_turn = list(zip(flat.field("role").to_pylist(), flat.field("text").to_pylist()))
-        encoded, remaining = template.encode(every_turn), iter(every_turn)
-        columns = batch["conv_id"], batch["group"], batch["turns"].value_lengths()
-        for conv_id, group, count in zip(*(column.to_pylist() for column in columns)):
-            turns = list(islice(remaining, count))
-            yield _Conversation(conv_id, group, turns, [encoded[turn] for turn in turns])
+        turn_bytes = pc.binary_length(batch["turns"].flatten().field("text"))
+        sizes = np.bincount(pc.list_parent_indices(batch["turns"]), turn_bytes, len(batch))
+        for part in tasks.bounded_slices(batch, sizes):
+            yield from _encode_together(part, template)
+    tasks.release_memory()
+
+
+def _encode_together(rows: pa.RecordBatch, template: Template) -> Iterator[_Conversation]:
+    flat = rows["turns"].flatten()
+    every_turn = list(zip(flat.field("role").to_pylist(), flat.field("text").to_pylist()))
+    encoded, remaining = template.encode(every_turn), iter(every_turn)
+    columns = rows["conv_id"], rows["group"], rows["turns"].value_lengths()
+    for conv_id, group, count in zip(*(column.to_pylist() for column in columns)):
+        turns = list(islice(remaining, count))
+        yield _Conversation(conv_id, group, turns, [encoded[turn] for turn in turns])
 
 
 def _grow_trees(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[tuple]:

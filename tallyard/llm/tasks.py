@@ -92,16 +92,22 @@ def text_slices(
     """Cut batches into runs of rows with a few megabytes of ``text``, or with one longer text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        start = 0
-        while start < len(batch):
-            fitting = np.searchsorted(before, before[start] + SLICE_BYTES, "right") - 1 - start
-            part = batch.slice(start, min(max(fitting, 1), max_rows))
+        for part in bounded_slices(batch, sizes, max_rows):
             yield part, part["text"].fill_null("").cast(pa.string())
-            start += len(part)
     release_memory()
 
 
+def bounded_slices(batch: pa.RecordBatch, sizes: np.ndarray, max_rows: int = 10_000) -> Batches:
+    """Runs of rows whose ``sizes`` add up to a few megabytes. A larger row comes alone."""
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    start = 0
+    while start < len(batch):
+        fitting = np.searchsorted(before, before[start] + SLICE_BYTES, "right") - 1 - start
+        part = batch.slice(start, min(max(fitting, 1), max_rows))
+        yield part
+        start += len(part)
+
+
 def release_memory() -> None:
     """Hand back what is free. Python processes outlive their work, and allocators would keep it."""
     pa.default_memory_pool().release_unused()

@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyard.llm import chat, tasks
 from tallyard.llm.chat import END, START, escape, prefix_trees, read_conversations, unescape
-from tallyard.llm.tokens import BYTE_BPE
+from tallyard.llm.tokens import BYTE_BPE, Vocabulary
 from tallyard.sources.scratch import stage
 from tests.llm.support import prose
 
@@ -88,5 +89,22 @@ def test_a_common_opening_is_spread_over_tasks_and_bounded_trees(cluster):
     assert sum(sizes) < 0.25 * sum(row.n_tokens for row in read)
 
 
+def test_a_large_batch_is_encoded_in_bounded_parts(spark, monkeypatch):
+    template, amounts = chat.Template(Vocabulary(spark, BYTE_BPE)), []
+
+    def measured(turns):
+        amounts.append(sum(len(text) for _, text in turns))
+        return chat.Template.encode(template, turns)
+
+    monkeypatch.setattr(tasks, "SLICE_BYTES", 10)
+    monkeypatch.setattr(template, "encode", measured)
+    texts = ["ab", "", "cde", "far too long", "f"]
+    turns = [[{"role": "assistant", "text": text}] * 2 for text in ["sliced off", *texts]]
+    batch = pa.record_batch({"conv_id": range(6), "group": [0] * 6, "turns": turns})[1:]
+    read = list(chat._conversations([batch, batch[:0]], template))
+    assert [template.decode(*row.encoded[-1])[1] for row in read] == texts
+    assert amounts == [10, 24, 2]
+
+
 def test_no_turns_give_no_trees(spark):
     assert read_conversations(prefix_trees(table_of(spark, []))).isEmpty()
