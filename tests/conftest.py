@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyard import build_session
+from tallyard.operators import skew
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -37,6 +38,14 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task take so little input that the given rows need twelve tasks."""
+    return lambda rows: monkeypatch.setattr(
+        skew, "TASK_INPUT_BYTES", skew.input_bytes(rows) // 12 + 1
+    )
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A generated database of about 48,000 order lines."""

@@ -182,6 +182,24 @@ def test_a_restore_accounts_for_every_exported_row(spark, source_of):
     ]
 
 
+def test_a_large_restore_shuffles_each_side_once(cluster, source_of, target, small_tasks):
+    lines = [{"order_line_id": n + n // 700, "order_id": 5} for n in range(1, 3001)]
+    source = source_of(
+        category=[{}],
+        product=[{}],
+        client=[{}],
+        sales_order=[{"order_id": 5, "comments": "a\nb"}],
+        order_line=[*lines, {"order_line_id": 9000, "order_id": 6}],
+    )
+    small_tasks(open_tables(cluster, source)["order_line"])
+    report = loading.verify_script_restore(cluster, source, target)
+    assert {("order_line", 3001, 3000, 0, 1), ("sales_order", 1, 0, 1, 0)} < set(rows_of(report))
+    assert rows_shuffled(report) < 2 * 3001 + 100
+    (refused,) = rows_of(Database(cluster, target)["quarantine"].drop("file_name"))
+    text = "INSERT INTO order_line VALUES (0,1,1,1.00,1);"
+    assert refused == (3005, "order_line", 3001, "missing_parent", "order_id", text)
+
+
 def test_export_files_follow_the_line_numbers_and_replace_earlier_ones(cluster, awkward, target):
     earlier = Database(cluster, target)
     earlier.commit({"script": earlier.write_text("script", frame(cluster, line=["stale"]))})
