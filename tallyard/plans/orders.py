@@ -80,5 +80,5 @@ def sold_lines(tables: Tables, orders: DataFrame) -> DataFrame:
     """The lines of ``orders`` whose product exists, with ``category_id`` and order columns."""
     products = tables["product"].select("product_id", "category_id")
     lines = tables["order_line"]
-    categorised = lookup(lines, products, "product_id", "inner")
-    return lookup(categorised, orders, "order_id", "inner", like=lines)
+    categorised = lookup(lines, products, "product_id", "inner", bounded=True)
+    return lookup(categorised, orders, "order_id", "inner", like=lines, bounded=True)

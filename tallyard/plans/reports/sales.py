@@ -22,6 +22,7 @@ from tallyard.functions.measures import (
 )
 from tallyard.model import EMPTY
 from tallyard.operators.relations import denormalize
+from tallyard.operators.skew import reduce_groups
 from tallyard.plans.orders import open_sales, sales_per_client, sold_lines
 from tallyard.schema import SALES
 from tallyard.sources.tables import Source, Tables
@@ -62,6 +63,22 @@ def sales_measures() -> list[Column]:
     ]
 
 
+def sales_by(lines: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """The :func:`sales_measures` per group, with each task counting a bounded share of the orders.
+
+    If ``lines`` come from a join, pass the stored ones as ``like``.
+    """
+    parts = reduce_groups(
+        lines, ["order_id"], lambda part: part.groupBy(*by).agg(*sales_measures()), like
+    )
+    # No order lies in two parts, so distinct orders add up.
+    return parts.groupBy(*by).agg(
+        or_zero(F.sum("orders")).alias("orders"),
+        F.sum("units").alias("units"),
+        total("revenue").alias("revenue"),
+    )
+
+
 def sales_summary(
     spark: SparkSession,
     source: Source,
@@ -81,11 +98,11 @@ def sales_summary(
     tables = open_sales(spark, source, statuses)
     if by is not None:
         by = {**by, **also_by}
-        return lines_with(tables, by).groupBy(*by).agg(*sales_measures())
+        return sales_by(lines_with(tables, by), list(by), tables["order_line"])
     widened = ChainMap({"order_line": lines_with(tables, also_by)}, tables)
     years = tables["sales_order"].select("order_id", F.year("order_date").alias("order_year"))
-    groups = sold_lines(widened, years).groupBy("order_year", "category_id", *also_by)
-    summary = groups.agg(*sales_measures())
+    groups = ["order_year", "category_id", *also_by]
+    summary = sales_by(sold_lines(widened, years), groups, tables["order_line"])
     names = tables["category"].select("category_id", F.col("name").alias("category_name"))
     return summary.join(names, "category_id").select(
         "category_id", "order_year", "category_name", *also_by, "orders", "units", "revenue"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.frames import union_all
-from tallyard.plans.reports.sales import lines_with, sales_measures
+from tallyard.plans.reports.sales import lines_with, sales_by
 from tallyard.sources.database import Database
 from tallyard.sources.scratch import stage
 from tallyard.sources.tables import Source, open_tables
@@ -53,7 +53,7 @@ def build_sales_aggregates(
     lines = lines_with(open_tables(spark, source), {name: attributes[name] for name in used})
     lines = stage(lines.select(*dict.fromkeys(["order_id", "quantity", "unit_price", *used])))
     written = Database(spark, target).publish(
-        {f"sales_by_{g}": lines.groupBy(*by).agg(*sales_measures()) for g, by in groupings.items()}
+        {f"sales_by_{g}": sales_by(lines, by) for g, by in groupings.items()}
     )
     labelled = (written[f"sales_by_{g}"].withColumn("grouping_name", F.lit(g)) for g in groupings)
     return union_all(labelled).select("grouping_name", *used, "orders", "units", "revenue")

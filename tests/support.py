@@ -1,5 +1,6 @@
 """Build small source folders, and compare results with SQL."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -123,6 +124,11 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def tasks_by(rows, key: str) -> set[int]:
+    """The numbers of partitions in the planned shuffles whose first key is ``key``."""
+    return set(map(int, re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\)", plan_of(rows))))
+
+
 def _metric(rows, node_name: str, metric: str) -> int:
     """The sum of a metric over the nodes of a kind, in a plan that has been collected."""
 

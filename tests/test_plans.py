@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from tallyard import open_tables
 from tallyard.plans import reports
-from tests.support import plan_of
+from tests.support import SQL, assert_matches_sql, plan_of, tasks_by
 
 
 def scanned(plan: str, table: str) -> str:
@@ -30,6 +31,15 @@ def test_the_summary_salts_hot_keys_when_they_are_not(cluster, awkward):
     assert re.search(r"Join \[product_id\S+ _salt", plan)
 
 
+def test_the_summary_takes_more_tasks_for_more_lines(cluster, awkward, small_tasks):
+    overall = reports.sales_summary(cluster, awkward, by={}).collect()
+    small_tasks(open_tables(cluster, awkward)["order_line"])
+    summary = reports.sales_summary(cluster, awkward)
+    assert min(tasks_by(summary, "order_id") | tasks_by(summary, "product_id")) >= 12
+    assert_matches_sql(summary, SQL["sales_summary"], awkward)
+    assert reports.sales_summary(cluster, awkward, by={}).collect() == overall
+
+
 def test_rankings_are_cut_before_their_shuffle(cluster, sample):
     assert re.search("WindowGroupLimit .* Partial", plan_of(reports.top_products(cluster, sample)))
 
