@@ -12,7 +12,7 @@ from tallyard.model import Field, Model, TableSpec
 from tallyard.operators.constraints import mark_members
 from tallyard.operators.frames import union_all
 from tallyard.operators.graph import spread_downward, spread_upward
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import is_small, lookup
 from tallyard.session import in_parallel
 from tallyard.sources.scratch import checkpoint
 
@@ -27,23 +27,35 @@ def denormalize(tables: Frames, model: Model, root: str, paths: Mapping[str, str
     a path are read, the row count stays, and whatever lies beyond a null or broken key is null.
 
     Parents are widened first, so the many root rows are joined once per foreign key of their own
-    rather than once per step.
+    rather than once per step. What one join adds is carried through the shuffles of all later
+    ones, so the widest parent comes last, but for small ones that need no shuffle.
     """
     by_first_step = defaultdict(dict)
     for name, path in paths.items():
         column, _, rest = path.partition(".")
         by_first_step[column][f"_{name}"] = rest
 
-    rows = stored = tables[root]
+    parents = {}
     for column, wanted in by_first_step.items():
         parent = model[model[root][column].parent]
         further = {name: path for name, path in wanted.items() if "." in path}
         picked = [name if name in further else path for name, path in wanted.items()]
         widened = denormalize(tables, model, parent.name, further).select(parent.key, *picked)
-        rows = lookup(rows, widened.toDF(column, *wanted), column, like=stored)
+        parents[column] = widened.toDF(column, *wanted)
+
+    rows = stored = tables[root]
+    for column in sorted(parents, key=lambda c: (is_small(parents[c]), _width(parents[c]))):
+        rows = lookup(rows, parents[column], column, like=stored, bounded=True)
+    added = [name for wanted in by_first_step.values() for name in wanted]
+    rows = rows.select([f"`{column}`" for column in stored.columns + added])
     return rows.drop(*paths).withColumnsRenamed({f"_{name}": name for name in paths})
 
 
+def _width(rows: DataFrame) -> int:
+    """Roughly the bytes of one row."""
+    return sum(32 if kind == "string" else 8 for _, kind in rows.dtypes)
+
+
 def orphans(tables: Frames, model: Model, spec: TableSpec, field: Field) -> DataFrame:
     """Key and ``field`` of the rows whose non-null ``field`` names no parent row."""
     children = tables[spec.name].select(spec.key, field.name).where(F.isnotnull(field.name))

@@ -147,6 +147,10 @@ def rows_shuffled(rows) -> int:
     return _metric(rows, "Exchange", "shuffleRecordsWritten")
 
 
+def bytes_shuffled(rows) -> int:
+    return _metric(rows, "Exchange", "dataSize")
+
+
 def rows_scanned(rows) -> int:
     return _metric(rows, "Scan parquet", "numOutputRows")
 

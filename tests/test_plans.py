@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tallyard import open_tables
-from tallyard.plans import reports
-from tests.support import SQL, assert_matches_sql, plan_of, tasks_by
+from tallyard.plans import relations, reports
+from tests.support import SQL, assert_matches_sql, bytes_shuffled, plan_of, tasks_by
 
 
 def scanned(plan: str, table: str) -> str:
@@ -40,6 +40,17 @@ def test_the_summary_takes_more_tasks_for_more_lines(cluster, awkward, small_tas
     assert reports.sales_summary(cluster, awkward, by={}).collect() == overall
 
 
+def test_widened_lines_carry_no_client_text_through_a_shuffle(cluster, source_of, small_tasks):
+    source = source_of(
+        client=[{"name": "n" * 2000}], sales_order=[{}], product=[{}], order_line=[{}] * 1000
+    )
+    small_tasks(open_tables(cluster, source)["order_line"])
+    lines = relations.denormalize_order_lines(cluster, source)
+    assert min(tasks_by(lines, "order_id")) >= 12
+    assert len(lines.collect()) == 1000 and bytes_shuffled(lines) < 1000 * 500
+    assert_matches_sql(lines, SQL["denormalize_order_lines"], source)
+
+
 def test_rankings_are_cut_before_their_shuffle(cluster, sample):
     assert re.search("WindowGroupLimit .* Partial", plan_of(reports.top_products(cluster, sample)))
 
