@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.measures import amount, line_revenue
 from tallyard.operators.changes import latest_per_key
-from tallyard.operators.skew import lookup
+from tallyard.operators.membership import KeySet
+from tallyard.operators.skew import is_small, lookup, measurable, reduce_groups
+from tallyard.session import in_parallel
 from tallyard.sources.database import Database
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables, open_tables
@@ -46,7 +48,8 @@ def write_first_fact(tables: Tables, warehouse: Database) -> None:
     orders = tables["sales_order"].select(
         "order_id", *ORDER_VALUES, F.year("order_date").alias("order_year")
     )
-    fact = lookup(tables["order_line"], orders, "order_id").select(
+    lines = tables["order_line"]
+    fact = lookup(lines, orders, "order_id", bounded=True).select(
         "order_line_id",
         "order_id",
         *ORDER_VALUES,
@@ -55,11 +58,9 @@ def write_first_fact(tables: Tables, warehouse: Database) -> None:
         F.lit(False).alias("changed"),
     )
     no_change = F.lit(None).cast("struct<changed_at: timestamp_ntz, change_id: bigint>")
+    with_lines = reduce_groups(lines.select("order_id"), ["order_id"], lambda ids: ids.distinct())
     state = (
-        tables["order_line"]
-        .select("order_id")
-        .distinct()
-        .join(orders, "order_id", "left")
+        lookup(with_lines, orders, "order_id", like=lines, bounded=True)
         .select("order_id", "order_year", F.struct(*ORDER_VALUES).alias("first_values"))
         .withColumn("last_change", no_change)
     )
@@ -70,7 +71,8 @@ def apply_order_changes(batch: DataFrame, warehouse: Database) -> set[int | None
     """Give each order's lines its latest change, and return the years that were rewritten.
 
     A change no newer than the one an order already took is ignored, so a batch may come late or
-    twice. Lines leave their old year and enter the new one in the same commit.
+    twice. Lines leave their old year and enter the new one in the same commit. Only the lines of
+    orders that may have changed are shuffled; the rest of a year is copied as it is read.
     """
     changes = batch.select(
         "order_id",
@@ -84,9 +86,10 @@ def apply_order_changes(batch: DataFrame, warehouse: Database) -> set[int | None
         (F.col("values") != F.col("first_values")).alias("changed"),
         F.col("change").alias("last_change"),
     )
+    latest = measurable(latest_per_key(changes, "order_id", ["change"]))
     updates = checkpoint(
-        warehouse[ORDER_STATE]
-        .join(latest_per_key(changes, "order_id", ["change"]), "order_id")
+        KeySet(latest, "order_id")
+        .join(warehouse[ORDER_STATE])
         .where(newer)
         .select("order_id", "order_year", update.alias("update"))
     )
@@ -94,18 +97,35 @@ def apply_order_changes(batch: DataFrame, warehouse: Database) -> set[int | None
     years = {year for (year,) in updates.select(both_years).distinct().collect()}
     if not years:
         return years
+    updated_orders = KeySet(updates.select("order_id"), "order_id")
 
-    def updated(name: str) -> DataFrame:
-        rows = warehouse.read(warehouse.files[name].only(years))
+    def updated(rows: DataFrame, like: DataFrame) -> DataFrame:
         new_values = {
             column: F.when(F.isnull("update"), F.col(column)).otherwise(F.col("update")[column])
             for column in updates.schema["update"].dataType.names
             if column in rows.columns
         }
-        marked = lookup(rows, updates.drop("order_year"), "order_id")
+        marked = lookup(rows, updates.drop("order_year"), "order_id", like=like, bounded=True)
         return marked.withColumns(new_values).drop("update")
 
-    written = warehouse.write_all({name: updated(name) for name in YEAR_FOLDERS}, YEAR_FOLDERS)
-    untouched = {name: warehouse.files[name].without(years) for name in YEAR_FOLDERS}
-    warehouse.commit({name: untouched[name] + written[name] for name in YEAR_FOLDERS})
+    def copied(name: str, year: int | None) -> DataFrame:
+        rows = warehouse.read(warehouse.files[name].only([year]))
+        rest = updated_orders.flag_possible(rows, "_possible").where("NOT _possible")
+        # As a constant, the year spares the writer from sorting the rows into their folders.
+        return rest.select(rows.columns).withColumn("order_year", F.lit(year).cast("int"))
+
+    def parts_of(name: str) -> list[DataFrame]:
+        rows = warehouse.read(warehouse.files[name].only(years))
+        if is_small(rows):
+            return [updated(rows, rows)]
+        stored_years = [year for year in years if warehouse.files[name].only([year]).folders]
+        copies = [copied(name, year) for year in stored_years]
+        return [updated(updated_orders.possible(rows), rows), *copies]
+
+    parts = [(name, rows, by) for name, by in YEAR_FOLDERS.items() for rows in parts_of(name)]
+    written = in_parallel(warehouse.spark, lambda part: warehouse.write(*part), parts)
+    tables = {name: warehouse.files[name].without(years) for name in YEAR_FOLDERS}
+    for (name, _, _), files in zip(parts, written):
+        tables[name] += files
+    warehouse.commit(tables)
     return years

@@ -9,7 +9,7 @@ from tallyard.plans import warehouse
 from tallyard.plans.warehouse import star
 from tallyard.plans.warehouse.facts import sales_fact
 from tallyard.plans.warehouse.incremental import FACT, apply_order_changes, write_first_fact
-from tests.support import rows_of
+from tests.support import rows_of, rows_shuffled
 
 ORDERS = [{"order_date": f"{year}-05-01"} for year in (2021, 2022, 2023)]
 LINES = [{"order_id": order_id} for order_id in (1, 2, 2, 3, 9)]
@@ -57,6 +57,30 @@ def test_a_batch_rewrites_only_the_years_it_touches(spark, source_of):
     assert lines == [(1, 2021, False), *[(2, 2023, True)] * 2, (3, 2023, False), (9, None, False)]
 
 
+def test_a_batch_shuffles_only_the_lines_of_its_orders(cluster, source_of, monkeypatch):
+    def write_with_little_shuffle(name, rows, partition_by):
+        rows.collect()
+        assert rows_shuffled(rows) < 100
+        return Database.write(database, name, rows, partition_by)
+
+    moved = {"order_id": 2, "order_date": "2023-01-01", "changed_at": "2025-01-02"}
+    feed = [moved, {**moved, "order_id": 9}]
+    lines = [*LINES, {"order_id": 8}, *[{"order_id": 3}] * 3000]
+    tables = open_tables(cluster, source_of(sales_order=ORDERS, order_line=lines, order_feed=feed))
+    database = Database(cluster)
+    write_first_fact(tables, database)
+    monkeypatch.setattr(database, "write", write_with_little_shuffle)
+    assert apply_order_changes(tables["order_feed"], database) == {2022, 2023, None}
+    assert rows_of(database[FACT].groupBy("order_id", "order_year", "changed").count()) == [
+        (1, 2021, False, 1),
+        (2, 2023, True, 2),
+        (3, 2023, False, 3001),
+        (8, None, False, 1),
+        (9, 2023, True, 1),
+    ]
+    assert apply_order_changes(tables["order_feed"], database) == set()
+
+
 def test_merging_an_import_again_changes_no_product(spark, awkward, target):
     first = rows_of(warehouse.merge_product_import(spark, awkward, target))
     second = rows_of(warehouse.merge_product_import(spark, awkward, target))
