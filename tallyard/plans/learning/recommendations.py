@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.frames import union_all
 from tallyard.operators.ordering import Total, running
-from tallyard.operators.skew import lookup
+from tallyard.operators.skew import lookup, measurable, reduce_groups, task_count
 from tallyard.plans.orders import billable_orders, sold_lines
 from tallyard.session import shuffle_partitions
-from tallyard.sources.scratch import checkpoint
+from tallyard.sources.scratch import checkpoint, stage
 from tallyard.sources.tables import Source, Tables, open_tables
 
 # A client's taste counts as if it had also bought this many products in the usual mix.
@@ -36,14 +36,23 @@ def recommend_products(
     owned = checkpoint(_purchases(open_tables(spark, source), learn_before))
     buyers = owned.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
     buyers = checkpoint(buyers)
-    places = _places_to_read(_tastes(owned, buyers), k)
-    listed = lookup(places, _best_seller_lists(buyers), ["list", "place"], "inner").select(
+    tastes = checkpoint(_tastes(owned, buyers))
+    listed = _read_lists(_places_to_read(tastes, k), _best_seller_lists(buyers)).select(
         "client_id", "product_id", (F.col("buyers") * F.col("taste")).alias("score")
     )
+    products = union_all([listed, owned.drop("category_id")])
+    # An owned product is a row itself and adds a place to two lists; each list adds ``k`` more.
+    growth = 3 + 2 * k / (tastes.agg(F.avg("owned")).first()[0] or 1)
+    return reduce_groups(
+        products, ["client_id"], lambda part: _best_offers(part, k), like=owned, growth=growth
+    )
+
+
+def _best_offers(products: DataFrame, k: int) -> DataFrame:
+    """Each client's ``k`` best products, but for those it owns, which come without a score."""
     # One aggregate both merges the offers of two lists and strikes out what is already owned.
     offers = (
-        union_all([listed, owned.drop("category_id")])
-        .groupBy("client_id", "product_id")
+        products.groupBy("client_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
@@ -57,9 +66,13 @@ def _purchases(tables: Tables, before: str) -> DataFrame:
     """The distinct ``client_id, product_id, category_id`` bought before a date."""
     orders = billable_orders(tables).where(F.col("order_date") < F.lit(before).cast("date"))
     clients = tables["client"].select("client_id")
-    orders = lookup(orders.select("order_id", "client_id"), clients, "client_id", "left_semi")
+    orders = orders.select("order_id", "client_id")
+    orders = lookup(orders, clients, "client_id", "left_semi", bounded=True)
     lines = sold_lines(tables, orders).where("quantity > 0")
-    return lines.select("client_id", "product_id", "category_id").distinct()
+    bought = lines.select("client_id", "product_id", "category_id")
+    # Many purchases are searched for hot keys, which must not repeat the joins.
+    bought = stage(bought) if task_count(bought) else bought
+    return reduce_groups(bought, ["client_id", "product_id"], lambda part: part.distinct())
 
 
 def _best_seller_lists(buyers: DataFrame) -> DataFrame:
@@ -78,15 +91,16 @@ def _tastes(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """
     everyone = buyers.agg(F.sum("buyers")).scalar()
     usual = buyers.groupBy("category_id").agg((F.sum("buyers") / everyone).alias("usual_share"))
-    by_category = owned.groupBy("client_id", "category_id").agg(F.count("*").alias("owned"))
-    by_category = checkpoint(lookup(by_category, usual, "category_id"))
+    keys, count = ["client_id", "category_id"], F.count("*").alias("owned")
+    by_category = reduce_groups(owned, keys, lambda part: part.groupBy(keys).agg(count))
+    by_category = checkpoint(lookup(by_category, measurable(usual), "category_id"))
     by_client = by_category.groupBy("client_id").agg(F.sum("owned").alias("all_owned"))
 
     evidence = F.col("all_owned") + PRIOR_PRODUCTS
     fondness = F.col("owned") / F.col("usual_share") + PRIOR_PRODUCTS
     overall = by_client.select("client_id", F.array(), "all_owned", PRIOR_PRODUCTS / evidence)
     return (
-        lookup(by_category, by_client, "client_id")
+        lookup(by_category, by_client, "client_id", bounded=True)
         .select("client_id", F.array("category_id"), "owned", fondness / evidence)
         .union(overall)
         .toDF("client_id", "list", "owned", "taste")
@@ -96,9 +110,20 @@ def _tastes(owned: DataFrame, buyers: DataFrame) -> DataFrame:
 def _places_to_read(tastes: DataFrame, k: int) -> DataFrame:
     """Enough of the top of each list for a client to find ``k`` products that it does not own."""
     depth = f"owned + {k}"
+    tasks = task_count(tastes, growth=k) or shuffle_partitions(tastes.sparkSession)
     return (
         tastes.withColumn("page", F.expr(f"explode(sequence(1L, {depth}, {PAGE}))"))
-        .repartition(shuffle_partitions(tastes.sparkSession), "client_id", "page")
+        .repartition(tasks, "client_id", "page")
         .withColumn("place", F.expr(f"explode(sequence(page, least(page + {PAGE - 1}, {depth})))"))
-        .select("client_id", "list", "place", "taste")
+        .select("client_id", "list", "page", "place", "taste")
+    )
+
+
+def _read_lists(places: DataFrame, lists: DataFrame) -> DataFrame:
+    """The product at each place. Nearly all lie on first pages, which can mostly be broadcast."""
+    on, on_top = ["list", "place"], F.col("place") <= PAGE
+    first = lookup(
+        places.where("page = 1"), measurable(lists.where(on_top)), on, "inner", bounded=True
     )
+    later = lookup(places.where("page > 1"), lists.where(~on_top), on, "inner", bounded=True)
+    return first.unionByName(later)

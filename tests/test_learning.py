@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyard import open_tables
 from tallyard.plans import learning
 from tallyard.plans.learning import recommendations
-from tests.support import connect, rows_of
+from tests.support import connect, rows_of, tasks_by
 
 
 def altered(spark, folder: str, table: str, **columns: str) -> dict:
@@ -131,6 +131,15 @@ def test_recommendations_equal_scoring_every_product(request, cluster, monkeypat
     assert rows_of(learning.recommend_products(cluster, folder)) == expected
 
 
+def test_recommendations_are_the_same_in_more_tasks(cluster, awkward, monkeypatch, small_tasks):
+    monkeypatch.setattr(recommendations, "PAGE", 7)
+    expected = rows_of(learning.recommend_products(cluster, awkward))
+    small_tasks(open_tables(cluster, awkward)["order_line"])
+    offers = learning.recommend_products(cluster, awkward)
+    assert max(tasks_by(offers, "client_id")) > 4
+    assert rows_of(offers) == expected
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample):
     clients = learning.segment_clients(spark, sample).toPandas()
     points = np.log1p(clients[["idle_days", "orders", "revenue"]].astype(float).clip(lower=0))
