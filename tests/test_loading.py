@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyard import SALES, Database, open_tables, register_database
 from tallyard.functions.literals import to_insert
 from tallyard.operators.membership import KeySet
+from tallyard.operators.ordering import assign_identity
 from tallyard.plans import loading
 from tallyard.plans.loading import export as export_module
 from tallyard.plans.loading import loader
@@ -212,6 +213,24 @@ def test_export_files_follow_the_line_numbers_and_replace_earlier_ones(cluster,
     assert text == "".join(f"{row[-1]}\n" for row in statements)
 
 
+def test_an_export_shuffles_rows_only_to_sort_them(cluster, source_of, monkeypatch, small_tasks):
+    def number_unshuffled(rows, order_by, **options):
+        rows.collect()
+        assert rows_shuffled(rows) == 0
+        numbered = assign_identity(rows, order_by, **options)
+        slices[order_by[0]] = numbered.rows.rdd.getNumPartitions()
+        return numbered
+
+    orders, slices = [{"order_id": key} for key in (4, 5, 8)], {}
+    source = source_of(sales_order=orders, order_line=[{"order_id": 8}, {"order_id": 7}] * 500)
+    small_tasks(open_tables(cluster, source)["order_line"])
+    monkeypatch.setattr(export_module, "assign_identity", number_unshuffled)
+    statements = [row[-1] for row in rows_of(loading.export_insert_script(cluster, source))]
+    insert = "INSERT INTO order_line VALUES ({},0,1,1.00,1);"
+    assert statements[3:] == [insert.format(3), insert.format(0)] * 500
+    assert slices["order_line_id"] >= 12
+
+
 def test_a_full_refresh_leaves_only_the_source_rows(spark, source_of, target):
     source = source_of(payment=[{"amount": 3}])
     Database(spark, target).publish({"payment": frame(spark, n=[1]), "ninth": frame(spark, n=[1])})
