@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import fan_out, lookup
+from tallyard.operators.skew import (
+    fan_out,
+    hot_keys,
+    is_hot,
+    lookup,
+    measurable,
+    reduce_groups,
+    task_count,
+)
 from tallyard.sources.scratch import checkpoint
 
 # Baskets with up to this many items are paired in one row; larger ones are cut into such tiles.
@@ -22,10 +30,15 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile: int = TILE) -> Data
     least that many baskets larger than the smallest one they share, so they still meet there. The
     baskets sat out are then counted only for pairs that have met.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    size = F.count("*").alias("size")
+    sizes = reduce_groups(items, ["basket"], lambda part: part.groupBy("basket").agg(size))
+    sizes = measurable(sizes)
+    pairs_per_item = F.sum(F.col("size") * F.least("size", F.lit(tile)) / 2) / F.sum("size")
+    growth = max(sizes.agg(pairs_per_item).first()[0] or 1, 1)
     large = checkpoint(sizes.where(F.col("size") > tile))
     if large.isEmpty():
-        return _counted(_pairs_within(items)).where(F.col("baskets") >= min_baskets)
+        counted = _counted(_pairs_within(items, items), items, growth)
+        return counted.where(F.col("baskets") >= min_baskets)
 
     in_small = lookup(items, large, "basket", "left_anti")
     in_large = checkpoint(lookup(items, large, "basket", "inner"))
@@ -33,20 +46,28 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile: int = TILE) -> Data
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     sat_out = checkpoint(in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets))
     playing = checkpoint(in_large.join(sat_out, ["basket", "item"], "left_anti").drop("size"))
-    met = checkpoint(_counted(_pairs_within(in_small).union(_tiled_pairs(playing, tile))))
-    counted = _counted(met.union(_shared_while_sitting_out(met, sat_out, in_large)))
+    pairs = _pairs_within(in_small, items).union(_tiled_pairs(playing, tile))
+    met = checkpoint(_counted(pairs, items, growth))
+    counted = _counted(met.union(_shared_while_sitting_out(met, sat_out, in_large)), items, growth)
     return counted.where(F.col("baskets") >= min_baskets)
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+def _counted(pairs: DataFrame, items: DataFrame, growth: float) -> DataFrame:
+    """Sum the baskets of each pair. A pair can be hot only if both of its ``items`` are."""
+    keys, baskets = ["item_a", "item_b"], F.sum("baskets").alias("baskets")
+    tasks = task_count(items, growth=growth)
+    hot = hot_keys(items, ["item"], tasks) if tasks else {}
+    crowded = is_hot(["item_a"], hot) & is_hot(["item_b"], hot) if len(hot) > 1 else F.lit(False)
+    return reduce_groups(
+        pairs, keys, lambda part: part.groupBy(keys).agg(baskets), items, crowded, growth
+    )
 
 
-def _pairs_within(items: DataFrame) -> DataFrame:
-    """The pairs of baskets that are known to be small."""
+def _pairs_within(items: DataFrame, like: DataFrame) -> DataFrame:
+    """The pairs of baskets that are known to be small, and are a part of those in ``like``."""
+    contents = F.sort_array(F.collect_list("item")).alias("items")
     return (
-        items.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        reduce_groups(items, ["basket"], lambda part: part.groupBy("basket").agg(contents), like)
         .select("items", F.posexplode("items").alias("place", "item_b"))
         .select(F.explode(F.slice("items", 1, F.col("place"))).alias("item_a"), "item_b")
         .withColumn("baskets", F.lit(1))

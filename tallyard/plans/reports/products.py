@@ -14,7 +14,7 @@ from tallyard.functions.measures import amount, line_revenue, or_zero, ratio, to
 from tallyard.operators.baskets import frequent_pairs
 from tallyard.operators.frames import union_all
 from tallyard.operators.ordering import Total, running_in_slices
-from tallyard.operators.skew import lookup, measurable
+from tallyard.operators.skew import lookup, measurable, reduce_groups
 from tallyard.plans.orders import open_sales
 from tallyard.sources.scratch import checkpoint
 from tallyard.sources.tables import Source, Tables
@@ -152,15 +152,18 @@ def products_bought_together(
     """
     lines = open_sales(spark, source, statuses)["order_line"]
     repeated = measurable(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
-    candidates = lookup(lines, repeated, "product_id", "left_semi").select("order_id", "product_id")
-    items = checkpoint(candidates.toDF("basket", "item").distinct())
+    keys = ["order_id", "product_id"]
+    candidates = lookup(lines, repeated, "product_id", "left_semi", bounded=True).select(keys)
+    items = reduce_groups(candidates, keys, lambda part: part.distinct(), like=lines)
+    items = checkpoint(items.toDF("basket", "item"))
     support = checkpoint(items.groupBy("item").count())
     pairs = frequent_pairs(items, min_orders).toDF("product_a", "product_b", "orders_both")
     pairs = checkpoint(pairs)
     for side in ("a", "b"):
         pairs = lookup(pairs, support.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     confidence = ratio("orders_both", "orders_a")
-    baskets = lines.agg(F.count_distinct("order_id")).scalar()
+    orders = reduce_groups(lines.select("order_id"), ["order_id"], lambda part: part.distinct())
+    baskets = orders.agg(F.count("order_id")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = ratio(F.col("orders_both").cast("double") * baskets, by_chance)
     return pairs.withColumns({"confidence": confidence, "lift": lift})

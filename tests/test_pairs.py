@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import baskets
 from tallyard.operators.similarity import sharing_a_variant, similar_texts
-from tests.support import frame, rows_of
+from tallyard.sources.scratch import checkpoint
+from tests.support import frame, rows_of, tasks_by
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -69,3 +70,16 @@ def test_a_crowded_variant_is_paired_in_several_tasks(cluster):
     pairs = sharing_a_variant(frame(cluster, id=list(range(2000)), variant=[7] * 2000))
     loads = [load for _, load in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 2000 * 1999 // 2 and max(loads) < 0.6 * sum(loads)
+
+
+@pytest.mark.parametrize("tile", [8, 256])
+def test_pairs_are_counted_in_more_tasks_when_there_are_more_items(cluster, small_tasks, tile):
+    random = Random(3)
+    contents = [[0, 1, *random.sample(range(2, 60), 3)] for _ in range(300)] + [list(range(90))]
+    counts = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
+    numbers, items = zip(*[(n, item) for n, items in enumerate(contents) for item in items])
+    rows = checkpoint(frame(cluster, basket=list(numbers), item=list(items)))
+    small_tasks(rows)
+    pairs = baskets.frequent_pairs(rows, 3, tile)
+    assert max(tasks_by(pairs, "item_a")) > 2 * 12
+    assert rows_of(pairs) == sorted((*pair, n) for pair, n in counts.items() if n >= 3)
